@@ -1,0 +1,71 @@
+"""Aligning and converting source rows to a table's columns."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from ledgerdock.functions.columns import as_schema, names_where, quote, with_column_once
+from ledgerdock.functions.convert import always_fits, convert
+from ledgerdock.functions.formats import Formats
+
+CONVERTED = "_converted"
+FAILED_COLUMNS = "_failed_columns"
+
+
+class Conformed(NamedTuple):
+    """Every input row is in exactly one of the two."""
+
+    good: DataFrame
+    rejected: DataFrame
+
+
+def conform_rows(
+    df: DataFrame, schema: StructType | str, formats: Formats | None = None
+) -> Conformed:
+    """Split `df` into rows converted to `schema` and rows that do not fit it.
+
+    Columns match by name in any case, and absent ones are null. A row is rejected if one of its
+    values cannot be read or would be changed, by rounding for example. Empty text counts as null
+    in a column that is not text. Rejected rows keep all their raw values, plus the array
+    `_failed_columns`.
+    """
+    checked = check_rows(df, schema, formats)
+    is_good = F.size(FAILED_COLUMNS) == 0
+    return Conformed(
+        good=checked.where(is_good).select(f"{CONVERTED}.*"),
+        rejected=checked.where(~is_good).drop(CONVERTED),
+    )
+
+
+def check_rows(
+    df: DataFrame,
+    schema: StructType | str,
+    formats: Formats | None = None,
+    within: str | None = None,
+) -> DataFrame:
+    """Add `_converted`, a struct of the row in `schema`, and `_failed_columns` to each row.
+
+    The source values are the columns of `df`, or the fields of its struct column `within`.
+    """
+    formats = formats or Formats()
+    source = df.schema[within].dataType if within else df.schema
+    prefix = f"{quote(within)}." if within else ""
+    offered = {field.name.lower(): field for field in source}
+    values: list[Column] = []
+    failures: dict[str, Column] = {}
+    for target in as_schema(schema).toNullable():
+        field = offered.get(target.name.lower())
+        if field is None:
+            values.append(F.lit(None).cast(target.dataType).alias(target.name))
+            continue
+        raw = F.col(prefix + quote(field.name))
+        values.append(convert(raw, field.dataType, target.dataType, formats).alias(target.name))
+        if not always_fits(field.dataType, target.dataType):
+            is_given = raw != "" if isinstance(field.dataType, StringType) else raw.isNotNull()
+            failures[target.name] = is_given & F.isnull(f"{CONVERTED}.{quote(target.name)}")
+    converted = with_column_once(df, CONVERTED, F.struct(*values))
+    return converted.withColumn(FAILED_COLUMNS, names_where(failures))

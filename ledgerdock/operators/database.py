@@ -1,0 +1,86 @@
+"""A catalog database whose tables lie side by side in one folder."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ledgerdock.errors import TableNotFoundError
+from ledgerdock.functions.columns import quote
+from ledgerdock.operators.partitioning import Partitioning
+from ledgerdock.operators.tables import Table, create_table, load_rows, open_table
+from ledgerdock.storage import scratch_path
+
+
+@dataclass(frozen=True)
+class Database:
+    """Names and places the tables of one job."""
+
+    spark: SparkSession
+    name: str
+    path: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, name: str, path: str) -> Database:
+        """The database `name`, created if need be, with new tables placed below `path`."""
+        path = str(path).rstrip("/")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)} LOCATION :path", {"path": path})
+        return cls(spark, name, path)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str) -> Database:
+        """A new, empty database in the cluster's shared folder."""
+        return cls.at(spark, f"{label}_{uuid.uuid4().hex[:12]}", scratch_path(spark, label))
+
+    def create_table(
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        partitioning: Partitioning | None = None,
+    ) -> Table:
+        """Declare an empty table in this database."""
+        qualified = f"{self.name}.{name}"
+        return create_table(self.spark, qualified, f"{self.path}/{name}", schema, partitioning)
+
+    def open_table(self, name: str) -> Table:
+        """A table declared earlier in this database."""
+        return open_table(self.spark, f"{self.name}.{name}")
+
+    def ensure_table(
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        partitioning: Partitioning | None = None,
+    ) -> Table:
+        """Open a table, or create it if this is the job's first start."""
+        try:
+            return self.open_table(name)
+        except TableNotFoundError:
+            return self.create_table(name, schema, partitioning)
+
+    def store(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> Table:
+        """Create a table with the columns and rows of a DataFrame."""
+        table = self.create_table(name, rows.schema, partitioning)
+        load_rows(table, rows)
+        return table
+
+    def store_by_id(self, name: str, rows: DataFrame, key: str) -> Table:
+        """Like `store`, in shards by the id column `key`, ready for merges and upserts."""
+        return self.store(name, rows, Partitioning.by_id_sized_for(key, rows))
+
+    def session(self) -> SparkSession:
+        """A session in which plain table names mean this database's tables.
+
+        It has the caller's settings but not the caller's temporary views, which would hide
+        tables of the same name. A script's USE and SET statements do not reach the caller.
+        """
+        session = self.spark.newSession()
+        inherited = session.conf.getAll
+        for key, value in self.spark.conf.getAll.items():
+            if inherited.get(key) != value and session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        session.catalog.setCurrentDatabase(quote(self.name))
+        return session

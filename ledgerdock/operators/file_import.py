@@ -1,0 +1,153 @@
+"""Importing a series of CSV files so that each file loads whole or not at all."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+from ledgerdock.functions.columns import names_where, quote
+from ledgerdock.functions.formats import Formats
+from ledgerdock.operators.conform import FAILED_COLUMNS
+from ledgerdock.operators.headers import first_appearances
+from ledgerdock.operators.inference import all_fit, narrowest_type, summarize_values
+from ledgerdock.operators.series_import import (
+    LOADED,
+    MALFORMED,
+    REJECTED,
+    CheckedRecords,
+    add_header_columns,
+    check_series,
+)
+from ledgerdock.operators.tables import Table, add_missing_columns, load_rows
+from ledgerdock.sources.series import FileSeries
+from ledgerdock.storage import materialize
+
+
+def import_files(
+    table: Table, series: FileSeries, log: Table, formats: Formats | None = None
+) -> DataFrame:
+    """Append the files without any fault; a refused file adds neither rows nor columns.
+
+    New header names become text columns. The outcomes from `validate_files` are appended to
+    `log` and returned.
+    """
+    outcomes = validate_files(series, table.schema, formats)
+    return _load_valid_files(table, series, outcomes, log, formats)
+
+
+def import_files_inferring_types(
+    table: Table, series: FileSeries, log: Table, formats: Formats | None = None
+) -> DataFrame:
+    """Like `import_files`, but the first accepted file with a new column decides its type.
+
+    Later files must fit that type or are refused. The outcomes also list the added_columns.
+    """
+    added = F.lit(None).cast("array<string>")
+    new_columns: list[StructField] = []
+    for file_id, fields in _files_that_add_columns(series, table.schema, formats):
+        described = [f"{field.name} {field.dataType.simpleString().upper()}" for field in fields]
+        added = F.when(F.col("file_id") == file_id, F.lit(described)).otherwise(added)
+        new_columns += fields
+    schema = add_missing_columns(table, StructType(new_columns))
+    outcomes = validate_files(series, schema, formats).withColumn("added_columns", added)
+    return _load_valid_files(table, series, outcomes, log, formats)
+
+
+def validate_files(
+    series: FileSeries, schema: StructType, formats: Formats | None = None
+) -> DataFrame:
+    """One row per file: file_id, outcome, record_count, failed_columns.
+
+    The outcome is the first that applies of undecodable, bad_header, malformed (a record has a
+    wrong field count), rejected (a value does not fit its column) and loaded.
+    """
+    failures = {
+        field.name: F.bool_or(F.array_contains(FAILED_COLUMNS, field.name))
+        for field in schema
+        if not isinstance(field.dataType, StringType)
+    }
+    records = check_series(series, schema, formats).records
+    tallies = records.groupBy("file_id").agg(
+        F.count("*").alias("record_count"),
+        F.bool_or("is_malformed").alias("has_malformed"),
+        names_where(failures).alias("failed_columns"),
+    )
+    outcome = (
+        F.when(F.col("has_malformed"), MALFORMED)
+        .when(F.size("failed_columns") > 0, REJECTED)
+        .otherwise(LOADED)
+    )
+    return series.files.join(tallies, "file_id", "left").select(
+        "file_id",
+        F.coalesce("fault", outcome).alias("outcome"),
+        F.zeroifnull("record_count").alias("record_count"),
+        F.coalesce("failed_columns", F.array()).alias("failed_columns"),
+    )
+
+
+def _load_valid_files(
+    table: Table, series: FileSeries, outcomes: DataFrame, log: Table, formats: Formats | None
+) -> DataFrame:
+    outcomes = materialize(outcomes, "outcomes")
+    accepted = series.only(outcomes.where(F.col("outcome") == LOADED))
+    add_header_columns(table, accepted)
+    if table.has_columns:
+        load_rows(table, check_series(accepted, table.schema, formats).good())
+    add_missing_columns(log, outcomes.schema)
+    load_rows(log, outcomes)
+    return outcomes
+
+
+def _files_that_add_columns(
+    series: FileSeries, declared: StructType, formats: Formats | None
+) -> Iterator[tuple[object, list[StructField]]]:
+    """Each accepted file that brings columns, in order of arrival, with those columns' types.
+
+    The records are summarized once. The loop then takes one step per change of the schema, not
+    per file: to the earliest file that fits the types chosen so far and still has a new name.
+    """
+    known = {name.lower() for name in declared.fieldNames()}
+    untyped = [name for name in first_appearances(series) if name not in known]
+    if not untyped:
+        return
+    summaries = materialize(_summarize_files(series, declared, untyped, formats), "summaries")
+    fits = F.col("outcome") == LOADED
+    types = F.map_from_entries(F.collect_list(F.struct("column_name", narrowest_type())))
+    while untyped:
+        unfit = summaries.where(~fits)
+        inferred = summaries.where(fits).groupBy("file_id").agg(types.alias("types"))
+        file = (
+            series.files.where(F.isnull("fault") & F.arrays_overlap("names", F.lit(untyped)))
+            .select("file_id", "arrival", "names")
+            .join(unfit, "file_id", "left_anti")
+            .join(inferred, "file_id", "left")
+            .orderBy("arrival", "file_id")
+            .first()
+        )
+        if file is None:
+            return
+        fields = [
+            StructField(name, DataType.fromDDL((file.types or {}).get(name, "STRING")))
+            for name in file.names
+            if name in untyped
+        ]
+        yield file.file_id, fields
+        for field in fields:
+            untyped.remove(field.name)
+            fits &= (F.col("column_name") != field.name) | all_fit(field.dataType)
+
+
+def _summarize_files(
+    series: FileSeries, declared: StructType, columns: list[str], formats: Formats | None
+) -> DataFrame:
+    records = series.read([*declared.fieldNames(), *columns])
+    texts = F.array(*[f"fields.{quote(name)}" for name in columns])
+    values = CheckedRecords.of(records, declared, formats).records.select(
+        "file_id",
+        "outcome",
+        F.explode(F.map_from_arrays(F.lit(columns), texts)).alias("column_name", "value"),
+    )
+    return summarize_values(values, ["file_id", "outcome"], formats)

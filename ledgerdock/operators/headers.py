@@ -1,0 +1,94 @@
+"""Examining the headers of many files before any record is read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerdock.errors import SchemaError
+from ledgerdock.functions.csv_text import clean_name
+from ledgerdock.operators.skew import join_lookup
+from ledgerdock.sources.series import CsvLayout, FileSeries, SplitFiles
+
+# More names than this mean that data lines are being taken for headers.
+MAX_COLUMNS = 4_096
+
+
+def header_columns(series: FileSeries) -> DataFrame:
+    """One row per file and header field: file_id, position, source_name, column_name, collides.
+
+    `column_name` is trimmed and renamed but keeps its case. It collides if another field of the
+    file has the same name when case is ignored.
+    """
+    fields = series.files.select(
+        "file_id",
+        F.transform("header", lambda name: clean_name(name, series.layout.rename)).alias("cleaned"),
+        "header",
+    ).withColumn("folded", F.transform("cleaned", F.lower))
+    return fields.select("*", F.posexplode("header").alias("index", "source_name")).selectExpr(
+        "file_id",
+        "index + 1 AS position",
+        "source_name",
+        "cleaned[index] AS column_name",
+        "size(array_remove(folded, folded[index])) < size(folded) - 1 AS collides",
+    )
+
+
+def first_appearances(series: FileSeries) -> dict[str, object]:
+    """Each column name in a usable header, in order of first appearance, with that file's id."""
+    names = series.files.where("fault IS NULL").select(
+        "arrival", "file_id", F.posexplode("names").alias("index", "name")
+    )
+    firsts = (
+        names.groupBy("name")
+        .agg(F.min(F.struct("arrival", "file_id", "index")).alias("first"))
+        .orderBy("first")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(firsts) > MAX_COLUMNS:
+        raise SchemaError(f"the headers hold more than {MAX_COLUMNS} different names")
+    return {name: first.file_id for name, first in firsts}
+
+
+def compare_folder_headers(files: DataFrame, layout: CsvLayout | None = None) -> DataFrame:
+    """Compare each header with that of the first file received in its folder.
+
+    `files` has file_id, folder, header_line and received_at. The result says per file whether
+    the names are the same and in the same order, which are missing and which are extra, and
+    whether the whole folder can be read as one source. Quoting, padding and case do not matter.
+    """
+    named = (layout or CsvLayout()).with_names(files, F.col("header_line"))
+    baselines = named.groupBy("folder").agg(
+        F.min_by("names", F.struct("received_at", "file_id")).alias("baseline"),
+        (F.min("names") == F.max("names")).alias("folder_readable"),
+    )
+    return join_lookup(named, baselines, ["folder"]).selectExpr(
+        "file_id",
+        "folder",
+        "names = baseline AS same_header",
+        "array_join(sort_array(array_except(baseline, names)), ',') AS missing_columns",
+        "array_join(sort_array(array_except(names, baseline)), ',') AS extra_columns",
+        "folder_readable",
+    )
+
+
+def read_folder(
+    files: DataFrame, records: DataFrame, folder: str, layout: CsvLayout | None = None
+) -> DataFrame:
+    """Read the records of one folder as a single text source.
+
+    Fails at once unless the folder's files share one usable header, and later on any record with
+    a wrong field count.
+    """
+    files = files.where(F.col("folder") == folder)
+    if odd := compare_folder_headers(files, layout).where("NOT same_header").first():
+        raise SchemaError(
+            f"the header of file {odd.file_id} differs from the first in {folder}: "
+            f"missing [{odd.missing_columns}], extra [{odd.extra_columns}]"
+        )
+    in_folder = join_lookup(records, files.select("file_id"), ["file_id"], "left_semi")
+    series = SplitFiles.of(files, in_folder, layout)
+    columns = list(first_appearances(series))
+    if not columns:
+        raise SchemaError(f"{folder} has no file with a usable header")
+    return series.read(columns, strict=True).select("fields.*")

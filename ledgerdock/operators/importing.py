@@ -1,0 +1,109 @@
+"""The one-step import: read a source, create the columns it needs, and fill the table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerdock.errors import RejectedRowsError
+from ledgerdock.functions.columns import quote
+from ledgerdock.functions.convert import always_fits
+from ledgerdock.functions.formats import Formats
+from ledgerdock.operators.conform import CONVERTED, FAILED_COLUMNS, check_rows
+from ledgerdock.operators.inference import infer_types
+from ledgerdock.operators.merge import append_missing
+from ledgerdock.operators.naming import derive_columns
+from ledgerdock.operators.tables import Table, add_missing_columns, load_rows, require_load_mode
+from ledgerdock.session import run_together
+from ledgerdock.sources.files import read_source
+
+
+def import_table(
+    table: Table,
+    path: str,
+    format: str = "csv",
+    mode: str = "append",
+    rename: Mapping[str, str] | None = None,
+    formats: Formats | None = None,
+    **options,
+) -> DataFrame:
+    """Import the files at `path` and return the table's rows.
+
+    Columns that the table has keep their types. The source's other columns are added, with
+    their own types or, for CSV, with types inferred from all their values. Every row is
+    validated first: one malformed record or unfit value leaves the table as it was.
+    """
+    require_load_mode(mode)
+    source = derive_columns(read_source(table.spark, path, format, **options), rename)
+    is_csv = format.lower() == "csv"
+    declared = {field.name.lower(): field for field in table.schema}
+    new = source.select([quote(name) for name in source.columns if name.lower() not in declared])
+
+    # Inference reads every value of the new columns and picks types that fit them all, so it
+    # doubles as their validation. Only declared columns need a scan of their own.
+    new_columns = infer_types(new, formats) if is_csv else new.schema
+    narrowing = StructType(
+        [
+            target
+            for field in source.schema
+            if (target := declared.get(field.name.lower()))
+            and not always_fits(field.dataType, target.dataType)
+        ]
+    )
+    if narrowing or (is_csv and new.columns != source.columns):
+        _validate(table, source, narrowing, formats, is_csv)
+
+    schema = add_missing_columns(table, new_columns)
+    if narrowing or is_csv:
+        source = _converted(source, schema, formats)
+    return load_rows(table, source, mode)
+
+
+def import_new_rows(
+    table: Table,
+    source: DataFrame,
+    key: str,
+    order: Sequence[str],
+    set_aside: Table,
+    formats: Formats | None = None,
+) -> DataFrame:
+    """Import a delivery that may overlap the table, and return the table's rows.
+
+    Of each key that the table lacks, the first row by `order` is appended, so importing the same
+    delivery again appends nothing. Rows with an unfit value or without a key are appended, raw
+    and with a reason, to `set_aside`, also only once.
+    """
+    reason = F.when(F.size(FAILED_COLUMNS) > 0, "rejected").when(
+        F.isnull(f"{CONVERTED}.{quote(key)}"), "no_key"
+    )
+    checked = check_rows(source, table.schema, formats).withColumn("_reason", reason)
+    good = checked.where("_reason IS NULL").select(f"{CONVERTED}.*")
+    bad = checked.where("_reason IS NOT NULL").drop(CONVERTED)
+    add_missing_columns(set_aside, bad.schema)
+    stored, _ = run_together(
+        table.spark,
+        lambda: append_missing(table, good, [key], order),
+        lambda: append_missing(set_aside, bad, bad.columns),
+    )
+    return stored
+
+
+def _validate(
+    table: Table, source: DataFrame, columns: StructType, formats: Formats | None, is_csv: bool
+) -> None:
+    names = columns.fieldNames()
+    counts = [F.count_if(F.array_contains(FAILED_COLUMNS, name)) for name in names]
+    if is_csv:
+        # Spark checks a record's field count only when all of its columns are read.
+        counts.append(F.count(F.coalesce(*map(quote, source.columns))))
+    found = check_rows(source, columns, formats).agg(*counts).first()
+    if failures := {name: count for name, count in zip(names, found) if count}:
+        raise RejectedRowsError(table.name, failures)
+
+
+def _converted(source: DataFrame, schema: StructType, formats: Formats | None) -> DataFrame:
+    still_fits = F.assert_true(F.size(FAILED_COLUMNS) == 0, "the source changed after validation")
+    return check_rows(source, schema, formats).where(still_fits.isNull()).select(f"{CONVERTED}.*")

@@ -1,0 +1,139 @@
+"""Choosing column types from all of a column's values.
+
+Each value is reduced to its kind and its numbers of digits. These summaries combine with
+`bit_or` and `max`, so one scan serves any number of columns and groups, almost nothing is
+shuffled, and neither row order nor partitioning can change the result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from enum import IntFlag, auto
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerdock.errors import SchemaError
+from ledgerdock.functions.columns import cells, null_if_empty, text_columns
+from ledgerdock.functions.convert import parse_text
+from ledgerdock.functions.formats import Formats
+
+DECIMAL_PRECISIONS = (18, 38)
+
+
+class Kind(IntFlag):
+    """What a single text is. ZERO_PADDED comes on top of INTEGER or DECIMAL."""
+
+    BOOLEAN = auto()
+    INTEGER = auto()
+    DECIMAL = auto()
+    ZERO_PADDED = auto()
+    DATE = auto()
+    TIMESTAMP = auto()
+    TEXT = auto()
+
+
+def infer_types(df: DataFrame, formats: Formats | None = None) -> T.StructType:
+    """The schema of `df` with each STRING column given the first type that fits all its values.
+
+    The order is BOOLEAN, BIGINT, DECIMAL(18,s), DECIMAL(38,s), DATE, TIMESTAMP_NTZ, STRING, where
+    s is the longest fraction. Zero-padded numbers and columns without values stay STRING.
+    """
+    inferred = {}
+    if columns := text_columns(df):
+        found = infer_types_by(df, columns, by=(), formats=formats).collect()
+        inferred = {row.column_name: T.DataType.fromDDL(row.inferred_type) for row in found}
+    return T.StructType(
+        [T.StructField(field.name, inferred.get(field.name, field.dataType)) for field in df.schema]
+    )
+
+
+def infer_types_by(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], formats: Formats | None = None
+) -> DataFrame:
+    """Infer types separately for each group: `by`, column_name, inferred_type, non_null_count."""
+    return summarize_values(cells(df, columns, by), by, formats).select(
+        *by, "column_name", narrowest_type().alias("inferred_type"), "non_null_count"
+    )
+
+
+def summarize_values(
+    values: DataFrame, by: Sequence[str], formats: Formats | None = None
+) -> DataFrame:
+    """Summarize the `value`s of each `column_name`, for `narrowest_type` and `all_fit`."""
+    formats = formats or Formats()
+    value, number = F.col("value"), F.col("number")
+    return (
+        values.withColumn("value", null_if_empty(value))
+        .withColumn("number", formats.plain_number(value))
+        .withColumn("unsigned", F.ltrim(number, F.lit("-")))
+        .withColumn("whole", F.substring_index("unsigned", ".", 1))
+        .withColumn("fraction", F.expr("substr(unsigned, length(whole) + 2)"))
+        .groupBy(*by, "column_name")
+        .agg(
+            F.coalesce(F.bit_or(_kind(value, number, formats)), F.lit(0)).alias("kinds"),
+            F.expr("count(value) AS non_null_count"),
+            F.expr("max(length(whole)) AS written_digits"),
+            F.expr("max(length(fraction)) AS written_scale"),
+            F.expr("max(length(trim(LEADING '0' FROM whole))) AS needed_digits"),
+            F.expr("max(length(trim(TRAILING '0' FROM fraction))) AS needed_scale"),
+        )
+    )
+
+
+def narrowest_type() -> Column:
+    """For a row of `summarize_values`, the first type that keeps all values as written."""
+    scale = F.col("written_scale")
+    chosen = (
+        F.when(F.col("kinds") == 0, "STRING")
+        .when(_only(Kind.BOOLEAN), "BOOLEAN")
+        .when(_only(Kind.INTEGER), "BIGINT")
+        .when(_only(Kind.DATE), "DATE")
+        .when(_only(Kind.TIMESTAMP), "TIMESTAMP_NTZ")
+    )
+    for precision in DECIMAL_PRECISIONS:
+        fits = _only(Kind.INTEGER | Kind.DECIMAL) & (F.col("written_digits") + scale <= precision)
+        chosen = chosen.when(fits, F.format_string(f"DECIMAL({precision},%d)", scale))
+    return chosen.otherwise("STRING")
+
+
+def all_fit(target: T.DataType) -> Column:
+    """For a row of `summarize_values`, whether `parse_text` reads all values as `target`."""
+    match target:
+        case T.StringType():
+            return F.lit(True)
+        case T.BooleanType():
+            return _only(Kind.BOOLEAN)
+        case T.LongType():
+            return _only(Kind.INTEGER | Kind.ZERO_PADDED)
+        case T.DecimalType():
+            return (
+                _only(Kind.INTEGER | Kind.DECIMAL | Kind.ZERO_PADDED)
+                & (F.zeroifnull("needed_digits") <= target.precision - target.scale)
+                & (F.zeroifnull("needed_scale") <= target.scale)
+            )
+        case T.DateType():
+            return _only(Kind.DATE)
+        case T.TimestampNTZType():
+            return _only(Kind.TIMESTAMP)
+    raise SchemaError(f"{target.simpleString()} is not a type that is inferred")
+
+
+def _kind(value: Column, number: Column, formats: Formats) -> Column:
+    is_integer = ~number.contains(".") & number.try_cast("bigint").isNotNull()
+    is_padded = F.expr("whole LIKE '0%' AND whole != '0'")
+    kind_of_number = F.when(is_integer, Kind.INTEGER.value).otherwise(Kind.DECIMAL.value)
+    padding = F.when(is_padded, Kind.ZERO_PADDED.value).otherwise(0)
+    return (
+        F.when(value.isNull(), 0)
+        .when(number.isNotNull(), kind_of_number + padding)
+        .when(formats.parse_date(value).isNotNull(), Kind.DATE.value)
+        .when(formats.parse_timestamp(value).isNotNull(), Kind.TIMESTAMP.value)
+        .when(parse_text(value, T.BooleanType(), formats).isNotNull(), Kind.BOOLEAN.value)
+        .otherwise(Kind.TEXT.value)
+    )
+
+
+def _only(allowed: Kind) -> Column:
+    return F.expr(f"(kinds | {allowed.value}) = {allowed.value}")

@@ -1,0 +1,130 @@
+"""Changing stored rows: merging change feeds, upserting, and appending what is missing."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerdock.functions.columns import column, quote
+from ledgerdock.operators.skew import join_lookup
+from ledgerdock.operators.tables import Table, load_rows, replace_partitions
+from ledgerdock.storage import materialize
+
+
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], others_as: str | None = None
+) -> DataFrame:
+    """Each key's last row by `order`, nulls lowest; the other columns settle any ties.
+
+    `others_as` adds the number of the key's other rows. This is an aggregate and not a window,
+    so a key's rows shrink to one per partition before they are shuffled.
+    """
+    last = F.max(_ordered_row(df, keys, order)).alias("_row")
+    counts = [(F.count("*") - 1).alias(others_as)] if others_as else []
+    picked = df.groupBy(*map(quote, keys)).agg(last, *counts)
+    return picked.select(*_unpacked(df, keys), *([others_as] if others_as else []))
+
+
+def merge_changes(
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    deleted: str = "is_deleted",
+) -> DataFrame:
+    """Apply a feed of inserts, updates and deletions, and return the table's rows.
+
+    Each key's last change by `order` removes all stored rows of the key and, unless it is a
+    deletion, takes their place. Feed columns that the table lacks are not stored. Merging the
+    same feed again changes nothing. A table's partitions must follow from the keys alone.
+    """
+    deciding = materialize(latest_per_key(changes, keys, order), "changes")
+    stored_names = table.schema.fieldNames()
+    replacements = deciding.where(~column(deleted).eqNullSafe(True)).select(
+        [quote(name) for name in deciding.columns if name in stored_names]
+    )
+
+    def merged(stored: DataFrame) -> DataFrame:
+        untouched = join_lookup(stored, deciding.select(*keys), keys, "left_anti")
+        return untouched.unionByName(replacements, allowMissingColumns=True)
+
+    return rewrite_touched(table, deciding.select(*keys), merged)
+
+
+def upsert_rows(
+    table: Table, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Update and insert rows in a table that has one row per key, and return the table's rows.
+
+    Each key's last update by `order` sets the columns that the feed has, to null as well, and
+    leaves the others. The table stores the `order` columns too, so an update that is older than
+    the stored row does nothing. A table's partitions must follow from the keys alone.
+    """
+    names = [name for name in updates.columns if name not in keys]
+    deciding = latest_per_key(updates, keys, order).select(
+        *keys, F.struct(*map(quote, names)).alias("_new"), F.struct(*order).alias("_version")
+    )
+
+    def upserted(stored: DataFrame) -> DataFrame:
+        is_newer = F.col("_version") >= F.struct(*order)
+        values = {
+            name: F.when(is_newer, F.col("_new")[name]).otherwise(column(name)) for name in names
+        }
+        joined = stored.join(deciding, list(keys), "full")
+        return joined.withColumns(values).drop("_new", "_version")
+
+    return rewrite_touched(table, updates.select(*keys), upserted)
+
+
+def append_missing(
+    table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Append one row, the first by `order`, for each key that the table lacks; null equals null.
+
+    Running it again, even after a write that broke off halfway, never doubles a row. Only the
+    partitions that the keys fall in are searched, so partitions must follow from the keys alone.
+    """
+    key_columns = [quote(key) for key in keys]
+    stored, _ = touched_rows(table, rows.select(key_columns))
+    known = stored.select(*key_columns, F.lit(True).alias("_is_stored"))
+    missing = (
+        rows.unionByName(known, allowMissingColumns=True)
+        .groupBy(key_columns)
+        .agg(F.min(_ordered_row(rows, keys, order)).alias("_row"), F.count("_is_stored").alias("_n"))
+        .where("_n = 0")
+    )
+    return load_rows(table, missing.select(_unpacked(rows, keys)))
+
+
+def rewrite_touched(
+    table: Table, incoming: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace the partitions that `incoming` falls in by `rewrite` of their stored rows.
+
+    Other partitions are neither read nor written. A table without partitions is rewritten whole.
+    """
+    stored, partitions = touched_rows(table, incoming)
+    if partitions is None:
+        return load_rows(table, rewrite(stored), "overwrite")
+    if not partitions:
+        return table.read()
+    return replace_partitions(table, rewrite(stored), partitions)
+
+
+def touched_rows(table: Table, incoming: DataFrame) -> tuple[DataFrame, list | None]:
+    """The stored rows of the partitions that `incoming` falls in, and those partitions, if any."""
+    if table.partitioning is None:
+        return table.read(), None
+    partitions = table.partitioning.touched_by(incoming)
+    return table.read().where(table.partitioning.among(partitions)), partitions
+
+
+def _ordered_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    others = [name for name in df.columns if name not in (*keys, *order)]
+    return F.struct(*map(quote, (*order, *others)))
+
+
+def _unpacked(df: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [quote(name) if name in keys else f"_row.{quote(name)}" for name in df.columns]

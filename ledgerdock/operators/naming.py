@@ -1,0 +1,27 @@
+"""Taking a table's column names from its source."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from ledgerdock.errors import SchemaError
+
+
+def derive_columns(df: DataFrame, rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Trim the column names and apply `rename`, whose keys match in any case.
+
+    Case, inner spaces, punctuation and non-ASCII letters are kept. Names that end up empty, or
+    equal when case is ignored, are an error.
+    """
+    replacements = {old.strip(" ").lower(): new for old, new in (rename or {}).items()}
+    trimmed = [name.strip(" ") for name in df.columns]
+    names = [replacements.get(name.lower(), name) for name in trimmed]
+    if "" in names:
+        raise SchemaError(f"column {names.index('') + 1} has no name")
+    uses = Counter(name.lower() for name in names)
+    if repeated := [name for name, count in uses.items() if count > 1]:
+        raise SchemaError(f"several columns are named {', '.join(repeated)}")
+    return df.toDF(*names)

@@ -1,0 +1,79 @@
+"""How a stored table is divided, so that a change rewrites only the parts that it touches."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerdock.errors import SchemaError
+from ledgerdock.functions.columns import as_schema, column, quote
+from ledgerdock.operators.skew import estimated_bytes
+
+BYTES_PER_SHARD = 2**30
+MIN_SHARDS = 8
+MAX_SHARDS = 16_384
+IDS_PER_RUN = 65_536
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A table's partition column.
+
+    With a `rule`, an SQL expression of type `data_type`, every load computes the column itself.
+    """
+
+    column: str
+    rule: str | None = None
+    data_type: str | None = None
+
+    @classmethod
+    def by_period(cls, time: str, period: str = "month") -> Partitioning:
+        """One partition per day, week, month, quarter or year of the column `time`."""
+        if period not in ("day", "week", "month", "quarter", "year"):
+            raise ValueError(f"unknown period {period!r}")
+        day = f"CAST({quote(time)} AS DATE)"
+        return cls("period", day if period == "day" else f"trunc({day}, '{period}')", "date")
+
+    @classmethod
+    def by_id(cls, key: str, shards: int, ids_per_run: int = IDS_PER_RUN) -> Partitioning:
+        """A fixed number of shards, dealt runs of consecutive ids in turn.
+
+        An id never changes its shard, and changes to recent ids touch only a few shards.
+        """
+        return cls("shard", f"pmod({quote(key)} div {ids_per_run}, {shards})", "bigint")
+
+    @classmethod
+    def by_id_sized_for(cls, key: str, rows: DataFrame) -> Partitioning:
+        """`by_id`, with about a gibibyte of `rows` in each shard."""
+        shards = estimated_bytes(rows) // BYTES_PER_SHARD
+        return cls.by_id(key, min(max(shards, MIN_SHARDS), MAX_SHARDS))
+
+    def extend(self, schema: StructType) -> StructType:
+        """`schema`, with the partition column added if a rule computes it."""
+        if self.column in schema.fieldNames():
+            return schema
+        if self.rule is None:
+            raise SchemaError(f"the partition column {self.column} is not among the columns")
+        return StructType([*schema, *as_schema(f"{quote(self.column)} {self.data_type}")])
+
+    def value(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.expr(self.rule) if self.rule else column(self.column)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring rows together by partition for writing, with large partitions split up."""
+        return rows.withColumn(self.column, self.value()).hint("rebalance", column(self.column))
+
+    def touched_by(self, rows: DataFrame) -> list:
+        """The partitions that `rows` belong to; never more values than the catalog will list."""
+        return [row[0] for row in rows.select(self.value()).distinct().collect()]
+
+    def among(self, partitions: Sequence) -> Column:
+        """A condition on stored rows that lets a scan skip all other partitions."""
+        stored = column(self.column)
+        listed = stored.isin([value for value in partitions if value is not None])
+        return listed | stored.isNull() if None in partitions else listed

@@ -1,0 +1,67 @@
+"""Checking, before a script runs, that its tables have the columns and rows that it needs."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerdock.errors import NotReadyError
+from ledgerdock.functions.columns import quote
+from ledgerdock.operators.tables import quote_table_name
+
+
+def check_ready(
+    spark: SparkSession, required: Mapping[str, Sequence[str]], database: str | None = None
+) -> DataFrame:
+    """Report on each required column: table_name, column_name, row_count, non_null_count, status.
+
+    The status is the first that applies of missing_table, missing_column, empty and ok. Counts
+    that do not exist are null. Each table is scanned once, and nothing is changed.
+    """
+    if not required or not all(required.values()):
+        raise ValueError("name at least one table, and at least one column for each")
+    reports = [_check_table(spark, database, name, columns) for name, columns in required.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def require_ready(
+    spark: SparkSession, required: Mapping[str, Sequence[str]], database: str | None = None
+) -> None:
+    """Fail, listing every problem, unless `check_ready` finds all columns ok."""
+    report = check_ready(spark, required, database).select("table_name", "column_name", "status")
+    problems = ["{}.{}: {}".format(*row) for row in report.collect() if row.status != "ok"]
+    if problems:
+        raise NotReadyError("the tables are not ready: " + "; ".join(problems))
+
+
+def _check_table(
+    spark: SparkSession, database: str | None, name: str, columns: Sequence[str]
+) -> DataFrame:
+    sql_name = quote_table_name(f"{database}.{name}" if database else name)
+    exists = spark.catalog.tableExists(sql_name)
+    table = spark.table(sql_name) if exists else spark.sql("SELECT 1").select()
+    present = {stored.lower(): stored for stored in table.columns}
+    no_count = F.lit(None).cast("bigint")
+    row_count = F.count("*") if exists else no_count
+
+    findings = []
+    for column_name in columns:
+        if stored := present.get(column_name.lower()):
+            non_null_count = F.count(quote(stored))
+            status = F.when(row_count == 0, "empty").otherwise("ok")
+        else:
+            non_null_count = no_count
+            status = F.lit("missing_column" if exists else "missing_table")
+        findings.append(
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(column_name).alias("column_name"),
+                row_count.alias("row_count"),
+                non_null_count.alias("non_null_count"),
+                status.alias("status"),
+            )
+        )
+    return table.select(F.array(*findings).alias("findings")).select(F.inline("findings"))

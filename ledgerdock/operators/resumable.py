@@ -1,0 +1,101 @@
+"""Importing numbered batches exactly once, wherever an earlier run stopped."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import batched
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
+
+from ledgerdock.functions.columns import as_schema
+from ledgerdock.functions.formats import Formats
+from ledgerdock.operators.conform import conform_rows
+from ledgerdock.operators.database import Database
+from ledgerdock.operators.partitioning import Partitioning
+from ledgerdock.operators.tables import Table, add_missing_columns, load_rows, replace_partitions
+from ledgerdock.session import run_together
+
+_BY_BATCH = Partitioning("batch_id")
+
+
+@dataclass(frozen=True)
+class BatchImport:
+    """A typed table, its quarantine, and the journal of the batches that are complete.
+
+    Each batch has its own partition in both tables, and writing it replaces that partition. A
+    batch enters the journal only afterwards, so one that was interrupted is simply written again.
+    """
+
+    table: Table
+    quarantine: Table
+    journal: Table
+
+    @classmethod
+    def create(cls, database: Database, name: str, schema: StructType | str) -> BatchImport:
+        """Create the table `name`, with `schema` and a batch_id, and its two companions."""
+        columns = StructType([*as_schema(schema), StructField("batch_id", LongType())])
+        return cls(
+            database.create_table(name, columns, _BY_BATCH),
+            database.create_table(f"{name}_quarantine", partitioning=_BY_BATCH),
+            database.create_table(f"{name}_journal", "batch_id bigint, completed_at timestamp"),
+        )
+
+    @classmethod
+    def open(cls, database: Database, name: str) -> BatchImport:
+        """Pick up an import from what is stored."""
+        suffixes = ("", "_quarantine", "_journal")
+        return cls(*(database.open_table(name + suffix) for suffix in suffixes))
+
+    def pending(self, source: DataFrame) -> DataFrame:
+        """The ids of the source's batches that are not complete."""
+        batches = source.select("batch_id").distinct()
+        return batches.join(self.journal.read(), "batch_id", "left_anti")
+
+    def run(
+        self,
+        source: DataFrame,
+        formats: Formats | None = None,
+        batches_per_write: int = 256,
+        approve: Callable[[int], None] | None = None,
+    ) -> int:
+        """Import the pending batches in ascending batch_id, and return how many there were.
+
+        Several batches share one scan of the source; a stop costs at most that much work again.
+        `approve` is called for each batch after its rows are stored and before it counts as
+        complete. It can compare control totals, say, and stops the run by raising.
+        """
+        pending = self.pending(source).orderBy("batch_id").toLocalIterator()
+        completed = 0
+        for batch_ids in batched((row.batch_id for row in pending), batches_per_write):
+            if None in batch_ids:
+                raise ValueError("some rows have no batch_id")
+            self._write(source, batch_ids, formats)
+            self._complete(batch_ids, approve)
+            completed += len(batch_ids)
+        return completed
+
+    def _write(
+        self, source: DataFrame, batch_ids: tuple[int, ...], formats: Formats | None
+    ) -> None:
+        rows = source.where(_BY_BATCH.among(batch_ids))
+        good, rejected = conform_rows(rows, self.table.schema, formats)
+        add_missing_columns(self.quarantine, rejected.schema)
+        run_together(
+            self.table.spark,
+            lambda: replace_partitions(self.table, good, batch_ids),
+            lambda: replace_partitions(self.quarantine, rejected, batch_ids),
+        )
+
+    def _complete(self, batch_ids: tuple[int, ...], approve: Callable[[int], None] | None) -> None:
+        approved = []
+        try:
+            for batch_id in batch_ids:
+                if approve:
+                    approve(batch_id)
+                approved.append(batch_id)
+        finally:
+            if approved:
+                entries = "SELECT explode(:ids) AS batch_id, current_timestamp() AS completed_at"
+                load_rows(self.journal, self.journal.spark.sql(entries, {"ids": approved}))

@@ -1,0 +1,68 @@
+"""Running a script: named Spark SQL statements, in order."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Mapping
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerdock.errors import ScriptError
+
+_NAME_LINE = re.compile(r"^-- name: *(\w+) *$", re.MULTILINE)
+
+
+def load_script(path: str | Path) -> dict[str, str]:
+    """Read a script file in which a line such as `-- name: revenue` precedes each statement.
+
+    Only comments may stand before the first such line.
+    """
+    preamble, *parts = _NAME_LINE.split(Path(path).read_text(encoding="utf-8-sig"))
+    names, statements = parts[::2], parts[1::2]
+    has_unnamed = any(line.strip()[:2] not in ("", "--") for line in preamble.splitlines())
+    if has_unnamed or not names or len(set(names)) < len(names):
+        raise ValueError(f"each statement of {path} needs a '-- name:' line with a name of its own")
+    return {name: statement.strip() for name, statement in zip(names, statements)}
+
+
+def run_script(
+    spark: SparkSession,
+    statements: Mapping[str, str],
+    args: Mapping[str, object] | None = None,
+    start_at: str | None = None,
+    on_done: Callable[[str, DataFrame], None] | None = None,
+) -> dict[str, DataFrame]:
+    """Run the statements in order and return each one's result under its name.
+
+    `args` are bound to `:name` markers as values. Commands take effect at once, but a query
+    stays lazy: to keep a table's state from before a later write, CREATE TABLE ... AS SELECT, or
+    use the result in `on_done`, which is called after each statement.
+
+    The first failure raises a ScriptError that names the statement. Nothing is rolled back; pass
+    that name as `start_at` to go on from there.
+    """
+    names = list(statements)
+    if start_at is not None and start_at not in names:
+        raise ValueError(f"the script has no statement {start_at!r}")
+    results: dict[str, DataFrame] = {}
+    for name in names[0 if start_at is None else names.index(start_at) :]:
+        try:
+            result = spark.sql(statements[name], args=dict(args or {}))
+            if on_done:
+                on_done(name, result)
+        except Exception as error:
+            raise ScriptError(name, results, error) from error
+        results[name] = result
+    return results
+
+
+def statement_outcomes(
+    statements: Mapping[str, str], start_at: str | None = None, failed_at: str | None = None
+) -> dict[str, str]:
+    """What a run did with each statement, for its log: skipped, done, failed or not_run."""
+    names = list(statements)
+    start = 0 if start_at is None else names.index(start_at)
+    stop = len(names) if failed_at is None else names.index(failed_at)
+    outcomes = ["skipped"] * start + ["done"] * (stop - start) + ["failed"]
+    return dict.fromkeys(names, "not_run") | dict(zip(names, outcomes))

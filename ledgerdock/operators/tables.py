@@ -1,0 +1,274 @@
+"""Stored tables: declaring them, adding columns and loading rows.
+
+A table is an ordinary external Parquet table in Spark's catalog, so any SQL can use it. Its
+files lie in a version folder below the table's path. An overwrite fills a new version folder and
+then points the catalog at it: it may read the rows it replaces, and if it fails they are still
+there. One writer per table is assumed.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from ledgerdock.errors import SchemaError, TableExistsError, TableNotFoundError
+from ledgerdock.functions.columns import as_schema, quote
+from ledgerdock.functions.convert import always_fits
+from ledgerdock.operators.partitioning import Partitioning
+from ledgerdock.storage import list_folder, make_folder
+
+_DECLARATION_PROPERTY = "ledgerdock.declaration"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A handle on a table. Columns and rows are always looked up in the catalog."""
+
+    spark: SparkSession
+    name: str
+    path: str
+    partitioning: Partitioning | None = None
+
+    @property
+    def sql_name(self) -> str:
+        """The name, quoted for use in SQL."""
+        return quote_table_name(self.name)
+
+    @property
+    def has_columns(self) -> bool:
+        """False while the table is only declared and waits for its first import."""
+        return self.spark.catalog.tableExists(self.sql_name)
+
+    @property
+    def schema(self) -> StructType:
+        """The current columns."""
+        return self.spark.table(self.sql_name).schema if self.has_columns else StructType()
+
+    @property
+    def location(self) -> str:
+        """The version folder that holds the current rows."""
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").first()[0]
+        return json.loads(details)["location"]
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        if not self.has_columns:
+            raise TableNotFoundError(f"{self.name} has no columns yet; import data into it first")
+        return self.spark.table(self.sql_name)
+
+    def snapshot(self) -> DataFrame:
+        """The rows stored now, whatever is appended or overwritten before they are read.
+
+        Replacing a partition does remove its files, so this is for tables without partitions.
+        """
+        if self.partitioning:
+            raise ValueError(f"{self.name} is partitioned and has no snapshots")
+        rows = self.read()
+        files = rows.inputFiles()
+        return self.spark.read.schema(rows.schema).parquet(*files) if files else rows.where("false")
+
+    def retired_folders(self) -> list[str]:
+        """Version folders left by overwrites, for a retention job to delete once nobody reads."""
+        current = self.location.rpartition("/")[2]
+        versions = list_folder(self.spark, self.path)
+        return [f"{self.path}/{version}" for version in versions if version != current]
+
+
+def quote_table_name(name: str) -> str:
+    """Quote each part of `table` or `database.table`."""
+    return ".".join(map(quote, name.split(".")))
+
+
+def create_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType | str | None = None,
+    partitioning: Partitioning | None = None,
+) -> Table:
+    """Declare an empty table with all, some or none of its columns.
+
+    Fails if the name is taken or anything lies at `path`. Spark has no tables without columns,
+    so such a declaration only reserves the name and the path; SQL sees the table once it has
+    its first columns.
+    """
+    table = Table(spark, name, str(path).rstrip("/"), partitioning)
+    if table.has_columns or spark.catalog.tableExists(_reservation(name)):
+        raise TableExistsError(f"the name {name} is taken")
+    if list_folder(spark, table.path):
+        raise TableExistsError(f"{table.path} is not empty")
+    columns = _new_columns(StructType(), as_schema(schema))
+    location = _new_version(table)
+    if columns:
+        _register(table, columns, location)
+    else:
+        spark.sql(f"CREATE VIEW {_reservation(name)} {_properties(table)} AS SELECT 1 AS reserved")
+        make_folder(spark, location)
+    return table
+
+
+def open_table(spark: SparkSession, name: str) -> Table:
+    """Get the handle of a table that `create_table` declared, from the catalog alone."""
+    for entry in (quote_table_name(name), _reservation(name)):
+        if not spark.catalog.tableExists(entry):
+            continue
+        spark.catalog.refreshTable(entry)
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {entry}").collect())
+        if _DECLARATION_PROPERTY in properties:
+            declared = json.loads(properties[_DECLARATION_PROPERTY])
+            partitioning = declared["partitioning"] and Partitioning(**declared["partitioning"])
+            return Table(spark, name, declared["path"], partitioning)
+    raise TableNotFoundError(f"{name} was not declared with create_table")
+
+
+def add_missing_columns(table: Table, schema: StructType | str) -> StructType:
+    """Append the columns of `schema` that the table lacks, and return the table's new schema.
+
+    Only the catalog changes: stored rows read null in the new columns. Names match in any
+    case, and no column is ever dropped or retyped.
+    """
+    current = table.schema
+    missing = _new_columns(current, as_schema(schema))
+    if not missing:
+        return current
+    if current:
+        table.spark.sql(f"ALTER TABLE {table.sql_name} ADD COLUMNS ({missing.toDDL()})")
+    else:
+        (reserved,) = list_folder(table.spark, table.path)
+        _register(table, missing, f"{table.path}/{reserved}")
+        table.spark.sql(f"DROP VIEW {_reservation(table.name)}")
+    return table.schema
+
+
+def load_rows(table: Table, df: DataFrame, mode: str = "append") -> DataFrame:
+    """Store the rows of `df`, repeats included, and return the table's rows.
+
+    Columns match by name and absent ones are null. Columns that the table lacks, and types that
+    it could not hold unchanged, are an error; see `add_missing_columns` and `conform_rows`.
+    """
+    require_load_mode(mode)
+    if mode == "overwrite":
+        _switch_to_new_version(table, _for_table(table, df))
+    else:
+        _for_table(table, df).write.insertInto(table.sql_name)
+    return _reread(table)
+
+
+def replace_partitions(table: Table, df: DataFrame, partitions: Sequence) -> DataFrame:
+    """Make `df`, whose rows all belong to `partitions`, their new content; returns all rows.
+
+    `df` may read the partitions that it replaces. Spark swaps them in one by one after all tasks
+    have succeeded, so a failure can leave some old and some new, and a retry must allow for that.
+    """
+    in_partitions = table.partitioning.among(partitions)
+    old_files = set(table.read().where(in_partitions).inputFiles())
+    _for_table(table, df).write.insertInto(table.sql_name, overwrite=True)
+
+    # Spark leaves a partition as it is when there are no rows for it.
+    stored = _reread(table).where(in_partitions)
+    if old_files and (left_over := old_files.intersection(stored.inputFiles())):
+        is_old = F.col("_metadata.file_name").isin([path.rpartition("/")[2] for path in left_over])
+        for partition in table.partitioning.touched_by(stored.where(is_old)):
+            _empty_partition(table, partition)
+    return table.read()
+
+
+def require_load_mode(mode: str) -> None:
+    """Fail unless `load_rows` accepts this mode."""
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"mode must be append or overwrite, not {mode!r}")
+
+
+def _reread(table: Table) -> DataFrame:
+    # A stream writes through a session of its own, which leaves this one's file list stale.
+    table.spark.catalog.refreshTable(table.sql_name)
+    return table.read()
+
+
+def _empty_partition(table: Table, partition: object) -> None:
+    name = quote(table.partitioning.column)
+    value = "NULL" if partition is None else _literal(str(partition))
+    table.spark.sql(
+        f"INSERT OVERWRITE {table.sql_name} PARTITION ({name} = {value}) "
+        f"SELECT * EXCEPT ({name}) FROM {table.sql_name} WHERE false"
+    )
+
+
+def _new_columns(current: StructType, offered: StructType) -> StructType:
+    known = {field.name.lower() for field in current}
+    new = [field for field in offered if field.name.lower() not in known]
+    return StructType([StructField(field.name, field.dataType) for field in new]).toNullable()
+
+
+def _for_table(table: Table, df: DataFrame) -> DataFrame:
+    """`df` in the table's column order, which is all that `insertInto` goes by."""
+    schema = table.read().schema
+    if unknown := _new_columns(schema, df.schema).fieldNames():
+        raise SchemaError(f"{table.name} has no column {', '.join(unknown)}")
+    offered = {field.name.lower(): field for field in df.schema}
+    values = []
+    for field in schema:
+        source = offered.get(field.name.lower())
+        if source is None:
+            values.append(F.lit(None).cast(field.dataType))
+        elif source.dataType == field.dataType:
+            values.append(quote(source.name))
+        elif always_fits(source.dataType, field.dataType):
+            values.append(F.col(quote(source.name)).cast(field.dataType))
+        else:
+            raise SchemaError(f"{source.simpleString()} does not fit {field.simpleString()}")
+    rows = df.select(*values).toDF(*schema.fieldNames())
+    return table.partitioning.arrange(rows) if table.partitioning else rows
+
+
+def _switch_to_new_version(table: Table, rows: DataFrame) -> None:
+    location = _new_version(table)
+    if table.partitioning is None:
+        rows.write.parquet(location)
+        table.spark.sql(f"ALTER TABLE {table.sql_name} SET LOCATION {_literal(location)}")
+        return
+    # Registered partitions keep their own locations, so the catalog entry is made anew.
+    rows.write.partitionBy(table.partitioning.column).parquet(location)
+    table.spark.sql(f"DROP TABLE {table.sql_name}")
+    _register(table, rows.schema.toNullable(), location)
+    table.spark.catalog.recoverPartitions(table.sql_name)
+
+
+def _register(table: Table, schema: StructType, location: str) -> None:
+    layout = ""
+    if table.partitioning:
+        schema = table.partitioning.extend(schema)
+        layout = (
+            "OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"PARTITIONED BY ({quote(table.partitioning.column)})"
+        )
+    make_folder(table.spark, location)
+    table.spark.sql(
+        f"CREATE TABLE {table.sql_name} ({schema.toDDL()}) USING parquet {layout} "
+        f"LOCATION {_literal(location)} {_properties(table)}"
+    )
+
+
+def _new_version(table: Table) -> str:
+    return f"{table.path}/v{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def _reservation(name: str) -> str:
+    return quote_table_name(f"{name}__reserved")
+
+
+def _properties(table: Table) -> str:
+    partitioning = table.partitioning and asdict(table.partitioning)
+    declaration = json.dumps({"path": table.path, "partitioning": partitioning})
+    return f"TBLPROPERTIES ({_literal(_DECLARATION_PROPERTY)} = {_literal(declaration)})"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,0 +1,58 @@
+"""The whole job in one call: create the tables, import, check, and run the script."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from ledgerdock.operators.database import Database
+from ledgerdock.operators.readiness import require_ready
+from ledgerdock.operators.script import run_script
+from ledgerdock.operators.tables import Table
+from ledgerdock.session import run_together
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """One table of a workflow.
+
+    `load` imports into it, `required` lists the columns that the script needs, and `schema`
+    declares any columns whose types must not be left to the import.
+    """
+
+    name: str
+    load: Callable[[Table], object]
+    required: Sequence[str]
+    schema: StructType | str | None = None
+
+
+def run_workflow(
+    database: Database,
+    tables: Sequence[TableSpec],
+    statements: Mapping[str, str],
+    args: Mapping[str, object] | None = None,
+    on_done: Callable[[str, DataFrame], None] | None = None,
+) -> dict[str, DataFrame]:
+    """Create all tables, import into them, check them, and return what `run_script` returns.
+
+    The script calls the tables by their plain names. It does not start unless every table has
+    rows and its required columns.
+    """
+    logger.info("creating %s in %s", ", ".join(spec.name for spec in tables), database.name)
+    imports = [partial(spec.load, database.create_table(spec.name, spec.schema)) for spec in tables]
+
+    logger.info("importing")
+    run_together(database.spark, *imports)
+
+    logger.info("checking the tables")
+    require_ready(database.spark, {spec.name: spec.required for spec in tables}, database.name)
+
+    logger.info("running the script")
+    return run_script(database.session(), statements, args, on_done=on_done)
