@@ -93,8 +93,7 @@ def amount_outliers(ledger: DataFrame, min_rows: int = 10, factor: int = 10) ->
 
     def with_median(groups: OrderedGroups, name: str) -> OrderedGroups:
         (value,) = groups.order
-        rank = F.col("number") - 1
-        share = percentile_share(F.col(value), rank, rank, F.col("n"), 50)
+        share = F.expr(percentile_share(value, 50, "number - 1", "number - 1"))
         return groups.with_running_sums(number=F.lit(1)).with_totals(**{name: share})
 
     purchases = priced_purchases(ledger).select("transaction_id", "customer_id", "amount")

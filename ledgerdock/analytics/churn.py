@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.analytics.customers import dated_purchases
@@ -29,22 +29,8 @@ def churn_prediction(ledger: DataFrame, year: int) -> DataFrame:
     ended. Rows dated after `year` decide `churned` and have no effect on the probability.
     """
     years = materialize(customer_years(ledger).where(F.col("year") <= year), "customer_years")
-    examples = years.withColumns(
-        {
-            "features": array_to_vector(F.array(*map(F.expr, _FEATURES))),
-            "label": F.col("churned").cast("double"),
-        }
-    )
-    history = examples.where(F.col("year") < year)
-    current = examples.where(F.col("year") == year)
-
-    total, churned = history.agg(F.count("*"), F.count_if("churned")).first()
-    if 0 < churned < total:
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(history)
-        current, probability = model.transform(current), vector_to_array("probability")[1]
-    else:
-        # With one outcome or none there is nothing to tell apart: use the smoothed rate.
-        probability = F.lit((churned + 1) / (total + 2))
+    probability = _learn_probability(years.where(F.col("year") < year))
+    current = years.where(F.col("year") == year)
     return current.select("customer_id", "churned", probability.alias("churn_probability"))
 
 
@@ -70,3 +56,18 @@ def customer_years(ledger: DataFrame) -> DataFrame:
         F.datediff("last_date", F.min("first_date").over(by_year)).alias("active_days"),
         (~returns).alias("churned"),
     )
+
+
+def _learn_probability(history: DataFrame) -> Column:
+    """The fitted model as a plain expression over a row of `customer_years`."""
+    total, churned = history.selectExpr("count(*)", "count_if(churned)").first()
+    if churned in (0, total):
+        # With one outcome or none there is nothing to tell apart: use the smoothed rate.
+        return F.lit((churned + 1) / (total + 2))
+    features = [F.expr(feature) for feature in _FEATURES]
+    examples = history.select(
+        array_to_vector(F.array(*features)).alias("features"), F.expr("double(churned) AS label")
+    )
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -24,7 +24,7 @@ def monthly_customer_sketches(ledger: DataFrame) -> DataFrame:
 
 def approx_active_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers per month, per year and for `all`, from the monthly sketches alone."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.expr("array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')")
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("period")

@@ -49,7 +49,8 @@ def daily_revenue_forecast(
     return (
         expected.withColumn("forecast_revenue", F.col("expected") * to_median)
         .where(~is_past)
-        .selectExpr("segment", "day AS forecast_date", "revenue AS actual_revenue", "forecast_revenue")
+        .select("segment", "day", "revenue", "forecast_revenue")
+        .withColumnsRenamed({"day": "forecast_date", "revenue": "actual_revenue"})
     )
 
 

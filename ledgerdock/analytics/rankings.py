@@ -31,7 +31,7 @@ def abc_revenue_classes(ledger: DataFrame, a_percent: int = 80, b_percent: int =
     revenue = F.col("revenue")
     earning = _revenues(ledger).where(revenue > 0).withColumn("descending", -revenue)
     ranked = (
-        OrderedGroups.all_large(earning, [], ["descending", "customer_id"])
+        OrderedGroups.single(earning, ["descending", "customer_id"])
         .with_running_sums(position=F.lit(1), cumulative=revenue)
         .with_totals(total=revenue)
         .rows()
@@ -52,13 +52,13 @@ def abc_revenue_classes(ledger: DataFrame, a_percent: int = 80, b_percent: int =
 def buying_behaviour(ledger: DataFrame) -> DataFrame:
     """Per customer: recency_days up to the latest date of all, frequency and exact revenue."""
     totals = dated_purchases(ledger).groupBy("customer_id").agg(
-        F.max("transaction_date").alias("last_date"),
+        F.unix_date(F.max("transaction_date")).alias("last_day"),
         F.count("*").alias("frequency"),
         sum_or_zero("amount").alias("revenue"),
     )
     totals = materialize(totals, "behaviour")
-    today = totals.agg(F.max(F.unix_date("last_date"))).first()[0]
-    recency = (F.lit(today).cast("int") - F.unix_date("last_date")).alias("recency_days")
+    (today,) = totals.agg(F.max("last_day")).first()
+    recency = (F.lit(today).cast("int") - F.col("last_day")).alias("recency_days")
     return totals.select("customer_id", recency, "frequency", "revenue")
 
 

@@ -8,9 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.columns import null_if_empty
-from ledgerdock.functions.formats import matches_whole
 from ledgerdock.functions.measures import as_double, in_years, month_of, ratio, sum_or_zero
+from ledgerdock.functions.sql import matches_whole
 from ledgerdock.operators.history import join_as_of
 from ledgerdock.operators.quantiles import exact_percentiles
 from ledgerdock.operators.skew import join_lookup
@@ -101,15 +100,17 @@ def balance_band_share(ledger: DataFrame, customers: DataFrame, high_from: int =
 
 def priority_breakdown(ledger: DataFrame) -> DataFrame:
     """Transactions per number and lower-case label, as written in a priority like `2-HIGH`."""
-    pieces = F.split("priority", "-", 2)
-    digits = F.trim(pieces[0])
-    number = F.when((F.size(pieces) == 2) & matches_whole(digits, "[0-9]{1,9}"), digits)
-    label = null_if_empty(F.lower(F.trim(F.element_at(pieces, -1))))
+    digits = "trim(pieces[0])"
+    has_number = f"size(pieces) = 2 AND {matches_whole(digits, '[0-9]{1,9}')}"
     # Counting first means that each distinct text is taken apart only once.
     return (
         ledger.groupBy("priority")
         .count()
-        .groupBy(number.cast("int").alias("priority_number"), label.alias("priority_label"))
+        .withColumn("pieces", F.split("priority", "-", 2))
+        .groupBy(
+            F.expr(f"if({has_number}, int({digits}), NULL) AS priority_number"),
+            F.expr("nullif(lower(trim(element_at(pieces, -1))), '') AS priority_label"),
+        )
         .agg(F.sum("count").alias("n_transactions"))
     )
 

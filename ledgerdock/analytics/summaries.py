@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.measures import month_of, wall_clock
+from ledgerdock.functions.sql import typed_literal
 from ledgerdock.operators.database import Database
 from ledgerdock.operators.partitioning import Partitioning
 from ledgerdock.operators.tables import Table, replace_partitions
@@ -15,7 +16,8 @@ from ledgerdock.operators.tables import Table, replace_partitions
 
 def store_monthly_summary(database: Database, name: str, ledger: DataFrame) -> Table:
     """Store n_transactions, n_customers and exact revenue in one partition per month."""
-    return database.store(name, _summarize(_with_month(ledger), F.lit(False)), Partitioning("month"))
+    months = _summarize(_with_month(ledger), is_new=F.lit(False))
+    return database.store(name, months, Partitioning("month"))
 
 
 def refresh_monthly_summary(summary: Table, ledger: DataFrame, since: datetime) -> DataFrame:
@@ -30,7 +32,8 @@ def refresh_monthly_summary(summary: Table, ledger: DataFrame, since: datetime)
     if not months:
         return summary.read()
     # The scan can use a bound on the date itself, but not the list of months.
-    affected = dated.where((F.col("transaction_date") >= min(months)) & F.col("month").isin(months))
+    recent = dated.where(f"transaction_date >= {typed_literal(min(months))}")
+    affected = recent.where(summary.partitioning.among(months))
     return replace_partitions(summary, _summarize(affected, is_new), months)
 
 

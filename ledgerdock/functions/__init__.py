@@ -1 +1,6 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Expressions made of Spark's own functions; no row ever passes through Python.
+
+`sql`, `formats`, `convert` and `csv_text` take and return Spark SQL text, for use in `selectExpr`
+or `expr`. An import needs them once per column, and as text they reach the JVM in a single call
+however wide the table is.
+"""

@@ -1,22 +1,19 @@
-"""Addressing columns whose names come from files, and reshaping sets of them."""
+"""Small helpers for the columns of a DataFrame."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-
-def quote(name: str) -> str:
-    """Back-quote a name, so that dots, spaces and non-ASCII letters are part of it."""
-    return "`" + name.replace("`", "``") + "`"
+from ledgerdock.functions.sql import quote
 
 
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
-    return F.col(quote(name))
+    return F.expr(quote(name))
 
 
 def as_schema(schema: StructType | str | None) -> StructType:
@@ -31,30 +28,19 @@ def text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
-def null_if_empty(text: Column) -> Column:
-    """Null for empty text, otherwise the text."""
-    return F.when(text != "", text)
-
-
 def empty_text_to_null(df: DataFrame) -> DataFrame:
     """Turn empty text into null in every STRING column."""
-    return df.withColumns({name: null_if_empty(column(name)) for name in text_columns(df)})
-
-
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The array of the names whose condition holds, in the mapping's order."""
-    nothing = F.array().cast("array<string>")
-    named = [F.when(holds, F.lit([name])).otherwise(nothing) for name, holds in conditions.items()]
-    return F.concat(nothing, *named)
+    nulled = {name: f"nullif({quote(name)}, '') AS {quote(name)}" for name in text_columns(df)}
+    return df.selectExpr([nulled.get(name, quote(name)) for name in df.columns])
 
 
-def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
+def with_column_once(df: DataFrame, name: str, value: str) -> DataFrame:
+    """Add a costly SQL expression as a column, so that it is computed once per row.
 
     After a plain `withColumn`, each later filter on the column gets its own copy of the
     expression. Filters stay above an `explode`, even one of a single element.
     """
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    return df.selectExpr("*", f"explode(array({value})) AS {quote(name)}")
 
 
 def cells(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -5,50 +5,63 @@ Spark's casts trim, round, and read a timestamp as a date. An import must do non
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerdock.errors import SchemaError
-from ledgerdock.functions.formats import Formats, matches_whole
+from ledgerdock.functions.formats import Formats
+from ledgerdock.functions.sql import matches_whole, quote
 
 # The decimal digits that each integer type can reach.
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 
 
-def parse_text(text: Column, target: T.DataType, formats: Formats) -> Column:
+def type_name(data_type: T.DataType) -> str:
+    """A type as it is written in SQL; unlike `simpleString`, with nested names quoted."""
+    match data_type:
+        case T.StructType():
+            fields = [f"{quote(field.name)}: {type_name(field.dataType)}" for field in data_type]
+            return f"STRUCT<{', '.join(fields)}>"
+        case T.ArrayType():
+            return f"ARRAY<{type_name(data_type.elementType)}>"
+        case T.MapType():
+            return f"MAP<{type_name(data_type.keyType)}, {type_name(data_type.valueType)}>"
+    return data_type.simpleString().upper()
+
+
+def parse_text(text: str, target: T.DataType, formats: Formats) -> str:
     """Read the whole, untrimmed text as `target`; null if it does not fit exactly."""
     match target:
         case T.StringType():
             return text
         case T.BooleanType():
-            return F.when(matches_whole(text, "(?i:true|false)"), text).try_cast(target)
-        case T.IntegralType():
-            return formats.plain_number(text).try_cast(target)
+            is_word = matches_whole(text, "(?i:true|false)")
+            plain = f"if(octet_length({text}) IN (4, 5) AND {is_word}, {text}, NULL)"
         case T.DecimalType():
-            return formats.plain_number(text, target.scale).try_cast(target)
-        case T.FloatType() | T.DoubleType():
-            return formats.plain_number(text).try_cast(target)
+            plain = formats.plain_number(text, target.scale)
+        case T.NumericType():
+            plain = formats.plain_number(text)
         case T.DateType():
-            return formats.parse_date(text)
+            plain = formats.iso_date(text)
         case T.TimestampNTZType() | T.TimestampType():
-            return formats.parse_timestamp(text).cast(target)
-    raise SchemaError(f"text cannot be read as {target.simpleString()}")
+            plain = formats.iso_timestamp(text)
+        case _:
+            raise SchemaError(f"text cannot be read as {type_name(target)}")
+    return f"try_cast({plain} AS {type_name(target)})"
 
 
-def convert(value: Column, source: T.DataType, target: T.DataType, formats: Formats) -> Column:
+def convert(value: str, source: T.DataType, target: T.DataType, formats: Formats) -> str:
     """Convert a value of any type to `target`; null if it would not survive unchanged."""
     if always_fits(source, target):
-        return value.cast(target)
+        return f"CAST({value} AS {type_name(target)})"
     if isinstance(source, T.StringType):
         return parse_text(value, target, formats)
-    converted = value.try_cast(target)
-    return F.when(converted.try_cast(source) == value, converted)
+    converted = f"try_cast({value} AS {type_name(target)})"
+    return f"if(try_cast({converted} AS {type_name(source)}) = {value}, {converted}, NULL)"
 
 
 def always_fits(source: T.DataType, target: T.DataType) -> bool:
     """Whether `target` holds every value of `source`, so that none needs checking."""
-    if isinstance(source, T.NullType) or source.simpleString() == target.simpleString():
+    if isinstance(source, T.NullType) or type_name(source) == type_name(target):
         return True
     if isinstance(source, T.IntegralType):
         if isinstance(target, T.IntegralType):
@@ -60,27 +73,26 @@ def always_fits(source: T.DataType, target: T.DataType) -> bool:
     return (source, target) == (T.FloatType(), T.DoubleType())
 
 
-def rejection_reason(text: Column, target: T.DataType, formats: Formats) -> Column:
+def rejection_reason(text: str, target: T.DataType, formats: Formats) -> str:
     """Why `parse_text` refuses a text: bad_format, out_of_range or would_round; else null."""
-    reason = F.lit("out_of_range")
+    only_rounded = "false"
     match target:
         case T.IntegralType():
-            well_formed = ~formats.plain_number(text).contains(".")
+            well_formed = f"{formats.plain_number(text)} NOT LIKE '%.%'"
         case T.DecimalType():
             number = formats.plain_number(text)
-            well_formed = number.isNotNull()
-            integer_part = F.substring_index(number, ".", 1).try_cast(target)
-            reason = F.when(integer_part.isNull(), reason).otherwise("would_round")
-        case T.DateType():
-            well_formed = formats.parse_date(_with_harmless_digits(text)).isNotNull()
-        case T.TimestampNTZType() | T.TimestampType():
-            well_formed = formats.parse_timestamp(_with_harmless_digits(text)).isNotNull()
+            well_formed = f"{number} IS NOT NULL"
+            integer_part = f"substring_index({number}, '.', 1)"
+            only_rounded = f"try_cast({integer_part} AS {type_name(target)}) IS NOT NULL"
         case _:
-            well_formed = F.lit(False)
-    is_refused = (text != "") & parse_text(text, target, formats).isNull()
-    return F.when(is_refused, F.when(well_formed, reason).otherwise("bad_format"))
-
-
-def _with_harmless_digits(text: Column) -> Column:
-    # 1111-11-11 11:11:11 is a real time, so only a wrong layout can still fail.
-    return F.regexp_replace(text, "[0-9]", "1")
+            # 1111-11-11 11:11:11 is a real time, so with these digits only the layout can fail.
+            harmless = f"regexp_replace({text}, '[0-9]', '1')"
+            well_formed = f"{parse_text(harmless, target, formats)} IS NOT NULL"
+    return f"""
+        CASE WHEN {text} != '' AND {parse_text(text, target, formats)} IS NULL THEN
+          CASE
+            WHEN {only_rounded} THEN 'would_round'
+            WHEN {well_formed} THEN 'out_of_range'
+            ELSE 'bad_format'
+          END
+        END"""

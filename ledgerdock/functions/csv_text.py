@@ -9,68 +9,72 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from ledgerdock.functions.sql import literal
 
 # The encodings, besides UTF-8, that a sender may claim. Each must use one byte per character.
 SINGLE_BYTE_ENCODINGS = ("windows-1251",)
 
-_UNDEFINED = "\N{REPLACEMENT CHARACTER}"
-
 # Possessive quantifiers keep the matching linear and iterative on values of any length.
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def decode_text(content: Column, encoding: Column) -> Column:
+def decode_text(content: str, encoding: str) -> str:
     """Decode bytes as the claimed encoding, or as UTF-8 if the claim is not a known one.
 
     A byte-order mark is dropped. The result is null if any byte cannot be decoded.
     """
-    text = F.try_validate_utf8(content.cast("string"))
-    for name in SINGLE_BYTE_ENCODINGS:
-        text = F.when(encoding == name, _decode_single_bytes(content, name)).otherwise(text)
-    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+    claims = " ".join(
+        f"WHEN {literal(name)} THEN {decode_single_bytes(content, name)}"
+        for name in SINGLE_BYTE_ENCODINGS
+    )
+    text = f"CASE {encoding} {claims} ELSE try_validate_utf8(string({content})) END"
+    return f"regexp_replace({text}, {literal(_BYTE_ORDER_MARK)}, '')"
+
+
+def decode_single_bytes(content: str, encoding: str) -> str:
+    """Decode one of `SINGLE_BYTE_ENCODINGS`; null if it does not define one of the bytes."""
+    # Spark decodes few encodings, but Latin-1 maps each byte to one character to translate.
+    upper_half = bytes(range(128, 256))
+    latin, letters = upper_half.decode("latin-1"), upper_half.decode(encoding, errors="replace")
+    undefined = [
+        f"contains({content}, X'{byte:02X}')"
+        for byte, letter in zip(upper_half, letters)
+        if letter == "\N{REPLACEMENT CHARACTER}"
+    ]
+    text = f"translate(decode({content}, 'ISO-8859-1'), {literal(latin)}, {literal(letters)})"
+    return f"if({' OR '.join(undefined) or 'false'}, NULL, {text})"
 
 
-def split_records(text: Column, separator: str = ",") -> Column:
+def split_records(text: str, separator: str = ",") -> str:
     """The records of a whole file. They end at LF or CRLF outside quotes; none is empty."""
     mark = re.escape(separator)
-    field = rf"(?:{_QUOTED_FIELD})?+(?:[^{mark}\r\n]++|\r(?!\n))*+"
+    field = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^{mark}\r\n]++|\r(?!\n))*+'
     record = rf"(?<![^\n])(?!\r?\n|\z){field}(?:{mark}{field})*+"
-    return F.regexp_extract_all(text, F.lit(record), 0)
-
+    return f"regexp_extract_all({text}, {literal(record)}, 0)"
 
-def split_fields(record: Column, separator: str = ",") -> Column:
-    """The fields of one record, without their quoting. An empty field is empty text."""
-    mark = re.escape(separator)
-    field = rf"{mark}({_QUOTED_FIELD}(?={mark}|\z)|[^{mark}]*+)"
-    written = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field), 1)
-    with_quoting = F.transform(written, _unquote)
-    return F.when(record.contains('"'), with_quoting).otherwise(F.split(record, mark))
 
+def split_fields(record: str, separator: str = ",") -> str:
+    """The fields of one record without their enclosing quotes; `undouble_quotes` does the rest.
 
-def clean_name(name: Column, rename: Mapping[str, str] | None = None) -> Column:
-    """A header field without padding, replaced if it equals a key of `rename` in any case."""
-    trimmed = F.trim(name)
-    if not rename:
-        return trimmed
-    pairs = [F.lit(part) for old, new in rename.items() for part in (old.lower(), new)]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.lower(trimmed)), trimmed)
+    Doing that here would take a lambda, for which Spark generates no code. A field with stray
+    or unclosed quotes ends at the next separator and keeps them.
+    """
+    mark = re.escape(separator)
+    opening = rf'"(?={_INSIDE_QUOTES}"(?:{mark}|\z))'
+    field = rf'{mark}(?:{opening})?+((?<="){_INSIDE_QUOTES}|[^{mark}]*+)'
+    with_quoting = f"regexp_extract_all({literal(separator)} || {record}, {literal(field)}, 1)"
+    return f"""if(contains({record}, '"'), {with_quoting}, split({record}, {literal(mark)}))"""
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    is_quoted = field.like('"%"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def undouble_quotes(field: str) -> str:
+    """The value of a field from `split_fields`."""
+    return f"""replace({field}, '""', '"')"""
 
 
-def _decode_single_bytes(content: Column, encoding: str) -> Column:
-    # Spark decodes few encodings, but Latin-1 maps each byte to one character to translate.
-    upper_half = bytes(range(128, 256))
-    letters = upper_half.decode(encoding, errors="replace")
-    text = F.translate(F.decode(content, "ISO-8859-1"), upper_half.decode("latin-1"), letters)
-    is_defined = F.lit(True)
-    for byte, letter in zip(upper_half, letters):
-        if letter == _UNDEFINED:
-            is_defined &= ~F.contains(content, F.lit(bytes([byte])))
-    return F.when(is_defined, text)
+def clean_name(name: str, rename: Mapping[str, str]) -> str:
+    """A header field without padding, replaced if it equals a key of `rename` in any case."""
+    if not rename:
+        return f"trim({name})"
+    cases = [f"WHEN {literal(old.lower())} THEN {literal(new)}" for old, new in rename.items()]
+    return f"CASE lower(trim({name})) {' '.join(cases)} ELSE trim({name}) END"

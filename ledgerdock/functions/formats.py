@@ -5,8 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from ledgerdock.functions.sql import literal, matches_whole
 
 ISO_DATE = "yyyy-MM-dd"
 ISO_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
@@ -24,11 +23,6 @@ _PART = re.compile("|".join(_PARTS))
 _SECOND_FRACTION = r"(?:\.[0-9]{1,6})?"
 
 
-def matches_whole(text: Column, pattern: str) -> Column:
-    """Whether all of `text` matches; unlike `$`, this allows no trailing line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
 @dataclass(frozen=True)
 class Formats:
     """The notation of one source, such as `Formats(",", " ", "dd.MM.yyyy")`.
@@ -48,7 +42,7 @@ class Formats:
         _require_parts(self.date_pattern, ISO_DATE)
         _require_parts(self.timestamp_pattern or ISO_TIMESTAMP, ISO_TIMESTAMP)
 
-    def plain_number(self, text: Column, max_scale: int | None = None) -> Column:
+    def plain_number(self, text: str, max_scale: int | None = None) -> str:
         """The number rewritten like `-1234.50`, or null if `text` is not one.
 
         With `max_scale`, only zeros may follow that many decimals.
@@ -57,22 +51,24 @@ class Formats:
         plain = text
         if self.grouping_mark:
             digits += rf"|[0-9]{{1,3}}(?:{re.escape(self.grouping_mark)}[0-9]{{3}})++"
-            plain = F.replace(plain, F.lit(self.grouping_mark))
+            plain = f"replace({plain}, {literal(self.grouping_mark)})"
         if self.decimal_mark != ".":
-            plain = F.replace(plain, F.lit(self.decimal_mark), F.lit("."))
+            plain = f"replace({plain}, {literal(self.decimal_mark)}, '.')"
         fraction = "[0-9]++" if max_scale is None else f"(?=[0-9])[0-9]{{0,{max_scale}}}+0*+"
         number = rf"-?(?:{digits})(?:{re.escape(self.decimal_mark)}{fraction})?"
-        return F.when(matches_whole(text, number), plain)
+        # Words fail the comparisons, which cost far less than the pattern.
+        starts_like_one = f"{text} >= '-' AND {text} < ':'"
+        return f"if({starts_like_one} AND {matches_whole(text, number)}, {plain}, NULL)"
 
-    def parse_date(self, text: Column) -> Column:
-        """The DATE, or null unless `text` is a real day written exactly in the pattern."""
-        return _in_iso_order(text, self.date_pattern, ISO_DATE).try_cast("date")
+    def iso_date(self, text: str) -> str:
+        """The date rewritten as yyyy-MM-dd, or null if `text` is not in the date pattern."""
+        return _in_iso_order(text, self.date_pattern, ISO_DATE)
 
-    def parse_timestamp(self, text: Column) -> Column:
-        """The TIMESTAMP_NTZ, or null unless `text` is a real time written in the pattern."""
+    def iso_timestamp(self, text: str) -> str:
+        """The time rewritten as yyyy-MM-dd HH:mm:ss, or null if `text` is not in the pattern."""
         if self.timestamp_pattern is None:
-            return F.lit(None).cast("timestamp_ntz")
-        return _in_iso_order(text, self.timestamp_pattern, ISO_TIMESTAMP).try_cast("timestamp_ntz")
+            return "string(NULL)"
+        return _in_iso_order(text, self.timestamp_pattern, ISO_TIMESTAMP)
 
 
 def _require_parts(pattern: str, iso_pattern: str) -> None:
@@ -81,7 +77,7 @@ def _require_parts(pattern: str, iso_pattern: str) -> None:
         raise ValueError(f"the pattern {pattern!r} must hold each of {', '.join(needed)} once")
 
 
-def _in_iso_order(text: Column, pattern: str, iso_pattern: str) -> Column:
+def _in_iso_order(text: str, pattern: str, iso_pattern: str) -> str:
     # Reordering and casting, unlike to_date, does not depend on the session's time zone.
     def named_group(part: re.Match) -> str:
         fraction = _SECOND_FRACTION if part[0] == "ss" else ""
@@ -90,5 +86,8 @@ def _in_iso_order(text: Column, pattern: str, iso_pattern: str) -> Column:
     shape = _PART.sub(named_group, re.escape(pattern))
     reordered = text
     if pattern != iso_pattern:
-        reordered = F.regexp_replace(text, shape, _PART.sub(r"${\g<0>}", iso_pattern))
-    return F.when(matches_whole(text, shape), reordered)
+        replacement = _PART.sub(r"${\g<0>}", iso_pattern)
+        reordered = f"regexp_replace({text}, {literal(shape)}, {literal(replacement)})"
+    shortest = len(pattern.encode())
+    has_length = f"octet_length({text}) {'>=' if 'ss' in pattern else '='} {shortest}"
+    return f"if({has_length} AND {matches_whole(text, shape)}, {reordered}, NULL)"

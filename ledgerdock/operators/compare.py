@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.columns import names_where, quote
+from ledgerdock.functions.sql import names_where, quote
 from ledgerdock.operators.skew import join_lookup
 from ledgerdock.storage import materialize
 
@@ -26,7 +26,7 @@ def audit_repeated_keys(df: DataFrame, key: str) -> DataFrame:
         F.sum("_copies").alias("n_rows"),
         F.count("*").alias("n_versions"),
         F.expr("if(count(*) = 1, 'copy', 'conflict') AS kind"),
-        F.array_join(differing, ",").alias("differing_columns"),
+        F.expr(f"array_join({differing}, ',') AS differing_columns"),
     )
 
 
@@ -47,5 +47,5 @@ def label_changes(
     return joined.withColumn("action", action).drop("_before")
 
 
-def _varies(name: str) -> Column:
-    return F.expr(f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))")
+def _varies(name: str) -> str:
+    return f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))"

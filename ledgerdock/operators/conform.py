@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import NullType, StringType, StructType
 
-from ledgerdock.functions.columns import as_schema, names_where, quote, with_column_once
+from ledgerdock.functions.columns import as_schema, with_column_once
 from ledgerdock.functions.convert import always_fits, convert
 from ledgerdock.functions.formats import Formats
+from ledgerdock.functions.sql import named_struct, names_where, quote
 
 CONVERTED = "_converted"
 FAILED_COLUMNS = "_failed_columns"
+ALL_FIT = f"size({FAILED_COLUMNS}) = 0"
+
+_ABSENT = ("NULL", NullType())
 
 
 class Conformed(NamedTuple):
@@ -34,10 +37,9 @@ def conform_rows(
     `_failed_columns`.
     """
     checked = check_rows(df, schema, formats)
-    is_good = F.size(FAILED_COLUMNS) == 0
     return Conformed(
-        good=checked.where(is_good).select(f"{CONVERTED}.*"),
-        rejected=checked.where(~is_good).drop(CONVERTED),
+        good=checked.where(ALL_FIT).select(f"{CONVERTED}.*"),
+        rejected=checked.where(f"NOT {ALL_FIT}").drop(CONVERTED),
     )
 
 
@@ -55,17 +57,14 @@ def check_rows(
     source = df.schema[within].dataType if within else df.schema
     prefix = f"{quote(within)}." if within else ""
     offered = {field.name.lower(): field for field in source}
-    values: list[Column] = []
-    failures: dict[str, Column] = {}
-    for target in as_schema(schema).toNullable():
+    values: dict[str, str] = {}
+    failures: dict[str, str] = {}
+    for target in as_schema(schema):
         field = offered.get(target.name.lower())
-        if field is None:
-            values.append(F.lit(None).cast(target.dataType).alias(target.name))
-            continue
-        raw = F.col(prefix + quote(field.name))
-        values.append(convert(raw, field.dataType, target.dataType, formats).alias(target.name))
-        if not always_fits(field.dataType, target.dataType):
-            is_given = raw != "" if isinstance(field.dataType, StringType) else raw.isNotNull()
-            failures[target.name] = is_given & F.isnull(f"{CONVERTED}.{quote(target.name)}")
-    converted = with_column_once(df, CONVERTED, F.struct(*values))
-    return converted.withColumn(FAILED_COLUMNS, names_where(failures))
+        raw, raw_type = (prefix + quote(field.name), field.dataType) if field else _ABSENT
+        values[target.name] = convert(raw, raw_type, target.dataType, formats)
+        if not always_fits(raw_type, target.dataType):
+            is_given = f"{raw} != ''" if isinstance(raw_type, StringType) else f"{raw} IS NOT NULL"
+            failures[target.name] = f"{CONVERTED}.{quote(target.name)} IS NULL AND {is_given}"
+    converted = with_column_once(df, CONVERTED, named_struct(values))
+    return converted.selectExpr("*", f"{names_where(failures)} AS {FAILED_COLUMNS}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerdock.errors import TableNotFoundError
-from ledgerdock.functions.columns import quote
+from ledgerdock.functions.sql import quote
 from ledgerdock.operators.partitioning import Partitioning
 from ledgerdock.operators.tables import Table, create_table, load_rows, open_table
 from ledgerdock.storage import scratch_path

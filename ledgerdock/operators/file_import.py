@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from ledgerdock.functions.columns import names_where, quote
+from ledgerdock.functions.convert import type_name
 from ledgerdock.functions.formats import Formats
+from ledgerdock.functions.sql import literal, names_where, quote, text_array
 from ledgerdock.operators.conform import FAILED_COLUMNS
 from ledgerdock.operators.headers import first_appearances
 from ledgerdock.operators.inference import all_fit, narrowest_type, summarize_values
@@ -48,7 +49,7 @@ def import_files_inferring_types(
     added = F.lit(None).cast("array<string>")
     new_columns: list[StructField] = []
     for file_id, fields in _files_that_add_columns(series, table.schema, formats):
-        described = [f"{field.name} {field.dataType.simpleString().upper()}" for field in fields]
+        described = [f"{field.name} {type_name(field.dataType)}" for field in fields]
         added = F.when(F.col("file_id") == file_id, F.lit(described)).otherwise(added)
         new_columns += fields
     schema = add_missing_columns(table, StructType(new_columns))
@@ -64,27 +65,29 @@ def validate_files(
     The outcome is the first that applies of undecodable, bad_header, malformed (a record has a
     wrong field count), rejected (a value does not fit its column) and loaded.
     """
+    typed = StructType([field for field in schema if field.dataType != StringType()])
     failures = {
-        field.name: F.bool_or(F.array_contains(FAILED_COLUMNS, field.name))
-        for field in schema
-        if not isinstance(field.dataType, StringType)
+        field.name: f"bool_or(array_contains({FAILED_COLUMNS}, {literal(field.name)}))"
+        for field in typed
     }
-    records = check_series(series, schema, formats).records
+    records = check_series(series, typed, formats).records
     tallies = records.groupBy("file_id").agg(
-        F.count("*").alias("record_count"),
-        F.bool_or("is_malformed").alias("has_malformed"),
-        names_where(failures).alias("failed_columns"),
+        F.expr("count(*) AS record_count"),
+        F.expr("bool_or(is_malformed) AS has_malformed"),
+        F.expr(f"{names_where(failures)} AS failed_columns"),
     )
-    outcome = (
-        F.when(F.col("has_malformed"), MALFORMED)
-        .when(F.size("failed_columns") > 0, REJECTED)
-        .otherwise(LOADED)
-    )
-    return series.files.join(tallies, "file_id", "left").select(
+    outcome = f"""
+        CASE
+          WHEN fault IS NOT NULL THEN fault
+          WHEN has_malformed THEN '{MALFORMED}'
+          WHEN size(failed_columns) > 0 THEN '{REJECTED}'
+          ELSE '{LOADED}'
+        END AS outcome"""
+    return series.files.join(tallies, "file_id", "left").selectExpr(
         "file_id",
-        F.coalesce("fault", outcome).alias("outcome"),
-        F.zeroifnull("record_count").alias("record_count"),
-        F.coalesce("failed_columns", F.array()).alias("failed_columns"),
+        outcome,
+        "zeroifnull(record_count) AS record_count",
+        "coalesce(failed_columns, array()) AS failed_columns",
     )
 
 
@@ -115,7 +118,7 @@ def _files_that_add_columns(
         return
     summaries = materialize(_summarize_files(series, declared, untyped, formats), "summaries")
     fits = F.col("outcome") == LOADED
-    types = F.map_from_entries(F.collect_list(F.struct("column_name", narrowest_type())))
+    types = F.expr(f"map_from_entries(collect_list((column_name, {narrowest_type()})))")
     while untyped:
         unfit = summaries.where(~fits)
         inferred = summaries.where(fits).groupBy("file_id").agg(types.alias("types"))
@@ -137,17 +140,17 @@ def _files_that_add_columns(
         yield file.file_id, fields
         for field in fields:
             untyped.remove(field.name)
-            fits &= (F.col("column_name") != field.name) | all_fit(field.dataType)
+            fits &= F.expr(f"column_name != {literal(field.name)} OR {all_fit(field.dataType)}")
 
 
 def _summarize_files(
     series: FileSeries, declared: StructType, columns: list[str], formats: Formats | None
 ) -> DataFrame:
     records = series.read([*declared.fieldNames(), *columns])
-    texts = F.array(*[f"fields.{quote(name)}" for name in columns])
-    values = CheckedRecords.of(records, declared, formats).records.select(
+    texts = ", ".join(f"fields.{quote(name)}" for name in columns)
+    values = CheckedRecords.of(records, declared, formats).records.selectExpr(
         "file_id",
         "outcome",
-        F.explode(F.map_from_arrays(F.lit(columns), texts)).alias("column_name", "value"),
+        f"inline(arrays_zip({text_array(columns)}, array({texts}))) AS (column_name, value)",
     )
     return summarize_values(values, ["file_id", "outcome"], formats)

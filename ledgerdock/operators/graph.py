@@ -49,10 +49,15 @@ def roll_up_tree(nodes: DataFrame, node: str, parent: str, value: str) -> DataFr
         "if(has_parent, NULL, node) AS root_id",
         "if(has_parent, NULL, 0L) AS depth",
     )
-    state = materialize(state, "tree")
     reach = 1
-    while _can_climb(state, reach):
-        state = materialize(_double_reach(state, reach), "tree")
+    while True:
+        state = materialize(state, "tree")
+        unresolved, deepest = state.selectExpr("count(jump)", "max(depth)").first()
+        # Depths have no gaps: unless some tree is as deep as the state can yet tell, the
+        # unresolved nodes all hang on loops.
+        if not unresolved or deepest != reach - 1:
+            break
+        state = _double_reach(state, reach)
         reach *= 2
     return state.select(
         F.col("node").alias(node),
@@ -116,12 +121,3 @@ def _double_reach(state: DataFrame, reach: int) -> DataFrame:
         .withColumn("total", F.col("total") + F.zeroifnull("deeper"))
         .drop("deeper")
     )
-
-
-def _can_climb(state: DataFrame, reach: int) -> bool:
-    """Whether some node lacks its root and some tree is as deep as the state can yet tell.
-
-    Depths have no gaps, so once no tree is that deep, the remaining nodes hang on loops.
-    """
-    question = f"bool_or(jump IS NOT NULL) AND max(depth) = {reach - 1}"
-    return bool(state.selectExpr(question).first()[0])

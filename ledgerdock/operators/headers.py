@@ -20,12 +20,13 @@ def header_columns(series: FileSeries) -> DataFrame:
     `column_name` is trimmed and renamed but keeps its case. It collides if another field of the
     file has the same name when case is ignored.
     """
-    fields = series.files.select(
+    fields = series.files.selectExpr(
         "file_id",
-        F.transform("header", lambda name: clean_name(name, series.layout.rename)).alias("cleaned"),
         "header",
-    ).withColumn("folded", F.transform("cleaned", F.lower))
-    return fields.select("*", F.posexplode("header").alias("index", "source_name")).selectExpr(
+        f"transform(header, name -> {clean_name('name', series.layout.rename)}) AS cleaned",
+        "transform(cleaned, name -> lower(name)) AS folded",
+    )
+    return fields.selectExpr("*", "posexplode(header) AS (index, source_name)").selectExpr(
         "file_id",
         "index + 1 AS position",
         "source_name",
@@ -36,12 +37,11 @@ def header_columns(series: FileSeries) -> DataFrame:
 
 def first_appearances(series: FileSeries) -> dict[str, object]:
     """Each column name in a usable header, in order of first appearance, with that file's id."""
-    names = series.files.where("fault IS NULL").select(
-        "arrival", "file_id", F.posexplode("names").alias("index", "name")
-    )
     firsts = (
-        names.groupBy("name")
-        .agg(F.min(F.struct("arrival", "file_id", "index")).alias("first"))
+        series.files.where("fault IS NULL")
+        .selectExpr("arrival", "file_id", "posexplode(names) AS (index, name)")
+        .groupBy("name")
+        .agg(F.expr("min(struct(arrival, file_id, index)) AS first"))
         .orderBy("first")
         .take(MAX_COLUMNS + 1)
     )
@@ -57,7 +57,7 @@ def compare_folder_headers(files: DataFrame, layout: CsvLayout | None = None) ->
     the names are the same and in the same order, which are missing and which are extra, and
     whether the whole folder can be read as one source. Quoting, padding and case do not matter.
     """
-    named = (layout or CsvLayout()).with_names(files, F.col("header_line"))
+    named = (layout or CsvLayout()).with_names(files)
     baselines = named.groupBy("folder").agg(
         F.min_by("names", F.struct("received_at", "file_id")).alias("baseline"),
         (F.min("names") == F.max("names")).alias("folder_readable"),

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerdock.errors import RejectedRowsError
-from ledgerdock.functions.columns import quote
 from ledgerdock.functions.convert import always_fits
 from ledgerdock.functions.formats import Formats
-from ledgerdock.operators.conform import CONVERTED, FAILED_COLUMNS, check_rows
+from ledgerdock.functions.sql import literal, quote
+from ledgerdock.operators.conform import ALL_FIT, CONVERTED, FAILED_COLUMNS, check_rows
 from ledgerdock.operators.inference import infer_types
 from ledgerdock.operators.merge import append_missing
 from ledgerdock.operators.naming import derive_columns
@@ -76,10 +75,9 @@ def import_new_rows(
     delivery again appends nothing. Rows with an unfit value or without a key are appended, raw
     and with a reason, to `set_aside`, also only once.
     """
-    reason = F.when(F.size(FAILED_COLUMNS) > 0, "rejected").when(
-        F.isnull(f"{CONVERTED}.{quote(key)}"), "no_key"
-    )
-    checked = check_rows(source, table.schema, formats).withColumn("_reason", reason)
+    has_no_key = f"{CONVERTED}.{quote(key)} IS NULL"
+    reason = f"CASE WHEN NOT {ALL_FIT} THEN 'rejected' WHEN {has_no_key} THEN 'no_key' END"
+    checked = check_rows(source, table.schema, formats).selectExpr("*", f"{reason} AS _reason")
     good = checked.where("_reason IS NULL").select(f"{CONVERTED}.*")
     bad = checked.where("_reason IS NOT NULL").drop(CONVERTED)
     add_missing_columns(set_aside, bad.schema)
@@ -95,15 +93,15 @@ def _validate(
     table: Table, source: DataFrame, columns: StructType, formats: Formats | None, is_csv: bool
 ) -> None:
     names = columns.fieldNames()
-    counts = [F.count_if(F.array_contains(FAILED_COLUMNS, name)) for name in names]
+    counts = [f"count_if(array_contains({FAILED_COLUMNS}, {literal(name)}))" for name in names]
     if is_csv:
         # Spark checks a record's field count only when all of its columns are read.
-        counts.append(F.count(F.coalesce(*map(quote, source.columns))))
-    found = check_rows(source, columns, formats).agg(*counts).first()
+        counts.append(f"count(coalesce({', '.join(map(quote, source.columns))}))")
+    found = check_rows(source, columns, formats).selectExpr(counts).first()
     if failures := {name: count for name, count in zip(names, found) if count}:
         raise RejectedRowsError(table.name, failures)
 
 
 def _converted(source: DataFrame, schema: StructType, formats: Formats | None) -> DataFrame:
-    still_fits = F.assert_true(F.size(FAILED_COLUMNS) == 0, "the source changed after validation")
-    return check_rows(source, schema, formats).where(still_fits.isNull()).select(f"{CONVERTED}.*")
+    still_fits = f"assert_true({ALL_FIT}, 'the source changed after validation') IS NULL"
+    return check_rows(source, schema, formats).where(still_fits).select(f"{CONVERTED}.*")

@@ -10,16 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import IntFlag, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerdock.errors import SchemaError
-from ledgerdock.functions.columns import cells, null_if_empty, text_columns
+from ledgerdock.functions.columns import cells, text_columns
 from ledgerdock.functions.convert import parse_text
 from ledgerdock.functions.formats import Formats
-
-DECIMAL_PRECISIONS = (18, 38)
+from ledgerdock.sizing import spread
 
 
 class Kind(IntFlag):
@@ -53,8 +52,9 @@ def infer_types_by(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], formats: Formats | None = None
 ) -> DataFrame:
     """Infer types separately for each group: `by`, column_name, inferred_type, non_null_count."""
-    return summarize_values(cells(df, columns, by), by, formats).select(
-        *by, "column_name", narrowest_type().alias("inferred_type"), "non_null_count"
+    summaries = summarize_values(cells(spread(df), columns, by), by, formats)
+    return summaries.selectExpr(
+        *by, "column_name", f"{narrowest_type()} AS inferred_type", "non_null_count"
     )
 
 
@@ -63,55 +63,55 @@ def summarize_values(
 ) -> DataFrame:
     """Summarize the `value`s of each `column_name`, for `narrowest_type` and `all_fit`."""
     formats = formats or Formats()
-    value, number = F.col("value"), F.col("number")
-    return (
-        values.withColumn("value", null_if_empty(value))
-        .withColumn("number", formats.plain_number(value))
-        .withColumn("unsigned", F.ltrim(number, F.lit("-")))
-        .withColumn("whole", F.substring_index("unsigned", ".", 1))
-        .withColumn("fraction", F.expr("substr(unsigned, length(whole) + 2)"))
-        .groupBy(*by, "column_name")
-        .agg(
-            F.coalesce(F.bit_or(_kind(value, number, formats)), F.lit(0)).alias("kinds"),
-            F.expr("count(value) AS non_null_count"),
-            F.expr("max(length(whole)) AS written_digits"),
-            F.expr("max(length(fraction)) AS written_scale"),
-            F.expr("max(length(trim(LEADING '0' FROM whole))) AS needed_digits"),
-            F.expr("max(length(trim(TRAILING '0' FROM fraction))) AS needed_scale"),
-        )
+    taken_apart = values.selectExpr(
+        "*",
+        f"{formats.plain_number('value')} AS number",
+        "trim(LEADING '-' FROM number) AS unsigned",
+        "substring_index(unsigned, '.', 1) AS whole",
+        "trim(LEADING '0' FROM whole) AS significant",
+        "substr(unsigned, octet_length(whole) + 2) AS fraction",
     )
-
-
-def narrowest_type() -> Column:
-    """For a row of `summarize_values`, the first type that keeps all values as written."""
-    scale = F.col("written_scale")
-    chosen = (
-        F.when(F.col("kinds") == 0, "STRING")
-        .when(_only(Kind.BOOLEAN), "BOOLEAN")
-        .when(_only(Kind.INTEGER), "BIGINT")
-        .when(_only(Kind.DATE), "DATE")
-        .when(_only(Kind.TIMESTAMP), "TIMESTAMP_NTZ")
+    return taken_apart.groupBy(*by, "column_name").agg(
+        F.expr(f"bit_or({_kind(formats)}) AS kinds"),
+        F.expr("count_if(value != '') AS non_null_count"),
+        F.expr("max(octet_length(whole)) AS written_digits"),
+        F.expr("max(octet_length(fraction)) AS written_scale"),
+        F.expr("max(octet_length(significant)) AS needed_digits"),
+        F.expr("max(octet_length(trim(TRAILING '0' FROM fraction))) AS needed_scale"),
     )
-    for precision in DECIMAL_PRECISIONS:
-        fits = _only(Kind.INTEGER | Kind.DECIMAL) & (F.col("written_digits") + scale <= precision)
-        chosen = chosen.when(fits, F.format_string(f"DECIMAL({precision},%d)", scale))
-    return chosen.otherwise("STRING")
 
 
-def all_fit(target: T.DataType) -> Column:
+def narrowest_type() -> str:
+    """For a row of `summarize_values`, the first type that keeps all values as written."""
+    are_numbers = _only(Kind.INTEGER | Kind.DECIMAL)
+    digits = "written_digits + written_scale"
+    return f"""
+        CASE
+          WHEN non_null_count = 0 THEN 'STRING'
+          WHEN {_only(Kind.BOOLEAN)} THEN 'BOOLEAN'
+          WHEN {_only(Kind.INTEGER)} THEN 'BIGINT'
+          WHEN {are_numbers} AND {digits} <= 18 THEN 'DECIMAL(18,' || written_scale || ')'
+          WHEN {are_numbers} AND {digits} <= 38 THEN 'DECIMAL(38,' || written_scale || ')'
+          WHEN {_only(Kind.DATE)} THEN 'DATE'
+          WHEN {_only(Kind.TIMESTAMP)} THEN 'TIMESTAMP_NTZ'
+          ELSE 'STRING'
+        END"""
+
+
+def all_fit(target: T.DataType) -> str:
     """For a row of `summarize_values`, whether `parse_text` reads all values as `target`."""
     match target:
         case T.StringType():
-            return F.lit(True)
+            return "true"
         case T.BooleanType():
             return _only(Kind.BOOLEAN)
         case T.LongType():
             return _only(Kind.INTEGER | Kind.ZERO_PADDED)
         case T.DecimalType():
             return (
-                _only(Kind.INTEGER | Kind.DECIMAL | Kind.ZERO_PADDED)
-                & (F.zeroifnull("needed_digits") <= target.precision - target.scale)
-                & (F.zeroifnull("needed_scale") <= target.scale)
+                f"({_only(Kind.INTEGER | Kind.DECIMAL | Kind.ZERO_PADDED)} "
+                f"AND zeroifnull(needed_digits) <= {target.precision - target.scale} "
+                f"AND zeroifnull(needed_scale) <= {target.scale})"
             )
         case T.DateType():
             return _only(Kind.DATE)
@@ -120,20 +120,25 @@ def all_fit(target: T.DataType) -> Column:
     raise SchemaError(f"{target.simpleString()} is not a type that is inferred")
 
 
-def _kind(value: Column, number: Column, formats: Formats) -> Column:
-    is_integer = ~number.contains(".") & number.try_cast("bigint").isNotNull()
-    is_padded = F.expr("whole LIKE '0%' AND whole != '0'")
-    kind_of_number = F.when(is_integer, Kind.INTEGER.value).otherwise(Kind.DECIMAL.value)
-    padding = F.when(is_padded, Kind.ZERO_PADDED.value).otherwise(0)
-    return (
-        F.when(value.isNull(), 0)
-        .when(number.isNotNull(), kind_of_number + padding)
-        .when(formats.parse_date(value).isNotNull(), Kind.DATE.value)
-        .when(formats.parse_timestamp(value).isNotNull(), Kind.TIMESTAMP.value)
-        .when(parse_text(value, T.BooleanType(), formats).isNotNull(), Kind.BOOLEAN.value)
-        .otherwise(Kind.TEXT.value)
-    )
-
-
-def _only(allowed: Kind) -> Column:
-    return F.expr(f"(kinds | {allowed.value}) = {allowed.value}")
+def _kind(formats: Formats) -> str:
+    def reads_as(target: T.DataType) -> str:
+        return f"{parse_text('value', target, formats)} IS NOT NULL"
+
+    # A failed try_cast is slow, so the 64-bit range is checked on the digits.
+    limit = f"if(number LIKE '-%', '{2**63}', '{2**63 - 1}')"
+    in_range = f"octet_length(significant) <= if(significant <= {limit}, 19, 18)"
+    return f"""
+        CASE
+          WHEN value IS NULL OR value = '' THEN 0
+          WHEN number IS NOT NULL THEN
+            if(fraction = '' AND {in_range}, {Kind.INTEGER}, {Kind.DECIMAL})
+            | if(whole LIKE '0%' AND whole != '0', {Kind.ZERO_PADDED}, 0)
+          WHEN {reads_as(T.DateType())} THEN {Kind.DATE}
+          WHEN {reads_as(T.TimestampNTZType())} THEN {Kind.TIMESTAMP}
+          WHEN {reads_as(T.BooleanType())} THEN {Kind.BOOLEAN}
+          ELSE {Kind.TEXT}
+        END"""
+
+
+def _only(allowed: Kind) -> str:
+    return f"((kinds | {allowed}) = {allowed})"

@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.columns import column, quote
+from ledgerdock.functions.columns import column
+from ledgerdock.functions.sql import quote
 from ledgerdock.operators.skew import join_lookup
-from ledgerdock.operators.tables import Table, load_rows, replace_partitions
+from ledgerdock.operators.tables import Table, append_rows, load_rows, replace_partitions
 from ledgerdock.storage import materialize
 
 
@@ -87,15 +88,14 @@ def append_missing(
     partitions that the keys fall in are searched, so partitions must follow from the keys alone.
     """
     key_columns = [quote(key) for key in keys]
-    stored, _ = touched_rows(table, rows.select(key_columns))
-    known = stored.select(*key_columns, F.lit(True).alias("_is_stored"))
-    missing = (
-        rows.unionByName(known, allowMissingColumns=True)
-        .groupBy(key_columns)
-        .agg(F.min(_ordered_row(rows, keys, order)).alias("_row"), F.count("_is_stored").alias("_n"))
-        .where("_n = 0")
-    )
-    return load_rows(table, missing.select(_unpacked(rows, keys)))
+    stored, partitions = touched_rows(table, rows.selectExpr(key_columns))
+    known = stored.selectExpr(*key_columns, "true AS _is_stored")
+    aggregates = [F.count("_is_stored").alias("_stored")]
+    if len(rows.columns) > len(keys):
+        aggregates.append(F.min(_ordered_row(rows, keys, order)).alias("_row"))
+    both = rows.unionByName(known, allowMissingColumns=True)
+    missing = both.groupBy(key_columns).agg(*aggregates).where("_stored = 0")
+    return append_rows(table, missing.selectExpr(_unpacked(rows, keys)), partitions)
 
 
 def rewrite_touched(

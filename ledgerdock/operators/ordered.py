@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerdock.operators.skew import find_hot_keys
-from ledgerdock.session import shuffle_partitions
+from ledgerdock.sizing import shuffle_partitions
 from ledgerdock.storage import materialize
 
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
-_EVERYWHERE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -23,10 +22,10 @@ class OrderedGroups:
     """Rows grouped by the columns `by` and ordered by the columns `order`, nulls first.
 
     A plain window sorts each group in a single task. Here only ordinary groups (`whole`) go
-    that way. Large groups (`sliced`) are cut into consecutive slices by range partitioning.
+    that way. The few hot groups (`sliced`) are cut into consecutive slices by range partitioning.
     Each slice gets its own window, and is told in one carried row what the group's other slices
-    hold. A group has several slices only where a partition ends inside it, so there are at most
-    two carried rows per shuffle partition, and they are broadcast.
+    hold. There are no more slices than hot groups plus shuffle partitions, so those rows are
+    broadcast.
     """
 
     by: tuple[str, ...]
@@ -35,18 +34,20 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """For many groups of which a few may be large, such as customers."""
-        is_hot = find_hot_keys(rows, by)
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], at_most: int | None = None
+    ) -> OrderedGroups:
+        """Group rows; `at_most` is a bound on the rows of any group, if the caller knows one."""
+        is_hot = find_hot_keys(rows, by, at_most)
         if is_hot is None:
             return cls(tuple(by), tuple(order), rows, None)
         sliced = _cut_into_slices(rows.where(is_hot), by, order)
         return cls(tuple(by), tuple(order), rows.where(~is_hot), sliced)
 
     @classmethod
-    def all_large(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """For a few large groups, such as segments; without `by`, all rows are one group."""
-        return cls(tuple(by), tuple(order), None, _cut_into_slices(rows, by, order))
+    def single(cls, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
+        """All rows as one group."""
+        return cls((), tuple(order), None, _cut_into_slices(rows, (), order))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -69,13 +70,32 @@ class OrderedGroups:
             lambda whole: whole, lambda sliced: _cut_into_slices(sliced, self.by, order)
         )
 
+    def with_totals(self, **values: Column) -> OrderedGroups:
+        """Add the sum of each value over the whole group."""
+
+        def to_whole(whole: DataFrame) -> DataFrame:
+            return whole.withColumns(_sums_over(values, Window.partitionBy(*self.by)))
+
+        def to_sliced(sliced: DataFrame) -> DataFrame:
+            totals = self._across_slices(sliced, values, Window.partitionBy(*self.by))
+            return self._carry(sliced, totals, lambda _, total: total)
+
+        return self._apply(to_whole, to_sliced)
+
     def with_running_sums(self, **values: Column) -> OrderedGroups:
-        """Add the sum of each value from the group's first row to this one; nulls count as 0."""
-        return self._with_sums(values, _UP_TO_HERE)
+        """Add the sum of each value, which is never null, from the group's first row to this."""
 
-    def with_totals(self, **values: Column) -> OrderedGroups:
-        """Add the sum of each value over the whole group; nulls count as 0."""
-        return self._with_sums(values, _EVERYWHERE)
+        def within(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+            window = Window.partitionBy(*keys).orderBy(*self.order).rowsBetween(*_UP_TO_HERE)
+            return part.withColumns(_sums_over(values, window))
+
+        def to_sliced(sliced: DataFrame) -> DataFrame:
+            earlier = Window.partitionBy(*self.by).orderBy(_SLICE).rowsBetween(*_BEFORE)
+            offsets = self._across_slices(sliced, values, earlier)
+            local = within(_one_task_per_slice(sliced), [*self.by, _SLICE])
+            return self._carry(local, offsets, lambda own, offset: own + F.zeroifnull(offset))
+
+        return self._apply(lambda whole: within(whole, self.by), to_sliced)
 
     def with_preceding(self, name: str, value: Column) -> OrderedGroups:
         """Add `value` as of the nearest earlier row in which it is not null."""
@@ -85,31 +105,6 @@ class OrderedGroups:
         """Add `value` as of the nearest later row in which it is not null."""
         return self._with_nearest(name, value, F.desc, F.min_by)
 
-    def _with_sums(self, values: Mapping[str, Column], frame: tuple[int, int]) -> OrderedGroups:
-        def summed(value: Column, window: WindowSpec) -> Column:
-            return F.coalesce(F.sum(value).over(window.rowsBetween(*frame)), F.lit(0))
-
-        def within(part: DataFrame, keys: Sequence[str]) -> DataFrame:
-            window = Window.partitionBy(*keys).orderBy(*self.order)
-            return part.withColumns({name: summed(value, window) for name, value in values.items()})
-
-        def across(sliced: DataFrame) -> DataFrame:
-            sums = [F.sum(value).alias(name) for name, value in values.items()]
-            slices = self._across_slices(F.asc)
-            elsewhere = {name: summed(F.col(name), slices) - F.zeroifnull(name) for name in values}
-            carried = (
-                sliced.groupBy(_SLICE)
-                .agg(*sums)
-                .withColumn("_slices", F.count("*").over(slices.rowsBetween(*_EVERYWHERE)))
-                .withColumns(elsewhere)
-                .where("_slices > 1")
-                .drop("_slices")
-            )
-            local = within(sliced, [_SLICE])
-            return _carry(local, carried, lambda own, other: own + F.zeroifnull(other))
-
-        return self._apply(lambda whole: within(whole, self.by), across)
-
     def _with_nearest(
         self,
         name: str,
@@ -117,28 +112,43 @@ class OrderedGroups:
         direction: Callable[[str], Column],
         value_at_end: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
-        def last_seen(seen: Column, window: WindowSpec) -> Column:
+        def last_seen(seen: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+            window = Window.partitionBy(*keys).orderBy(*map(direction, order))
             return F.last(seen, ignorenulls=True).over(window.rowsBetween(*_BEFORE))
 
-        def within(part: DataFrame, keys: Sequence[str]) -> DataFrame:
-            window = Window.partitionBy(*keys).orderBy(*map(direction, self.order))
-            return part.withColumn(name, last_seen(value, window))
+        def to_whole(whole: DataFrame) -> DataFrame:
+            return whole.withColumn(name, last_seen(value, self.by, self.order))
 
-        def across(sliced: DataFrame) -> DataFrame:
+        def to_sliced(sliced: DataFrame) -> DataFrame:
+            keys = [*self.by, _SLICE]
             place = F.when(value.isNotNull(), F.struct(*self.order))
-            carried = (
-                sliced.groupBy(_SLICE)
-                .agg(value_at_end(value, place).alias(name))
-                .withColumn(name, last_seen(F.col(name), self._across_slices(direction)))
-                .where(F.col(name).isNotNull())
-            )
-            return _carry(within(sliced, [_SLICE]), carried, F.coalesce)
-
-        return self._apply(lambda whole: within(whole, self.by), across)
-
-    def _across_slices(self, direction: Callable[[str], Column]) -> WindowSpec:
-        group = [f"{_SLICE}.{name}" for name in self.by]
-        return Window.partitionBy(*group).orderBy(direction(f"{_SLICE}._number"))
+            ends = sliced.groupBy(keys).agg(value_at_end(value, place).alias(name))
+            inherited = ends.withColumn(name, last_seen(F.col(name), self.by, [_SLICE]))
+            local = _one_task_per_slice(sliced).withColumn(name, last_seen(value, keys, self.order))
+            return self._carry(local, inherited, F.coalesce)
+
+        return self._apply(to_whole, to_sliced)
+
+    def _across_slices(
+        self, sliced: DataFrame, values: Mapping[str, Column], slices: WindowSpec
+    ) -> DataFrame:
+        """One row per slice, with each value summed over a window of the group's slices."""
+        sums = [F.sum(value).alias(name) for name, value in values.items()]
+        summed = _sums_over({name: F.col(name) for name in values}, slices)
+        return sliced.groupBy(*self.by, _SLICE).agg(*sums).withColumns(summed)
+
+    def _carry(
+        self, sliced: DataFrame, carried: DataFrame, combine: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Combine the columns of each row with those of the same name in its slice's row."""
+        keys = [*self.by, _SLICE]
+        names = [name for name in carried.columns if name not in keys]
+        packed = carried.select(F.struct(keys).alias("_key"), F.struct(names).alias("_carried"))
+        return (
+            sliced.join(F.broadcast(packed), F.struct(keys) == F.col("_key"))
+            .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in names})
+            .drop("_key", "_carried")
+        )
 
     def _apply(
         self,
@@ -152,23 +162,18 @@ class OrderedGroups:
         )
 
 
+def _sums_over(values: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    return {name: F.sum(value).over(window) for name, value in values.items()}
+
+
 def _cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     # The partition a row comes from breaks ties, so that even a run of copies is divided.
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
         shuffle_partitions(rows.sparkSession), *by, *order, "_origin"
     )
-    numbered = ranged.withColumn(_SLICE, F.struct(*by, F.spark_partition_id().alias("_number")))
     # Each evaluation would draw other range bounds; writing the slices fixes them.
-    return materialize(numbered.drop("_origin"), "slices")
-
-
-def _carry(
-    local: DataFrame, carried: DataFrame, combine: Callable[[Column, Column], Column]
-) -> DataFrame:
-    names = [name for name in carried.columns if name != _SLICE]
-    packed = carried.select(_SLICE, F.struct(*names).alias("_carried"))
-    combined = {
-        name: combine(F.col(name), F.col("_carried")[name]).cast(local.schema[name].dataType)
-        for name in names
-    }
-    return local.join(F.broadcast(packed), _SLICE, "left").withColumns(combined).drop("_carried")
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()).drop("_origin"), "slices")
+
+
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)

@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerdock.errors import SchemaError
-from ledgerdock.functions.columns import as_schema, column, quote
-from ledgerdock.operators.skew import estimated_bytes
+from ledgerdock.functions.columns import as_schema, column
+from ledgerdock.functions.sql import quote, typed_literal
+from ledgerdock.sizing import estimated_bytes
 
 BYTES_PER_SHARD = 2**30
 MIN_SHARDS = 8
 MAX_SHARDS = 16_384
 IDS_PER_RUN = 65_536
+MAX_FILES_PER_TASK = 8
+
+
+def period_start(time: str, period: str) -> str:
+    """SQL for the first day of the day, week, month, quarter or year of the expression `time`."""
+    if period not in ("day", "week", "month", "quarter", "year"):
+        raise ValueError(f"unknown period {period!r}")
+    day = f"CAST({time} AS DATE)"
+    return day if period == "day" else f"trunc({day}, '{period}')"
 
 
 @dataclass(frozen=True)
@@ -24,19 +34,18 @@ class Partitioning:
     """A table's partition column.
 
     With a `rule`, an SQL expression of type `data_type`, every load computes the column itself.
+    `count` is the number of partitions, where the rule fixes it.
     """
 
     column: str
     rule: str | None = None
     data_type: str | None = None
+    count: int | None = None
 
     @classmethod
     def by_period(cls, time: str, period: str = "month") -> Partitioning:
         """One partition per day, week, month, quarter or year of the column `time`."""
-        if period not in ("day", "week", "month", "quarter", "year"):
-            raise ValueError(f"unknown period {period!r}")
-        day = f"CAST({quote(time)} AS DATE)"
-        return cls("period", day if period == "day" else f"trunc({day}, '{period}')", "date")
+        return cls("period", period_start(quote(time), period), "date")
 
     @classmethod
     def by_id(cls, key: str, shards: int, ids_per_run: int = IDS_PER_RUN) -> Partitioning:
@@ -44,7 +53,7 @@ class Partitioning:
 
         An id never changes its shard, and changes to recent ids touch only a few shards.
         """
-        return cls("shard", f"pmod({quote(key)} div {ids_per_run}, {shards})", "bigint")
+        return cls("shard", f"pmod({quote(key)} div {ids_per_run}, {shards})", "bigint", shards)
 
     @classmethod
     def by_id_sized_for(cls, key: str, rows: DataFrame) -> Partitioning:
@@ -64,9 +73,17 @@ class Partitioning:
         """The partition that a row belongs to."""
         return F.expr(self.rule) if self.rule else column(self.column)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring rows together by partition for writing, with large partitions split up."""
-        return rows.withColumn(self.column, self.value()).hint("rebalance", column(self.column))
+    def arrange(self, rows: DataFrame, partitions: Sequence | None = None) -> DataFrame:
+        """Prepare rows for writing to `partitions`, or to any if that is not known.
+
+        Every task writes a file for each partition that it meets. Where those may be many, the
+        rows are first brought together by partition, with large partitions split up.
+        """
+        rows = rows.withColumn(self.column, self.value())
+        count = self.count if partitions is None else len(partitions)
+        if count is not None and count <= MAX_FILES_PER_TASK:
+            return rows
+        return rows.hint("rebalance", column(self.column))
 
     def touched_by(self, rows: DataFrame) -> list:
         """The partitions that `rows` belong to; never more values than the catalog will list."""
@@ -74,6 +91,8 @@ class Partitioning:
 
     def among(self, partitions: Sequence) -> Column:
         """A condition on stored rows that lets a scan skip all other partitions."""
-        stored = column(self.column)
-        listed = stored.isin([value for value in partitions if value is not None])
-        return listed | stored.isNull() if None in partitions else listed
+        name = quote(self.column)
+        listed = [typed_literal(value) for value in partitions if value is not None]
+        conditions = [f"{name} IN ({', '.join(listed)})"] if listed else []
+        conditions += [f"{name} IS NULL"] if None in partitions else []
+        return F.expr(" OR ".join(conditions) or "false")

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from ledgerdock.functions.columns import as_schema, cells, column, null_if_empty
+from ledgerdock.functions.columns import as_schema, cells
 from ledgerdock.functions.convert import rejection_reason
 from ledgerdock.functions.formats import Formats
+from ledgerdock.functions.sql import literal, named_struct, quote
+from ledgerdock.sizing import spread
 
 # 2**14 registers make a sketch of at most 8 KiB, with a standard error of 0.8%.
 _SKETCH_REGISTER_BITS = 14
@@ -51,7 +53,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_cardinality(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and text column: n_values, its non-empty values, and approx_distinct."""
-    values = cells(df, columns, by).withColumn("value", null_if_empty(F.col("value")))
+    values = cells(df, columns, by).withColumn("value", F.expr("nullif(value, '')"))
     estimate = F.hll_sketch_estimate(distinct_sketch("value"))
     return values.groupBy(*by, "column_name").agg(
         F.count("value").alias("n_values"),
@@ -66,16 +68,17 @@ def explain_rejections(
 
     `example` is the lowest of them. One row can count under several columns.
     """
-    findings = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            rejection_reason(column(field.name), field.dataType, formats or Formats()).alias("reason"),
-            column(field.name).alias("value"),
-        )
-        for field in as_schema(schema)
-    ]
+    formats = formats or Formats()
+
+    def finding(field: StructField) -> str:
+        text = quote(field.name)
+        reason = rejection_reason(text, field.dataType, formats)
+        return named_struct({"column_name": literal(field.name), "reason": reason, "value": text})
+
+    findings = ", ".join(map(finding, as_schema(schema)))
     return (
-        df.select(*by, F.inline(F.array(*findings)))
+        spread(df)
+        .selectExpr(*by, f"inline(array({findings}))")
         .where("reason IS NOT NULL")
         .groupBy(*by, "column_name", "reason")
         .agg(F.count("*").alias("n_values"), F.min("value").alias("example"))

@@ -1,70 +1,104 @@
-"""Exact order statistics, without gathering a group's values in one place."""
+"""Exact order statistics, without sorting a group or gathering it in one place.
+
+With a group's n values sorted and numbered from 0, a run of them holds the ranks from
+`first_rank` to `last_rank`. The SQL expressions in this module use those three columns.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.operators.ordered import OrderedGroups
+from ledgerdock.operators.skew import join_lookup
+from ledgerdock.storage import materialize
+
+# Buckets keep the values' order and are 0.1% wide. Any DECIMAL column fills fewer than 180,000.
+_BUCKET = "floor(sign(value) * log1p(abs(value)) * 1000)"
 
 
-def ranked_values(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values: `by`, value, first_rank, last_rank, n.
+def values_at_ranks(df: DataFrame, by: Sequence[str], value: str, is_wanted: str) -> DataFrame:
+    """Each group's values at certain ranks: `by`, value, first_rank, last_rank, n.
 
-    With the group's n values sorted and numbered from 0, a value's copies hold the ranks from
-    first_rank to last_rank. Copies are counted before anything is sorted.
+    `is_wanted` must hold for every run that includes a wanted rank. A first scan counts the
+    values per bucket, which tells the few buckets that hold those ranks. A second scan keeps
+    only their values, and only these are sorted.
     """
-    present = df.where(F.col(value).isNotNull())
-    histogram = present.groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("copies"))
+    keys = ["group", "bucket"]
+    values = (
+        df.select(F.struct(*by).alias("group"), F.col(value).alias("value"))
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"{_BUCKET} AS bucket")
+    )
+    in_group = Window.partitionBy("group")
+    buckets = (
+        values.groupBy(keys)
+        .agg(F.count("*").alias("size"))
+        .withColumn("n", F.sum("size").over(in_group))
+        .withColumn("last_rank", F.sum("size").over(in_group.orderBy("bucket")) - 1)
+        .selectExpr("*", "last_rank - size + 1 AS first_rank")
+        .where(is_wanted)
+    )
+    buckets = materialize(buckets, "buckets")
+    (largest,) = buckets.agg(F.max("size")).first()
+
+    starts = buckets.selectExpr(*keys, "n", "first_rank AS start")
+    histogram = join_lookup(values, starts, keys).groupBy(*starts.columns, "value").count()
     return (
-        OrderedGroups.all_large(histogram, by, ["value"])
-        .with_running_sums(so_far=F.col("copies"))
-        .with_totals(n=F.col("copies"))
+        OrderedGroups.of(histogram, keys, ["value"], at_most=largest or 0)
+        .with_running_sums(so_far=F.col("count"))
         .rows()
-        .selectExpr(*by, "value", "so_far - copies AS first_rank", "so_far - 1 AS last_rank", "n")
+        .selectExpr(
+            "group.*",
+            "value",
+            "start + so_far - count AS first_rank",
+            "start + so_far - 1 AS last_rank",
+            "n",
+        )
+        .where(is_wanted)
     )
 
 
 def percentile_share(
-    value: Column, first_rank: Column, last_rank: Column, n: Column, percent: int
-) -> Column:
-    """What a value adds to its group's percentile; the group's shares sum to the percentile.
+    value: str, percent: int, first_rank: str = "first_rank", last_rank: str = "last_rank"
+) -> str:
+    """What a run of equal values adds to its group's percentile, or null if nothing.
 
     The percentile lies at rank percent/100 * (n-1), between two values that contribute by their
-    closeness to it. All others give null. The arithmetic is exact for DECIMAL values.
+    closeness to it, so it is the sum of the group's shares. That is exact for DECIMAL values.
     """
-    position = (n - 1) * percent
-    distance = F.greatest(first_rank * 100 - position, position - last_rank * 100, F.lit(0))
-    weight = ((100 - distance).cast("decimal(3,0)") * F.expr("0.01BD")).cast("decimal(3,2)")
-    return F.when(distance < 100, value * weight)
+    distance = _hundredths_from_percentile(percent, first_rank, last_rank)
+    weight = f"CAST((100 - {distance}) * 0.01 AS DECIMAL(3,2))"
+    return f"if({distance} < 100, {value} * {weight}, NULL)"
 
 
 def exact_percentiles(
     df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
     """Per group: n, minimum, a column such as p50 for each percent, and maximum."""
-    ranked = [F.col(name) for name in ("value", "first_rank", "last_rank", "n")]
-    percentiles = [F.sum(percentile_share(*ranked, p)).alias(f"p{p}") for p in percents]
-    return (
-        ranked_values(df, by, value)
-        .groupBy(*by)
-        .agg(
-            F.max("n").alias("n"),
-            F.min("value").alias("minimum"),
-            *percentiles,
-            F.max("value").alias("maximum"),
-        )
-    )
+    nearby = [f"{_hundredths_from_percentile(percent)} < 100" for percent in (0, *percents, 100)]
+    percentiles = [f"sum({percentile_share('value', p)}) AS p{p}" for p in percents]
+    columns = ["max(n) AS n", "min(value) AS minimum", *percentiles, "max(value) AS maximum"]
+    found = values_at_ranks(df, by, value, " OR ".join(nearby))
+    return found.groupBy(*by).agg(*map(F.expr, columns))
 
 
 def band_limits(df: DataFrame, by: Sequence[str], value: str, bands: int) -> DataFrame:
     """Per group, the array `limits`: the highest value in each of `bands` equal-sized bands."""
+    ends_band = f"(band * n - 1) div {bands} BETWEEN first_rank AND last_rank"
+    bands_ended = f"filter(sequence(1, {bands}), band -> {ends_band})"
     return (
-        ranked_values(df, by, value)
-        .withColumn("band", F.explode(F.lit(list(range(1, bands + 1)))))
-        .where(f"(band * n - 1) div {bands} BETWEEN first_rank AND last_rank")
+        values_at_ranks(df, by, value, f"size({bands_ended}) > 0")
+        .selectExpr("*", f"explode({bands_ended})")
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list("value")).alias("limits"))
     )
+
+
+def _hundredths_from_percentile(
+    percent: int, first_rank: str = "first_rank", last_rank: str = "last_rank"
+) -> str:
+    position = f"(n - 1) * {percent}"
+    return f"greatest(({first_rank}) * 100 - {position}, {position} - ({last_rank}) * 100, 0)"

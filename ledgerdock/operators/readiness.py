@@ -6,10 +6,9 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerdock.errors import NotReadyError
-from ledgerdock.functions.columns import quote
+from ledgerdock.functions.sql import literal, quote
 from ledgerdock.operators.tables import quote_table_name
 
 
@@ -44,24 +43,19 @@ def _check_table(
     exists = spark.catalog.tableExists(sql_name)
     table = spark.table(sql_name) if exists else spark.sql("SELECT 1").select()
     present = {stored.lower(): stored for stored in table.columns}
-    no_count = F.lit(None).cast("bigint")
-    row_count = F.count("*") if exists else no_count
+    row_count = "count(*)" if exists else "bigint(NULL)"
 
-    findings = []
-    for column_name in columns:
+    def finding(column_name: str) -> str:
         if stored := present.get(column_name.lower()):
-            non_null_count = F.count(quote(stored))
-            status = F.when(row_count == 0, "empty").otherwise("ok")
+            non_null_count = f"count({quote(stored)})"
+            status = "if(count(*) = 0, 'empty', 'ok')"
         else:
-            non_null_count = no_count
-            status = F.lit("missing_column" if exists else "missing_table")
-        findings.append(
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column_name).alias("column_name"),
-                row_count.alias("row_count"),
-                non_null_count.alias("non_null_count"),
-                status.alias("status"),
-            )
-        )
-    return table.select(F.array(*findings).alias("findings")).select(F.inline("findings"))
+            non_null_count = "bigint(NULL)"
+            status = literal("missing_column" if exists else "missing_table")
+        values = [literal(name), literal(column_name), row_count, non_null_count, status]
+        return f"struct({', '.join(values)})"
+
+    findings = table.selectExpr(f"array({', '.join(map(finding, columns))}) AS findings")
+    return findings.selectExpr(
+        "inline(findings) AS (table_name, column_name, row_count, non_null_count, status)"
+    )

@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerdock.functions.columns import as_schema
 from ledgerdock.functions.formats import Formats
-from ledgerdock.operators.conform import conform_rows
+from ledgerdock.operators.conform import Conformed, conform_rows
 from ledgerdock.operators.database import Database
 from ledgerdock.operators.partitioning import Partitioning
 from ledgerdock.operators.tables import Table, add_missing_columns, load_rows, replace_partitions
@@ -66,26 +66,24 @@ class BatchImport:
         `approve` is called for each batch after its rows are stored and before it counts as
         complete. It can compare control totals, say, and stops the run by raising.
         """
+        schema = self.table.schema
+        add_missing_columns(self.quarantine, conform_rows(source, schema).rejected.schema)
         pending = self.pending(source).orderBy("batch_id").toLocalIterator()
         completed = 0
         for batch_ids in batched((row.batch_id for row in pending), batches_per_write):
             if None in batch_ids:
                 raise ValueError("some rows have no batch_id")
-            self._write(source, batch_ids, formats)
+            rows = source.where(_BY_BATCH.among(batch_ids))
+            self._write(conform_rows(rows, schema, formats), batch_ids)
             self._complete(batch_ids, approve)
             completed += len(batch_ids)
         return completed
 
-    def _write(
-        self, source: DataFrame, batch_ids: tuple[int, ...], formats: Formats | None
-    ) -> None:
-        rows = source.where(_BY_BATCH.among(batch_ids))
-        good, rejected = conform_rows(rows, self.table.schema, formats)
-        add_missing_columns(self.quarantine, rejected.schema)
+    def _write(self, rows: Conformed, batch_ids: tuple[int, ...]) -> None:
         run_together(
             self.table.spark,
-            lambda: replace_partitions(self.table, good, batch_ids),
-            lambda: replace_partitions(self.quarantine, rejected, batch_ids),
+            lambda: replace_partitions(self.table, rows.good, batch_ids),
+            lambda: replace_partitions(self.quarantine, rows.rejected, batch_ids),
         )
 
     def _complete(self, batch_ids: tuple[int, ...], approve: Callable[[int], None] | None) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.session import shuffle_partitions
+from ledgerdock.sizing import fits_broadcast, shuffle_partitions
 
 # A key with fewer rows than this is no burden to a task, whatever its share.
 HOT_KEY_MIN_ROWS_SETTING = "spark.ledgerdock.hotKeyMinRows"
@@ -17,16 +17,6 @@ MAX_HOT_KEYS = 10_000
 _SKETCHES_PER_MERGE = 256
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark expects of `df`, found without running it."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether `df` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def frequent_values(df: DataFrame, value: Column, min_share: float, counters: int) -> DataFrame:
     """The non-null values with at least `min_share` of the rows: value, rows, total_rows.
 
@@ -58,15 +48,18 @@ def frequent_values(df: DataFrame, value: Column, min_share: float, counters: in
     )
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], at_most: int | None = None) -> Column | None:
     """A condition that holds for the keys with more rows than one task's fair share.
 
     None if there are no such keys. A null key counts like any other. The estimate only picks
-    the route that a key's rows take; callers process all rows either way.
+    the route that a key's rows take; callers process all rows either way. A small enough bound
+    `at_most` on the rows of any key spares the scan.
     """
     spark = df.sparkSession
     shares = min(shuffle_partitions(spark), MAX_HOT_KEYS // 2)
     min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS_SETTING, str(HOT_KEY_MIN_ROWS)))
+    if at_most is not None and at_most < min_rows:
+        return None
     # The casts make the condition select the same keys in a table with other key types.
     fingerprint = F.xxhash64(*[F.col(key).try_cast(df.schema[key].dataType) for key in keys])
     frequent = frequent_values(df, fingerprint, 1 / shares, counters=4 * shares)

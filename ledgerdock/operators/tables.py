@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerdock.errors import SchemaError, TableExistsError, TableNotFoundError
-from ledgerdock.functions.columns import as_schema, quote
-from ledgerdock.functions.convert import always_fits
+from ledgerdock.functions.columns import as_schema
+from ledgerdock.functions.convert import always_fits, type_name
+from ledgerdock.functions.sql import literal, quote, typed_literal
 from ledgerdock.operators.partitioning import Partitioning
 from ledgerdock.storage import list_folder, make_folder
 
@@ -154,10 +155,15 @@ def load_rows(table: Table, df: DataFrame, mode: str = "append") -> DataFrame:
     it could not hold unchanged, are an error; see `add_missing_columns` and `conform_rows`.
     """
     require_load_mode(mode)
-    if mode == "overwrite":
-        _switch_to_new_version(table, _for_table(table, df))
-    else:
-        _for_table(table, df).write.insertInto(table.sql_name)
+    if mode == "append":
+        return append_rows(table, df)
+    _switch_to_new_version(table, _for_table(table, df))
+    return _reread(table)
+
+
+def append_rows(table: Table, df: DataFrame, partitions: Sequence | None = None) -> DataFrame:
+    """The append of `load_rows`. Naming the `partitions` that the rows go to may save a shuffle."""
+    _for_table(table, df, partitions).write.insertInto(table.sql_name)
     return _reread(table)
 
 
@@ -169,7 +175,7 @@ def replace_partitions(table: Table, df: DataFrame, partitions: Sequence) -> Dat
     """
     in_partitions = table.partitioning.among(partitions)
     old_files = set(table.read().where(in_partitions).inputFiles())
-    _for_table(table, df).write.insertInto(table.sql_name, overwrite=True)
+    _for_table(table, df, partitions).write.insertInto(table.sql_name, overwrite=True)
 
     # Spark leaves a partition as it is when there are no rows for it.
     stored = _reread(table).where(in_partitions)
@@ -194,9 +200,8 @@ def _reread(table: Table) -> DataFrame:
 
 def _empty_partition(table: Table, partition: object) -> None:
     name = quote(table.partitioning.column)
-    value = "NULL" if partition is None else _literal(str(partition))
     table.spark.sql(
-        f"INSERT OVERWRITE {table.sql_name} PARTITION ({name} = {value}) "
+        f"INSERT OVERWRITE {table.sql_name} PARTITION ({name} = {typed_literal(partition)}) "
         f"SELECT * EXCEPT ({name}) FROM {table.sql_name} WHERE false"
     )
 
@@ -207,7 +212,7 @@ def _new_columns(current: StructType, offered: StructType) -> StructType:
     return StructType([StructField(field.name, field.dataType) for field in new]).toNullable()
 
 
-def _for_table(table: Table, df: DataFrame) -> DataFrame:
+def _for_table(table: Table, df: DataFrame, partitions: Sequence | None = None) -> DataFrame:
     """`df` in the table's column order, which is all that `insertInto` goes by."""
     schema = table.read().schema
     if unknown := _new_columns(schema, df.schema).fieldNames():
@@ -216,23 +221,19 @@ def _for_table(table: Table, df: DataFrame) -> DataFrame:
     values = []
     for field in schema:
         source = offered.get(field.name.lower())
-        if source is None:
-            values.append(F.lit(None).cast(field.dataType))
-        elif source.dataType == field.dataType:
-            values.append(quote(source.name))
-        elif always_fits(source.dataType, field.dataType):
-            values.append(F.col(quote(source.name)).cast(field.dataType))
-        else:
+        if source and not always_fits(source.dataType, field.dataType):
             raise SchemaError(f"{source.simpleString()} does not fit {field.simpleString()}")
-    rows = df.select(*values).toDF(*schema.fieldNames())
-    return table.partitioning.arrange(rows) if table.partitioning else rows
+        value = quote(source.name) if source else "NULL"
+        values.append(f"CAST({value} AS {type_name(field.dataType)}) AS {quote(field.name)}")
+    rows = df.selectExpr(values)
+    return table.partitioning.arrange(rows, partitions) if table.partitioning else rows
 
 
 def _switch_to_new_version(table: Table, rows: DataFrame) -> None:
     location = _new_version(table)
     if table.partitioning is None:
         rows.write.parquet(location)
-        table.spark.sql(f"ALTER TABLE {table.sql_name} SET LOCATION {_literal(location)}")
+        table.spark.sql(f"ALTER TABLE {table.sql_name} SET LOCATION {literal(location)}")
         return
     # Registered partitions keep their own locations, so the catalog entry is made anew.
     rows.write.partitionBy(table.partitioning.column).parquet(location)
@@ -252,7 +253,7 @@ def _register(table: Table, schema: StructType, location: str) -> None:
     make_folder(table.spark, location)
     table.spark.sql(
         f"CREATE TABLE {table.sql_name} ({schema.toDDL()}) USING parquet {layout} "
-        f"LOCATION {_literal(location)} {_properties(table)}"
+        f"LOCATION {literal(location)} {_properties(table)}"
     )
 
 
@@ -267,8 +268,4 @@ def _reservation(name: str) -> str:
 def _properties(table: Table) -> str:
     partitioning = table.partitioning and asdict(table.partitioning)
     declaration = json.dumps({"path": table.path, "partitioning": partitioning})
-    return f"TBLPROPERTIES ({_literal(_DECLARATION_PROPERTY)} = {_literal(declaration)})"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"TBLPROPERTIES ({literal(_DECLARATION_PROPERTY)} = {literal(declaration)})"

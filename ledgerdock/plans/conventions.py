@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.functions.columns import empty_text_to_null
 from ledgerdock.functions.formats import Formats
+from ledgerdock.sizing import spread
 from ledgerdock.sources.datasets import (
     BRANCH_RECORDS,
     CSV_FILES,
@@ -66,4 +67,4 @@ def branch_records(
 
 def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged deliveries, with empty text as null."""
-    return empty_text_to_null(STAGING.read(spark, data_dir))
+    return empty_text_to_null(spread(STAGING.read(spark, data_dir)))

@@ -17,7 +17,7 @@ from ledgerdock.streaming.loading import (
 )
 from ledgerdock.streaming.matching import match_corrections
 from ledgerdock.streaming.replay import replay
-from ledgerdock.streaming.sessions import stored_sessions, track_sessions
+from ledgerdock.streaming.sessions import Sessions
 from ledgerdock.streaming.sink import Sink
 from ledgerdock.streaming.totals import track_daily_segment_revenue
 
@@ -55,7 +55,7 @@ def stream_daily_segment_revenue(spark: SparkSession, data_dir: str) -> DataFram
     register = CUSTOMERS.read(spark, data_dir)
     replay(
         lambda ledger: track_daily_segment_revenue(ledger, register, sink),
-        _ledger_feed(spark, data_dir),
+        _ledger_feed(spark, data_dir, "customer_id", "transaction_date", "amount"),
     )
     totals = sink.table().read()
     return totals.select("transaction_date", "segment", "n_transactions", as_double("revenue"))
@@ -84,10 +84,9 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather arriving transactions into visits, which end after half an hour of quiet."""
     sink = Sink(Database.scratch(spark, "stream_sessions"), "sessions")
-    replay(
-        lambda ledger: track_sessions(ledger, sink, period=_PERIOD), _ledger_feed(spark, data_dir)
-    )
-    return stored_sessions(sink).withColumn("revenue", as_double("revenue"))
+    sessions = Sessions(sink, period=_PERIOD)
+    replay(sessions.track, _ledger_feed(spark, data_dir, "customer_id", "amount"))
+    return sessions.read().withColumn("revenue", as_double("revenue"))
 
 
 def stream_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +94,18 @@ def stream_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = Sink(Database.scratch(spark, "stream_matches"), "quick_corrections")
     replay(
         lambda ledger, corrections: match_corrections(ledger, corrections, sink, period=_PERIOD),
-        _ledger_feed(spark, data_dir),
+        _ledger_feed(spark, data_dir, "transaction_id"),
         _corrections_feed(spark, data_dir),
     )
     matches = sink.table().read()
     return matches.select("change_id", "recorded_at", "transaction_id", "changed_at", "is_deleted")
 
 
-def _ledger_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    return LEDGER.read(spark, data_dir), epoch_seconds("recorded_at")
+def _ledger_feed(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, Column]:
+    """The ledger in order of entry; with `columns`, only those and the time of entry."""
+    ledger = LEDGER.read(spark, data_dir)
+    rows = ledger.select(*columns, "recorded_at") if columns else ledger
+    return rows, epoch_seconds("recorded_at")
 
 
 def _corrections_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:

@@ -65,7 +65,8 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the periods in which each customer had each segment and nation."""
     tracked = ["segment", "nation_id"]
     register, updates = CUSTOMERS.read(spark, data_dir), CUSTOMER_UPDATES.read(spark, data_dir)
-    history = validity_periods(customer_versions(register, updates, *tracked), "customer_id", tracked)
+    versions = customer_versions(register, updates, *tracked)
+    history = validity_periods(versions, "customer_id", tracked)
     return Database.scratch(spark, "history").store("customer_history", history).read()
 
 

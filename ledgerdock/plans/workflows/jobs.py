@@ -100,8 +100,9 @@ def run_script(
     """Compare totals per status before and after a script appends the rows from `cutoff` on."""
     database = Database.scratch(spark, "cutoff_totals")
     statements = script.load_script(SCRIPTS / "totals_around_cutoff.sql")
-    args = {"cutoff": cutoff, "label": label}
-    return run_workflow(database, [_transaction_spec(data_dir)], statements, args)["comparison"]
+    _import(database.create_table("transaction"), LEDGER, data_dir)
+    results = script.run_script(database.session(), statements, {"cutoff": cutoff, "label": label})
+    return results["comparison"]
 
 
 def script_stop_and_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +139,11 @@ def _attempt(
         script.run_script(session, statements, start_at=start_at, on_done=count_report)
     except ScriptError as error:
         failed_at = error.statement
-    outcomes = enumerate(script.statement_outcomes(statements, start_at, failed_at).items(), 1)
-    log = [(position, name, outcome, report_rows.get(name)) for position, (name, outcome) in outcomes]
+    outcomes = script.statement_outcomes(statements, start_at, failed_at)
+    log = [
+        (position, name, outcomes[name], report_rows.get(name))
+        for position, name in enumerate(statements, 1)
+    ]
     return log, failed_at
 
 

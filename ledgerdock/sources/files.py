@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerdock.functions.columns import column
-from ledgerdock.functions.csv_text import SINGLE_BYTE_ENCODINGS, decode_text
+from ledgerdock.functions.csv_text import SINGLE_BYTE_ENCODINGS, decode_single_bytes
+from ledgerdock.functions.sql import quote
 
 # RFC 4180, strictly. By default Spark escapes with backslashes, pads short records with nulls
 # and takes the first file's header for all files.
@@ -44,7 +43,7 @@ def read_source(spark: SparkSession, path: str, format: str = "csv", **options)
     if encoding not in SINGLE_BYTE_ENCODINGS:
         return spark.read.options(**options).csv(str(path))
     undecoded = spark.read.options(**options | {"encoding": "ISO-8859-1"}).csv(str(path))
-    return undecoded.select([_decoded(name, encoding) for name in undecoded.columns])
+    return undecoded.selectExpr([_decoded(name, encoding) for name in undecoded.columns])
 
 
 def write_csv(df: DataFrame, path: str, **options) -> None:
@@ -53,7 +52,7 @@ def write_csv(df: DataFrame, path: str, **options) -> None:
     Values are written in full, in the notation that `Formats()` reads. Null and empty text both
     become an empty field. To read it back, pass `multiLine=True` and a `lineSep` of LF.
     """
-    text = df.select([column(name).cast("string").alias(name) for name in df.columns])
+    text = df.selectExpr([f"string({quote(name)}) AS {quote(name)}" for name in df.columns])
     text.write.options(**_CSV_WRITE_OPTIONS | _lower_keys(options)).csv(str(path))
 
 
@@ -61,7 +60,8 @@ def _lower_keys(options: dict) -> dict:
     return {key.lower(): value for key, value in options.items()}
 
 
-def _decoded(name: str, encoding: str) -> Column:
-    text = decode_text(F.encode(column(name), "ISO-8859-1"), F.lit(encoding))
-    checked = F.coalesce(text, F.raise_error(f"a value is not valid {encoding}"))
-    return F.when(column(name).isNotNull(), checked).alias(name.encode("latin-1").decode(encoding))
+def _decoded(name: str, encoding: str) -> str:
+    text = decode_single_bytes(f"encode({quote(name)}, 'ISO-8859-1')", encoding)
+    checked = f"coalesce({text}, raise_error('a value is not valid {encoding}'))"
+    real_name = name.encode("latin-1").decode(encoding)
+    return f"if({quote(name)} IS NULL, NULL, {checked}) AS {quote(real_name)}"

@@ -24,7 +24,9 @@ def match_corrections(
     micro-batch that brings the later of the two.
     """
     entries = ledger.selectExpr("transaction_id", "recorded_at AS time")
-    changes = corrections.selectExpr("transaction_id", "changed_at AS time", "change_id", "is_deleted")
+    changes = corrections.selectExpr(
+        "transaction_id", "changed_at AS time", "change_id", "is_deleted"
+    )
     events = entries.unionByName(changes, allowMissingColumns=True)
 
     seen = sink.table(Partitioning.by_period("time", period), "_seen")

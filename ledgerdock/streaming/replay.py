@@ -32,7 +32,8 @@ def replay(start: Callable[..., StreamingQuery], *feeds: tuple[DataFrame, Column
     halves = run_together(spark, *[partial(_halves, *feed) for feed in feeds])
     for deliveries in zip(*halves):
         arrivals = list(zip(deliveries, inboxes))
-        run_together(spark, *[partial(rows.write.parquet, path, "append") for rows, path in arrivals])
+        writes = [partial(rows.write.parquet, path, "append") for rows, path in arrivals]
+        run_together(spark, *writes)
         start(*[read_inbox(spark, path, rows.schema) for rows, path in arrivals]).awaitTermination()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,61 +11,75 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerdock.analytics.revenue import add_up_totals
 from ledgerdock.functions.measures import epoch_seconds
-from ledgerdock.operators.partitioning import Partitioning
+from ledgerdock.operators.partitioning import Partitioning, period_start
+from ledgerdock.operators.tables import add_missing_columns
 from ledgerdock.streaming.sink import Sink, fold_once
 
-MAX_PAUSE = timedelta(minutes=30)
+_COLUMNS = (
+    "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "n_transactions bigint, revenue decimal(38,2)"
+)
 
 
-def track_sessions(
-    ledger: DataFrame, sink: Sink, max_pause: timedelta = MAX_PAUSE, period: str = "day"
-) -> StreamingQuery:
-    """Keep each customer's sessions by recorded_at; read them with `stored_sessions`.
+@dataclass(frozen=True)
+class Sessions:
+    """Each customer's sessions by recorded_at, kept in the sink's table.
 
     A pause of exactly `max_pause` continues a session, and a late row can join two into one.
-    Sessions are stored cut at the end of each `period`, so a row affects only its own partition.
+    Sessions are stored cut at the end of each `period`, so that a row affects only its own
+    partition, and are joined again when they are read.
     """
-    if max_pause < timedelta(seconds=1):
-        raise ValueError("max_pause must be at least a second")
-    table = sink.table(Partitioning.by_period("session_start", period))
-    partition = table.partitioning.value()
-    # Rows in one slot of max_pause always share a session. Reducing each slot to one row leaves
-    # even the busiest customer no more rows than the calendar has slots.
-    slot = F.floor(epoch_seconds("session_start") / int(max_pause.total_seconds()))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        slots = _spans_by(batch, partition, slot)
-        fold_once(table, slots, batch_id, lambda spans: _join_spans(spans, max_pause, partition))
-
-    instants = ledger.where("customer_id IS NOT NULL").selectExpr(
-        "customer_id",
-        "recorded_at AS session_start",
-        "recorded_at AS session_end",
-        "1L AS n_transactions",
-        "CAST(amount AS DECIMAL(38,2)) AS revenue",
-    )
-    return sink.start(instants, handle)
-
-
-def stored_sessions(sink: Sink, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """The sessions so far: customer_id, session_start, session_end, n_transactions, revenue."""
-    return _join_spans(sink.table().read(), max_pause)
-
-
-def _join_spans(spans: DataFrame, max_pause: timedelta, *within: Column) -> DataFrame:
-    """Join a customer's time spans that overlap or lie at most `max_pause` apart."""
-    in_order = Window.partitionBy("customer_id", *within).orderBy("session_start")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn(
-        "starts_anew", F.col("session_start") > reached + F.lit(max_pause)
-    ).withColumn("number", F.count_if("starts_anew").over(in_order))
-    return _spans_by(numbered, *within, F.col("number"))
-
 
-def _spans_by(spans: DataFrame, *keys: Column) -> DataFrame:
-    merged = spans.groupBy("customer_id", *keys).agg(
+    sink: Sink
+    max_pause: timedelta = timedelta(minutes=30)
+    period: str = "day"
+
+    def __post_init__(self) -> None:
+        if self.max_pause < timedelta(seconds=1):
+            raise ValueError("max_pause must be at least a second")
+
+    def track(self, ledger: DataFrame) -> StreamingQuery:
+        """Start taking in a stream of transactions; those without a customer are left out."""
+        table = self.sink.table(Partitioning.by_period("session_start", self.period))
+        add_missing_columns(table, _COLUMNS)
+        instants = ledger.where("customer_id IS NOT NULL").selectExpr(
+            "customer_id",
+            "recorded_at AS session_start",
+            "recorded_at AS session_end",
+            "1L AS n_transactions",
+            "amount AS revenue",
+            f"{period_start('recorded_at', self.period)} AS period",
+        )
+        return self.sink.start(instants, fold_once(table, self._fold))
+
+    def read(self) -> DataFrame:
+        """The sessions so far: customer_id, session_start, session_end, n_transactions, revenue."""
+        pause = f"INTERVAL {self.max_pause.total_seconds():f} SECONDS"
+        before = period_start(f"session_start - {pause}", self.period)
+        after = period_start(f"session_end + {pause}", self.period)
+        spans = self.sink.table().read()
+        rejoined = self._join_spans(spans.where(f"{before} != {after}"), "customer_id")
+        return spans.where(f"{before} = {after}").select(rejoined.columns).unionByName(rejoined)
+
+    def _fold(self, stored: DataFrame, instants: DataFrame) -> DataFrame:
+        # Spans that start in one slot of max_pause always share a session. Reducing each slot to
+        # one row leaves even the busiest customer no more rows than the period has slots.
+        slot = F.floor(epoch_seconds("session_start") / int(self.max_pause.total_seconds()))
+        slots = _merge_spans(stored.unionByName(instants), "customer_id", "period", slot)
+        return self._join_spans(slots, "customer_id", "period")
+
+    def _join_spans(self, spans: DataFrame, *keys: str) -> DataFrame:
+        """Join a key's time spans that overlap or lie at most `max_pause` apart."""
+        in_order = Window.partitionBy(*keys).orderBy("session_start")
+        reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = spans.withColumn("is_first", F.col("session_start") > reached + self.max_pause)
+        numbered = marked.withColumn("number", F.count_if("is_first").over(in_order))
+        return _merge_spans(numbered, *keys, "number").drop("number")
+
+
+def _merge_spans(spans: DataFrame, *keys: Column | str) -> DataFrame:
+    return spans.groupBy(*keys).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         *add_up_totals(),
     )
-    return merged.select("customer_id", "session_start", "session_end", "n_transactions", "revenue")

@@ -13,7 +13,6 @@ from ledgerdock.operators.database import Database
 from ledgerdock.operators.merge import rewrite_touched
 from ledgerdock.operators.partitioning import Partitioning
 from ledgerdock.operators.tables import Table, add_missing_columns, replace_partitions
-from ledgerdock.storage import materialize
 
 # The id of the micro-batch that wrote a row.
 MICRO_BATCH = "micro_batch"
@@ -57,20 +56,24 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
 
 
 def fold_once(
-    table: Table, partial: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Fold a micro-batch's partial results into the stored ones, partition by partition.
+    table: Table, fold: Callable[[DataFrame, DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A handler that replaces the partitions a micro-batch touches by `fold(stored, batch)`.
 
-    `combine` reduces the union of both. A partition that already bears this micro-batch's id
-    takes in nothing, so a retry is right even if the first try replaced only some partitions.
+    A partition that already bears the micro-batch's id takes in none of its rows, so a retry is
+    right even if the first try replaced only some partitions.
     """
-    partial = materialize(partial, "partial")
-    add_missing_columns(table, stamped(partial, batch_id).schema)
+    add_missing_columns(table, f"{MICRO_BATCH} bigint")
     partition = table.partitioning.value()
 
-    def folded(stored: DataFrame) -> DataFrame:
-        done = stored.where(F.col(MICRO_BATCH) == batch_id).select(partition.alias("_done"))
-        fresh = partial.join(done.distinct(), partition.eqNullSafe(F.col("_done")), "left_anti")
-        return stamped(combine(stored.select(partial.columns).unionByName(fresh)), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        def folded(stored: DataFrame) -> DataFrame:
+            done = stored.where(F.col(MICRO_BATCH) == batch_id).select(partition.alias("_done"))
+            is_done = partition.eqNullSafe(F.col("_done"))
+            # At most one row per partition is broadcast.
+            fresh = batch.join(F.broadcast(done.distinct()), is_done, "left_anti")
+            return stamped(fold(stored.drop(MICRO_BATCH), fresh), batch_id)
 
-    rewrite_touched(table, partial, folded)
+        rewrite_touched(table, batch, folded)
+
+    return handle

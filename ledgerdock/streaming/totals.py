@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerdock.analytics.revenue import add_up_totals, totals_by
 from ledgerdock.operators.partitioning import Partitioning
 from ledgerdock.operators.skew import join_lookup
+from ledgerdock.operators.tables import add_missing_columns
 from ledgerdock.streaming.sink import Sink, fold_once
 
 
@@ -20,14 +21,16 @@ def track_daily_segment_revenue(
     on its own date, however late it is.
     """
     table = sink.table(Partitioning.by_period("transaction_date", "year"))
+    add_missing_columns(
+        table, "transaction_date date, segment string, n_transactions bigint, revenue decimal(38,2)"
+    )
     segments = customers.select("customer_id", "segment")
+    keys = ["transaction_date", "segment"]
 
-    def combine(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("transaction_date", "segment").agg(*add_up_totals())
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        placed = join_lookup(batch, segments, ["customer_id"])
-        fold_once(table, combine(totals_by(placed, "transaction_date", "segment")), batch_id, combine)
+    def fold(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        arrived = totals_by(join_lookup(batch, segments, ["customer_id"]), *keys)
+        return stored.select(arrived.columns).union(arrived).groupBy(keys).agg(*add_up_totals())
 
     dated = ledger.where("transaction_date IS NOT NULL")
-    return sink.start(dated.select("customer_id", "transaction_date", "amount"), handle)
+    sales = dated.select("customer_id", "transaction_date", "amount")
+    return sink.start(sales, fold_once(table, fold))
