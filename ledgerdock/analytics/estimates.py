@@ -36,20 +36,23 @@ def approx_active_customers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_amount_quantiles(
-    ledger: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2_000
+    ledger: DataFrame, percents: Sequence[int] = (50, 90, 99), sketch_size: int = 4_096
 ) -> DataFrame:
-    """Per month and percent, one of its n amounts, within n / `accuracy` ranks of the true one."""
-    fractions = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("amount", fractions, accuracy)
+    """Per month and percent, one of the month's amounts that stands close to that quantile.
+
+    With the default size, its rank is off by less than 0.07% of the amounts 99 times in 100.
+    """
+    # A KLL sketch of whole cents returns real amounts; percentile_approx goes through doubles.
+    sketch = F.expr(f"kll_sketch_agg_bigint(bigint(amount * 100), {sketch_size})")
+    cents = ", ".join(f"{p}, kll_sketch_get_quantile_bigint(sketch, {p / 100}D)" for p in percents)
     return (
         ledger.where("transaction_date IS NOT NULL AND amount IS NOT NULL")
         .groupBy(month_of("transaction_date").alias("month"))
-        .agg(
-            F.count("*").alias("n_amounts"),
-            F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"),
+        .agg(F.count("*").alias("n_amounts"), sketch.alias("sketch"))
+        .selectExpr("month", "n_amounts", f"explode(map({cents})) AS (percent, cents)")
+        .selectExpr(
+            "month", "percent", "n_amounts", "CAST(cents * 0.01 AS DECIMAL(18,2)) AS approx_amount"
         )
-        .select("*", F.explode("quantiles").alias("percent", "approx_amount"))
-        .select("month", "percent", "n_amounts", "approx_amount")
     )
 
 

@@ -11,6 +11,10 @@ class LedgerdockError(Exception):
     """Base class of all the library's errors."""
 
 
+class ConfigurationError(LedgerdockError):
+    """A setting, a command line or a workflow file is wrong or incomplete."""
+
+
 class TableExistsError(LedgerdockError):
     """A new table's name is taken, or its folder is in use."""
 

@@ -199,10 +199,11 @@ def _reread(table: Table) -> DataFrame:
 
 
 def _empty_partition(table: Table, partition: object) -> None:
-    name = quote(table.partitioning.column)
+    name = table.partitioning.column
+    nulls = ", ".join("NULL" for field in table.schema if field.name != name)
     table.spark.sql(
-        f"INSERT OVERWRITE {table.sql_name} PARTITION ({name} = {typed_literal(partition)}) "
-        f"SELECT * EXCEPT ({name}) FROM {table.sql_name} WHERE false"
+        f"INSERT OVERWRITE {table.sql_name} PARTITION ({quote(name)} = {typed_literal(partition)}) "
+        f"SELECT {nulls} WHERE false"
     )
 
 

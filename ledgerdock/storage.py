@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerdock.errors import LedgerdockError
+from ledgerdock.errors import ConfigurationError
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
-        raise LedgerdockError("set spark.checkpoint.dir to a folder that all executors can reach")
+        raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerdock-"))
     return context.getCheckpointDir()
 

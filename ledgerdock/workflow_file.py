@@ -1,0 +1,73 @@
+"""Workflows that are described in a TOML file instead of in Python."""
+
+from __future__ import annotations
+
+import tomllib
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerdock.errors import ConfigurationError
+from ledgerdock.functions.formats import Formats
+from ledgerdock.operators.database import Database
+from ledgerdock.operators.importing import import_table
+from ledgerdock.operators.script import load_script
+from ledgerdock.operators.workflow import TableSpec, run_workflow
+
+
+@dataclass(frozen=True)
+class WorkflowFile:
+    """A database, the tables to import into it, and a script; the README shows the format.
+
+    Without a `path`, the tables go to a new database in the cluster's shared folder.
+    """
+
+    database: str
+    tables: Sequence[TableSpec]
+    statements: Mapping[str, str]
+    path: str | None = None
+    args: Mapping[str, object] = field(default_factory=dict)
+
+    @classmethod
+    def read(cls, path: str | Path) -> WorkflowFile:
+        """Read and check a file. Its `script` is found relative to it."""
+        path = Path(path)
+        try:
+            config = tomllib.loads(path.read_text(encoding="utf-8"))
+            statements = load_script(path.parent / config.pop("script"))
+            tables = [_table_spec(name, **table) for name, table in config.pop("tables").items()]
+            return cls(tables=tables, statements=statements, **config)
+        except KeyError as missing:
+            raise ConfigurationError(f"{path} lacks {missing}") from missing
+        except (OSError, TypeError, ValueError) as error:
+            raise ConfigurationError(f"{path}: {error}") from error
+
+    def run(
+        self, spark: SparkSession, on_done: Callable[[str, DataFrame], None] | None = None
+    ) -> dict[str, DataFrame]:
+        """Run the workflow; see `run_workflow`."""
+        if self.path:
+            database = Database.at(spark, self.database, self.path)
+        else:
+            database = Database.scratch(spark, self.database)
+        return run_workflow(database, self.tables, self.statements, self.args, on_done)
+
+
+def _table_spec(
+    name: str,
+    source: str,
+    required: Sequence[str],
+    schema: str | None = None,
+    format: str = "csv",
+    rename: Mapping[str, str] | None = None,
+    formats: Mapping[str, str] | None = None,
+    options: Mapping[str, object] | None = None,
+) -> TableSpec:
+    notation = Formats(**formats or {})
+    load = partial(
+        import_table, path=source, format=format, rename=rename, formats=notation, **options or {}
+    )
+    return TableSpec(name, load, required, schema)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerdock.operators.skew import HOT_KEY_MIN_ROWS_SETTING
 from ledgerdock.plans.expected import expected_sql
@@ -30,20 +32,20 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A separate session with some settings changed."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows that needs no Python workers to be read."""
+    columns = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(columns)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), columns)
 
 
 def query_duckdb(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
