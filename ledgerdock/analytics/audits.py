@@ -21,6 +21,37 @@ def control_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def transaction_id_gaps(ledger: DataFrame) -> DataFrame:
+    """The runs of unused ids between the lowest and the highest, where rows may have been lost.
+
+    Returns first_missing, last_missing and n_missing, which is null if it exceeds BIGINT.
+    """
+    # A block holds at most 65,536 distinct ids, and only the blocks need an order among them.
+    blocks = (
+        ledger.where("transaction_id IS NOT NULL")
+        .groupBy(F.shiftright("transaction_id", 16).alias("block"))
+        .agg(F.sort_array(F.collect_set("transaction_id")).alias("ids"))
+        .selectExpr(
+            "block",
+            "filter(ids, (id, index) -> index = 0 OR id - 1 != get(ids, index - 1)) AS starts",
+            "filter(ids, (id, index) -> NOT id <=> get(ids, index + 1) - 1) AS ends",
+        )
+    )
+    return (
+        OrderedGroups.single(blocks, ["block"])
+        .with_following("next_block", F.expr("starts[0]"))
+        .rows()
+        .selectExpr("*", "posexplode(ends) AS (index, before)")
+        .selectExpr("before", "coalesce(get(starts, index + 1), next_block) AS after")
+        .where("after - 1 > before")
+        .selectExpr(
+            "before + 1 AS first_missing",
+            "after - 1 AS last_missing",
+            "try_subtract(after - 1, before) AS n_missing",
+        )
+    )
+
+
 def orphan_transactions(ledger: DataFrame, customers: DataFrame) -> DataFrame:
     """What a join to the register would lose: totals per unknown customer_id, null included."""
     totals = lifetime_totals(ledger).withColumn("revenue", as_double("revenue"))

@@ -15,6 +15,7 @@ from ledgerdock.errors import ConfigurationError, LedgerdockError
 from ledgerdock.plans.catalog import TOPICS, all_jobs, jobs_of
 from ledgerdock.session import build_session
 from ledgerdock.sources.files import write_csv
+from ledgerdock.storage import discard_intermediates
 from ledgerdock.workflow_file import WorkflowFile
 
 
@@ -66,8 +67,12 @@ def _run_job(options: argparse.Namespace) -> None:
         inspect.signature(job).bind(None, options.data_dir, **parameters)
     except (tomllib.TOMLDecodeError, TypeError) as error:
         raise ConfigurationError(f"bad parameters for {options.job}: {error}") from error
-    result = job(build_session(options.job), options.data_dir, **parameters)
-    _deliver(options.job, result, options.output, options.format)
+    spark = build_session(options.job)
+    try:
+        result = job(spark, options.data_dir, **parameters)
+        _deliver(options.job, result, options.output, options.format)
+    finally:
+        discard_intermediates(spark)
 
 
 def _run_workflow(options: argparse.Namespace) -> None:

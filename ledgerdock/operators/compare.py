@@ -1,4 +1,4 @@
-"""Comparing rows that share a key, within one table or between two."""
+"""Comparing rows that share a key, and whole files with each other."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.sql import names_where, quote
 from ledgerdock.operators.skew import join_lookup
+from ledgerdock.sources.series import SplitFiles
 from ledgerdock.storage import materialize
 
 
@@ -30,6 +31,27 @@ def audit_repeated_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def find_resent_files(series: SplitFiles) -> DataFrame:
+    """The files that repeat an earlier one: file_id, first_file_id and record_count.
+
+    Files are alike if they have the same column names and the same records in any order,
+    whatever they are called. Records are compared by two sums of their 64-bit hashes, so no
+    file's text is shuffled. Files without records are left out.
+    """
+    hashes = [f"sum(CAST(xxhash64({seed}, raw_text) AS DECIMAL(20,0)))" for seed in (1, 2)]
+    contents = series.records.groupBy("file_id").agg(
+        F.expr("count(*) AS record_count"), F.expr(f"array({', '.join(hashes)}) AS hashes")
+    )
+    alike = ["names", "record_count", "hashes"]
+    files = series.files.join(contents, "file_id").select("file_id", "arrival", *alike)
+    files = materialize(files, "file_hashes")
+    firsts = files.groupBy(alike).agg(
+        F.expr("min_by(file_id, (arrival, file_id)) AS first_file_id")
+    )
+    resent = join_lookup(files, firsts, alike).where("file_id != first_file_id")
+    return resent.select("file_id", "first_file_id", "record_count")
+
+
 def label_changes(
     before: DataFrame, after: DataFrame, key: str, compared: Sequence[str]
 ) -> DataFrame:

@@ -58,13 +58,20 @@ def check_rows(
     prefix = f"{quote(within)}." if within else ""
     offered = {field.name.lower(): field for field in source}
     values: dict[str, str] = {}
+    attempts: dict[str, str] = {}
     failures: dict[str, str] = {}
     for target in as_schema(schema):
-        field = offered.get(target.name.lower())
+        name, field = target.name, offered.get(target.name.lower())
         raw, raw_type = (prefix + quote(field.name), field.dataType) if field else _ABSENT
-        values[target.name] = convert(raw, raw_type, target.dataType, formats)
-        if not always_fits(raw_type, target.dataType):
-            is_given = f"{raw} != ''" if isinstance(raw_type, StringType) else f"{raw} IS NOT NULL"
-            failures[target.name] = f"{CONVERTED}.{quote(target.name)} IS NULL AND {is_given}"
-    converted = with_column_once(df, CONVERTED, named_struct(values))
-    return converted.selectExpr("*", f"{names_where(failures)} AS {FAILED_COLUMNS}")
+        if always_fits(raw_type, target.dataType):
+            values[name] = convert(raw, raw_type, target.dataType, formats)
+            continue
+        attempts[name] = convert(raw, raw_type, target.dataType, formats)
+        values[name] = f"_attempts.{quote(name)}"
+        is_given = f"{raw} != ''" if isinstance(raw_type, StringType) else f"{raw} IS NOT NULL"
+        failures[name] = f"{values[name]} IS NULL AND {is_given}"
+    return with_column_once(df, "_attempts", named_struct(attempts)).selectExpr(
+        "* EXCEPT (_attempts)",
+        f"{named_struct(values)} AS {CONVERTED}",
+        f"{names_where(failures)} AS {FAILED_COLUMNS}",
+    )

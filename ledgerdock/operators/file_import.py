@@ -12,7 +12,6 @@ from ledgerdock.functions.convert import type_name
 from ledgerdock.functions.formats import Formats
 from ledgerdock.functions.sql import literal, names_where, quote, text_array
 from ledgerdock.operators.conform import FAILED_COLUMNS
-from ledgerdock.operators.headers import first_appearances
 from ledgerdock.operators.inference import all_fit, narrowest_type, summarize_values
 from ledgerdock.operators.series_import import (
     LOADED,
@@ -21,6 +20,7 @@ from ledgerdock.operators.series_import import (
     CheckedRecords,
     add_header_columns,
     check_series,
+    new_header_names,
 )
 from ledgerdock.operators.tables import Table, add_missing_columns, load_rows
 from ledgerdock.sources.series import FileSeries
@@ -112,8 +112,7 @@ def _files_that_add_columns(
     The records are summarized once. The loop then takes one step per change of the schema, not
     per file: to the earliest file that fits the types chosen so far and still has a new name.
     """
-    known = {name.lower() for name in declared.fieldNames()}
-    untyped = [name for name in first_appearances(series) if name not in known]
+    untyped = list(new_header_names(series, declared))
     if not untyped:
         return
     summaries = materialize(_summarize_files(series, declared, untyped, formats), "summaries")

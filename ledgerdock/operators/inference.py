@@ -10,15 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import IntFlag, auto
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerdock.errors import SchemaError
-from ledgerdock.functions.columns import cells, text_columns
+from ledgerdock.functions.columns import cells, text_columns, with_column_once
 from ledgerdock.functions.convert import parse_text
 from ledgerdock.functions.formats import Formats
+from ledgerdock.operators.skew import join_lookup
 from ledgerdock.sizing import spread
+from ledgerdock.storage import materialize
 
 
 class Kind(IntFlag):
@@ -58,20 +60,48 @@ def infer_types_by(
     )
 
 
+def find_type_blockers(
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    min_percent: int = 80,
+    formats: Formats | None = None,
+) -> DataFrame:
+    """The columns that stay STRING although `min_percent` of their values are of one other kind.
+
+    Per group and column_name: that usual_kind (NUMBER, BOOLEAN, DATE or TIMESTAMP), n_values,
+    n_blocking for the other values, and the lowest of them as an example.
+    """
+    if not 50 < min_percent <= 100:
+        raise ValueError("min_percent must be a majority")
+    formats = formats or Formats()
+    keys = [*by, "column_name"]
+    values = cells(spread(df), columns, by).where("value != ''")
+    blocked = (
+        _with_kind_names(values, formats)
+        .groupBy(*keys, F.col("kind_name").alias("usual_kind"))
+        .count()
+        .withColumn("n_values", F.sum("count").over(Window.partitionBy(keys)))
+        .where("usual_kind != 'TEXT' AND count < n_values")
+        .where(f"count * 100 >= n_values * {min_percent}")
+        .drop("count")
+    )
+    # Looking for examples in a second scan spares the first one from sorting every value.
+    suspects = join_lookup(values, materialize(blocked, "blocked_columns"), keys)
+    return (
+        _with_kind_names(suspects, formats)
+        .where("kind_name != usual_kind")
+        .groupBy(blocked.columns)
+        .agg(F.count("*").alias("n_blocking"), F.min("value").alias("example"))
+    )
+
+
 def summarize_values(
     values: DataFrame, by: Sequence[str], formats: Formats | None = None
 ) -> DataFrame:
     """Summarize the `value`s of each `column_name`, for `narrowest_type` and `all_fit`."""
     formats = formats or Formats()
-    taken_apart = values.selectExpr(
-        "*",
-        f"{formats.plain_number('value')} AS number",
-        "trim(LEADING '-' FROM number) AS unsigned",
-        "substring_index(unsigned, '.', 1) AS whole",
-        "trim(LEADING '0' FROM whole) AS significant",
-        "substr(unsigned, octet_length(whole) + 2) AS fraction",
-    )
-    return taken_apart.groupBy(*by, "column_name").agg(
+    return _taken_apart(values, formats).groupBy(*by, "column_name").agg(
         F.expr(f"bit_or({_kind(formats)}) AS kinds"),
         F.expr("count_if(value != '') AS non_null_count"),
         F.expr("max(octet_length(whole)) AS written_digits"),
@@ -120,6 +150,18 @@ def all_fit(target: T.DataType) -> str:
     raise SchemaError(f"{target.simpleString()} is not a type that is inferred")
 
 
+def _taken_apart(values: DataFrame, formats: Formats) -> DataFrame:
+    """Add the parts of each `value` that is a number."""
+    return values.selectExpr(
+        "*",
+        f"{formats.plain_number('value')} AS number",
+        "trim(LEADING '-' FROM number) AS unsigned",
+        "substring_index(unsigned, '.', 1) AS whole",
+        "trim(LEADING '0' FROM whole) AS significant",
+        "substr(unsigned, octet_length(whole) + 2) AS fraction",
+    )
+
+
 def _kind(formats: Formats) -> str:
     def reads_as(target: T.DataType) -> str:
         return f"{parse_text('value', target, formats)} IS NOT NULL"
@@ -140,5 +182,18 @@ def _kind(formats: Formats) -> str:
         END"""
 
 
+def _with_kind_names(values: DataFrame, formats: Formats) -> DataFrame:
+    name = f"""
+        CASE
+          WHEN kind IN ({Kind.INTEGER}, {Kind.DECIMAL}) THEN 'NUMBER'
+          WHEN kind = {Kind.BOOLEAN} THEN 'BOOLEAN'
+          WHEN kind = {Kind.DATE} THEN 'DATE'
+          WHEN kind = {Kind.TIMESTAMP} THEN 'TIMESTAMP'
+          ELSE 'TEXT'
+        END AS kind_name"""
+    kinds = with_column_once(_taken_apart(values, formats), "kind", _kind(formats))
+    return kinds.selectExpr("*", name)
+
+
 def _only(allowed: Kind) -> str:
     return f"((kinds | {allowed}) = {allowed})"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerdock.functions.columns import as_schema, cells
-from ledgerdock.functions.convert import rejection_reason
+from ledgerdock.functions.convert import rejection_reason, type_name
 from ledgerdock.functions.formats import Formats
 from ledgerdock.functions.sql import literal, named_struct, quote
 from ledgerdock.sizing import spread
@@ -23,6 +23,18 @@ def distinct_sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(value, _SKETCH_REGISTER_BITS)
 
 
+def describe_columns(df: DataFrame) -> DataFrame:
+    """From one scan, each column's name, position, data_type, row_count and non_null_count."""
+    described = [
+        f"struct({literal(field.name)}, {position}, {literal(type_name(field.dataType))}, "
+        f"count(*), count({quote(field.name)}))"
+        for position, field in enumerate(df.schema, 1)
+    ]
+    return df.selectExpr(f"array({', '.join(described)}) AS described").selectExpr(
+        "inline(described) AS (column_name, position, data_type, row_count, non_null_count)"
+    )
+
+
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per text column, with exact counts of its rows, nulls and empty texts.
 

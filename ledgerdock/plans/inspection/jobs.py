@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.columns import text_columns
 from ledgerdock.operators import conform
+from ledgerdock.operators.compare import find_resent_files
 from ledgerdock.operators.headers import compare_folder_headers, header_columns
-from ledgerdock.operators.inference import infer_types_by
+from ledgerdock.operators.inference import find_type_blockers, infer_types_by
 from ledgerdock.plans.conventions import (
     BRANCH_COLUMNS,
     BRANCH_FORMATS,
@@ -36,10 +37,18 @@ def read_source(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
 
 
 def check_folder_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each export's header differs from the first in its folder."""
+    """How each export's header differs from the first in its folder.
+
+    A folder that is not readable here is one that `headers.read_folder` refuses.
+    """
     return compare_folder_headers(CSV_FILES.read(spark, data_dir))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that repeat an earlier one, and would double its rows if both were imported."""
+    return find_resent_files(transaction_files(spark, data_dir))
+
+
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column that each header field of each uploaded file would become, and any collisions."""
     return header_columns(customer_files(spark, data_dir)).withColumnRenamed("file_id", "upload_id")
@@ -51,6 +60,12 @@ def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types_by(staged, text_columns(staged), ["batch_id"])
 
 
+def type_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged columns that a few odd values keep from being typed, each with an example."""
+    staged = STAGING.read(spark, data_dir)
+    return find_type_blockers(staged, text_columns(staged), ["batch_id"])
+
+
 def infer_local_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each branch would get, read in the branches' notation."""
     records = branch_records(spark, data_dir).where("NOT is_malformed")

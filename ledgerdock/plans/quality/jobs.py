@@ -29,6 +29,11 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_repeated_keys(LEDGER.read(spark, data_dir), "transaction_id")
 
 
+def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in the ledger's numbering, where a delivery may have been lost."""
+    return audits.transaction_id_gaps(LEDGER.read(spark, data_dir))
+
+
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the transactions whose customer is missing or not in the register."""
     return audits.orphan_transactions(*ledger_and_register(spark, data_dir))

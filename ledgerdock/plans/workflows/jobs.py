@@ -15,10 +15,16 @@ from ledgerdock.functions.measures import as_double
 from ledgerdock.operators import readiness, script
 from ledgerdock.operators.database import Database
 from ledgerdock.operators.importing import import_table
+from ledgerdock.operators.profiling import describe_columns
 from ledgerdock.operators.series_import import import_records
 from ledgerdock.operators.tables import Table
 from ledgerdock.operators.workflow import TableSpec, run_workflow
-from ledgerdock.plans.conventions import UPLOAD_LAYOUT, customer_files, transaction_files
+from ledgerdock.plans.conventions import (
+    TYPED_COLUMNS,
+    UPLOAD_LAYOUT,
+    customer_files,
+    transaction_files,
+)
 from ledgerdock.session import run_together
 from ledgerdock.sources.datasets import CUSTOMERS, LEDGER, Dataset
 from ledgerdock.sources.series import FileSeries
@@ -71,17 +77,34 @@ def yearly_analysis(spark: SparkSession, data_dir: str, year: int = 2000) -> Dat
     return reduce(DataFrame.unionByName, reports)
 
 
+def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and fill both tables, and list the columns that a script can then use.
+
+    The transactions are declared with their four typed columns, the customers with none.
+    """
+    database = Database.scratch(spark, "new_tables")
+    tables = {
+        "transaction": database.create_table("transaction", TYPED_COLUMNS),
+        "customer": database.create_table("customer"),
+    }
+    declared = {name: len(table.schema) for name, table in tables.items()}
+    _import_both(*tables.values(), data_dir)
+    listings = [
+        describe_columns(table.read()).selectExpr(
+            f"'{name}' AS table_name", "*", f"position <= {declared[name]} AS is_declared"
+        )
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.union, listings)
+
+
 def check_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a half-loaded database: two tables are filled, one is empty, one has no columns."""
     database = Database.scratch(spark, "readiness")
     transaction, customer = database.create_table("transaction"), database.create_table("customer")
     database.create_table("refund", "amount decimal(18,2)")
     database.create_table("pending")
-    run_together(
-        spark,
-        lambda: _import(transaction, LEDGER, data_dir),
-        lambda: _import(customer, CUSTOMERS, data_dir),
-    )
+    _import_both(transaction, customer, data_dir)
     required = {
         "transaction": ["transaction_id", "customer_id", "transaction_date", "amount", "currency"],
         "customer": ["customer_id", "segment", "balance"],
@@ -151,6 +174,14 @@ def _import(table: Table, source: Dataset, data_dir: str) -> DataFrame:
     return import_table(table, source.path(data_dir), format="parquet")
 
 
+def _import_both(transaction: Table, customer: Table, data_dir: str) -> None:
+    run_together(
+        transaction.spark,
+        lambda: _import(transaction, LEDGER, data_dir),
+        lambda: _import(customer, CUSTOMERS, data_dir),
+    )
+
+
 def _transaction_spec(data_dir: str) -> TableSpec:
     load = partial(_import, source=LEDGER, data_dir=data_dir)
     return TableSpec("transaction", load, ["customer_id", "transaction_date", "amount", "status"])

@@ -27,10 +27,11 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def spread(text: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to parse, if their scan is too small to occupy all cores.
+    """Deal out rows that are costly to parse or print, if their scan would leave most cores idle.
 
-    Input that does occupy them is returned as it is and never shuffled.
+    Larger input is returned as it is and never shuffled.
     """
     size = estimated_bytes(text)
     tasks = min(size // _BYTES_PER_PARSING_TASK, text.sparkSession.sparkContext.defaultParallelism)
-    return text.repartition(tasks) if tasks > 1 + size // _BYTES_PER_SCAN_TASK else text
+    scan_tasks = 1 + size // _BYTES_PER_SCAN_TASK
+    return text.repartition(tasks) if tasks >= 2 * scan_tasks else text

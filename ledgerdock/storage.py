@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.errors import ConfigurationError
 
+# The folders that `materialize` has written in this process.
+_intermediates: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, that the session names in `spark.checkpoint.dir`.
@@ -37,9 +40,20 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
+    _intermediates.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard_intermediates(spark: SparkSession) -> None:
+    """Delete what `materialize` has written in this process, once all results are delivered.
+
+    DataFrames that were built on it cannot be read afterwards. Stored tables are not affected.
+    """
+    while _intermediates:
+        file_system, location = _locate(spark, _intermediates.pop())
+        file_system.delete(location, True)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder: none if it is absent, its own name if it is a file."""
     file_system, location = _locate(spark, path)

@@ -248,6 +248,10 @@ def _csv_exports(random: Random) -> tuple[list[tuple], list[tuple]]:
             fields = [_text_for(random, name, odd_share) for name in names]
             records.append((file_id, _record(random, fields, odd_share)))
     records += [(3, ""), (3, "-- page 2 --"), (3, HEADERS[3]), (7, ""), *records[5:9]]
+    # The second of these repeats the first; the third differs only in how often a record occurs.
+    for file_id, amounts in [(50, "122"), (51, "212"), (52, "112")]:
+        files.append((file_id, "resent", f"{file_id}.csv", "amount", datetime(2001, 2, 1)))
+        records += [(file_id, amount) for amount in amounts]
     return files, [(record_id, *record) for record_id, record in enumerate(records)]
 
 

@@ -11,7 +11,7 @@ from ledgerdock.errors import ConfigurationError
 from ledgerdock.plans.catalog import all_jobs, jobs_of
 from ledgerdock.sizing import spread
 from ledgerdock.sources.datasets import CSV_RECORDS
-from ledgerdock.storage import materialize, shared_folder
+from ledgerdock.storage import discard_intermediates, list_folder, materialize, shared_folder
 from tests.support import sample_data
 
 
@@ -58,6 +58,14 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_discarding_intermediates_leaves_tables_alone(spark, database):
+    intermediate = materialize(spark.range(3), "test")
+    table = database.store("t", intermediate)
+    discard_intermediates(spark)
+    assert not any(list_folder(spark, path) for path in intermediate.inputFiles())
+    assert table.read().count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

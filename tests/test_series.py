@@ -18,8 +18,9 @@ from ledgerdock.operators.headers import read_folder
 from ledgerdock.operators.series_import import import_records, require_control_total
 from ledgerdock.plans.imports.jobs import import_inferred_series
 from ledgerdock.sources.datasets import CSV_FILES, CSV_RECORDS
+from ledgerdock.sources.landing import land_csv_files
 from ledgerdock.sources.series import CsvLayout, SplitFiles, WholeFiles
-from tests.support import bag, frame, sample_data
+from tests.support import bag, frame, sample_data, session_with
 
 
 def exports(spark, *files: list[str]):
@@ -131,6 +132,22 @@ def test_files_on_storage_need_not_share_a_header(spark, database, tmp_path):
     assert bag(table.read()) == bag([("1", "Тверь", None), ("2", None, "x")])
 
 
+def test_large_files_are_landed_block_by_block(spark, database, tmp_path):
+    body = "".join(f"{number},x\r\n" for number in range(500))
+    (tmp_path / "a.csv").write_bytes(f"\r\nid,note\r\nid,note\r\n{body}".encode("utf-8-sig"))
+    (tmp_path / "b.csv").write_bytes(b"_file_id,id\ny,500\n\xff,501\n")
+    (tmp_path / "c.csv").write_bytes(b"\xff,id\nz,502\n")
+    in_small_blocks = session_with(spark, {"spark.sql.files.maxPartitionBytes": "512"})
+    series = SplitFiles.of(*land_csv_files(in_small_blocks, tmp_path))
+    table, quarantine = database.create_table("t", "id bigint"), database.create_table("q")
+    assert list(import_records(table, series, quarantine)) == ["note"]
+    assert sorted(row.id for row in table.read().collect()) == list(range(501))
+    records = quarantine.read().where("record_id IS NOT NULL")
+    assert bag(records.select("raw_text", "reason")) == bag(
+        [("id,note", "rejected"), (None, "malformed"), ("z,502", "undecodable")]
+    )
+
+
 def test_the_first_accepted_file_types_each_column(spark, database):
     files = exports(
         spark,
