@@ -25,7 +25,7 @@ def literal(text: str) -> str:
 
 
 def typed_literal(value: str | int | date | None) -> str:
-    """A literal for a value of one of the types that tables are partitioned by."""
+    """A literal for a text, an integer, a date or null."""
     match value:
         case None:
             return "NULL"
@@ -35,7 +35,7 @@ def typed_literal(value: str | int | date | None) -> str:
             return str(value)
         case date() if not isinstance(value, datetime):
             return f"DATE '{value.isoformat()}'"
-    raise SchemaError(f"a {type(value).__name__} cannot name a partition")
+    raise SchemaError(f"expected a text, an integer or a date, not {value!r}")
 
 
 def text_array(texts: Iterable[str]) -> str:

@@ -14,6 +14,10 @@ from ledgerdock.functions.columns import as_schema, column
 from ledgerdock.functions.sql import quote, typed_literal
 from ledgerdock.sizing import estimated_bytes
 
+# The columns that `by_period` and `by_id` add to a table.
+PERIOD = "partition_period"
+SHARD = "partition_shard"
+
 BYTES_PER_SHARD = 2**30
 MIN_SHARDS = 8
 MAX_SHARDS = 16_384
@@ -31,7 +35,7 @@ def period_start(time: str, period: str) -> str:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A table's partition column.
+    """A table's partition column, which holds texts, integers or dates.
 
     With a `rule`, an SQL expression of type `data_type`, every load computes the column itself.
     `count` is the number of partitions, where the rule fixes it.
@@ -45,7 +49,7 @@ class Partitioning:
     @classmethod
     def by_period(cls, time: str, period: str = "month") -> Partitioning:
         """One partition per day, week, month, quarter or year of the column `time`."""
-        return cls("period", period_start(quote(time), period), "date")
+        return cls(PERIOD, period_start(quote(time), period), "date")
 
     @classmethod
     def by_id(cls, key: str, shards: int, ids_per_run: int = IDS_PER_RUN) -> Partitioning:
@@ -53,7 +57,7 @@ class Partitioning:
 
         An id never changes its shard, and changes to recent ids touch only a few shards.
         """
-        return cls("shard", f"pmod({quote(key)} div {ids_per_run}, {shards})", "bigint", shards)
+        return cls(SHARD, f"pmod({quote(key)} div {ids_per_run}, {shards})", "bigint", shards)
 
     @classmethod
     def by_id_sized_for(cls, key: str, rows: DataFrame) -> Partitioning:

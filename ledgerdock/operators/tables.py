@@ -170,8 +170,9 @@ def append_rows(table: Table, df: DataFrame, partitions: Sequence | None = None)
 def replace_partitions(table: Table, df: DataFrame, partitions: Sequence) -> DataFrame:
     """Make `df`, whose rows all belong to `partitions`, their new content; returns all rows.
 
-    `df` may read the partitions that it replaces. Spark swaps them in one by one after all tasks
-    have succeeded, so a failure can leave some old and some new, and a retry must allow for that.
+    `df` may read the partitions that it replaces. Nothing changes until all tasks have
+    succeeded. Spark then swaps the partitions in one by one, so a retry after a crash must allow
+    for finding some old and some new.
     """
     in_partitions = table.partitioning.among(partitions)
     old_files = set(table.read().where(in_partitions).inputFiles())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.errors import ScriptError
 from ledgerdock.functions.measures import as_double
+from ledgerdock.functions.sql import typed_literal
 from ledgerdock.operators import readiness, script
 from ledgerdock.operators.database import Database
 from ledgerdock.operators.importing import import_table
@@ -138,36 +139,40 @@ def script_stop_and_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     statements = script.load_script(SCRIPTS / "transaction_report.sql")
 
     _import(transaction, LEDGER, data_dir)
-    first, failed_at = _attempt(database, statements, start_at=None)
+    first, error = _attempt(database, statements, start_at=None)
     _import(customer, CUSTOMERS, data_dir)
-    second, _ = _attempt(database, statements, start_at=failed_at)
+    second, error = _attempt(database, statements, start_at=error.statement)
+    if error:
+        raise error
 
     log = [(1, *entry) for entry in first] + [(2, *entry) for entry in second]
-    columns = "attempt int, position int, statement string, outcome string, report_rows bigint"
-    return spark.createDataFrame(log, columns)
+    entries = ", ".join(f"({', '.join(map(typed_literal, entry))})" for entry in log)
+    columns = "attempt, position, statement, outcome, report_rows"
+    listed = spark.sql(f"VALUES {entries} AS log ({columns})")
+    return listed.withColumn("report_rows", F.col("report_rows").cast("bigint"))
 
 
 def _attempt(
     database: Database, statements: Mapping[str, str], start_at: str | None
-) -> tuple[list[tuple], str | None]:
-    """Run the report script once; returns its log and the statement that failed, if any."""
+) -> tuple[list[tuple], ScriptError | None]:
+    """Run the report script once; returns its log and the error that stopped it, if any."""
     session = database.session()
     report_rows: dict[str, int] = {}
 
     def count_report(name: str, _: DataFrame) -> None:
         report_rows[name] = session.table("report").count()
 
-    failed_at = None
+    failure = None
     try:
         script.run_script(session, statements, start_at=start_at, on_done=count_report)
     except ScriptError as error:
-        failed_at = error.statement
-    outcomes = script.statement_outcomes(statements, start_at, failed_at)
+        failure = error
+    outcomes = script.statement_outcomes(statements, start_at, failure and failure.statement)
     log = [
         (position, name, outcomes[name], report_rows.get(name))
         for position, name in enumerate(statements, 1)
     ]
-    return log, failed_at
+    return log, failure
 
 
 def _import(table: Table, source: Dataset, data_dir: str) -> DataFrame:

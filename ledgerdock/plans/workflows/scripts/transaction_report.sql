@@ -8,11 +8,29 @@ INSERT INTO report
 SELECT transaction_id, customer_id, amount FROM transaction WHERE amount < 0;
 
 -- name: add_purchases
--- Both sides are plain scans, so adaptive execution can split a large customer's partition.
-INSERT INTO report
-SELECT transaction_id, customer_id, amount
-FROM transaction LEFT SEMI JOIN customer USING (customer_id)
-WHERE amount > 0;
+-- The rows of the busiest customers are matched by broadcast, so that no task gets all of one's.
+-- The rows of all other customers are matched by an ordinary join.
+INSERT INTO report BY NAME
+WITH purchases AS (
+  SELECT transaction_id, customer_id, amount FROM transaction WHERE amount > 0
+),
+busiest AS (
+  SELECT customer_id FROM purchases
+  GROUP BY customer_id
+  ORDER BY count(*) DESC, customer_id
+  LIMIT 10000
+),
+registered AS (
+  SELECT /*+ BROADCAST(busiest) */ customer_id
+  FROM customer LEFT SEMI JOIN busiest USING (customer_id)
+)
+SELECT /*+ BROADCAST(registered) */ *
+FROM purchases LEFT SEMI JOIN registered USING (customer_id)
+UNION ALL
+SELECT /*+ BROADCAST(busiest) */ *
+FROM purchases
+LEFT ANTI JOIN busiest USING (customer_id)
+LEFT SEMI JOIN customer USING (customer_id);
 
 -- name: add_unpriced
 INSERT INTO report

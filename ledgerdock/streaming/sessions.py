@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerdock.analytics.revenue import add_up_totals
 from ledgerdock.functions.measures import epoch_seconds
-from ledgerdock.operators.partitioning import Partitioning, period_start
+from ledgerdock.operators.partitioning import PERIOD, Partitioning, period_start
 from ledgerdock.operators.tables import add_missing_columns
 from ledgerdock.streaming.sink import Sink, fold_once
 
@@ -48,7 +48,7 @@ class Sessions:
             "recorded_at AS session_end",
             "1L AS n_transactions",
             "amount AS revenue",
-            f"{period_start('recorded_at', self.period)} AS period",
+            f"{period_start('recorded_at', self.period)} AS {PERIOD}",
         )
         return self.sink.start(instants, fold_once(table, self._fold))
 
@@ -65,8 +65,8 @@ class Sessions:
         # Spans that start in one slot of max_pause always share a session. Reducing each slot to
         # one row leaves even the busiest customer no more rows than the period has slots.
         slot = F.floor(epoch_seconds("session_start") / int(self.max_pause.total_seconds()))
-        slots = _merge_spans(stored.unionByName(instants), "customer_id", "period", slot)
-        return self._join_spans(slots, "customer_id", "period")
+        slots = _merge_spans(stored.unionByName(instants), "customer_id", PERIOD, slot)
+        return self._join_spans(slots, "customer_id", PERIOD)
 
     def _join_spans(self, spans: DataFrame, *keys: str) -> DataFrame:
         """Join a key's time spans that overlap or lie at most `max_pause` apart."""

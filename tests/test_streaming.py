@@ -79,7 +79,7 @@ def test_copies_are_recognized_after_a_restart(sink):
         [old, old, new],
         [old, other],
     )
-    assert bag(sink.table().read().drop("period")) == bag([old, other, new])
+    assert bag(sink.table().read().select("id", "note", "at")) == bag([old, other, new])
 
 
 def test_an_old_change_never_undoes_a_newer_one(spark, sink):
@@ -92,7 +92,8 @@ def test_an_old_change_never_undoes_a_newer_one(spark, sink):
         [(1, None, True, 5), (2, "newer", False, 5)],
         [(1, "revived", False, 4), (2, None, True, 4), (4, "added", False, 1)],
     )
-    assert bag(table.read().drop("shard")) == bag([(2, "newer"), (3, "c"), (3, "c"), (4, "added")])
+    merged = table.read().select("id", "note")
+    assert bag(merged) == bag([(2, "newer"), (3, "c"), (3, "c"), (4, "added")])
 
 
 def test_late_rows_count_once_on_their_own_date(spark, sink):

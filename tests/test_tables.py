@@ -110,7 +110,7 @@ def test_a_snapshot_ignores_later_loads(spark, database):
 def test_replacing_partitions_also_empties_those_without_rows(spark, database):
     days = [date(2000, 1, 5), date(2000, 2, 5), date(2000, 3, 5), None]
     table = database.store("t", frame(spark, "day date", zip(days)), Partitioning.by_period("day"))
-    untouched = table.read().where("period = '2000-03-01'").inputFiles()
+    untouched = table.read().where("partition_period = '2000-03-01'").inputFiles()
     rows = frame(spark, "day date", [(date(2000, 1, 9),)])
     stored = replace_partitions(table, rows, [date(2000, 1, 1), date(2000, 2, 1), None])
     assert bag(stored.select("day")) == bag([(date(2000, 1, 9),), (date(2000, 3, 5),)])

@@ -41,7 +41,7 @@ def test_merging_twice_equals_merging_once(spark, database, partitioning):
 
 def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, database):
     table = database.store("t", spark.range(40), BY_TENS)
-    before, others = files_of(table), files_of(table, "shard != 1")
+    before, others = files_of(table), files_of(table, "partition_shard != 1")
     changes = frame(spark, "id bigint, is_deleted boolean, version int", [(15, True, 1)])
     assert merge_changes(table, changes, ["id"], ["version"]).count() == 39
     assert files_of(table) & before == others
