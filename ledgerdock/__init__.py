@@ -1,24 +1,18 @@
 """Load transaction and customer data into Spark tables, check it, and report on it."""
 
 from ledgerdock.functions.formats import Formats
-from ledgerdock.operators.conform import conform_rows
-from ledgerdock.operators.database import Database
-from ledgerdock.operators.importing import import_table
-from ledgerdock.operators.inference import infer_types
-from ledgerdock.operators.naming import derive_columns
-from ledgerdock.operators.partitioning import Partitioning
-from ledgerdock.operators.readiness import check_ready
-from ledgerdock.operators.script import load_script, run_script
-from ledgerdock.operators.tables import (
-    Table,
-    add_missing_columns,
-    create_table,
-    load_rows,
-    open_table,
-)
-from ledgerdock.operators.workflow import TableSpec, run_workflow
+from ledgerdock.ingest.conform import conform_rows
+from ledgerdock.ingest.inference import infer_types
+from ledgerdock.ingest.naming import derive_columns
+from ledgerdock.ingest.table_import import import_table
+from ledgerdock.scripting.readiness import check_ready
+from ledgerdock.scripting.script import load_script, run_script
+from ledgerdock.scripting.workflow import TableSpec, run_workflow
 from ledgerdock.session import build_session
 from ledgerdock.sources.files import read_source, write_csv
+from ledgerdock.tables.database import Database
+from ledgerdock.tables.partitioning import Partitioning
+from ledgerdock.tables.table import Table, add_missing_columns, create_table, load_rows, open_table
 
 __all__ = [
     "Database",

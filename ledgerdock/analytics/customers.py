@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.measures import in_years, month_of, ratio, sum_or_zero
-from ledgerdock.operators.merge import latest_per_key
 from ledgerdock.operators.skew import join_lookup
+from ledgerdock.tables.merge import latest_per_key
 
 
 def dated_purchases(ledger: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions.measures import month_of, wall_clock
 from ledgerdock.functions.sql import typed_literal
-from ledgerdock.operators.database import Database
-from ledgerdock.operators.partitioning import Partitioning
-from ledgerdock.operators.tables import Table, replace_partitions
+from ledgerdock.tables.database import Database
+from ledgerdock.tables.partitioning import Partitioning
+from ledgerdock.tables.table import Table, replace_partitions
 
 
 def store_monthly_summary(database: Database, name: str, ledger: DataFrame) -> Table:

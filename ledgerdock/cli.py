@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 
 from ledgerdock.errors import ConfigurationError, LedgerdockError
 from ledgerdock.plans.catalog import TOPICS, all_jobs, jobs_of
+from ledgerdock.scripting.workflow_file import WorkflowFile
 from ledgerdock.session import build_session
 from ledgerdock.sources.files import write_csv
 from ledgerdock.storage import discard_intermediates
-from ledgerdock.workflow_file import WorkflowFile
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -48,10 +48,12 @@ def decode_single_bytes(content: str, encoding: str) -> str:
 
 def split_records(text: str, separator: str = ",") -> str:
     """The records of a whole file. They end at LF or CRLF outside quotes; none is empty."""
-    mark = re.escape(separator)
-    field = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^{mark}\r\n]++|\r(?!\n))*+'
-    record = rf"(?<![^\n])(?!\r?\n|\z){field}(?:{mark}{field})*+"
-    return f"regexp_extract_all({text}, {literal(record)}, 0)"
+    return f"regexp_extract_all({text}, {literal(_record_pattern(separator))}, 0)"
+
+
+def first_record(text: str, separator: str = ",") -> str:
+    """The first of `split_records`, or null if there is none."""
+    return f"regexp_substr({text}, {literal(_record_pattern(separator))})"
 
 
 def split_fields(record: str, separator: str = ",") -> str:
@@ -78,3 +80,10 @@ def clean_name(name: str, rename: Mapping[str, str]) -> str:
         return f"trim({name})"
     cases = [f"WHEN {literal(old.lower())} THEN {literal(new)}" for old, new in rename.items()]
     return f"CASE lower(trim({name})) {' '.join(cases)} ELSE trim({name}) END"
+
+
+def _record_pattern(separator: str) -> str:
+    mark = re.escape(separator)
+    field = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^{mark}\r\n]++|\r(?!\n))*+'
+    start_of_a_filled_line = r"(?<![^\n])(?!\r?\n|\z)"
+    return f"{start_of_a_filled_line}{field}(?:{mark}{field})*+"

@@ -11,9 +11,9 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from ledgerdock.functions.convert import type_name
 from ledgerdock.functions.formats import Formats
 from ledgerdock.functions.sql import literal, names_where, quote, text_array
-from ledgerdock.operators.conform import FAILED_COLUMNS
-from ledgerdock.operators.inference import all_fit, narrowest_type, summarize_values
-from ledgerdock.operators.series_import import (
+from ledgerdock.ingest.conform import FAILED_COLUMNS
+from ledgerdock.ingest.inference import all_fit, narrowest_type, summarize_values
+from ledgerdock.ingest.record_import import (
     LOADED,
     MALFORMED,
     REJECTED,
@@ -22,9 +22,9 @@ from ledgerdock.operators.series_import import (
     check_series,
     new_header_names,
 )
-from ledgerdock.operators.tables import Table, add_missing_columns, load_rows
 from ledgerdock.sources.series import FileSeries
 from ledgerdock.storage import materialize
+from ledgerdock.tables.table import Table, add_missing_columns, load_rows
 
 
 def import_files(

@@ -11,11 +11,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerdock.functions.columns import as_schema
 from ledgerdock.functions.formats import Formats
-from ledgerdock.operators.conform import Conformed, conform_rows
-from ledgerdock.operators.database import Database
-from ledgerdock.operators.partitioning import Partitioning
-from ledgerdock.operators.tables import Table, add_missing_columns, load_rows, replace_partitions
+from ledgerdock.ingest.conform import Conformed, conform_rows
 from ledgerdock.session import run_together
+from ledgerdock.tables.database import Database
+from ledgerdock.tables.partitioning import Partitioning
+from ledgerdock.tables.table import Table, add_missing_columns, load_rows, replace_partitions
 
 _BY_BATCH = Partitioning("batch_id")
 

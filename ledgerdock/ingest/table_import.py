@@ -11,13 +11,13 @@ from ledgerdock.errors import RejectedRowsError
 from ledgerdock.functions.convert import always_fits
 from ledgerdock.functions.formats import Formats
 from ledgerdock.functions.sql import literal, quote
-from ledgerdock.operators.conform import ALL_FIT, CONVERTED, FAILED_COLUMNS, check_rows
-from ledgerdock.operators.inference import infer_types
-from ledgerdock.operators.merge import append_missing
-from ledgerdock.operators.naming import derive_columns
-from ledgerdock.operators.tables import Table, add_missing_columns, load_rows, require_load_mode
+from ledgerdock.ingest.conform import ALL_FIT, CONVERTED, FAILED_COLUMNS, check_rows
+from ledgerdock.ingest.inference import infer_types
+from ledgerdock.ingest.naming import derive_columns
 from ledgerdock.session import run_together
 from ledgerdock.sources.files import read_source
+from ledgerdock.tables.merge import append_missing
+from ledgerdock.tables.table import Table, add_missing_columns, load_rows, require_load_mode
 
 
 def import_table(

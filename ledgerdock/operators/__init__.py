@@ -1 +1 @@
-"""Building blocks that work on any table or DataFrame, whatever its columns are called."""
+"""General DataFrame operations that stay distributed when one key holds much of the data."""

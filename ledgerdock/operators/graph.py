@@ -6,7 +6,7 @@ pass is written to the shared folder, which cuts its lineage and survives lost e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerdock.operators.skew import join_lookup
@@ -25,9 +25,12 @@ def connected_groups(memberships: DataFrame, node: str, token: str) -> DataFrame
     shared = holders.groupBy(token).agg(F.min("high").alias("low"), F.max("high").alias("top"))
     shared = materialize(shared.where("low < top").drop("top"), "shared_tokens")
     links = join_lookup(holders, shared, [token]).where("high > low").select("high", "low")
-    links = materialize(links.distinct(), "links")
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+    while True:
+        links = materialize(links.distinct(), "links")
+        degrees = _degrees(links)
+        if not degrees.unsettled:
+            break
+        links = _small_star(_large_star(links, degrees.most_as_low), degrees.most_as_high)
     return links.select(F.col("high").alias(node), F.col("low").alias("group_id"))
 
 
@@ -72,27 +75,31 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, most_links: int) -> DataFrame:
     """Move the low end of each link to that node's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    moved = join_lookup(links, onward, ["low"], "left")
+    moved = join_lookup(links, onward, ["low"], "left", at_most=most_links)
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, most_links: int) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     return (
-        join_lookup(links, _lowest_neighbours(links), ["high"])
+        join_lookup(links, _lowest_neighbours(links), ["high"], at_most=most_links)
         .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled"))
-    return degrees.where("unsettled").isEmpty()
+def _degrees(links: DataFrame) -> Row:
+    """The most links that a node has at either end, and the nodes that are not yet in a star."""
+    ends = links.selectExpr("stack(2, high, 1, 0, low, 0, 1) AS (node, as_high, as_low)")
+    nodes = ends.groupBy("node").sum("as_high", "as_low").toDF(*ends.columns)
+    return nodes.selectExpr(
+        "max(as_high) AS most_as_high",
+        "max(as_low) AS most_as_low",
+        "count_if(as_high > 0 AND as_high + as_low > 1) AS unsettled",
+    ).first()
 
 
 def _double_reach(state: DataFrame, reach: int) -> DataFrame:

@@ -168,9 +168,8 @@ def _sums_over(values: Mapping[str, Column], window: WindowSpec) -> dict[str, Co
 
 def _cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     # The partition a row comes from breaks ties, so that even a run of copies is divided.
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        shuffle_partitions(rows.sparkSession), *by, *order, "_origin"
-    )
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = marked.repartitionByRange(*by, *order, "_origin")
     # Each evaluation would draw other range bounds; writing the slices fixes them.
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()).drop("_origin"), "slices")
 

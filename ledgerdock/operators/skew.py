@@ -68,19 +68,24 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], at_most: int | None = None
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join `rows`, however skewed, to a `lookup` of any size that has one row per key.
 
     A small lookup is broadcast. Otherwise only its rows for the hot keys are, at most
     MAX_HOT_KEYS of them, and the rows of those keys stay where they are while the rest shuffle.
+    `at_most` is as for `find_hot_keys`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     on = list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    is_hot = find_hot_keys(rows, on)
+    is_hot = find_hot_keys(rows, on, at_most)
     if is_hot is None:
         return rows.join(lookup, on, how)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)

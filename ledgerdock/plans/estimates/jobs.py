@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.analytics import churn, clusters, estimates, forecast
 from ledgerdock.functions.columns import text_columns
-from ledgerdock.operators.database import Database
 from ledgerdock.operators.profiling import estimate_cardinality
 from ledgerdock.plans.conventions import ledger_and_register
 from ledgerdock.sources.datasets import LEDGER, STAGING
+from ledgerdock.tables.database import Database
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.columns import text_columns
-from ledgerdock.operators import conform
-from ledgerdock.operators.compare import find_resent_files
-from ledgerdock.operators.headers import compare_folder_headers, header_columns
-from ledgerdock.operators.inference import find_type_blockers, infer_types_by
+from ledgerdock.ingest import conform
+from ledgerdock.ingest.headers import compare_folder_headers, header_columns
+from ledgerdock.ingest.inference import find_type_blockers, infer_types_by
+from ledgerdock.ingest.resent import find_resent_files
 from ledgerdock.plans.conventions import (
     BRANCH_COLUMNS,
     BRANCH_FORMATS,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.analytics import audits
 from ledgerdock.functions.columns import text_columns
+from ledgerdock.ingest.conform import conform_rows
 from ledgerdock.operators.compare import audit_repeated_keys
-from ledgerdock.operators.conform import conform_rows
 from ledgerdock.operators.profiling import explain_rejections, profile_columns
 from ledgerdock.plans.conventions import TYPED_COLUMNS, ledger_and_register
 from ledgerdock.sources.datasets import LEDGER, STAGING

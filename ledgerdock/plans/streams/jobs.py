@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.measures import as_double, epoch_seconds, month_of
-from ledgerdock.operators.database import Database
-from ledgerdock.operators.tables import add_missing_columns
 from ledgerdock.plans.conventions import CHANGE_ORDER, TRANSACTION_NAMES, TYPED_COLUMNS
 from ledgerdock.sources.datasets import CORRECTIONS, CSV_FILES, CSV_RECORDS, CUSTOMERS, LEDGER
 from ledgerdock.streaming.loading import (
@@ -20,6 +18,8 @@ from ledgerdock.streaming.replay import replay
 from ledgerdock.streaming.sessions import Sessions
 from ledgerdock.streaming.sink import Sink
 from ledgerdock.streaming.totals import track_daily_segment_revenue
+from ledgerdock.tables.database import Database
+from ledgerdock.tables.table import add_missing_columns
 
 # A replayed micro-batch spans years, so finer partitions would only make more files.
 _PERIOD = "year"

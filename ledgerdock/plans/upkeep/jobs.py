@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from ledgerdock.analytics.customers import customer_versions
 from ledgerdock.analytics.summaries import refresh_monthly_summary, store_monthly_summary
 from ledgerdock.functions.measures import as_double, wall_clock
+from ledgerdock.ingest.table_import import import_new_rows
 from ledgerdock.operators.compare import label_changes
-from ledgerdock.operators.database import Database
 from ledgerdock.operators.history import validity_periods
-from ledgerdock.operators.importing import import_new_rows
-from ledgerdock.operators.merge import latest_per_key, merge_changes, upsert_rows
-from ledgerdock.operators.tables import add_missing_columns
 from ledgerdock.plans.conventions import CHANGE_ORDER, TRANSACTION_NAMES, staged_rows
 from ledgerdock.sources.datasets import CORRECTIONS, CUSTOMER_UPDATES, CUSTOMERS, LEDGER
+from ledgerdock.tables.database import Database
+from ledgerdock.tables.merge import latest_per_key, merge_changes, upsert_rows
+from ledgerdock.tables.table import add_missing_columns
 
 
 def merge_transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 from ledgerdock.errors import ScriptError
 from ledgerdock.functions.measures import as_double
 from ledgerdock.functions.sql import typed_literal
-from ledgerdock.operators import readiness, script
-from ledgerdock.operators.database import Database
-from ledgerdock.operators.importing import import_table
+from ledgerdock.ingest.record_import import import_records
+from ledgerdock.ingest.table_import import import_table
 from ledgerdock.operators.profiling import describe_columns
-from ledgerdock.operators.series_import import import_records
-from ledgerdock.operators.tables import Table
-from ledgerdock.operators.workflow import TableSpec, run_workflow
 from ledgerdock.plans.conventions import (
     TYPED_COLUMNS,
     UPLOAD_LAYOUT,
     customer_files,
     transaction_files,
 )
+from ledgerdock.scripting import readiness, script
+from ledgerdock.scripting.workflow import TableSpec, run_workflow
 from ledgerdock.session import run_together
 from ledgerdock.sources.datasets import CUSTOMERS, LEDGER, Dataset
 from ledgerdock.sources.series import FileSeries
+from ledgerdock.tables.database import Database
+from ledgerdock.tables.table import Table
 
 SCRIPTS = Path(__file__).with_name("scripts")
 

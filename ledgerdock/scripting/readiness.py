@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.errors import NotReadyError
 from ledgerdock.functions.sql import literal, quote
-from ledgerdock.operators.tables import quote_table_name
+from ledgerdock.tables.table import quote_table_name
 
 
 def check_ready(

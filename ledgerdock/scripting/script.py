@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Mapping
 from pathlib import Path
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.errors import ScriptError
 
+logger = logging.getLogger(__name__)
+
 _NAME_LINE = re.compile(r"^-- name: *(\w+) *$", re.MULTILINE)
 
 
@@ -47,6 +50,7 @@ def run_script(
         raise ValueError(f"the script has no statement {start_at!r}")
     results: dict[str, DataFrame] = {}
     for name in names[0 if start_at is None else names.index(start_at) :]:
+        logger.info("running statement %s", name)
         try:
             result = spark.sql(statements[name], args=dict(args or {}))
             if on_done:

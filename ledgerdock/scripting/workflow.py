@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ledgerdock.operators.database import Database
-from ledgerdock.operators.readiness import require_ready
-from ledgerdock.operators.script import run_script
-from ledgerdock.operators.tables import Table
+from ledgerdock.scripting.readiness import require_ready
+from ledgerdock.scripting.script import run_script
 from ledgerdock.session import run_together
+from ledgerdock.tables.database import Database
+from ledgerdock.tables.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -54,5 +54,4 @@ def run_workflow(
     logger.info("checking the tables")
     require_ready(database.spark, {spec.name: spec.required for spec in tables}, database.name)
 
-    logger.info("running the script")
     return run_script(database.session(), statements, args, on_done=on_done)

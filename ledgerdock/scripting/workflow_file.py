@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.errors import ConfigurationError
 from ledgerdock.functions.formats import Formats
-from ledgerdock.operators.database import Database
-from ledgerdock.operators.importing import import_table
-from ledgerdock.operators.script import load_script
-from ledgerdock.operators.workflow import TableSpec, run_workflow
+from ledgerdock.ingest.table_import import import_table
+from ledgerdock.scripting.script import load_script
+from ledgerdock.scripting.workflow import TableSpec, run_workflow
+from ledgerdock.tables.database import Database
 
 
 @dataclass(frozen=True)

@@ -10,14 +10,14 @@ from pyspark.sql.types import StructType
 
 from ledgerdock.functions.columns import as_schema
 from ledgerdock.functions.formats import Formats
-from ledgerdock.operators.merge import append_missing, merge_changes, touched_rows
-from ledgerdock.operators.partitioning import Partitioning
-from ledgerdock.operators.series_import import check_series
+from ledgerdock.ingest.record_import import check_series
 from ledgerdock.operators.skew import join_lookup
-from ledgerdock.operators.tables import add_missing_columns, load_rows
 from ledgerdock.session import run_together
 from ledgerdock.sources.series import CsvLayout, SplitFiles
 from ledgerdock.streaming.sink import BY_MICRO_BATCH, Sink, append_once
+from ledgerdock.tables.merge import append_missing, merge_changes, touched_rows
+from ledgerdock.tables.partitioning import Partitioning
+from ledgerdock.tables.table import add_missing_columns, load_rows
 
 
 def import_record_stream(

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerdock.operators.merge import append_missing, touched_rows
-from ledgerdock.operators.partitioning import Partitioning
-from ledgerdock.operators.tables import add_missing_columns
 from ledgerdock.streaming.sink import BY_MICRO_BATCH, MICRO_BATCH, Sink, append_once, stamped
+from ledgerdock.tables.merge import append_missing, touched_rows
+from ledgerdock.tables.partitioning import Partitioning
+from ledgerdock.tables.table import add_missing_columns
 
 
 def match_corrections(

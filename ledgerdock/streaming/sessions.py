@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerdock.analytics.revenue import add_up_totals
 from ledgerdock.functions.measures import epoch_seconds
-from ledgerdock.operators.partitioning import PERIOD, Partitioning, period_start
-from ledgerdock.operators.tables import add_missing_columns
 from ledgerdock.streaming.sink import Sink, fold_once
+from ledgerdock.tables.partitioning import PERIOD, Partitioning, period_start
+from ledgerdock.tables.table import add_missing_columns
 
 _COLUMNS = (
     "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerdock.operators.database import Database
-from ledgerdock.operators.merge import rewrite_touched
-from ledgerdock.operators.partitioning import Partitioning
-from ledgerdock.operators.tables import Table, add_missing_columns, replace_partitions
+from ledgerdock.tables.database import Database
+from ledgerdock.tables.merge import rewrite_touched
+from ledgerdock.tables.partitioning import Partitioning
+from ledgerdock.tables.table import Table, add_missing_columns, replace_partitions
 
 # The id of the micro-batch that wrote a row.
 MICRO_BATCH = "micro_batch"

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerdock.analytics.revenue import add_up_totals, totals_by
-from ledgerdock.operators.partitioning import Partitioning
 from ledgerdock.operators.skew import join_lookup
-from ledgerdock.operators.tables import add_missing_columns
 from ledgerdock.streaming.sink import Sink, fold_once
+from ledgerdock.tables.partitioning import Partitioning
+from ledgerdock.tables.table import add_missing_columns
 
 
 def track_daily_segment_revenue(

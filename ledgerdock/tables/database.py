@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from ledgerdock.errors import TableNotFoundError
 from ledgerdock.functions.sql import quote
-from ledgerdock.operators.partitioning import Partitioning
-from ledgerdock.operators.tables import Table, create_table, load_rows, open_table
 from ledgerdock.storage import scratch_path
+from ledgerdock.tables.partitioning import Partitioning
+from ledgerdock.tables.table import Table, create_table, load_rows, open_table
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerdock.functions.columns import column
 from ledgerdock.functions.sql import quote
 from ledgerdock.operators.skew import join_lookup
-from ledgerdock.operators.tables import Table, append_rows, load_rows, replace_partitions
 from ledgerdock.storage import materialize
+from ledgerdock.tables.table import Table, append_rows, load_rows, replace_partitions
 
 
 def latest_per_key(

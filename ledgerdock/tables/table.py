@@ -22,8 +22,8 @@ from ledgerdock.errors import SchemaError, TableExistsError, TableNotFoundError
 from ledgerdock.functions.columns import as_schema
 from ledgerdock.functions.convert import always_fits, type_name
 from ledgerdock.functions.sql import literal, quote, typed_literal
-from ledgerdock.operators.partitioning import Partitioning
 from ledgerdock.storage import list_folder, make_folder
+from ledgerdock.tables.partitioning import Partitioning
 
 _DECLARATION_PROPERTY = "ledgerdock.declaration"
 

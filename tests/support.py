@@ -18,7 +18,11 @@ from ledgerdock.operators.skew import HOT_KEY_MIN_ROWS_SETTING
 from ledgerdock.plans.expected import expected_sql
 
 # With these settings small inputs take the routes meant for large ones.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_MIN_ROWS_SETTING: "1"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    HOT_KEY_MIN_ROWS_SETTING: "1",
+}
 
 
 def sample_data(scale: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType
 from ledgerdock import Formats, conform_rows, infer_types
 from ledgerdock.functions.convert import parse_text
 from ledgerdock.functions.sql import literal
-from ledgerdock.operators.inference import all_fit, infer_types_by, summarize_values
+from ledgerdock.ingest.inference import all_fit, infer_types_by, summarize_values
 from tests.awkward_data import ODD_AMOUNTS, ODD_DATES, ODD_IDS, TEXTS
 from tests.support import bag, frame
 

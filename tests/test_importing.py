@@ -19,7 +19,7 @@ from ledgerdock import (
     write_csv,
 )
 from ledgerdock.errors import RejectedRowsError, SchemaError
-from ledgerdock.operators.importing import import_new_rows
+from ledgerdock.ingest.table_import import import_new_rows
 from tests.awkward_data import TEXTS
 from tests.support import bag, frame
 

@@ -13,9 +13,9 @@ from hypothesis import strategies as st
 
 from ledgerdock import load_rows
 from ledgerdock.errors import ControlTotalError, SchemaError
-from ledgerdock.operators.file_import import import_files, import_files_inferring_types
-from ledgerdock.operators.headers import read_folder
-from ledgerdock.operators.series_import import import_records, require_control_total
+from ledgerdock.ingest.file_import import import_files, import_files_inferring_types
+from ledgerdock.ingest.headers import read_folder
+from ledgerdock.ingest.record_import import import_records, require_control_total
 from ledgerdock.plans.imports.jobs import import_inferred_series
 from ledgerdock.sources.datasets import CSV_FILES, CSV_RECORDS
 from ledgerdock.sources.landing import land_csv_files

@@ -9,7 +9,7 @@ import pytest
 
 from ledgerdock import Partitioning, add_missing_columns, create_table, load_rows
 from ledgerdock.errors import SchemaError, TableExistsError, TableNotFoundError
-from ledgerdock.operators.tables import replace_partitions
+from ledgerdock.tables.table import replace_partitions
 from tests.support import bag, frame
 
 

@@ -9,8 +9,8 @@ import pytest
 
 from ledgerdock import Partitioning, add_missing_columns
 from ledgerdock.analytics.summaries import refresh_monthly_summary, store_monthly_summary
-from ledgerdock.operators.merge import append_missing, merge_changes, upsert_rows
-from ledgerdock.operators.resumable import BatchImport
+from ledgerdock.ingest.resumable import BatchImport
+from ledgerdock.tables.merge import append_missing, merge_changes, upsert_rows
 from tests.support import bag, frame
 
 BY_TENS = Partitioning.by_id("id", shards=4, ids_per_run=10)
