@@ -9,6 +9,7 @@ import sys
 import tomllib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ledgerdock.errors import ConfigurationError, LedgerdockError
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
-    except LedgerdockError as error:
+    except (LedgerdockError, AnalysisException) as error:
         print(f"ledgerdock: {error}", file=sys.stderr)
         return 1
     return 0
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
     workflow = commands.add_parser("workflow", parents=[delivery], help="run a workflow file")
     workflow.add_argument("file", help="a TOML file that names the tables and the script")
+    workflow.add_argument("--start-at", help="skip the import and go on from this statement")
     workflow.set_defaults(command=_run_workflow)
     return parser
 
@@ -83,7 +85,7 @@ def _run_workflow(options: argparse.Namespace) -> None:
         if result.columns:
             _deliver(name, result, options.output and f"{options.output}/{name}", options.format)
 
-    workflow.run(build_session(workflow.database), on_done=deliver)
+    workflow.run(build_session(workflow.database), options.start_at, deliver)
 
 
 def _deliver(name: str, result: DataFrame, path: str | None, format: str) -> None:

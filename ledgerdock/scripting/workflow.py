@@ -38,20 +38,24 @@ def run_workflow(
     tables: Sequence[TableSpec],
     statements: Mapping[str, str],
     args: Mapping[str, object] | None = None,
+    start_at: str | None = None,
     on_done: Callable[[str, DataFrame], None] | None = None,
 ) -> dict[str, DataFrame]:
     """Create all tables, import into them, check them, and return what `run_script` returns.
 
     The script calls the tables by their plain names. It does not start unless every table has
-    rows and its required columns.
+    rows and its required columns. With `start_at`, the tables of an earlier run are used as they
+    are, and the script goes on from that statement.
     """
+    if start_at is None:
+        _create_and_import(database, tables)
+    logger.info("checking the tables")
+    require_ready(database.spark, {spec.name: spec.required for spec in tables}, database.name)
+    return run_script(database.session(), statements, args, start_at, on_done)
+
+
+def _create_and_import(database: Database, tables: Sequence[TableSpec]) -> None:
     logger.info("creating %s in %s", ", ".join(spec.name for spec in tables), database.name)
     imports = [partial(spec.load, database.create_table(spec.name, spec.schema)) for spec in tables]
-
     logger.info("importing")
     run_together(database.spark, *imports)
-
-    logger.info("checking the tables")
-    require_ready(database.spark, {spec.name: spec.required for spec in tables}, database.name)
-
-    return run_script(database.session(), statements, args, on_done=on_done)

@@ -46,14 +46,19 @@ class WorkflowFile:
             raise ConfigurationError(f"{path}: {error}") from error
 
     def run(
-        self, spark: SparkSession, on_done: Callable[[str, DataFrame], None] | None = None
+        self,
+        spark: SparkSession,
+        start_at: str | None = None,
+        on_done: Callable[[str, DataFrame], None] | None = None,
     ) -> dict[str, DataFrame]:
         """Run the workflow; see `run_workflow`."""
+        if start_at is not None and not (self.path and start_at in self.statements):
+            raise ConfigurationError("a restart needs a path, and the name of a statement")
         if self.path:
             database = Database.at(spark, self.database, self.path)
         else:
             database = Database.scratch(spark, self.database)
-        return run_workflow(database, self.tables, self.statements, self.args, on_done)
+        return run_workflow(database, self.tables, self.statements, self.args, start_at, on_done)
 
 
 def _table_spec(

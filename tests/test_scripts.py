@@ -6,13 +6,22 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerdock import TableSpec, check_ready, load_rows, load_script, run_script, run_workflow
+from ledgerdock import (
+    Database,
+    TableSpec,
+    check_ready,
+    load_rows,
+    load_script,
+    run_script,
+    run_workflow,
+)
 from ledgerdock.cli import main
 from ledgerdock.errors import NotReadyError, ScriptError
 from tests.support import bag, frame, sample_data
 
 WORKFLOW = """
 database = "shop"
+path = "{folder}/warehouse"
 script = "report.sql"
 args = {{ least = 0 }}
 
@@ -70,7 +79,7 @@ def test_a_script_stops_at_its_first_error_and_can_go_on_from_there(database):
 def test_a_scripts_session_has_the_callers_settings_but_not_its_views(large, database):
     large.range(5).createTempView("shadowed")
     database.store("shadowed", database.spark.range(2))
-    session = type(database)(large, database.name, database.path).session()
+    session = Database(large, database.name, database.path).session()
     assert session.table("shadowed").count() == 2
     assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
     assert large.catalog.currentDatabase() == "default"
@@ -93,15 +102,19 @@ def test_script_files_are_cut_at_their_name_lines(tmp_path):
             load_script(path)
 
 
-def test_a_workflow_file_runs_from_the_command_line(spark, tmp_path):
+def test_a_workflow_file_runs_and_restarts_from_the_command_line(spark, tmp_path):
     (tmp_path / "transactions.csv").write_text("customer_id;amount\n1;1 234,50\n1;-34,5\n9;1\n")
     (tmp_path / "customers.csv").write_text("customer_id,Сегмент\n1,RETAIL\n", encoding="utf-8")
     (tmp_path / "workflow.toml").write_text(WORKFLOW.format(folder=tmp_path), encoding="utf-8")
-    (tmp_path / "report.sql").write_text(
+    script = (
         "-- name: revenue\nSELECT segment, sum(amount) AS revenue "
         "FROM transaction JOIN customer USING (customer_id) WHERE amount > :least GROUP BY ALL;"
     )
-    assert main(["workflow", f"{tmp_path}/workflow.toml", "--output", f"{tmp_path}/out"]) == 0
+    command = ["workflow", f"{tmp_path}/workflow.toml", "--output", f"{tmp_path}/out"]
+    (tmp_path / "report.sql").write_text(script.replace("sum(", "misspelled("))
+    assert main(command) == 1
+    (tmp_path / "report.sql").write_text(script)
+    assert main([*command, "--start-at", "revenue"]) == 0
     revenue = spark.read.parquet(f"{tmp_path}/out/revenue")
     assert bag(revenue) == bag([("RETAIL", Decimal("1234.5"))])
 
@@ -112,10 +125,11 @@ def test_a_job_runs_from_the_command_line_with_parameters(spark, tmp_path):
     assert spark.read.csv(f"{tmp_path}/top", header=True, multiLine=True, escape='"').count() == 3
 
 
-def test_the_command_line_lists_jobs_and_explains_mistakes(capsys, tmp_path):
+def test_the_command_line_lists_jobs_and_explains_mistakes(spark, capsys, tmp_path):
     assert main(["jobs"]) == 0
     assert main(["run", "top_customers", "anywhere", "cuont=3"]) == 1
     assert main(["workflow", f"{tmp_path}/absent.toml"]) == 1
+    assert main(["run", "top_customers", str(tmp_path)]) == 1
     printed = capsys.readouterr()
     assert "monthly_trend" in printed.out
-    assert "cuont" in printed.err and "absent.toml" in printed.err
+    assert all(word in printed.err for word in ("cuont", "absent.toml", "txn_ledger"))
