@@ -120,18 +120,13 @@ def above_own_average(ledger: DataFrame) -> DataFrame:
 def first_last_transactions(ledger: DataFrame) -> DataFrame:
     """Each customer's first and last transaction, by date, id and amount, and longest pause."""
     purchase = F.struct("transaction_date", "transaction_id", "amount")
-    # With one row per day, the calendar bounds what the window sees of a customer.
-    days = (
-        dated_purchases(ledger)
-        .groupBy("customer_id", "transaction_date")
-        .agg(F.min(purchase).alias("first"), F.max(purchase).alias("last"))
-    )
-    by_date = Window.partitionBy("customer_id").orderBy("transaction_date")
-    gap = F.datediff("transaction_date", F.lag("transaction_date").over(by_date))
+    # A customer's set holds each calendar day at most once.
+    days = F.sort_array(F.collect_set("transaction_date"))
+    gaps = "transform(days, (day, index) -> datediff(day, get(days, index - 1)))"
     return (
-        days.withColumn("gap", gap)
+        dated_purchases(ledger)
         .groupBy("customer_id")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("gap").alias("gap"))
+        .agg(F.min(purchase).alias("first"), F.max(purchase).alias("last"), days.alias("days"))
         .selectExpr(
             "customer_id",
             "first.transaction_id AS first_transaction_id",
@@ -140,7 +135,7 @@ def first_last_transactions(ledger: DataFrame) -> DataFrame:
             "last.transaction_id AS last_transaction_id",
             "last.transaction_date AS last_date",
             "last.amount AS last_amount",
-            "gap AS longest_gap_days",
+            f"array_max({gaps}) AS longest_gap_days",
         )
     )
 

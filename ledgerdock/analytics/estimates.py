@@ -15,10 +15,11 @@ from ledgerdock.operators.skew import frequent_values
 
 def monthly_customer_sketches(ledger: DataFrame) -> DataFrame:
     """One small row per month, meant to be stored: month, n_transactions and a sketch."""
+    sketch = F.expr(distinct_sketch("customer_id"))
     return (
         dated_purchases(ledger)
         .groupBy(month_of("transaction_date").alias("month"))
-        .agg(F.count("*").alias("n_transactions"), distinct_sketch("customer_id").alias("sketch"))
+        .agg(F.count("*").alias("n_transactions"), sketch.alias("sketch"))
     )
 
 

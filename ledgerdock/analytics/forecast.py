@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.measures import sum_or_zero
+from ledgerdock.functions.measures import as_double, ratio, sum_or_zero
 from ledgerdock.operators.skew import join_lookup
 from ledgerdock.storage import materialize
 
 # Whole weeks, so that every weekday weighs the same in a level.
 _LEVEL_DAYS = 364
-_LEARNING_DAYS = 5 * _LEVEL_DAYS
+_LEARNING_DAYS = 6 * _LEVEL_DAYS
 
 # A day counts for at most this many times its level, so one freak amount bends no factor.
 _MAX_RATIO = 4.0
@@ -67,28 +67,31 @@ def _daily_levels(
         .agg(sum_or_zero("amount").alias("revenue"))
     )
     # From here on a segment has one row per day.
-    by_day = Window.partitionBy("segment").orderBy("day")
-    is_past = F.col("day") < first_day
-    trailing = F.avg("revenue").over(by_day.rowsBetween(-_LEVEL_DAYS, -1))
-    at_start = F.max(F.when(F.col("day") == first_day, F.col("level"))).over(by_day)
+    earlier = F.sum("revenue").over(_by_day()) - F.col("revenue")
+    left_behind = F.lag("earlier", _LEVEL_DAYS, 0).over(_by_day())
+    days_counted = F.least(F.row_number().over(_by_day()) - 1, F.lit(_LEVEL_DAYS))
+    known_level = F.when(F.col("day") <= first_day, F.col("level"))
     return (
         _without_gaps(daily, first_day, last_day)
-        .withColumn("level", trailing)
-        .withColumn("level", F.when(is_past, F.col("level")).otherwise(at_start))
+        .withColumn("earlier", earlier)
+        .withColumn("level", ratio(F.col("earlier") - left_behind, days_counted))
+        .withColumn("level", F.last(known_level, ignorenulls=True).over(_by_day()))
+        .select("segment", "day", as_double("revenue"), "level")
         .withColumns({"weekday": F.weekday("day"), "month": F.month("day")})
     )
 
 
 def _without_gaps(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Add the days without sales, from a segment's first sale or the start of learning."""
-    learning_start = F.lit(first_day - timedelta(days=_LEARNING_DAYS + _LEVEL_DAYS))
-    sale = F.when(F.col("day") >= learning_start, F.struct("day", "revenue"))
-    segments = daily.groupBy("segment").agg(
-        F.greatest(F.min("day"), learning_start).alias("start"),
-        F.map_from_entries(F.collect_list(sale)).alias("sales"),
-    )
+    since = F.greatest("day", F.lit(first_day - timedelta(days=_LEARNING_DAYS)))
+    until = F.coalesce(F.lead("day").over(_by_day()) - 1, F.lit(last_day))
     return (
-        segments.where(F.col("start") < first_day)
-        .withColumn("day", F.explode(F.sequence("start", F.lit(last_day))))
-        .selectExpr("segment", "day", "double(zeroifnull(try_element_at(sales, day))) AS revenue")
+        daily.withColumns({"first_sale": F.min("day").over(_by_day()), "until": until})
+        .where((F.col("first_sale") < first_day) & (since <= F.col("until")))
+        .withColumn("covered", F.explode(F.sequence(since, "until")))
+        .selectExpr("segment", "covered AS day", "if(covered = day, revenue, 0) AS revenue")
     )
+
+
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("segment").orderBy("day")

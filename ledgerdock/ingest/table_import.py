@@ -38,27 +38,19 @@ def import_table(
     require_load_mode(mode)
     source = derive_columns(read_source(table.spark, path, format, **options), rename)
     is_csv = format.lower() == "csv"
-    declared = {field.name.lower(): field for field in table.schema}
-    new = source.select([quote(name) for name in source.columns if name.lower() not in declared])
+    known = {name.lower() for name in table.schema.fieldNames()}
+    new = source.selectExpr([quote(name) for name in source.columns if name.lower() not in known])
+    needs_converting = is_csv or not _fits_unchecked(source.schema, table.schema)
 
-    # Inference reads every value of the new columns and picks types that fit them all, so it
-    # doubles as their validation. Only declared columns need a scan of their own.
+    # Inference reads every record and picks types that fit all values, so it is also the
+    # validation of the new columns. Only declared columns need a scan of their own.
     new_columns = infer_types(new, formats) if is_csv else new.schema
-    narrowing = StructType(
-        [
-            target
-            for field in source.schema
-            if (target := declared.get(field.name.lower()))
-            and not always_fits(field.dataType, target.dataType)
-        ]
-    )
-    if narrowing or (is_csv and new.columns != source.columns):
-        _validate(table, source, narrowing, formats, is_csv)
+    if needs_converting and new.columns != source.columns:
+        _validate(table, source, formats, is_csv)
 
     schema = add_missing_columns(table, new_columns)
-    if narrowing or is_csv:
-        source = _converted(source, schema, formats)
-    return load_rows(table, source, mode)
+    rows = _converted(source, schema, formats) if needs_converting else source
+    return load_rows(table, rows, mode)
 
 
 def import_new_rows(
@@ -89,9 +81,16 @@ def import_new_rows(
     return stored
 
 
-def _validate(
-    table: Table, source: DataFrame, columns: StructType, formats: Formats | None, is_csv: bool
-) -> None:
+def _fits_unchecked(source: StructType, declared: StructType) -> bool:
+    types = {field.name.lower(): field.dataType for field in declared}
+    return all(
+        always_fits(field.dataType, types.get(field.name.lower(), field.dataType))
+        for field in source
+    )
+
+
+def _validate(table: Table, source: DataFrame, formats: Formats | None, is_csv: bool) -> None:
+    columns = table.schema
     names = columns.fieldNames()
     counts = [f"count_if(array_contains({FAILED_COLUMNS}, {literal(name)}))" for name in names]
     if is_csv:

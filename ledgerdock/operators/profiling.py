@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -18,9 +18,9 @@ from ledgerdock.sizing import spread
 _SKETCH_REGISTER_BITS = 14
 
 
-def distinct_sketch(value: Column | str) -> Column:
-    """A HyperLogLog sketch of the non-null values, which can be stored and united with others."""
-    return F.hll_sketch_agg(value, _SKETCH_REGISTER_BITS)
+def distinct_sketch(value: str) -> str:
+    """SQL for a HyperLogLog sketch of the non-null values, which can be stored and united."""
+    return f"hll_sketch_agg({value}, {_SKETCH_REGISTER_BITS})"
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
@@ -65,12 +65,15 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_cardinality(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and text column: n_values, its non-empty values, and approx_distinct."""
-    values = cells(df, columns, by).withColumn("value", F.expr("nullif(value, '')"))
-    estimate = F.hll_sketch_estimate(distinct_sketch("value"))
-    return values.groupBy(*by, "column_name").agg(
-        F.count("value").alias("n_values"),
-        F.least(estimate, F.count("value")).alias("approx_distinct"),
-    )
+
+    def counts(name: str) -> str:
+        value = f"nullif({quote(name)}, '')"
+        estimate = f"least(hll_sketch_estimate({distinct_sketch(value)}), count({value}))"
+        return f"struct({literal(name)}, count({value}), {estimate})"
+
+    # A sketch per column in one row per group: Spark sorts its input once groups are many.
+    sketched = df.groupBy(*by).agg(F.expr(f"array({', '.join(map(counts, columns))}) AS counts"))
+    return sketched.selectExpr(*by, "inline(counts) AS (column_name, n_values, approx_distinct)")
 
 
 def explain_rejections(

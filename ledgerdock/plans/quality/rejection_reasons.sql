@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
   SELECT
     *,
     CASE
@@ -20,6 +20,6 @@ WITH judged AS (
   WHERE value != ''
 )
 SELECT batch_id, column_name, reason, count(*) AS n_values, min(value) AS example
-FROM judged
+FROM checked
 WHERE reason IS NOT NULL
 GROUP BY ALL

@@ -33,7 +33,7 @@ class Sink:
 
     def table(self, partitioning: Partitioning | None = None, suffix: str = "") -> Table:
         """The job's table, or a companion; on the first start it is declared without columns."""
-        return self.database.ensure_table(self.name + suffix, partitioning=partitioning)
+        return self.database.ensure_table(self.name + suffix, partitioning)
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call `handle` with each micro-batch and its id, from where the last run stopped."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerdock.errors import TableNotFoundError
+from ledgerdock.errors import SchemaError, TableNotFoundError
 from ledgerdock.functions.sql import quote
 from ledgerdock.storage import scratch_path
 from ledgerdock.tables.partitioning import Partitioning
@@ -49,17 +49,15 @@ class Database:
         """A table declared earlier in this database."""
         return open_table(self.spark, f"{self.name}.{name}")
 
-    def ensure_table(
-        self,
-        name: str,
-        schema: StructType | str | None = None,
-        partitioning: Partitioning | None = None,
-    ) -> Table:
-        """Open a table, or create it if this is the job's first start."""
+    def ensure_table(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        """Open a table, or declare it without columns if this is the job's first start."""
         try:
-            return self.open_table(name)
+            table = self.open_table(name)
         except TableNotFoundError:
-            return self.create_table(name, schema, partitioning)
+            return self.create_table(name, partitioning=partitioning)
+        if partitioning not in (None, table.partitioning):
+            raise SchemaError(f"{table.name} was created with {table.partitioning}")
+        return table
 
     def store(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> Table:
         """Create a table with the columns and rows of a DataFrame."""

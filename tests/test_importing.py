@@ -157,6 +157,14 @@ def test_typed_values_are_narrowed_only_if_they_all_survive(spark, database, tmp
     assert bag(table.read()) == bag([(Decimal("1.25"),)])
 
 
+@pytest.mark.parametrize("format", ["parquet", "orc", "json"])
+def test_nested_values_pass_through_from_typed_formats(spark, database, tmp_path, format):
+    rows = [({"city": "Тверь"}, ["", None]), (None, None)]
+    source = frame(spark, "address struct<city: string>, phones array<string>", rows)
+    source.write.save(f"{tmp_path}/source", format)
+    assert bag(import_table(database.create_table("t"), tmp_path / "source", format)) == bag(source)
+
+
 def test_text_cannot_fill_a_nested_column(database, csv_file):
     with pytest.raises(SchemaError, match="ARRAY"):
         import_table(database.create_table("t", "phones array<string>"), csv_file("phones\n1\n"))

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerdock import load_rows
+from ledgerdock import Formats, load_rows
 from ledgerdock.errors import ControlTotalError, SchemaError
 from ledgerdock.ingest.file_import import import_files, import_files_inferring_types
 from ledgerdock.ingest.headers import read_folder
@@ -122,6 +122,20 @@ def test_a_refused_file_adds_neither_rows_nor_columns(spark, database):
     ]
 
 
+def test_logged_files_can_be_skipped_and_quarantined_records_retried(spark, database):
+    files, records = exports(spark, ["id", "1"], ["id", "2", "3 000"])
+    table, log = database.create_table("t", "id bigint"), database.create_table("log")
+    import_files(table, SplitFiles.of(files.where("file_id = 0"), records), log)
+
+    quarantine = database.create_table("q")
+    import_records(table, SplitFiles.of(files, records).without(log.read()), quarantine)
+    assert bag(quarantine.read().select("raw_text")) == bag([("3 000",)])
+
+    retried = SplitFiles.of(files, quarantine.read())
+    import_records(table, retried, database.create_table("q2"), Formats(grouping_mark=" "))
+    assert bag(table.read()) == bag([(1,), (2,), (3000,)])
+
+
 def test_files_on_storage_need_not_share_a_header(spark, database, tmp_path):
     (tmp_path / "a.csv").write_bytes("id;город\n1;Тверь".encode("windows-1251"))
     (tmp_path / "b.csv").write_bytes(b"note;id\nx;2")

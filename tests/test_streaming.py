@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerdock import Partitioning, load_rows
+from ledgerdock.errors import SchemaError
 from ledgerdock.sources.datasets import CSV_FILES, CSV_RECORDS
 from ledgerdock.streaming.loading import (
     deduplicate_stream,
@@ -141,6 +142,12 @@ def test_a_late_row_joins_sessions_even_across_partitions(sink):
     )
 
 
+def test_a_restart_with_other_partitions_is_refused(sink):
+    sink.table(Partitioning.by_period("at", "day"))
+    with pytest.raises(SchemaError, match="was created with"):
+        sink.table(Partitioning.by_period("at", "month"))
+
+
 def test_entries_and_changes_match_whichever_comes_first(sink):
     def start(events, sink):
         ledger = events.where("change_id IS NULL").withColumnRenamed("at", "recorded_at")
