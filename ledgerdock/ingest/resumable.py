@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ledgerdock.functions.columns import as_schema
 from ledgerdock.functions.formats import Formats
 from ledgerdock.ingest.conform import Conformed, conform_rows
 from ledgerdock.session import run_together
@@ -17,7 +16,7 @@ from ledgerdock.tables.database import Database
 from ledgerdock.tables.partitioning import Partitioning
 from ledgerdock.tables.table import Table, add_missing_columns, load_rows, replace_partitions
 
-_BY_BATCH = Partitioning("batch_id")
+_BY_BATCH = Partitioning("batch_id", data_type="bigint")
 
 
 @dataclass(frozen=True)
@@ -35,9 +34,8 @@ class BatchImport:
     @classmethod
     def create(cls, database: Database, name: str, schema: StructType | str) -> BatchImport:
         """Create the table `name`, with `schema` and a batch_id, and its two companions."""
-        columns = StructType([*as_schema(schema), StructField("batch_id", LongType())])
         return cls(
-            database.create_table(name, columns, _BY_BATCH),
+            database.create_table(name, schema, _BY_BATCH),
             database.create_table(f"{name}_quarantine", partitioning=_BY_BATCH),
             database.create_table(f"{name}_journal", "batch_id bigint, completed_at timestamp"),
         )

@@ -49,6 +49,9 @@ def run_workflow(
     """
     if start_at is None:
         _create_and_import(database, tables)
+    else:
+        for spec in tables:
+            database.open_table(spec.name)
     logger.info("checking the tables")
     require_ready(database.spark, {spec.name: spec.required for spec in tables}, database.name)
     return run_script(database.session(), statements, args, start_at, on_done)

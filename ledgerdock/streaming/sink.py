@@ -16,7 +16,7 @@ from ledgerdock.tables.table import Table, add_missing_columns, replace_partitio
 
 # The id of the micro-batch that wrote a row.
 MICRO_BATCH = "micro_batch"
-BY_MICRO_BATCH = Partitioning(MICRO_BATCH)
+BY_MICRO_BATCH = Partitioning(MICRO_BATCH, data_type="bigint")
 
 
 @dataclass(frozen=True)

@@ -46,8 +46,8 @@ class Database:
         return create_table(self.spark, qualified, f"{self.path}/{name}", schema, partitioning)
 
     def open_table(self, name: str) -> Table:
-        """A table declared earlier in this database."""
-        return open_table(self.spark, f"{self.name}.{name}")
+        """A table declared earlier in this database's folder, by this application or another."""
+        return open_table(self.spark, f"{self.name}.{name}", f"{self.path}/{name}")
 
     def ensure_table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         """Open a table, or declare it without columns if this is the job's first start."""

@@ -37,8 +37,8 @@ def period_start(time: str, period: str) -> str:
 class Partitioning:
     """A table's partition column, which holds texts, integers or dates.
 
-    With a `rule`, an SQL expression of type `data_type`, every load computes the column itself.
-    `count` is the number of partitions, where the rule fixes it.
+    With a `rule`, an SQL expression, every load computes the column itself. With a `data_type`
+    the column need not be declared. `count` is the number of partitions, if the rule fixes it.
     """
 
     column: str
@@ -66,10 +66,10 @@ class Partitioning:
         return cls.by_id(key, min(max(shards, MIN_SHARDS), MAX_SHARDS))
 
     def extend(self, schema: StructType) -> StructType:
-        """`schema`, with the partition column added if a rule computes it."""
+        """`schema`, with the partition column added if it is missing."""
         if self.column in schema.fieldNames():
             return schema
-        if self.rule is None:
+        if self.data_type is None:
             raise SchemaError(f"the partition column {self.column} is not among the columns")
         return StructType([*schema, *as_schema(f"{quote(self.column)} {self.data_type}")])
 

@@ -3,16 +3,16 @@
 A table is an ordinary external Parquet table in Spark's catalog, so any SQL can use it. Its
 files lie in a version folder below the table's path. An overwrite fills a new version folder and
 then points the catalog at it: it may read the rows it replaces, and if it fails they are still
-there. One writer per table is assumed.
+there. The arguments of `create_table` are kept beside the versions, so that a later application
+can open the table even if its catalog was not persistent. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,11 @@ from ledgerdock.errors import SchemaError, TableExistsError, TableNotFoundError
 from ledgerdock.functions.columns import as_schema
 from ledgerdock.functions.convert import always_fits, type_name
 from ledgerdock.functions.sql import literal, quote, typed_literal
-from ledgerdock.storage import list_folder, make_folder
+from ledgerdock.storage import list_folder, make_folder, read_text, write_text
 from ledgerdock.tables.partitioning import Partitioning
 
-_DECLARATION_PROPERTY = "ledgerdock.declaration"
+_DECLARATION_FILE = "_declaration.json"
+_OVERWRITE_DONE_FILE = "_complete"
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,7 @@ class Table:
     def retired_folders(self) -> list[str]:
         """Version folders left by overwrites, for a retention job to delete once nobody reads."""
         current = self.location.rpartition("/")[2]
-        versions = list_folder(self.spark, self.path)
-        return [f"{self.path}/{version}" for version in versions if version != current]
+        return [version for version in _versions(self) if not version.endswith(current)]
 
 
 def quote_table_name(name: str) -> str:
@@ -101,32 +101,35 @@ def create_table(
     its first columns.
     """
     table = Table(spark, name, str(path).rstrip("/"), partitioning)
-    if table.has_columns or spark.catalog.tableExists(_reservation(name)):
+    if _is_in_catalog(table):
         raise TableExistsError(f"the name {name} is taken")
     if list_folder(spark, table.path):
         raise TableExistsError(f"{table.path} is not empty")
     columns = _new_columns(StructType(), as_schema(schema))
-    location = _new_version(table)
-    if columns:
-        _register(table, columns, location)
-    else:
-        spark.sql(f"CREATE VIEW {_reservation(name)} {_properties(table)} AS SELECT 1 AS reserved")
-        make_folder(spark, location)
+    _register(table, columns, _new_version(table))
+    layout = partitioning and asdict(partitioning)
+    declared = {"schema": columns.jsonValue(), "partitioning": layout}
+    write_text(spark, f"{table.path}/{_DECLARATION_FILE}", json.dumps(declared))
     return table
 
 
-def open_table(spark: SparkSession, name: str) -> Table:
-    """Get the handle of a table that `create_table` declared, from the catalog alone."""
-    for entry in (quote_table_name(name), _reservation(name)):
-        if not spark.catalog.tableExists(entry):
-            continue
-        spark.catalog.refreshTable(entry)
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {entry}").collect())
-        if _DECLARATION_PROPERTY in properties:
-            declared = json.loads(properties[_DECLARATION_PROPERTY])
-            partitioning = declared["partitioning"] and Partitioning(**declared["partitioning"])
-            return Table(spark, name, declared["path"], partitioning)
-    raise TableNotFoundError(f"{name} was not declared with create_table")
+def open_table(spark: SparkSession, name: str, path: str) -> Table:
+    """Get the handle of a table that `create_table` declared at `path`.
+
+    If the catalog does not know the name, the table is entered again, with its declared columns
+    and those that its files have.
+    """
+    path = str(path).rstrip("/")
+    if _DECLARATION_FILE not in list_folder(spark, path):
+        raise TableNotFoundError(f"no table was declared at {path}")
+    declared = json.loads(read_text(spark, f"{path}/{_DECLARATION_FILE}"))
+    partitioning = declared["partitioning"] and Partitioning(**declared["partitioning"])
+    table = Table(spark, name, path, partitioning)
+    if not _is_in_catalog(table):
+        _register_again(table, StructType.fromJson(declared["schema"]))
+    elif table.has_columns:
+        spark.catalog.refreshTable(table.sql_name)
+    return table
 
 
 def add_missing_columns(table: Table, schema: StructType | str) -> StructType:
@@ -142,8 +145,7 @@ def add_missing_columns(table: Table, schema: StructType | str) -> StructType:
     if current:
         table.spark.sql(f"ALTER TABLE {table.sql_name} ADD COLUMNS ({missing.toDDL()})")
     else:
-        (reserved,) = list_folder(table.spark, table.path)
-        _register(table, missing, f"{table.path}/{reserved}")
+        _register(table, missing, _versions(table)[0])
         table.spark.sql(f"DROP VIEW {_reservation(table.name)}")
     return table.schema
 
@@ -233,41 +235,62 @@ def _for_table(table: Table, df: DataFrame, partitions: Sequence | None = None)
 
 def _switch_to_new_version(table: Table, rows: DataFrame) -> None:
     location = _new_version(table)
+    rows.write.parquet(location, partitionBy=table.partitioning and table.partitioning.column)
+    write_text(table.spark, f"{location}/{_OVERWRITE_DONE_FILE}", "")
     if table.partitioning is None:
-        rows.write.parquet(location)
         table.spark.sql(f"ALTER TABLE {table.sql_name} SET LOCATION {literal(location)}")
-        return
-    # Registered partitions keep their own locations, so the catalog entry is made anew.
-    rows.write.partitionBy(table.partitioning.column).parquet(location)
-    table.spark.sql(f"DROP TABLE {table.sql_name}")
-    _register(table, rows.schema.toNullable(), location)
-    table.spark.catalog.recoverPartitions(table.sql_name)
+    else:
+        # Registered partitions keep their own locations, so the catalog entry is made anew.
+        table.spark.sql(f"DROP TABLE {table.sql_name}")
+        _register(table, rows.schema.toNullable(), location)
+        table.spark.catalog.recoverPartitions(table.sql_name)
 
 
 def _register(table: Table, schema: StructType, location: str) -> None:
+    """Enter a table in the catalog; without columns, a view holds its place."""
     layout = ""
-    if table.partitioning:
+    if schema and table.partitioning:
         schema = table.partitioning.extend(schema)
         layout = (
             "OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({quote(table.partitioning.column)})"
         )
     make_folder(table.spark, location)
-    table.spark.sql(
-        f"CREATE TABLE {table.sql_name} ({schema.toDDL()}) USING parquet {layout} "
-        f"LOCATION {literal(location)} {_properties(table)}"
-    )
+    if schema:
+        definition = f"({schema.toDDL()}) USING parquet {layout} LOCATION {literal(location)}"
+        table.spark.sql(f"CREATE TABLE {table.sql_name} {definition}")
+    else:
+        table.spark.sql(f"CREATE VIEW {_reservation(table.name)} AS SELECT 1 AS reserved")
 
 
-def _new_version(table: Table) -> str:
-    return f"{table.path}/v{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+def _register_again(table: Table, declared: StructType) -> None:
+    spark = table.spark
+    first, *later = _versions(table)
+    complete = [version for version in later if _OVERWRITE_DONE_FILE in list_folder(spark, version)]
+    location = max(complete, default=first)
+    stored = StructType()
+    if spark.read.load(location, format="binaryFile", recursiveFileLookup=True).inputFiles():
+        stored = spark.read.parquet(location, mergeSchema=True, recursiveFileLookup=True).schema
+    _register(table, StructType([*declared, *_new_columns(declared, stored)]), location)
+    if stored and table.partitioning:
+        spark.catalog.recoverPartitions(table.sql_name)
+
+
+def _is_in_catalog(table: Table) -> bool:
+    return table.has_columns or table.spark.catalog.tableExists(_reservation(table.name))
 
 
 def _reservation(name: str) -> str:
     return quote_table_name(f"{name}__reserved")
 
 
-def _properties(table: Table) -> str:
-    partitioning = table.partitioning and asdict(table.partitioning)
-    declaration = json.dumps({"path": table.path, "partitioning": partitioning})
-    return f"TBLPROPERTIES ({literal(_DECLARATION_PROPERTY)} = {literal(declaration)})"
+def _versions(table: Table) -> list[str]:
+    """The table's version folders, oldest first."""
+    names = list_folder(table.spark, table.path)
+    return [f"{table.path}/{name}" for name in names if re.fullmatch(r"v\d+", name)]
+
+
+def _new_version(table: Table) -> str:
+    versions = _versions(table)
+    number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
+    return f"{table.path}/v{number:09}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerdock import Database
 from ledgerdock.operators.skew import HOT_KEY_MIN_ROWS_SETTING
 from ledgerdock.plans.expected import expected_sql
 
@@ -44,6 +46,11 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return session
 
 
+def after_restart(database: Database) -> Database:
+    """The same folder as a new application would find it: unknown to the catalog."""
+    return Database.at(database.spark, f"restarted_{uuid.uuid4().hex}", database.path)
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the given rows that needs no Python workers to be read."""
     columns = StructType.fromDDL(schema)

@@ -54,6 +54,9 @@ def deliver(sink: Sink, schema: str, start: Callable, *deliveries: list[tuple])
         if rows is deliveries[-1]:
             with pytest.raises(StreamingQueryException, match="planned crash"):
                 start(stream, CrashingSink(sink.database, sink.name)).awaitTermination()
+            # An in-memory catalog is lost in a crash. Dropping external tables keeps their files.
+            for entry in spark.sql(f"SHOW TABLES IN {sink.database.name}").collect():
+                spark.sql(f"DROP TABLE {entry.namespace}.{entry.tableName}")
         start(stream, sink).awaitTermination()
 
 

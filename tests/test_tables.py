@@ -10,7 +10,7 @@ import pytest
 from ledgerdock import Partitioning, add_missing_columns, create_table, load_rows
 from ledgerdock.errors import SchemaError, TableExistsError, TableNotFoundError
 from ledgerdock.tables.table import replace_partitions
-from tests.support import bag, frame
+from tests.support import after_restart, bag, frame
 
 
 def test_a_new_table_is_empty(database):
@@ -45,13 +45,27 @@ def test_a_folder_with_other_files_is_refused_and_left_alone(spark, database, tm
 
 
 @pytest.mark.parametrize("schema", [None, "id bigint"])
-def test_a_table_can_be_opened_from_the_catalog(database, schema):
+def test_a_table_can_be_opened_by_name(database, schema):
     table = database.create_table("t", schema, Partitioning.by_id("id", 4))
     assert database.open_table("t") == table
+    assert after_restart(database).open_table("t").schema == table.schema
     with pytest.raises(TableNotFoundError):
         database.open_table("absent")
 
 
+@pytest.mark.parametrize("partitioning", [None, Partitioning.by_id("id", 2, ids_per_run=1)])
+def test_a_new_catalog_finds_the_current_rows_and_columns(spark, database, partitioning):
+    table = database.store("t", spark.range(9), partitioning)
+    load_rows(table, spark.range(2), "overwrite")
+    add_missing_columns(table, "note string")
+    load_rows(table, frame(spark, "id bigint, note string", [(5, "late")]))
+    with pytest.raises(Exception, match="broken"):
+        load_rows(table, spark.range(9).where("assert_true(id < 8, 'broken') IS NULL"), "overwrite")
+    reopened = after_restart(database).open_table("t")
+    assert reopened.schema == table.schema
+    assert bag(reopened.read().select("id", "note")) == bag([(0, None), (1, None), (5, "late")])
+
+
 def test_new_columns_leave_stored_files_alone(spark, database):
     table = database.store("t", frame(spark, "id bigint", [(1,)]))
     files = table.read().inputFiles()

@@ -11,7 +11,7 @@ from ledgerdock import Partitioning, add_missing_columns
 from ledgerdock.analytics.summaries import refresh_monthly_summary, store_monthly_summary
 from ledgerdock.ingest.resumable import BatchImport
 from ledgerdock.tables.merge import append_missing, merge_changes, upsert_rows
-from tests.support import bag, frame
+from tests.support import after_restart, bag, frame
 
 BY_TENS = Partitioning.by_id("id", shards=4, ids_per_run=10)
 with_either_layout = pytest.mark.parametrize("partitioning", [None, BY_TENS])
@@ -104,6 +104,7 @@ def test_a_stopped_import_resumes_from_what_is_stored(spark, database):
     assert bag(first.table.read()) == bag([(7, 1), (7, 3)] * 2)
     completed = files_of(first.table, "batch_id = 1")
 
+    database = after_restart(database)
     resumed = BatchImport.open(database, "t")
     assert resumed.run(source, batches_per_write=2) == 3
     assert completed < files_of(resumed.table)
