@@ -9,6 +9,7 @@ from ledgerdock.analytics.customers import lifetime_totals, priced_purchases
 from ledgerdock.functions.measures import as_double, month_of, sum_or_zero
 from ledgerdock.operators.ordered import OrderedGroups
 from ledgerdock.operators.quantiles import percentile_share
+from ledgerdock.operators.skew import join_lookup
 
 
 def control_totals(ledger: DataFrame) -> DataFrame:
@@ -21,6 +22,43 @@ def control_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def double_entries(ledger: DataFrame) -> DataFrame:
+    """Sales that may have been entered twice: one customer, date and amount under several ids.
+
+    Returns those three with n_ids, first_id, last_id and the amount_at_stake if only one is real.
+    """
+    sale = ["customer_id", "transaction_date", "amount"]
+    return (
+        ledger.dropna(subset=sale)
+        .groupBy(sale)
+        .agg(
+            F.count_distinct("transaction_id").alias("n_ids"),
+            F.min("transaction_id").alias("first_id"),
+            F.max("transaction_id").alias("last_id"),
+        )
+        .where("n_ids > 1")
+        .selectExpr("*", "double(amount * (n_ids - 1)) AS amount_at_stake")
+    )
+
+
+def correction_impact(ledger: DataFrame, deciding: DataFrame) -> DataFrame:
+    """What merging corrections would do to each month that they touch, without merging them.
+
+    `deciding` has the last change of each transaction. Returns month, rows_removed, rows_added
+    and revenue_change.
+    """
+    changed_ids = deciding.select("transaction_id")
+    removed = join_lookup(ledger, changed_ids, ["transaction_id"], "left_semi")
+    moves = removed.selectExpr("transaction_date", "-amount AS amount", "false AS is_added").union(
+        deciding.where("NOT is_deleted").selectExpr("transaction_date", "amount", "true")
+    )
+    return moves.groupBy(month_of("transaction_date").alias("month")).agg(
+        F.expr("count_if(NOT is_added) AS rows_removed"),
+        F.expr("count_if(is_added) AS rows_added"),
+        sum_or_zero("amount").cast("double").alias("revenue_change"),
+    )
+
+
 def transaction_id_gaps(ledger: DataFrame) -> DataFrame:
     """The runs of unused ids between the lowest and the highest, where rows may have been lost.
 

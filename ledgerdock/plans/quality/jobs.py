@@ -9,8 +9,9 @@ from ledgerdock.functions.columns import text_columns
 from ledgerdock.ingest.conform import conform_rows
 from ledgerdock.operators.compare import audit_repeated_keys
 from ledgerdock.operators.profiling import explain_rejections, profile_columns
-from ledgerdock.plans.conventions import TYPED_COLUMNS, ledger_and_register
-from ledgerdock.sources.datasets import LEDGER, STAGING
+from ledgerdock.plans.conventions import CHANGE_ORDER, TYPED_COLUMNS, ledger_and_register
+from ledgerdock.sources.datasets import CORRECTIONS, LEDGER, STAGING
+from ledgerdock.tables.merge import latest_per_key
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,17 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_repeated_keys(LEDGER.read(spark, data_dir), "transaction_id")
 
 
+def double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal sales under different ids, which deduplicating by id cannot catch."""
+    return audits.double_entries(LEDGER.read(spark, data_dir))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the pending corrections would restate each month, to sign off before they are merged."""
+    deciding = latest_per_key(CORRECTIONS.read(spark, data_dir), ["transaction_id"], CHANGE_ORDER)
+    return audits.correction_impact(LEDGER.read(spark, data_dir), deciding)
+
+
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the ledger's numbering, where a delivery may have been lost."""
     return audits.transaction_id_gaps(LEDGER.read(spark, data_dir))

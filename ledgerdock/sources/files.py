@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.functions.csv_text import SINGLE_BYTE_ENCODINGS, decode_single_bytes
 from ledgerdock.functions.sql import quote
-from ledgerdock.sizing import spread
 
 # RFC 4180, strictly. By default Spark escapes with backslashes, pads short records with nulls
 # and takes the first file's header for all files.
@@ -14,6 +13,8 @@ _CSV_READ_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # This is NUL by default, which then gets lost from quoted fields.
+    "chartoescapequoteescaping": '"',
     "mode": "FAILFAST",
     "enforceschema": False,
 }
@@ -53,7 +54,7 @@ def write_csv(df: DataFrame, path: str, **options) -> None:
     Values are written in full, in the notation that `Formats()` reads. Null and empty text both
     become an empty field. To read it back, pass `multiLine=True` and a `lineSep` of LF.
     """
-    text = spread(df).selectExpr([f"string({quote(name)}) AS {quote(name)}" for name in df.columns])
+    text = df.selectExpr([f"string({quote(name)}) AS {quote(name)}" for name in df.columns])
     text.write.options(**_CSV_WRITE_OPTIONS | _lower_keys(options)).csv(str(path))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
@@ -173,6 +174,7 @@ def test_text_cannot_fill_a_nested_column(database, csv_file):
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(notes=st.lists(st.text(',"\\\n\r\t #;aя🧾', min_size=1), min_size=40, max_size=60))
 @example(notes=[text for text in TEXTS if text])
+@example(notes=["".join(three) for three in product('",\\\n\r \0', repeat=3)])
 def test_exported_rows_come_back_unchanged(spark, notes):
     database = Database.scratch(spark, "test")
     rows = [(note, number, note) for number, note in enumerate(notes)] + [(None, None, None)]
