@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.errors import ConfigurationError
 
-# The folders that `materialize` has written in this process.
+# The folders that this process has taken for intermediate results.
 _intermediates: list[str] = []
 
 
@@ -34,21 +34,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ledgerdock/{label}-{uuid.uuid4().hex}"
 
 
+def intermediate_path(spark: SparkSession, label: str) -> str:
+    """A `scratch_path` for files that `discard_intermediates` may delete."""
+    path = scratch_path(spark, label)
+    _intermediates.append(path)
+    return path
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write `df` to the shared folder and read it back.
 
     The result has no lineage, survives the loss of any executor, and has a known size.
     """
-    path = scratch_path(df.sparkSession, label)
+    path = intermediate_path(df.sparkSession, label)
     df.write.parquet(path)
-    _intermediates.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def discard_intermediates(spark: SparkSession) -> None:
-    """Delete what `materialize` has written in this process, once all results are delivered.
+    """Delete the intermediate files that this process wrote, once all results are delivered.
 
-    DataFrames that were built on it cannot be read afterwards. Stored tables are not affected.
+    DataFrames that were built on them cannot be read afterwards. Stored tables are not affected.
     """
     while _intermediates:
         file_system, location = _locate(spark, _intermediates.pop())

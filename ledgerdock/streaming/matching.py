@@ -47,14 +47,16 @@ def match_corrections(
 def _pairs(events: DataFrame, days: int) -> DataFrame:
     # A change lies in its entry's slot of `days` or the next. With the slot in the join key, an
     # id that is used very often spreads over many tasks and meets only changes near in time.
+    # Neither side is aggregated, so adaptive execution can also split a single crowded slot.
     slot = F.floor(F.unix_date(F.col("time").cast("date")) / days)
     entries = events.where("change_id IS NULL").select(
         "transaction_id",
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        slot.alias("slot"),
         F.col("time").alias("recorded_at"),
         F.col(MICRO_BATCH).alias("entry_seen"),
     )
-    changes = events.where("change_id IS NOT NULL").withColumn("slot", slot)
+    own_and_previous = F.explode(F.array(slot, slot - 1))
+    changes = events.where("change_id IS NOT NULL").withColumn("slot", own_and_previous)
     entered = F.col("recorded_at")
     return (
         entries.join(changes, ["transaction_id", "slot"])

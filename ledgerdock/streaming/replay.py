@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerdock.session import run_together
-from ledgerdock.storage import scratch_path
+from ledgerdock.storage import intermediate_path
 
 
 def read_inbox(
@@ -28,7 +28,7 @@ def replay(start: Callable[..., StreamingQuery], *feeds: tuple[DataFrame, Column
     delivered first. The job takes it in and stops, and is then started anew for the rest.
     """
     spark = feeds[0][0].sparkSession
-    inboxes = [scratch_path(spark, "inbox") for _ in feeds]
+    inboxes = [intermediate_path(spark, "inbox") for _ in feeds]
     halves = run_together(spark, *[partial(_halves, *feed) for feed in feeds])
     for deliveries in zip(*halves):
         arrivals = list(zip(deliveries, inboxes))

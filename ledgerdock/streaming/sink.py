@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerdock.errors import ConfigurationError
 from ledgerdock.tables.database import Database
 from ledgerdock.tables.merge import rewrite_touched
 from ledgerdock.tables.partitioning import Partitioning
@@ -52,6 +53,8 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Store rows as the micro-batch's own partition of a table partitioned `BY_MICRO_BATCH`."""
     rows = stamped(rows, batch_id)
     add_missing_columns(table, rows.schema)
+    if table.read().where(F.col(MICRO_BATCH) > batch_id).inputFiles():
+        raise ConfigurationError(f"{table.name} is ahead of its stream; was the checkpoint lost?")
     replace_partitions(table, rows, [batch_id])
 
 

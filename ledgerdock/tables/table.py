@@ -127,7 +127,10 @@ def open_table(spark: SparkSession, name: str, path: str) -> Table:
     table = Table(spark, name, path, partitioning)
     if not _is_in_catalog(table):
         _register_again(table, StructType.fromJson(declared["schema"]))
-    elif table.has_columns:
+    if table.has_columns:
+        # A writer may have died between storing a partition and telling the catalog.
+        if partitioning:
+            spark.catalog.recoverPartitions(table.sql_name)
         spark.catalog.refreshTable(table.sql_name)
     return table
 
@@ -272,8 +275,6 @@ def _register_again(table: Table, declared: StructType) -> None:
     if spark.read.load(location, format="binaryFile", recursiveFileLookup=True).inputFiles():
         stored = spark.read.parquet(location, mergeSchema=True, recursiveFileLookup=True).schema
     _register(table, StructType([*declared, *_new_columns(declared, stored)]), location)
-    if stored and table.partitioning:
-        spark.catalog.recoverPartitions(table.sql_name)
 
 
 def _is_in_catalog(table: Table) -> bool:

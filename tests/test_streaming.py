@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerdock import Partitioning, load_rows
-from ledgerdock.errors import SchemaError
+from ledgerdock.errors import ConfigurationError, SchemaError
 from ledgerdock.sources.datasets import CSV_FILES, CSV_RECORDS
 from ledgerdock.streaming.loading import (
     deduplicate_stream,
@@ -21,7 +21,7 @@ from ledgerdock.streaming.loading import (
 from ledgerdock.streaming.matching import match_corrections
 from ledgerdock.streaming.replay import read_inbox
 from ledgerdock.streaming.sessions import Sessions
-from ledgerdock.streaming.sink import Sink, fold_once
+from ledgerdock.streaming.sink import BY_MICRO_BATCH, Sink, append_once, fold_once
 from ledgerdock.streaming.totals import track_daily_segment_revenue
 from tests.support import bag, frame
 
@@ -145,6 +145,15 @@ def test_a_late_row_joins_sessions_even_across_partitions(sink):
     )
 
 
+def test_a_stream_that_starts_over_does_not_replace_stored_rows(spark, sink):
+    table = sink.table(BY_MICRO_BATCH)
+    for batch_id in (0, 1, 1):
+        append_once(table, spark.range(2), batch_id)
+    with pytest.raises(ConfigurationError, match="checkpoint"):
+        append_once(table, spark.range(1), 0)
+    assert table.read().count() == 4
+
+
 def test_a_restart_with_other_partitions_is_refused(sink):
     sink.table(Partitioning.by_period("at", "day"))
     with pytest.raises(SchemaError, match="was created with"):

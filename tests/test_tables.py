@@ -66,6 +66,12 @@ def test_a_new_catalog_finds_the_current_rows_and_columns(spark, database, parti
     assert bag(reopened.read().select("id", "note")) == bag([(0, None), (1, None), (5, "late")])
 
 
+def test_opening_finds_a_partition_that_the_catalog_missed(spark, database):
+    table = database.create_table("t", "id bigint, part int", Partitioning("part"))
+    spark.range(1).write.parquet(f"{table.location}/part=7")
+    assert bag(database.open_table("t").read()) == bag([(0, 7)])
+
+
 def test_new_columns_leave_stored_files_alone(spark, database):
     table = database.store("t", frame(spark, "id bigint", [(1,)]))
     files = table.read().inputFiles()
