@@ -1 +1 @@
-"""Streaming jobs, run over the stored history with a restart halfway."""
+"""Streaming jobs, run over the stored history."""

@@ -1,11 +1,13 @@
-"""Each job replays whole tables through a streaming job and returns what that has stored."""
+"""Each job takes whole tables through a streaming job and returns what that has stored."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.measures import as_double, epoch_seconds, month_of
+from ledgerdock.functions.measures import as_double, month_of
 from ledgerdock.plans.conventions import CHANGE_ORDER, TRANSACTION_NAMES, TYPED_COLUMNS
 from ledgerdock.sources.datasets import CORRECTIONS, CSV_FILES, CSV_RECORDS, CUSTOMERS, LEDGER
 from ledgerdock.streaming.loading import (
@@ -14,62 +16,55 @@ from ledgerdock.streaming.loading import (
     merge_change_stream,
 )
 from ledgerdock.streaming.matching import match_corrections
-from ledgerdock.streaming.replay import replay
+from ledgerdock.streaming.replay import replay_with_restart, stream_parquet
 from ledgerdock.streaming.sessions import Sessions
 from ledgerdock.streaming.sink import Sink
 from ledgerdock.streaming.totals import track_daily_segment_revenue
 from ledgerdock.tables.database import Database
+from ledgerdock.tables.partitioning import PERIOD
 from ledgerdock.tables.table import add_missing_columns
 
-# A replayed micro-batch spans years, so finer partitions would only make more files.
-_PERIOD = "year"
+# A micro-batch of history spans years, so finer partitions would only make more files.
+_BACKFILL_PERIOD = "year"
 
 
 def stream_import_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load CSV records as they arrive, each exactly once; returns the good ones."""
+    """Load streamed CSV records, each exactly once across a restart; returns the good ones."""
     sink = Sink(Database.scratch(spark, "stream_import"), "transaction")
     files = CSV_FILES.read(spark, data_dir)
     schema = f"_record_id bigint, _file_id bigint, {TYPED_COLUMNS}, status string, priority string"
-    replay(
-        lambda records: import_record_stream(records, files, sink, schema),
-        (CSV_RECORDS.read(spark, data_dir), F.col("record_id")),
-    )
+    start = partial(import_record_stream, files=files, sink=sink, schema=schema)
+    replay_with_restart(spark, CSV_RECORDS.path(data_dir), CSV_RECORDS.schema, start)
     stored = sink.table().read()
     return stored.selectExpr("_record_id AS record_id", "_file_id AS file_id", *TRANSACTION_NAMES)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep redelivered transactions out of the table; returns each distinct row once."""
+    """Keep redelivered transactions out of the table, also across a restart; returns its rows."""
     sink = Sink(Database.scratch(spark, "stream_deduplicate"), "transaction")
-    replay(
-        lambda ledger: deduplicate_stream(ledger, sink, "recorded_at", _PERIOD),
-        _ledger_feed(spark, data_dir),
-    )
-    table = sink.table()
-    return table.read().drop(table.partitioning.column)
+    start = partial(deduplicate_stream, sink=sink, time="recorded_at", period=_BACKFILL_PERIOD)
+    replay_with_restart(spark, LEDGER.path(data_dir), LEDGER.schema, start)
+    return sink.table().read().drop(PERIOD)
 
 
 def stream_daily_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add arriving transactions to each segment's daily totals, late ones on their own date."""
+    """Add streamed transactions, however late, to each segment's daily totals, with a restart."""
     sink = Sink(Database.scratch(spark, "stream_totals"), "daily_revenue")
     register = CUSTOMERS.read(spark, data_dir)
-    replay(
-        lambda ledger: track_daily_segment_revenue(ledger, register, sink),
-        _ledger_feed(spark, data_dir, "customer_id", "transaction_date", "amount"),
-    )
+    start = partial(track_daily_segment_revenue, customers=register, sink=sink)
+    needed = "customer_id bigint, transaction_date date, amount decimal(18,2)"
+    replay_with_restart(spark, LEDGER.path(data_dir), needed, start)
     totals = sink.table().read()
     return totals.select("transaction_date", "segment", "n_transactions", as_double("revenue"))
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge corrections into the stored ledger as they arrive; returns its monthly totals."""
+    """Merge streamed corrections into the stored ledger, with a restart; returns monthly totals."""
     sink = Sink(Database.scratch(spark, "stream_corrections"), "transaction")
     table = sink.database.store_by_id(sink.name, LEDGER.read(spark, data_dir), "transaction_id")
     add_missing_columns(table, "change_id bigint")
-    replay(
-        lambda changes: merge_change_stream(changes, sink, ["transaction_id"], CHANGE_ORDER),
-        _corrections_feed(spark, data_dir),
-    )
+    start = partial(merge_change_stream, sink=sink, keys=["transaction_id"], order=CHANGE_ORDER)
+    replay_with_restart(spark, CORRECTIONS.path(data_dir), CORRECTIONS.schema, start)
     return (
         table.read()
         .groupBy(month_of("transaction_date").alias("month"))
@@ -82,31 +77,18 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather arriving transactions into visits, which end after half an hour of quiet."""
+    """Gather streamed transactions into visits, which end after half an hour of quiet."""
     sink = Sink(Database.scratch(spark, "stream_sessions"), "sessions")
-    sessions = Sessions(sink, period=_PERIOD)
-    replay(sessions.track, _ledger_feed(spark, data_dir, "customer_id", "amount"))
+    sessions = Sessions(sink, period=_BACKFILL_PERIOD)
+    sessions.track(stream_parquet(spark, LEDGER.path(data_dir), LEDGER.schema)).awaitTermination()
     return sessions.read().withColumn("revenue", as_double("revenue"))
 
 
 def stream_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair transactions with the corrections made in the week after their entry."""
+    """Pair streamed transactions with the streamed corrections of the week after their entry."""
     sink = Sink(Database.scratch(spark, "stream_matches"), "quick_corrections")
-    replay(
-        lambda ledger, corrections: match_corrections(ledger, corrections, sink, period=_PERIOD),
-        _ledger_feed(spark, data_dir, "transaction_id"),
-        _corrections_feed(spark, data_dir),
-    )
+    ledger = stream_parquet(spark, LEDGER.path(data_dir), LEDGER.schema)
+    corrections = stream_parquet(spark, CORRECTIONS.path(data_dir), CORRECTIONS.schema)
+    match_corrections(ledger, corrections, sink, period=_BACKFILL_PERIOD).awaitTermination()
     matches = sink.table().read()
     return matches.select("change_id", "recorded_at", "transaction_id", "changed_at", "is_deleted")
-
-
-def _ledger_feed(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, Column]:
-    """The ledger in order of entry; with `columns`, only those and the time of entry."""
-    ledger = LEDGER.read(spark, data_dir)
-    rows = ledger.select(*columns, "recorded_at") if columns else ledger
-    return rows, epoch_seconds("recorded_at")
-
-
-def _corrections_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    return CORRECTIONS.read(spark, data_dir), F.col("change_id")

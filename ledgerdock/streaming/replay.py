@@ -2,42 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerdock.session import run_together
-from ledgerdock.storage import intermediate_path
+from ledgerdock.storage import intermediate_path, list_folder
 
+_STREAM_OPTIONS = {
+    "maxBytesPerTrigger": 2**40,
+    # By default Spark passes over files that are a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+}
+_MAX_FILES_BEFORE_RESTART = 100
 
-def read_inbox(
-    spark: SparkSession, path: str, schema: StructType | str, max_bytes: int = 2**40
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, **options
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, at most `max_bytes` per micro-batch."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(path)
+    """Stream a Parquet file, or the present and future files of a folder, where they lie."""
+    folder, _, name = str(path).rpartition("/")
+    if list_folder(spark, str(path)) == [name]:
+        # Spark streams a single file only if a pattern names it.
+        path = f"{folder}/{_any_of([name])}"
+    return spark.readStream.schema(schema).options(**_STREAM_OPTIONS | options).parquet(str(path))
+
+
+def replay_with_restart(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    start: Callable[[DataFrame], StreamingQuery],
+) -> None:
+    """Take a whole Parquet table through a job in two runs, as a rehearsal of its restart.
+
+    The first run sees only the table's first files. The second sees them all, and must tell from
+    its saved progress which are new. A table in a single file is first copied into several.
+    """
+    files = _data_files(spark, path)
+    if len(files) < 2:
+        rows = spark.read.schema(schema).parquet(path)
+        path = intermediate_path(spark, "replay")
+        rows.write.option("maxRecordsPerFile", (rows.count() + 1) // 2).parquet(path)
+        files = _data_files(spark, path)
+    first_files = files[: min((len(files) + 1) // 2, _MAX_FILES_BEFORE_RESTART)]
+    for visible in (_any_of(first_files), "*"):
+        start(stream_parquet(spark, path, schema, pathGlobFilter=visible)).awaitTermination()
 
 
-def replay(start: Callable[..., StreamingQuery], *feeds: tuple[DataFrame, Column]) -> None:
-    """Deliver all rows of each feed to the job that `start` starts, given one stream per feed.
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in list_folder(spark, path) if not name.startswith(("_", "."))]
 
-    A feed is a DataFrame and a number that orders its rows by arrival. The earlier half is
-    delivered first. The job takes it in and stops, and is then started anew for the rest.
-    """
-    spark = feeds[0][0].sparkSession
-    inboxes = [intermediate_path(spark, "inbox") for _ in feeds]
-    halves = run_together(spark, *[partial(_halves, *feed) for feed in feeds])
-    for deliveries in zip(*halves):
-        arrivals = list(zip(deliveries, inboxes))
-        writes = [partial(rows.write.parquet, path, "append") for rows, path in arrivals]
-        run_together(spark, *writes)
-        start(*[read_inbox(spark, path, rows.schema) for rows, path in arrivals]).awaitTermination()
-
-
-def _halves(rows: DataFrame, arrival: Column) -> tuple[DataFrame, DataFrame]:
-    middle = rows.agg(F.avg(arrival)).first()[0]
-    is_early = (arrival <= middle).eqNullSafe(True)
-    return rows.where(is_early), rows.where(~is_early)
+
+def _any_of(names: Sequence[str]) -> str:
+    """A glob that matches exactly these names."""
+    return "{" + ",".join(re.sub(r"[][{}*?,\\]", r"\\\g<0>", name) for name in names) + "}"

@@ -75,11 +75,14 @@ Tables = dict[Dataset, list[tuple]]
 
 
 def write_tables(folder: Path, tables: Tables) -> str:
-    """Store tables as a data folder; a Spark session must be running."""
+    """Store tables as a data folder, each dealt into three files; Spark must be running."""
     for dataset, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(dataset.schema))
-        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        pq.write_table(table, dataset.path(folder))
+        records = [dict(zip(schema.names, row)) for row in rows]
+        Path(dataset.path(folder)).mkdir()
+        for part in range(3):
+            table = pa.Table.from_pylist(records[part::3], schema)
+            pq.write_table(table, f"{dataset.path(folder)}/part-{part}.parquet")
     return str(folder)
 
 

@@ -57,6 +57,7 @@ def test_each_readiness_status(spark, database):
 
 
 def test_parameters_are_values_and_never_sql(spark):
+    # A made-up attempt at injection.
     label = "x'; DROP TABLE t; -- \\ :other"
     results = run_script(spark, {"one": "SELECT :label", "two": "SELECT 2"}, {"label": label})
     assert {name: result.first()[0] for name, result in results.items()} == {"one": label, "two": 2}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -19,7 +20,7 @@ from ledgerdock.streaming.loading import (
     merge_change_stream,
 )
 from ledgerdock.streaming.matching import match_corrections
-from ledgerdock.streaming.replay import read_inbox
+from ledgerdock.streaming.replay import replay_with_restart, stream_parquet
 from ledgerdock.streaming.sessions import Sessions
 from ledgerdock.streaming.sink import BY_MICRO_BATCH, Sink, append_once, fold_once
 from ledgerdock.streaming.totals import track_daily_segment_revenue
@@ -50,7 +51,7 @@ def deliver(sink: Sink, schema: str, start: Callable, *deliveries: list[tuple])
     spark, inbox = sink.database.spark, f"{sink.database.path}/inbox"
     for rows in deliveries:
         frame(spark, schema, rows).coalesce(1).write.parquet(inbox, "append")
-        stream = read_inbox(spark, inbox, schema)
+        stream = stream_parquet(spark, inbox, schema)
         if rows is deliveries[-1]:
             with pytest.raises(StreamingQueryException, match="planned crash"):
                 start(stream, CrashingSink(sink.database, sink.name)).awaitTermination()
@@ -60,6 +61,19 @@ def deliver(sink: Sink, schema: str, start: Callable, *deliveries: list[tuple])
         start(stream, sink).awaitTermination()
 
 
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_replay_delivers_every_row_once_in_two_runs(spark, sink, tmp_path, files):
+    spark.range(0, 8, numPartitions=files).write.parquet(f"{tmp_path}/table")
+    os.utime(max((tmp_path / "table").glob("part-*")), (0, 0))
+    batches = []
+
+    def start(stream):
+        return sink.start(stream, lambda batch, _: batches.append(bag(batch)))
+
+    replay_with_restart(spark, f"{tmp_path}/table", "id bigint", start)
+    assert batches == [bag(zip(range(4))), bag(zip(range(4, 8)))]
+
+
 def test_each_record_is_imported_once(spark, sink):
     files = frame(spark, CSV_FILES.schema, [(1, "in", "a.csv", "id", MIDNIGHT)])
     deliver(
