@@ -27,6 +27,10 @@ class SchemaError(LedgerdockError):
     """Column names or types do not allow the requested operation."""
 
 
+class EncodingError(LedgerdockError):
+    """A file is not in the encoding that it should have."""
+
+
 class RejectedRowsError(LedgerdockError):
     """An import was refused because some values do not fit their columns."""
 

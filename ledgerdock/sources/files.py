@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerdock.errors import EncodingError
 from ledgerdock.functions.csv_text import SINGLE_BYTE_ENCODINGS, decode_single_bytes
 from ledgerdock.functions.sql import quote
 
@@ -48,6 +49,16 @@ def read_source(spark: SparkSession, path: str, format: str = "csv", **options)
     return undecoded.selectExpr([_decoded(name, encoding) for name in undecoded.columns])
 
 
+def require_utf8(spark: SparkSession, path: str) -> None:
+    """Fail unless the text files at `path` are valid UTF-8, at the cost of one more scan.
+
+    Spark's CSV reader does not fail on other bytes; it turns them into U+FFFD.
+    """
+    invalid = spark.read.text(str(path)).where("NOT is_valid_utf8(value)")
+    if found := invalid.select("_metadata.file_path").first():
+        raise EncodingError(f"{found.file_path} is not valid UTF-8")
+
+
 def write_csv(df: DataFrame, path: str, **options) -> None:
     """Export to a new folder of UTF-8 CSV files, each with a header and at most a million rows.
 

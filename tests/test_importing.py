@@ -17,9 +17,10 @@ from ledgerdock import (
     derive_columns,
     import_table,
     read_source,
+    require_utf8,
     write_csv,
 )
-from ledgerdock.errors import RejectedRowsError, SchemaError
+from ledgerdock.errors import EncodingError, RejectedRowsError, SchemaError
 from ledgerdock.ingest.table_import import import_new_rows
 from tests.awkward_data import TEXTS
 from tests.support import bag, frame
@@ -64,6 +65,13 @@ def test_an_undefined_byte_fails_the_read(spark, csv_file):
         read_source(spark, path, encoding="windows-1251").collect()
 
 
+def test_a_file_in_another_encoding_can_be_caught_before_the_import(spark, csv_file, tmp_path):
+    require_utf8(spark, csv_file(CUSTOMERS + "12,\N{REPLACEMENT CHARACTER},\n"))
+    csv_file(CUSTOMERS, "mislabelled.csv", "windows-1251")
+    with pytest.raises(EncodingError, match="mislabelled.csv"):
+        require_utf8(spark, tmp_path)
+
+
 def test_local_formats_are_inferred_and_converted(database, csv_file):
     path = csv_file(
         "transaction_id;customer_id;transaction_date;amount;receipt;note\n"
