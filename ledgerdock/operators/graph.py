@@ -17,21 +17,27 @@ def connected_groups(memberships: DataFrame, node: str, token: str) -> DataFrame
     """Group the nodes that share a token, directly or through other nodes.
 
     Returns `node` and group_id, the group's lowest node, for every node that is not itself the
-    lowest. A token's holders are linked to its lowest holder only, never to each other. The
-    links are then folded by the alternating large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), which never increase their number.
+    lowest. A token's holders are linked to its lowest holder only, never to each other.
     """
     holders = memberships.select(F.col(node).alias("high"), token)
     shared = holders.groupBy(token).agg(F.min("high").alias("low"), F.max("high").alias("top"))
     shared = materialize(shared.where("low < top").drop("top"), "shared_tokens")
     links = join_lookup(holders, shared, [token]).where("high > low").select("high", "low")
+    return fold_into_stars(links).toDF(node, "group_id")
+
+
+def fold_into_stars(links: DataFrame) -> DataFrame:
+    """Turn links (high, low), with high > low, into one from each node to the lowest it reaches.
+
+    These are the alternating large-star and small-star steps of Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (2014), which never increase the number of links.
+    """
     while True:
         links = materialize(links.distinct(), "links")
         degrees = _degrees(links)
         if not degrees.unsettled:
-            break
+            return links.select("high", "low")
         links = _small_star(_large_star(links, degrees.most_as_low), degrees.most_as_high)
-    return links.select(F.col("high").alias(node), F.col("low").alias("group_id"))
 
 
 def roll_up_tree(nodes: DataFrame, node: str, parent: str, value: str) -> DataFrame:
