@@ -10,60 +10,72 @@ from pyspark.sql import functions as F
 from ledgerdock.analytics.customers import dated_purchases
 from ledgerdock.storage import materialize
 
-# What is known of a customer at the end of a year. The last is the telling one: how many
-# purchases they would have made, at their usual pace, during their silence.
+# Churn is learned over periods of these numbers of months. The shorter ones give a young ledger
+# outcomes to learn from, and show how churn changes with the length of a period.
+_PERIOD_MONTHS = (12, 6, 3)
+
+# What is known of a customer at the end of a period. The last but one is the telling one: how
+# many purchases they would have made, at their usual pace, during their silence.
 _FEATURES = (
-    "silent_days / 365",
+    "silent_days / (30 * months)",
     "log1p(silent_days)",
     "log1p(purchases)",
-    "log1p(purchases_so_far)",
-    "log1p(active_days)",
+    "log1p(purchases_so_far * 30 * months / (active_days + silent_days + 90))",
     "log1p(silent_days * purchases_so_far / (active_days + 90))",
+    "ln(months)",
 )
 
 
 def churn_prediction(ledger: DataFrame, year: int) -> DataFrame:
     """For each customer active in `year`: churn_probability, and whether they really churned.
 
-    A logistic regression learns from all earlier years, whose outcomes were known when `year`
-    ended. Rows dated after `year` decide `churned` and have no effect on the probability.
+    A logistic regression learns from all the years, half-years and quarters whose outcomes were
+    known when `year` ended. Later rows decide `churned` and have no effect on the probability.
     """
-    years = materialize(customer_years(ledger).where(F.col("year") <= year), "customer_years")
-    probability = _learn_probability(years.where(F.col("year") < year))
-    current = years.where(F.col("year") == year)
+    end = 12 * (year + 1)
+    periods = materialize(customer_periods(ledger).where(F.col("end") <= end), "customer_periods")
+    probability = _learn_probability(periods.where(F.col("end") + F.col("months") <= end))
+    current = periods.where((F.col("end") == end) & (F.col("months") == 12))
     return current.select("customer_id", "churned", probability.alias("churn_probability"))
 
 
-def customer_years(ledger: DataFrame) -> DataFrame:
-    """One row per customer and active year: their state at its end, and whether they churned."""
-    yearly = (
-        dated_purchases(ledger)
-        .groupBy("customer_id", F.year("transaction_date").alias("year"))
-        .agg(
-            F.count("*").alias("purchases"),
-            F.min("transaction_date").alias("first_date"),
-            F.max("transaction_date").alias("last_date"),
-        )
+def customer_periods(ledger: DataFrame) -> DataFrame:
+    """One row per customer and active period: their state at its end, and whether they churned.
+
+    A period has `months`, and its `end` is counted in months from the year 0. To churn is to buy
+    nothing in the next period of the same length.
+    """
+    purchases = dated_purchases(ledger).withColumn("months", F.explode(F.lit(list(_PERIOD_MONTHS))))
+    month = "12 * year(transaction_date) + month(transaction_date) - 1"
+    totals = purchases.groupBy(
+        "customer_id", "months", F.expr(f"(({month}) div months + 1) * months AS end")
+    ).agg(
+        F.count("*").alias("purchases"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
     )
-    by_year = Window.partitionBy("customer_id").orderBy("year")
-    returns = F.lead("year").over(by_year).eqNullSafe(F.col("year") + 1)
-    return yearly.select(
+    in_order = Window.partitionBy("customer_id", "months").orderBy("end")
+    returns = F.lead("end").over(in_order).eqNullSafe(F.col("end") + F.col("months"))
+    last_day = F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), F.col("end").cast("int")) - 1
+    return totals.select(
         "customer_id",
-        "year",
+        "months",
+        "end",
         "purchases",
-        F.sum("purchases").over(by_year).alias("purchases_so_far"),
-        F.expr("datediff(make_date(year, 12, 31), last_date) AS silent_days"),
-        F.datediff("last_date", F.min("first_date").over(by_year)).alias("active_days"),
+        F.sum("purchases").over(in_order).alias("purchases_so_far"),
+        F.datediff(last_day, "last_date").alias("silent_days"),
+        F.datediff("last_date", F.min("first_date").over(in_order)).alias("active_days"),
         (~returns).alias("churned"),
     )
 
 
 def _learn_probability(history: DataFrame) -> Column:
-    """The fitted model as a plain expression over a row of `customer_years`."""
+    """The fitted model as a plain expression over a row of `customer_periods`."""
     total, churned = history.selectExpr("count(*)", "count_if(churned)").first()
     if churned in (0, total):
-        # With one outcome or none there is nothing to tell apart: use the smoothed rate.
-        return F.lit((churned + 1) / (total + 2))
+        # Without both outcomes, what remains is the chance that someone who buys at a steady but
+        # unknown rate lets a period pass after so many purchases.
+        return F.pow(0.5, F.col("purchases"))
     features = [F.expr(feature) for feature in _FEATURES]
     examples = history.select(
         array_to_vector(F.array(*features)).alias("features"), F.expr("double(churned) AS label")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,14 +13,10 @@ from ledgerdock.storage import materialize
 
 # Whole weeks, so that every weekday weighs the same in a level.
 _LEVEL_DAYS = 364
-_LEARNING_DAYS = 6 * _LEVEL_DAYS
-
-# A day counts for at most this many times its level, so one freak amount bends no factor.
-_MAX_RATIO = 4.0
 
 
 def daily_revenue_forecast(
-    ledger: DataFrame, customers: DataFrame, first_day: date, last_day: date
+    ledger: DataFrame, customers: DataFrame, first_day: date, last_day: date, max_ratio: float = 4.0
 ) -> DataFrame:
     """Per segment and day of a period: actual_revenue, and a forecast from the days before it.
 
@@ -28,11 +24,14 @@ def daily_revenue_forecast(
     weekday and one for the month, both learned from all segments together. Revenue is skewed, so
     a last factor per segment moves the forecast from its mean day to its median day, which is
     what keeps absolute errors low. Segments without earlier transactions get no forecast.
+
+    The factors are learned from all history. In them, a day counts for no less than nothing and
+    no more than `max_ratio` times its level, so that one freak amount bends none.
     """
     days = materialize(_daily_levels(ledger, customers, first_day, last_day), "daily_revenue")
     is_past = F.col("day") < first_day
     past = days.where(is_past & (F.col("level") > 0))
-    capped = F.expr(f"greatest(0, least(revenue, level * {_MAX_RATIO}))")
+    capped = F.expr(f"greatest(0, least(revenue, level * {max_ratio}))")
 
     # These two tables have at most 7 and 12 rows.
     expected = days.withColumn("expected", F.col("level"))
@@ -57,7 +56,7 @@ def daily_revenue_forecast(
 def _daily_levels(
     ledger: DataFrame, customers: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """A row for every calendar day of every segment, with the level known before that day."""
+    """A row for each day that has or needs a level, with the level known before that day."""
     sales = ledger.where(F.col("transaction_date") <= last_day).select(
         "customer_id", F.col("transaction_date").alias("day"), "amount"
     )
@@ -67,29 +66,35 @@ def _daily_levels(
         .agg(sum_or_zero("amount").alias("revenue"))
     )
     # From here on a segment has one row per day.
-    earlier = F.sum("revenue").over(_by_day()) - F.col("revenue")
-    left_behind = F.lag("earlier", _LEVEL_DAYS, 0).over(_by_day())
-    days_counted = F.least(F.row_number().over(_by_day()) - 1, F.lit(_LEVEL_DAYS))
+    by_number = Window.partitionBy("segment").orderBy(F.unix_date("day"))
+    past_year = F.zeroifnull(F.sum("revenue").over(by_number.rangeBetween(-_LEVEL_DAYS, -1)))
+    days_counted = F.least(F.datediff("day", "first_sale"), F.lit(_LEVEL_DAYS))
     known_level = F.when(F.col("day") <= first_day, F.col("level"))
     return (
-        _without_gaps(daily, first_day, last_day)
-        .withColumn("earlier", earlier)
-        .withColumn("level", ratio(F.col("earlier") - left_behind, days_counted))
+        _with_quiet_days(daily, first_day, last_day)
+        .withColumn("level", ratio(past_year, days_counted))
         .withColumn("level", F.last(known_level, ignorenulls=True).over(_by_day()))
         .select("segment", "day", as_double("revenue"), "level")
         .withColumns({"weekday": F.weekday("day"), "month": F.month("day")})
     )
 
 
-def _without_gaps(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Add the days without sales, from a segment's first sale or the start of learning."""
-    since = F.greatest("day", F.lit(first_day - timedelta(days=_LEARNING_DAYS)))
-    until = F.coalesce(F.lead("day").over(_by_day()) - 1, F.lit(last_day))
+def _with_quiet_days(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Add the days without sales that are forecast, or have a sale in the year before them.
+
+    All other days have a level of 0 and teach nothing, so one very old date costs only a year.
+    """
+    day, until = F.col("day"), F.col("until")
+    year_after = F.sequence(day, F.least(until, day + _LEVEL_DAYS))
+    forecast = F.when(until >= first_day, F.sequence(F.greatest(day, F.lit(first_day)), until))
     return (
-        daily.withColumns({"first_sale": F.min("day").over(_by_day()), "until": until})
-        .where((F.col("first_sale") < first_day) & (since <= F.col("until")))
-        .withColumn("covered", F.explode(F.sequence(since, "until")))
-        .selectExpr("segment", "covered AS day", "if(covered = day, revenue, 0) AS revenue")
+        daily.withColumn("first_sale", F.min("day").over(_by_day()))
+        .withColumn("until", F.coalesce(F.lead("day").over(_by_day()) - 1, F.lit(last_day)))
+        .where(F.col("first_sale") < first_day)
+        .withColumn("covered", F.explode(F.array_union(year_after, F.ifnull(forecast, year_after))))
+        .selectExpr(
+            "segment", "first_sale", "covered AS day", "if(covered = day, revenue, 0) AS revenue"
+        )
     )
 
 

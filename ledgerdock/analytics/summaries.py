@@ -16,7 +16,7 @@ from ledgerdock.tables.table import Table, replace_partitions
 
 def store_monthly_summary(database: Database, name: str, ledger: DataFrame) -> Table:
     """Store n_transactions, n_customers and exact revenue in one partition per month."""
-    months = _summarize(_with_month(ledger), is_new=F.lit(False))
+    months = _summarize(_with_month(ledger), since=F.lit(None).cast("timestamp_ntz"))
     return database.store(name, months, Partitioning("month"))
 
 
@@ -24,17 +24,18 @@ def refresh_monthly_summary(summary: Table, ledger: DataFrame, since: datetime)
     """Recompute the months that have rows recorded at or after `since`, and return the summary.
 
     Distinct customers cannot be added up, so those months are recomputed from all their rows,
-    which also makes a second refresh harmless. rows_added counts a month's new rows.
+    which also makes a second refresh harmless. rows_added counts a month's rows from `since` on.
+    The table keeps it with the `refreshed_since` of the last refresh that touched the month.
     """
     dated = _with_month(ledger)
-    is_new = F.col("recorded_at") >= wall_clock(since)
-    months = summary.partitioning.touched_by(dated.where(is_new))
-    if not months:
-        return summary.read()
-    # The scan can use a bound on the date itself, but not the list of months.
-    recent = dated.where(f"transaction_date >= {typed_literal(min(months))}")
-    affected = recent.where(summary.partitioning.among(months))
-    return replace_partitions(summary, _summarize(affected, is_new), months)
+    start = wall_clock(since)
+    if months := summary.partitioning.touched_by(dated.where(F.col("recorded_at") >= start)):
+        # The scan can use a bound on the date itself, but not the list of months.
+        recent = dated.where(f"transaction_date >= {typed_literal(min(months))}")
+        affected = recent.where(summary.partitioning.among(months))
+        replace_partitions(summary, _summarize(affected, start), months)
+    rows_added = F.when(F.col("refreshed_since") == start, F.col("rows_added")).otherwise(0)
+    return summary.read().withColumn("rows_added", rows_added).drop("refreshed_since")
 
 
 def _with_month(ledger: DataFrame) -> DataFrame:
@@ -42,10 +43,11 @@ def _with_month(ledger: DataFrame) -> DataFrame:
     return dated.withColumn("month", month_of("transaction_date"))
 
 
-def _summarize(dated: DataFrame, is_new: Column) -> DataFrame:
+def _summarize(dated: DataFrame, since: Column) -> DataFrame:
     return dated.groupBy("month").agg(
         F.count("*").alias("n_transactions"),
         F.count_distinct("customer_id").alias("n_customers"),
         F.sum("amount").alias("revenue"),
-        F.count_if(is_new).alias("rows_added"),
+        F.count_if(F.col("recorded_at") >= since).alias("rows_added"),
+        since.alias("refreshed_since"),
     )

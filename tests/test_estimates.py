@@ -115,8 +115,9 @@ def test_identical_customers_share_one_cluster(spark):
     assert [row.cluster for row in customer_clusters(ledger).collect()] == [0, 0, 0]
 
 
+@pytest.mark.parametrize("first_year", [1995, 1999])
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_churn_beats_any_constant_and_keeps_up_with_recency(spark, scale):
+def test_churn_beats_any_constant_and_keeps_up_with_recency(spark, scale, first_year):
     sql = """
         SELECT
           customer_id,
@@ -126,7 +127,8 @@ def test_churn_beats_any_constant_and_keeps_up_with_recency(spark, scale):
         FROM txn_ledger WHERE customer_id IS NOT NULL
         GROUP BY customer_id HAVING silence IS NOT NULL ORDER BY customer_id"""
     truth = exact(sql, sample_data(scale))
-    result = sorted(jobs.churn_prediction(spark, sample_data(scale)).collect())
+    ledger = LEDGER.read(spark, sample_data(scale)).where(F.year("transaction_date") >= first_year)
+    result = sorted(churn_prediction(ledger, 1999).collect())
     assert [row[:2] for row in result] == [row[:2] for row in truth]
     (_, churned, silence), probability = np.array(truth).T, np.array(result)[:, 2]
 
@@ -167,6 +169,20 @@ def test_the_forecast_beats_a_flat_one(spark, scale):
     assert errors[0] < errors[1]
 
 
+def test_the_forecast_learns_from_all_history(spark):
+    ledger, register = ledger_and_register(spark, sample_data("sf0.01"))
+    period = date(2001, 7, 1), date(2001, 7, 31)
+    is_early = F.col("transaction_date") < date(1995, 7, 1)
+    negated = ledger.withColumn("amount", F.col("amount") * F.when(is_early, -1).otherwise(1))
+    ancient = F.when(is_early, F.expr("DATE '0100-01-01'")).otherwise(F.col("transaction_date"))
+    totals = [
+        daily_revenue_forecast(rows, register, *period).agg(F.sum("forecast_revenue")).first()[0]
+        for rows in (ledger, negated, ledger.withColumn("transaction_date", ancient))
+    ]
+    assert totals[1] != pytest.approx(totals[0], rel=1e-6)
+    assert totals[2] == pytest.approx(totals[0], rel=0.2)
+
+
 def test_the_forecast_ignores_the_days_that_it_forecasts(spark):
     ledger, register = ledger_and_register(spark, sample_data("sf0.001"))
     period = date(2001, 7, 1), date(2001, 7, 31)

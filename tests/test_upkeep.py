@@ -88,6 +88,11 @@ def test_a_refresh_replaces_only_the_months_that_grew(spark, database):
         assert refreshed.collect() == [(2, 1, 5, 1), (1, 1, 2, 0), (1, 1, None, 1)]
     assert files_of(summary) & before == february
 
+    later = datetime(2000, 5, 1)
+    ledger = ledger.union(frame(spark, ledger.schema.toDDL(), [(3, date(2000, 2, 7), None, later)]))
+    refreshed = refresh_monthly_summary(summary, ledger, later).orderBy("month")
+    assert [row.rows_added for row in refreshed.collect()] == [0, 1, 0]
+
 
 def test_a_stopped_import_resumes_from_what_is_stored(spark, database):
     rows = [(batch_id, text) for batch_id in (5, 1, 9, 3) for text in ("7", "7", "bad")]
