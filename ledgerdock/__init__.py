@@ -9,7 +9,8 @@ from ledgerdock.scripting.readiness import check_ready
 from ledgerdock.scripting.script import load_script, run_script
 from ledgerdock.scripting.workflow import TableSpec, run_workflow
 from ledgerdock.session import build_session
-from ledgerdock.sources.files import read_source, require_utf8, write_csv
+from ledgerdock.sources.files import read_source, write_csv
+from ledgerdock.sources.verification import require_utf8
 from ledgerdock.tables.database import Database
 from ledgerdock.tables.partitioning import Partitioning
 from ledgerdock.tables.table import Table, add_missing_columns, create_table, load_rows, open_table

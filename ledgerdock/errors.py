@@ -31,6 +31,10 @@ class EncodingError(LedgerdockError):
     """A file is not in the encoding that it should have."""
 
 
+class QuotingError(LedgerdockError):
+    """A CSV record ends inside a quoted field."""
+
+
 class RejectedRowsError(LedgerdockError):
     """An import was refused because some values do not fit their columns."""
 
@@ -48,6 +52,10 @@ class NotReadyError(LedgerdockError):
     """The tables lack columns or rows that a script needs."""
 
 
+class PlannedStop(LedgerdockError):
+    """Breaks off the first run of a restart drill."""
+
+
 class ScriptError(LedgerdockError):
     """A statement failed. `results` holds what the statements before it returned."""
 

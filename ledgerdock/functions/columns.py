@@ -45,4 +45,4 @@ def with_column_once(df: DataFrame, name: str, value: str) -> DataFrame:
 
 def cells(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per cell of the given columns: `by`, `column_name`, `value`."""
-    return df.unpivot(list(by), [quote(name) for name in columns], "column_name", "value")
+    return df.unpivot(list(by), [column(name) for name in columns], "column_name", "value")

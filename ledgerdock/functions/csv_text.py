@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from ledgerdock.functions.sql import literal
+from ledgerdock.functions.sql import literal, matches_whole
 
 # The encodings, besides UTF-8, that a sender may claim. Each must use one byte per character.
 SINGLE_BYTE_ENCODINGS = ("windows-1251",)
@@ -24,26 +24,47 @@ def decode_text(content: str, encoding: str) -> str:
 
     A byte-order mark is dropped. The result is null if any byte cannot be decoded.
     """
+    return f"regexp_replace({decode_part(content, encoding)}, {literal(_BYTE_ORDER_MARK)}, '')"
+
+
+def decode_part(content: str, encoding: str) -> str:
+    """Like `decode_text`, for bytes from within a file, where U+FEFF is text."""
     claims = " ".join(
         f"WHEN {literal(name)} THEN {decode_single_bytes(content, name)}"
         for name in SINGLE_BYTE_ENCODINGS
     )
-    text = f"CASE {encoding} {claims} ELSE try_validate_utf8(string({content})) END"
-    return f"regexp_replace({text}, {literal(_BYTE_ORDER_MARK)}, '')"
+    return f"CASE {encoding} {claims} ELSE try_validate_utf8(string({content})) END"
 
 
 def decode_single_bytes(content: str, encoding: str) -> str:
     """Decode one of `SINGLE_BYTE_ENCODINGS`; null if it does not define one of the bytes."""
     # Spark decodes few encodings, but Latin-1 maps each byte to one character to translate.
-    upper_half = bytes(range(128, 256))
-    latin, letters = upper_half.decode("latin-1"), upper_half.decode(encoding, errors="replace")
-    undefined = [
-        f"contains({content}, X'{byte:02X}')"
-        for byte, letter in zip(upper_half, letters)
-        if letter == "\N{REPLACEMENT CHARACTER}"
-    ]
+    latin, letters = _upper_half(encoding)
     text = f"translate(decode({content}, 'ISO-8859-1'), {literal(latin)}, {literal(letters)})"
-    return f"if({' OR '.join(undefined) or 'false'}, NULL, {text})"
+    return f"if({is_decodable(content, encoding)}, {text}, NULL)"
+
+
+def as_single_bytes(text: str, encoding: str, substitute: str | None = None) -> str:
+    """Text that gives the bytes of one of `SINGLE_BYTE_ENCODINGS` when it is written as Latin-1.
+
+    A character that the encoding lacks becomes `substitute`, or without one fails the job.
+    """
+    latin, letters = _upper_half(encoding)
+    lacking = literal(rf"[^\x00-\x7f{letters}]")
+    if substitute is None:
+        text = f"if({text} RLIKE {lacking}, raise_error('a value is not {encoding}'), {text})"
+    else:
+        text = f"regexp_replace({text}, {lacking}, {literal(re.escape(substitute))})"
+    return f"translate({text}, {literal(letters)}, {literal(latin)})"
+
+
+def is_decodable(content: str, encoding: str) -> str:
+    """Whether bytes are valid in one of `SINGLE_BYTE_ENCODINGS`, or else as UTF-8."""
+    if encoding not in SINGLE_BYTE_ENCODINGS:
+        return f"is_valid_utf8(string({content}))"
+    undefined = sorted(set(range(128, 256)) - set(_upper_half(encoding)[0].encode("latin-1")))
+    tests = [f"NOT contains({content}, X'{byte:02X}')" for byte in undefined]
+    return f"({' AND '.join(tests) or 'true'})"
 
 
 def split_records(text: str, separator: str = ",") -> str:
@@ -56,6 +77,19 @@ def first_record(text: str, separator: str = ",") -> str:
     return f"regexp_substr({text}, {literal(_record_pattern(separator))})"
 
 
+def ends_inside_quotes(line: str, separator: str = ",", quote: str = '"', escape: str = '"') -> str:
+    """Whether a line that starts a record ends within a quoted field.
+
+    A quote that does not open its field is an ordinary character.
+    """
+    mark, one, other = map(re.escape, (separator, quote, escape))
+    escaped = f"|{other}.?" if escape not in ("", quote) else ""
+    inside = f"(?:[^{one}{other}]++|{one}{one}{escaped})*+"
+    field = f"(?:{one}{inside}{one}|(?!{one}))(?:(?!{mark}).)*+"
+    is_open = matches_whole(line, f"(?s)(?:{field}{mark})*+{one}{inside}")
+    return f"(contains({line}, {literal(quote)}) AND {is_open})"
+
+
 def split_fields(record: str, separator: str = ",") -> str:
     """The fields of one record without their enclosing quotes; `undouble_quotes` does the rest.
 
@@ -87,3 +121,9 @@ def _record_pattern(separator: str) -> str:
     field = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^{mark}\r\n]++|\r(?!\n))*+'
     start_of_a_filled_line = r"(?<![^\n])(?!\r?\n|\z)"
     return f"{start_of_a_filled_line}{field}(?:{mark}{field})*+"
+
+
+def _upper_half(encoding: str) -> tuple[str, str]:
+    """The bytes above 127 that an encoding defines: as Latin-1, and as its own characters."""
+    letters = bytes(range(128, 256)).decode(encoding, errors="ignore")
+    return letters.encode(encoding).decode("latin-1"), letters

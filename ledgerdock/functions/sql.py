@@ -12,10 +12,15 @@ VARIABLE_MARK = "${"
 
 
 def quote(name: str) -> str:
-    """Back-quote a name, so that dots, spaces and non-ASCII letters are part of it."""
-    if VARIABLE_MARK in name:
-        raise SchemaError(f"a name cannot contain {VARIABLE_MARK}: {name}")
-    return "`" + name.replace("`", "``") + "`"
+    """A name for SQL text, in which dots, spaces and any other characters are part of it."""
+    quoted = "`" + name.replace("`", "``") + "`"
+    # Only a string literal has escapes that hide the mark of a variable.
+    return f"IDENTIFIER({literal(quoted)})" if VARIABLE_MARK in name else quoted
+
+
+def field_of(struct: str | None, name: str) -> str:
+    """The field `name` of a struct column, or without one the column `name`."""
+    return f"{quote(struct)}[{literal(name)}]" if struct else quote(name)
 
 
 def literal(text: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.types import NullType, StringType, StructType
 from ledgerdock.functions.columns import as_schema, with_column_once
 from ledgerdock.functions.convert import always_fits, convert
 from ledgerdock.functions.formats import Formats
-from ledgerdock.functions.sql import named_struct, names_where, quote
+from ledgerdock.functions.sql import field_of, named_struct, names_where
 
 CONVERTED = "_converted"
 FAILED_COLUMNS = "_failed_columns"
@@ -55,19 +55,18 @@ def check_rows(
     """
     formats = formats or Formats()
     source = df.schema[within].dataType if within else df.schema
-    prefix = f"{quote(within)}." if within else ""
     offered = {field.name.lower(): field for field in source}
     values: dict[str, str] = {}
     attempts: dict[str, str] = {}
     failures: dict[str, str] = {}
     for target in as_schema(schema):
         name, field = target.name, offered.get(target.name.lower())
-        raw, raw_type = (prefix + quote(field.name), field.dataType) if field else _ABSENT
+        raw, raw_type = (field_of(within, field.name), field.dataType) if field else _ABSENT
         if always_fits(raw_type, target.dataType):
             values[name] = convert(raw, raw_type, target.dataType, formats)
             continue
         attempts[name] = convert(raw, raw_type, target.dataType, formats)
-        values[name] = f"_attempts.{quote(name)}"
+        values[name] = field_of("_attempts", name)
         is_given = f"{raw} != ''" if isinstance(raw_type, StringType) else f"{raw} IS NOT NULL"
         failures[name] = f"{values[name]} IS NULL AND {is_given}"
     return with_column_once(df, "_attempts", named_struct(attempts)).selectExpr(

@@ -2,41 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from ledgerdock.functions.convert import type_name
 from ledgerdock.functions.formats import Formats
-from ledgerdock.functions.sql import literal, names_where, quote, text_array
+from ledgerdock.functions.sql import literal, names_where
 from ledgerdock.ingest.conform import FAILED_COLUMNS
-from ledgerdock.ingest.inference import all_fit, narrowest_type, summarize_values
 from ledgerdock.ingest.record_import import (
     LOADED,
     MALFORMED,
+    NO_ORIGIN,
     REJECTED,
     CheckedRecords,
-    add_header_columns,
+    Origin,
+    append_with_columns,
     check_series,
     new_header_names,
+    with_text_columns,
 )
+from ledgerdock.ingest.series_types import types_by_first_file
+from ledgerdock.operators.key_filter import without_keys
 from ledgerdock.sources.series import FileSeries
 from ledgerdock.storage import materialize
-from ledgerdock.tables.table import Table, add_missing_columns, load_rows
+from ledgerdock.tables.table import Table, add_missing_columns
 
 
 def import_files(
-    table: Table, series: FileSeries, log: Table, formats: Formats | None = None
+    table: Table,
+    series: FileSeries,
+    log: Table,
+    formats: Formats | None = None,
+    origin: Origin = NO_ORIGIN,
+    **notes: Column,
 ) -> DataFrame:
     """Append the files without any fault; a refused file adds neither rows nor columns.
 
-    New header names become text columns. The outcomes from `validate_files` are appended to
-    `log` and returned.
+    New header names become text columns. One row per file is appended to `log` and returned:
+    file_id, outcome, record_count, failed_columns and any `notes`. The outcome is the first that
+    applies of undecodable, bad_header, malformed (a record has a wrong field count), rejected (a
+    value does not fit its column) and loaded. Each record is parsed and converted once.
     """
-    outcomes = validate_files(series, table.schema, formats)
-    return _load_valid_files(table, series, outcomes, log, formats)
+    declared = table.schema
+    headers = materialize(series.headers(), "headers")
+    offered = new_header_names(headers, declared, origin)
+    checked = check_series(series, with_text_columns(declared, offered), formats, origin).settled()
+    outcomes = _outcomes(headers, checked.records, declared).withColumns(notes)
+    outcomes = materialize(outcomes, "outcomes")
+
+    refused = outcomes.where(F.col("outcome") != LOADED).select("file_id")
+    accepted = outcomes.where(F.col("outcome") == LOADED)
+    unwanted = offered.keys() - new_header_names(accepted, declared).keys()
+    rows = CheckedRecords(without_keys(checked.records, refused, ["file_id"]), origin).good()
+    outcomes = outcomes.drop("arrival", "names", "fault")
+    append_with_columns(table, rows.drop(*unwanted))
+    append_with_columns(log, outcomes)
+    return outcomes
 
 
 def import_files_inferring_types(
@@ -46,34 +70,24 @@ def import_files_inferring_types(
 
     Later files must fit that type or are refused. The outcomes also list the added_columns.
     """
-    added = F.lit(None).cast("array<string>")
-    new_columns: list[StructField] = []
-    for file_id, fields in _files_that_add_columns(series, table.schema, formats):
-        described = [f"{field.name} {type_name(field.dataType)}" for field in fields]
-        added = F.when(F.col("file_id") == file_id, F.lit(described)).otherwise(added)
-        new_columns += fields
-    schema = add_missing_columns(table, StructType(new_columns))
-    outcomes = validate_files(series, schema, formats).withColumn("added_columns", added)
-    return _load_valid_files(table, series, outcomes, log, formats)
-
+    added = types_by_first_file(series, table.schema, formats)
+    add_missing_columns(table, StructType(list(chain.from_iterable(added.values()))))
+    described = F.when(F.lit(False), F.array().cast("array<string>"))
+    for file_id, fields in added.items():
+        definitions = [f"{field.name} {type_name(field.dataType)}" for field in fields]
+        described = described.when(F.col("file_id") == file_id, F.lit(definitions))
+    return import_files(table, series, log, formats, added_columns=described)
 
-def validate_files(
-    series: FileSeries, schema: StructType, formats: Formats | None = None
-) -> DataFrame:
-    """One row per file: file_id, outcome, record_count, failed_columns.
 
-    The outcome is the first that applies of undecodable, bad_header, malformed (a record has a
-    wrong field count), rejected (a value does not fit its column) and loaded.
-    """
-    typed = StructType([field for field in schema if field.dataType != StringType()])
+def _outcomes(headers: DataFrame, records: DataFrame, schema: StructType) -> DataFrame:
     failures = {
         field.name: f"bool_or(array_contains({FAILED_COLUMNS}, {literal(field.name)}))"
-        for field in typed
+        for field in schema
+        if field.dataType != StringType()
     }
-    records = check_series(series, typed, formats).records
     tallies = records.groupBy("file_id").agg(
         F.expr("count(*) AS record_count"),
-        F.expr("bool_or(is_malformed) AS has_malformed"),
+        F.expr(f"bool_or(outcome = '{MALFORMED}') AS has_malformed"),
         F.expr(f"{names_where(failures)} AS failed_columns"),
     )
     outcome = f"""
@@ -83,73 +97,9 @@ def validate_files(
           WHEN size(failed_columns) > 0 THEN '{REJECTED}'
           ELSE '{LOADED}'
         END AS outcome"""
-    return series.files.join(tallies, "file_id", "left").selectExpr(
-        "file_id",
+    return headers.join(tallies, "file_id", "left").selectExpr(
+        *headers.columns,
         outcome,
         "zeroifnull(record_count) AS record_count",
         "coalesce(failed_columns, array()) AS failed_columns",
     )
-
-
-def _load_valid_files(
-    table: Table, series: FileSeries, outcomes: DataFrame, log: Table, formats: Formats | None
-) -> DataFrame:
-    outcomes = materialize(outcomes, "outcomes")
-    accepted = series.only(outcomes.where(F.col("outcome") == LOADED))
-    add_header_columns(table, accepted)
-    if table.has_columns:
-        load_rows(table, check_series(accepted, table.schema, formats).good())
-    add_missing_columns(log, outcomes.schema)
-    load_rows(log, outcomes)
-    return outcomes
-
-
-def _files_that_add_columns(
-    series: FileSeries, declared: StructType, formats: Formats | None
-) -> Iterator[tuple[object, list[StructField]]]:
-    """Each accepted file that brings columns, in order of arrival, with those columns' types.
-
-    The records are summarized once. The loop then takes one step per change of the schema, not
-    per file: to the earliest file that fits the types chosen so far and still has a new name.
-    """
-    untyped = list(new_header_names(series, declared))
-    if not untyped:
-        return
-    summaries = materialize(_summarize_files(series, declared, untyped, formats), "summaries")
-    fits = F.col("outcome") == LOADED
-    types = F.expr(f"map_from_entries(collect_list((column_name, {narrowest_type()})))")
-    while untyped:
-        unfit = summaries.where(~fits)
-        inferred = summaries.where(fits).groupBy("file_id").agg(types.alias("types"))
-        file = (
-            series.files.where(F.isnull("fault") & F.arrays_overlap("names", F.lit(untyped)))
-            .select("file_id", "arrival", "names")
-            .join(unfit, "file_id", "left_anti")
-            .join(inferred, "file_id", "left")
-            .orderBy("arrival", "file_id")
-            .first()
-        )
-        if file is None:
-            return
-        fields = [
-            StructField(name, DataType.fromDDL((file.types or {}).get(name, "STRING")))
-            for name in file.names
-            if name in untyped
-        ]
-        yield file.file_id, fields
-        for field in fields:
-            untyped.remove(field.name)
-            fits &= F.expr(f"column_name != {literal(field.name)} OR {all_fit(field.dataType)}")
-
-
-def _summarize_files(
-    series: FileSeries, declared: StructType, columns: list[str], formats: Formats | None
-) -> DataFrame:
-    records = series.read([*declared.fieldNames(), *columns])
-    texts = ", ".join(f"fields.{quote(name)}" for name in columns)
-    values = CheckedRecords.of(records, declared, formats).records.selectExpr(
-        "file_id",
-        "outcome",
-        f"inline(arrays_zip({text_array(columns)}, array({texts}))) AS (column_name, value)",
-    )
-    return summarize_values(values, ["file_id", "outcome"], formats)

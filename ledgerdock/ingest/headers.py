@@ -10,9 +10,6 @@ from ledgerdock.functions.csv_text import clean_name
 from ledgerdock.operators.skew import join_lookup
 from ledgerdock.sources.series import CsvLayout, FileSeries, SplitFiles
 
-# More names than this mean that data lines are being taken for headers.
-MAX_COLUMNS = 4_096
-
 
 def header_columns(series: FileSeries) -> DataFrame:
     """One row per file and header field: file_id, position, source_name, column_name, collides.
@@ -35,19 +32,16 @@ def header_columns(series: FileSeries) -> DataFrame:
     )
 
 
-def first_appearances(series: FileSeries) -> dict[str, object]:
-    """Each column name in a usable header, in order of first appearance, with that file's id."""
+def first_appearances(headers: DataFrame) -> dict[str, object]:
+    """Each name in the usable `FileSeries.headers`, by first appearance, with that file's id."""
     firsts = (
-        series.files.where("fault IS NULL")
+        headers.where("fault IS NULL")
         .selectExpr("arrival", "file_id", "posexplode(names) AS (index, name)")
         .groupBy("name")
         .agg(F.expr("min(struct(arrival, file_id, index)) AS first"))
-        .orderBy("first")
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(firsts) > MAX_COLUMNS:
-        raise SchemaError(f"the headers hold more than {MAX_COLUMNS} different names")
-    return {name: first.file_id for name, first in firsts}
+    return {name: first.file_id for name, first in sorted(firsts, key=lambda row: row.first)}
 
 
 def compare_folder_headers(files: DataFrame, layout: CsvLayout | None = None) -> DataFrame:
@@ -88,7 +82,7 @@ def read_folder(
         )
     in_folder = join_lookup(records, files.select("file_id"), ["file_id"], "left_semi")
     series = SplitFiles.of(files, in_folder, layout)
-    columns = list(first_appearances(series))
+    columns = list(first_appearances(series.headers()))
     if not columns:
         raise SchemaError(f"{folder} has no file with a usable header")
     return series.read(columns, strict=True).select("fields.*")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerdock.errors import SchemaError
 from ledgerdock.functions.columns import cells, text_columns, with_column_once
 from ledgerdock.functions.convert import parse_text
 from ledgerdock.functions.formats import Formats
@@ -128,26 +127,25 @@ def narrowest_type() -> str:
         END"""
 
 
-def all_fit(target: T.DataType) -> str:
-    """For a row of `summarize_values`, whether `parse_text` reads all values as `target`."""
-    match target:
-        case T.StringType():
-            return "true"
-        case T.BooleanType():
-            return _only(Kind.BOOLEAN)
-        case T.LongType():
-            return _only(Kind.INTEGER | Kind.ZERO_PADDED)
-        case T.DecimalType():
-            return (
-                f"({_only(Kind.INTEGER | Kind.DECIMAL | Kind.ZERO_PADDED)} "
-                f"AND zeroifnull(needed_digits) <= {target.precision - target.scale} "
-                f"AND zeroifnull(needed_scale) <= {target.scale})"
-            )
-        case T.DateType():
-            return _only(Kind.DATE)
-        case T.TimestampNTZType():
-            return _only(Kind.TIMESTAMP)
-    raise SchemaError(f"{target.simpleString()} is not a type that is inferred")
+def all_fit(target: str) -> str:
+    """For a row of `summarize_values`, whether `parse_text` reads all values as a type.
+
+    `target` is an expression for a result of `narrowest_type`; null stands for STRING.
+    """
+    precision, scale = (f"int(regexp_extract_all({target}, '[0-9]+', 0)[{n}])" for n in (0, 1))
+    return f"""
+        CASE
+          WHEN kinds IS NULL THEN true
+          WHEN {target} = 'BOOLEAN' THEN {_only(Kind.BOOLEAN)}
+          WHEN {target} = 'BIGINT' THEN {_only(Kind.INTEGER | Kind.ZERO_PADDED)}
+          WHEN {target} = 'DATE' THEN {_only(Kind.DATE)}
+          WHEN {target} = 'TIMESTAMP_NTZ' THEN {_only(Kind.TIMESTAMP)}
+          WHEN {target} LIKE 'DECIMAL%' THEN
+            {_only(Kind.INTEGER | Kind.DECIMAL | Kind.ZERO_PADDED)}
+            AND zeroifnull(needed_digits) <= {precision} - {scale}
+            AND zeroifnull(needed_scale) <= {scale}
+          ELSE true
+        END"""
 
 
 def _taken_apart(values: DataFrame, formats: Formats) -> DataFrame:

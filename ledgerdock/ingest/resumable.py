@@ -16,6 +16,8 @@ from ledgerdock.tables.database import Database
 from ledgerdock.tables.partitioning import Partitioning
 from ledgerdock.tables.table import Table, add_missing_columns, load_rows, replace_partitions
 
+BATCHES_PER_WRITE = 256
+
 _BY_BATCH = Partitioning("batch_id", data_type="bigint")
 
 
@@ -55,7 +57,7 @@ class BatchImport:
         self,
         source: DataFrame,
         formats: Formats | None = None,
-        batches_per_write: int = 256,
+        batches_per_write: int = BATCHES_PER_WRITE,
         approve: Callable[[int], None] | None = None,
     ) -> int:
         """Import the pending batches in ascending batch_id, and return how many there were.

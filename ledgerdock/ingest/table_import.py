@@ -16,6 +16,7 @@ from ledgerdock.ingest.inference import infer_types
 from ledgerdock.ingest.naming import derive_columns
 from ledgerdock.session import run_together
 from ledgerdock.sources.files import read_source
+from ledgerdock.storage import materialize
 from ledgerdock.tables.merge import append_missing
 from ledgerdock.tables.table import Table, add_missing_columns, load_rows, require_load_mode
 
@@ -33,7 +34,8 @@ def import_table(
 
     Columns that the table has keep their types. The source's other columns are added, with
     their own types or, for CSV, with types inferred from all their values. Every row is
-    validated first: one malformed record or unfit value leaves the table as it was.
+    validated first: one undecodable byte, malformed record or unfit value leaves the table as it
+    was.
     """
     require_load_mode(mode)
     source = derive_columns(read_source(table.spark, path, format, **options), rename)
@@ -46,7 +48,7 @@ def import_table(
     # validation of the new columns. Only declared columns need a scan of their own.
     new_columns = infer_types(new, formats) if is_csv else new.schema
     if needs_converting and new.columns != source.columns:
-        _validate(table, source, formats, is_csv)
+        _validate(table, source, formats)
 
     schema = add_missing_columns(table, new_columns)
     rows = _converted(source, schema, formats) if needs_converting else source
@@ -70,6 +72,7 @@ def import_new_rows(
     has_no_key = f"{CONVERTED}.{quote(key)} IS NULL"
     reason = f"CASE WHEN NOT {ALL_FIT} THEN 'rejected' WHEN {has_no_key} THEN 'no_key' END"
     checked = check_rows(source, table.schema, formats).selectExpr("*", f"{reason} AS _reason")
+    checked = materialize(checked, "checked_rows")
     good = checked.where("_reason IS NULL").select(f"{CONVERTED}.*")
     bad = checked.where("_reason IS NOT NULL").drop(CONVERTED)
     add_missing_columns(set_aside, bad.schema)
@@ -89,13 +92,10 @@ def _fits_unchecked(source: StructType, declared: StructType) -> bool:
     )
 
 
-def _validate(table: Table, source: DataFrame, formats: Formats | None, is_csv: bool) -> None:
+def _validate(table: Table, source: DataFrame, formats: Formats | None) -> None:
     columns = table.schema
     names = columns.fieldNames()
     counts = [f"count_if(array_contains({FAILED_COLUMNS}, {literal(name)}))" for name in names]
-    if is_csv:
-        # Spark checks a record's field count only when all of its columns are read.
-        counts.append(f"count(coalesce({', '.join(map(quote, source.columns))}))")
     found = check_rows(source, columns, formats).selectExpr(counts).first()
     if failures := {name: count for name, count in zip(names, found) if count}:
         raise RejectedRowsError(table.name, failures)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerdock.functions.columns import column
 from ledgerdock.functions.sql import names_where, quote
 from ledgerdock.operators.skew import join_lookup
 from ledgerdock.storage import materialize
@@ -20,7 +21,7 @@ def audit_repeated_keys(df: DataFrame, key: str) -> DataFrame:
     # Finding the repeated keys first spares all other rows a comparison of every column.
     repeated = df.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1").select(key)
     suspects = join_lookup(df, materialize(repeated, "repeated_keys"), [key], "left_semi")
-    versions = suspects.groupBy(*map(quote, df.columns)).agg(F.count("*").alias("_copies"))
+    versions = suspects.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
     differing = names_where({name: _varies(quote(name)) for name in df.columns if name != key})
     return versions.groupBy(key).agg(
         F.sum("_copies").alias("n_rows"),

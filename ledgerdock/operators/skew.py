@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -90,3 +91,23 @@ def join_lookup(
         return rows.join(lookup, on, how)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
     return rows.where(~is_hot).join(lookup, on, how).unionByName(hot)
+
+
+def join_crowded(
+    left: DataFrame, right: DataFrame, on: Sequence[str], is_hot: Column | None
+) -> DataFrame:
+    """An inner join in which a key may have many rows on either side, or on both.
+
+    The pairs of each key that meets `is_hot`, from `find_hot_keys`, are spread over a grid of
+    tasks: a left row goes to one row of the grid, and a right row to one column.
+    """
+    if is_hot is None:
+        return left.join(right, list(on))
+    side = F.when(is_hot, math.isqrt(shuffle_partitions(left.sparkSession)) + 1).otherwise(1)
+
+    def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash("*"), side))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), side - 1)))
+
+    grid = ["_grid_row", "_grid_column"]
+    return on_grid(left, *grid).join(on_grid(right, *grid[::-1]), [*on, *grid]).drop(*grid)

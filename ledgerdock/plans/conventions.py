@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from ledgerdock.functions.columns import empty_text_to_null
+from ledgerdock.functions.columns import column, empty_text_to_null
 from ledgerdock.functions.formats import Formats
+from ledgerdock.ingest.record_import import Origin
 from ledgerdock.sizing import spread
 from ledgerdock.sources.datasets import (
     BRANCH_RECORDS,
@@ -25,6 +26,9 @@ TYPED_COLUMNS = (
 TYPED_NAMES = ("transaction_id", "customer_id", "transaction_date", "amount")
 TRANSACTION_NAMES = (*TYPED_NAMES, "status", "priority")
 
+# Where imported rows note their origin. No header name starts with a space.
+ORIGIN = Origin(file_column=" file", record_column=" record")
+
 # Some senders head the customer's name in Russian.
 UPLOAD_LAYOUT = CsvLayout(rename={"имя": "customer_name"}, allow_unnamed=True)
 
@@ -39,6 +43,16 @@ BRANCH_FORMATS = Formats(
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
+def file_id(name: str = "file_id") -> Column:
+    """The file that a row imported with ORIGIN came from."""
+    return column(ORIGIN.file_column).alias(name)
+
+
+def record_id(name: str = "record_id") -> Column:
+    """The record that a row imported with ORIGIN came from."""
+    return column(ORIGIN.record_column).alias(name)
+
+
 def ledger_and_register(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two typed tables that most reports start from."""
     return LEDGER.read(spark, data_dir), CUSTOMERS.read(spark, data_dir)

@@ -21,8 +21,9 @@ from ledgerdock.plans.conventions import (
     staged_rows,
     transaction_files,
 )
-from ledgerdock.sources.datasets import CSV_FILES, STAGING
+from ledgerdock.sources.datasets import CSV_FILES, CUSTOMER_UPLOADS, STAGING
 from ledgerdock.sources.series import UNKNOWN_FILE
+from ledgerdock.sources.verification import detect_encodings
 
 
 def read_source(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -44,6 +45,15 @@ def check_folder_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_folder_headers(CSV_FILES.read(spark, data_dir))
 
 
+def check_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded file's true encoding, and whether the default or its label would garble it.
+
+    A file that is not default_safe is one that `import_table` refuses without an encoding.
+    """
+    uploads = CUSTOMER_UPLOADS.read(spark, data_dir)
+    return detect_encodings(uploads).drop("file_name", "encoding", "content")
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports that repeat an earlier one, and would double its rows if both were imported."""
     return find_resent_files(transaction_files(spark, data_dir))

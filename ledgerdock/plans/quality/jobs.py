@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerdock.analytics import audits
 from ledgerdock.functions.columns import text_columns
 from ledgerdock.ingest.conform import conform_rows
+from ledgerdock.operators import join_discovery
 from ledgerdock.operators.compare import audit_repeated_keys
 from ledgerdock.operators.profiling import explain_rejections, profile_columns
 from ledgerdock.plans.conventions import CHANGE_ORDER, TYPED_COLUMNS, ledger_and_register
-from ledgerdock.sources.datasets import CORRECTIONS, LEDGER, STAGING
+from ledgerdock.sources.datasets import CORRECTIONS, CUSTOMERS, LEDGER, NATIONS, STAGING
 from ledgerdock.tables.merge import latest_per_key
 
 
@@ -25,6 +26,12 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_rejections(STAGING.read(spark, data_dir), TYPED_COLUMNS, ["batch_id"])
 
 
+def find_join_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the ledger, register and nations join, on a key or not, in how many rows."""
+    tables = {table.name: table.read(spark, data_dir) for table in (LEDGER, CUSTOMERS, NATIONS)}
+    return join_discovery.find_join_columns(tables)
+
+
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction ids with several rows, and whether those are copies or in conflict."""
     return audit_repeated_keys(LEDGER.read(spark, data_dir), "transaction_id")

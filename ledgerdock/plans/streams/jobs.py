@@ -8,15 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.measures import as_double, month_of
-from ledgerdock.plans.conventions import CHANGE_ORDER, TRANSACTION_NAMES, TYPED_COLUMNS
-from ledgerdock.sources.datasets import CORRECTIONS, CSV_FILES, CSV_RECORDS, CUSTOMERS, LEDGER
-from ledgerdock.streaming.loading import (
-    deduplicate_stream,
-    import_record_stream,
-    merge_change_stream,
+from ledgerdock.plans.conventions import (
+    CHANGE_ORDER,
+    ORIGIN,
+    TRANSACTION_NAMES,
+    TYPED_COLUMNS,
+    file_id,
+    record_id,
 )
+from ledgerdock.sources.datasets import (
+    CORRECTIONS,
+    CSV_FILES,
+    CSV_RECORDS,
+    CUSTOMERS,
+    LEDGER,
+    Dataset,
+)
+from ledgerdock.streaming.changes import ChangingTable
+from ledgerdock.streaming.loading import deduplicate_stream, import_record_stream
 from ledgerdock.streaming.matching import match_corrections
-from ledgerdock.streaming.replay import replay_with_restart, stream_parquet
+from ledgerdock.streaming.replay import run_with_restart, stream_history
 from ledgerdock.streaming.sessions import Sessions
 from ledgerdock.streaming.sink import Sink
 from ledgerdock.streaming.totals import track_daily_segment_revenue
@@ -24,36 +35,38 @@ from ledgerdock.tables.database import Database
 from ledgerdock.tables.partitioning import PERIOD
 from ledgerdock.tables.table import add_missing_columns
 
-# A micro-batch of history spans years, so finer partitions would only make more files.
-_BACKFILL_PERIOD = "year"
+# History arrives in at least this many micro-batches. A restart drill stops after the first.
+_BATCHES = 3
+_STOP_AFTER = 1
+
+_PERIOD = "month"
 
 
 def stream_import_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load streamed CSV records, each exactly once across a restart; returns the good ones."""
     sink = Sink(Database.scratch(spark, "stream_import"), "transaction")
-    files = CSV_FILES.read(spark, data_dir)
-    schema = f"_record_id bigint, _file_id bigint, {TYPED_COLUMNS}, status string, priority string"
-    start = partial(import_record_stream, files=files, sink=sink, schema=schema)
-    replay_with_restart(spark, CSV_RECORDS.path(data_dir), CSV_RECORDS.schema, start)
-    stored = sink.table().read()
-    return stored.selectExpr("_record_id AS record_id", "_file_id AS file_id", *TRANSACTION_NAMES)
+    records, files = _stream(spark, CSV_RECORDS, data_dir), CSV_FILES.read(spark, data_dir)
+    schema = f"{TYPED_COLUMNS}, status string, priority string"
+    start = partial(import_record_stream, records, files, schema=schema, origin=ORIGIN)
+    run_with_restart(start, sink, _STOP_AFTER)
+    return sink.table().read().select(record_id(), file_id(), *TRANSACTION_NAMES)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep redelivered transactions out of the table, also across a restart; returns its rows."""
     sink = Sink(Database.scratch(spark, "stream_deduplicate"), "transaction")
-    start = partial(deduplicate_stream, sink=sink, time="recorded_at", period=_BACKFILL_PERIOD)
-    replay_with_restart(spark, LEDGER.path(data_dir), LEDGER.schema, start)
+    ledger = _stream(spark, LEDGER, data_dir)
+    start = partial(deduplicate_stream, ledger, time="recorded_at", period=_PERIOD)
+    run_with_restart(start, sink, _STOP_AFTER)
     return sink.table().read().drop(PERIOD)
 
 
 def stream_daily_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add streamed transactions, however late, to each segment's daily totals, with a restart."""
     sink = Sink(Database.scratch(spark, "stream_totals"), "daily_revenue")
-    register = CUSTOMERS.read(spark, data_dir)
-    start = partial(track_daily_segment_revenue, customers=register, sink=sink)
-    needed = "customer_id bigint, transaction_date date, amount decimal(18,2)"
-    replay_with_restart(spark, LEDGER.path(data_dir), needed, start)
+    sales = _stream(spark, LEDGER, data_dir, "customer_id", "transaction_date", "amount")
+    start = partial(track_daily_segment_revenue, sales, CUSTOMERS.read(spark, data_dir))
+    run_with_restart(start, sink, _STOP_AFTER)
     totals = sink.table().read()
     return totals.select("transaction_date", "segment", "n_transactions", as_double("revenue"))
 
@@ -63,10 +76,12 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = Sink(Database.scratch(spark, "stream_corrections"), "transaction")
     table = sink.database.store_by_id(sink.name, LEDGER.read(spark, data_dir), "transaction_id")
     add_missing_columns(table, "change_id bigint")
-    start = partial(merge_change_stream, sink=sink, keys=["transaction_id"], order=CHANGE_ORDER)
-    replay_with_restart(spark, CORRECTIONS.path(data_dir), CORRECTIONS.schema, start)
+    ledger = partial(ChangingTable, keys=["transaction_id"], order=CHANGE_ORDER)
+    corrections = _stream(spark, CORRECTIONS, data_dir)
+    run_with_restart(lambda sink: ledger(sink).track(corrections), sink, _STOP_AFTER)
     return (
-        table.read()
+        ledger(sink)
+        .read()
         .groupBy(month_of("transaction_date").alias("month"))
         .agg(
             F.count("*").alias("n_transactions"),
@@ -79,16 +94,22 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather streamed transactions into visits, which end after half an hour of quiet."""
     sink = Sink(Database.scratch(spark, "stream_sessions"), "sessions")
-    sessions = Sessions(sink, period=_BACKFILL_PERIOD)
-    sessions.track(stream_parquet(spark, LEDGER.path(data_dir), LEDGER.schema)).awaitTermination()
+    sessions = Sessions(sink, period=_PERIOD)
+    sales = _stream(spark, LEDGER, data_dir, "customer_id", "recorded_at", "amount")
+    sessions.track(sales).awaitTermination()
     return sessions.read().withColumn("revenue", as_double("revenue"))
 
 
 def stream_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair streamed transactions with the streamed corrections of the week after their entry."""
     sink = Sink(Database.scratch(spark, "stream_matches"), "quick_corrections")
-    ledger = stream_parquet(spark, LEDGER.path(data_dir), LEDGER.schema)
-    corrections = stream_parquet(spark, CORRECTIONS.path(data_dir), CORRECTIONS.schema)
-    match_corrections(ledger, corrections, sink, period=_BACKFILL_PERIOD).awaitTermination()
+    entries = _stream(spark, LEDGER, data_dir, "transaction_id", "recorded_at")
+    corrections = _stream(spark, CORRECTIONS, data_dir)
+    match_corrections(entries, corrections, sink, period=_PERIOD).awaitTermination()
     matches = sink.table().read()
     return matches.select("change_id", "recorded_at", "transaction_id", "changed_at", "is_deleted")
+
+
+def _stream(spark: SparkSession, table: Dataset, data_dir: str, *columns: str) -> DataFrame:
+    schema = table.read(spark, data_dir).select(*columns or "*").schema
+    return stream_history(spark, table.path(data_dir), schema, _BATCHES)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerdock.errors import EncodingError
-from ledgerdock.functions.csv_text import SINGLE_BYTE_ENCODINGS, decode_single_bytes
+from ledgerdock.functions.csv_text import (
+    SINGLE_BYTE_ENCODINGS,
+    as_single_bytes,
+    decode_single_bytes,
+)
 from ledgerdock.functions.sql import quote
+from ledgerdock.sources.verification import require_readable
 
 # RFC 4180, strictly. By default Spark escapes with backslashes, pads short records with nulls
-# and takes the first file's header for all files.
+# and takes the first file's header for all files. It counts fields only if it parses them all.
 _CSV_READ_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -18,6 +22,7 @@ _CSV_READ_OPTIONS = {
     "chartoescapequoteescaping": '"',
     "mode": "FAILFAST",
     "enforceschema": False,
+    "columnpruning": False,
 }
 
 # By default Spark trims values on the way out.
@@ -32,16 +37,23 @@ _CSV_WRITE_OPTIONS = {
 }
 
 
-def read_source(spark: SparkSession, path: str, format: str = "csv", **options) -> DataFrame:
+def read_source(
+    spark: SparkSession, path: str, format: str = "csv", verify: bool = True, **options
+) -> DataFrame:
     """Scan a file or folder in any format that Spark reads, with that reader's `options`.
 
     CSV is read as text under the names in its header, and an empty field is null. Reading fails
     on a record with a wrong field count and on files whose headers differ. Pass `multiLine=True`
     if quoted fields hold line breaks; Spark cannot split such files, so they should be many.
+
+    Spark would garble bytes of another encoding, and make two rows of a record with a line break,
+    without an error. So the files are first scanned by `require_readable`, unless `verify` is off.
     """
     if format.lower() != "csv":
         return spark.read.format(format).options(**options).load(str(path))
     options = _CSV_READ_OPTIONS | _lower_keys(options)
+    if verify:
+        require_readable(spark, path, **options)
     encoding = options["encoding"].lower()
     if encoding not in SINGLE_BYTE_ENCODINGS:
         return spark.read.options(**options).csv(str(path))
@@ -49,24 +61,24 @@ def read_source(spark: SparkSession, path: str, format: str = "csv", **options)
     return undecoded.selectExpr([_decoded(name, encoding) for name in undecoded.columns])
 
 
-def require_utf8(spark: SparkSession, path: str) -> None:
-    """Fail unless the text files at `path` are valid UTF-8, at the cost of one more scan.
-
-    Spark's CSV reader does not fail on other bytes; it turns them into U+FFFD.
-    """
-    invalid = spark.read.text(str(path)).where("NOT is_valid_utf8(value)")
-    if found := invalid.select("_metadata.file_path").first():
-        raise EncodingError(f"{found.file_path} is not valid UTF-8")
-
-
-def write_csv(df: DataFrame, path: str, **options) -> None:
-    """Export to a new folder of UTF-8 CSV files, each with a header and at most a million rows.
+def write_csv(df: DataFrame, path: str, substitute: str | None = None, **options) -> None:
+    """Export to a new folder of CSV files, each with a header and at most a million rows.
 
     Values are written in full, in the notation that `Formats()` reads. Null and empty text both
     become an empty field. To read it back, pass `multiLine=True` and a `lineSep` of LF.
+
+    The files are UTF-8 unless `encoding` is given. A character that windows-1251 lacks fails the
+    export, unless there is a `substitute` for it.
     """
-    text = df.selectExpr([f"string({quote(name)}) AS {quote(name)}" for name in df.columns])
-    text.write.options(**_CSV_WRITE_OPTIONS | _lower_keys(options)).csv(str(path))
+    options = _CSV_WRITE_OPTIONS | _lower_keys(options)
+    texts = {name: f"string({quote(name)})" for name in df.columns}
+    if (encoding := options.get("encoding", "").lower()) in SINGLE_BYTE_ENCODINGS:
+        options["encoding"] = "ISO-8859-1"
+        texts = {
+            name.encode(encoding).decode("latin-1"): as_single_bytes(text, encoding, substitute)
+            for name, text in texts.items()
+        }
+    df.selectExpr(*texts.values()).toDF(*texts).write.options(**options).csv(str(path))
 
 
 def _lower_keys(options: dict) -> dict:

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.csv_text import decode_text
+from ledgerdock.functions.csv_text import decode_part, ends_inside_quotes
 from ledgerdock.functions.sql import literal
+from ledgerdock.operators.ordered import OrderedGroups
 from ledgerdock.storage import materialize
 
 
@@ -19,34 +20,69 @@ class Landed(NamedTuple):
     records: DataFrame
 
 
-def land_csv_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Landed:
-    """Copy the non-empty lines of all files below `path` to the shared folder, and number them.
+def land_csv_files(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", separator: str = ","
+) -> Landed:
+    """Cut all files below `path` into records, which are stored in the shared folder.
 
-    Large files are read by many tasks, so each record must be on one line. A line that cannot be
-    decoded has a null raw_text, which an import finds malformed.
+    A large file is read by many tasks, also if its quoted fields hold line breaks. Its first
+    record is its header, and record_id counts the others from 1; empty lines between them are
+    skipped. A record that cannot be decoded has a null raw_text, which an import finds malformed.
     """
-    lines = (
-        spark.read.text(str(path), recursiveFileLookup=True)
-        .where("value != ''")
-        .selectExpr(
-            "_metadata.file_path AS file_id",
-            "_metadata.file_modification_time AS received_at",
-            "_metadata.file_block_start = 0 AS in_first_block",
-            "monotonically_increasing_id() AS record_id",
-            f"{decode_text('binary(value)', literal(encoding))} AS raw_text",
-        )
+    lines = read_lines(spark, path, recursiveFileLookup=True, lineSep="\n")
+    is_blank = F.expr("line IN ('', '\\r') AND NOT starts_inside")
+    numbered = with_quote_states(lines, separator).where(~is_blank)
+    numbered = numbered.with_running_sums(record_id=F.expr("bigint(NOT starts_inside)"))
+    lines = materialize(numbered.rows(), "lines")
+
+    record = ["file_id", "received_at", "record_id"]
+    is_whole = F.expr("NOT starts_inside AND NOT ends_inside")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line"))).line
+    joined = lines.where(~is_whole).groupBy(record).agg(F.array_join(in_order, "\n").alias("line"))
+    content = "substr(binary(line), 1, octet_length(line) - int(endswith(line, '\\r')))"
+    texts = lines.where(is_whole).select(joined.columns).union(joined)
+    texts = texts.selectExpr(*record, f"{decode_part(content, literal(encoding))} AS raw_text")
+    files = texts.where("record_id = 1").selectExpr(
+        "file_id",
+        "received_at",
+        "regexp_replace(file_id, '/[^/]*$', '') AS folder",
+        "raw_text AS header_line",
+    )
+    records = texts.where("record_id > 1").withColumn("record_id", F.col("record_id") - 1)
+    return Landed(materialize(files, "files"), records.drop("received_at"))
+
+
+def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Undecoded lines: file_id, received_at, line, and place, which orders a file's lines."""
+    return spark.read.load(str(path), format="text", **options).selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_modification_time AS received_at",
+        "value AS line",
+        "struct(_metadata.file_block_start, monotonically_increasing_id() AS row) AS place",
+    )
+
+
+def with_quote_states(
+    lines: DataFrame, separator: str = ",", quote: str = '"', escape: str = '"'
+) -> OrderedGroups:
+    """Add to `read_lines` whether each starts_inside and ends_inside a quoted field.
+
+    Each line is read both ways, as starting outside and inside. It then either keeps the state,
+    flips it, or sets it whatever it was. So the state is that of the last line that set it, and
+    the flips since, which running totals give without reading a file in sequence.
+    """
+    opens, stays = (
+        F.expr(ends_inside_quotes(text, separator, quote, escape))
+        for text in ("line", f"({literal(quote)} || line)")
     )
-    # Another scan might number the lines differently; writing them fixes the numbers.
-    lines = materialize(lines, "lines")
-    files = (
-        lines.where("in_first_block")
-        .groupBy("file_id", "received_at")
-        .agg(
-            F.expr("regexp_replace(file_id, '/[^/]*$', '') AS folder"),
-            F.expr("min_by(raw_text, record_id) AS header_line"),
-            F.expr("min(record_id) AS record_id"),
-        )
+    lines = lines.withColumns({"opens": opens, "stays": ~F.col("line").contains(quote) | stays})
+    # The state that a line sets, as it would have been before the file's first flip.
+    initial_state = F.expr("if(opens = stays, int(opens) + flips, NULL)")
+    starts_inside = F.expr("(zeroifnull(initial) + flips - int(opens AND NOT stays)) % 2 = 1")
+    return (
+        OrderedGroups.of(lines, ["file_id"], ["place"])
+        .with_running_sums(flips=F.expr("int(opens AND NOT stays)"))
+        .with_preceding("initial", initial_state)
+        .with_column("starts_inside", starts_inside)
+        .with_column("ends_inside", F.expr("if(starts_inside, stays, opens)"))
     )
-    files = materialize(files, "files")
-    records = lines.join(files, "record_id", "left_anti")
-    return Landed(files.drop("record_id"), records.select("file_id", "record_id", "raw_text"))

@@ -1,7 +1,10 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 Rows may arrive any time after they happened, so no watermark could ever clear a state store.
-These jobs keep their state in partitioned tables instead, and a micro-batch reads and writes only
-the partitions that its rows fall in. After a restart Spark delivers the last micro-batch again
-under the same id; each job is written so that this changes nothing.
+These jobs keep their state in partitioned tables instead. A micro-batch shuffles and writes about
+as many rows as it holds: stored rows are searched where they lie, and changes to them are
+appended, and folded in only once they make up a fixed share of what must be rewritten for them.
+
+After a restart Spark delivers the last micro-batch again under the same id; each job is written
+so that this changes nothing.
 """

@@ -1,23 +1,20 @@
-"""Loading streams: typed imports, dropping redelivered rows, and applying change feeds."""
+"""Loading streams: typed imports, and dropping redelivered rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerdock.functions.columns import as_schema
 from ledgerdock.functions.formats import Formats
-from ledgerdock.ingest.record_import import check_series
-from ledgerdock.operators.skew import join_lookup
+from ledgerdock.ingest.record_import import NO_ORIGIN, Origin, check_series
 from ledgerdock.session import run_together
 from ledgerdock.sources.series import CsvLayout, SplitFiles
 from ledgerdock.streaming.sink import BY_MICRO_BATCH, Sink, append_once
-from ledgerdock.tables.merge import append_missing, merge_changes, touched_rows
+from ledgerdock.tables.merge import append_missing
 from ledgerdock.tables.partitioning import Partitioning
-from ledgerdock.tables.table import add_missing_columns, load_rows
+from ledgerdock.tables.table import add_missing_columns
 
 
 def import_record_stream(
@@ -27,6 +24,7 @@ def import_record_stream(
     schema: StructType | str,
     layout: CsvLayout | None = None,
     formats: Formats | None = None,
+    origin: Origin = NO_ORIGIN,
 ) -> StreamingQuery:
     """Load streamed CSV records, read under the headers in the static `files`, as `schema`.
 
@@ -37,11 +35,12 @@ def import_record_stream(
     table, quarantine = sink.table(BY_MICRO_BATCH), sink.table(BY_MICRO_BATCH, "_quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = check_series(SplitFiles.of(files, batch, layout), columns, formats)
+        checked = check_series(SplitFiles.of(files, batch, layout), columns, formats, origin)
+        good, bad = checked.split()
         run_together(
             table.spark,
-            lambda: append_once(table, checked.good(), batch_id),
-            lambda: append_once(quarantine, checked.bad(), batch_id),
+            lambda: append_once(table, good, batch_id),
+            lambda: append_once(quarantine, bad, batch_id),
         )
 
     return sink.start(records, handle)
@@ -57,24 +56,3 @@ def deduplicate_stream(
     table = sink.table(Partitioning.by_period(time, period))
     add_missing_columns(table, rows.schema)
     return sink.start(rows, lambda batch, _: append_missing(table, batch, batch.columns))
-
-
-def merge_change_stream(
-    changes: DataFrame, sink: Sink, keys: Sequence[str], order: Sequence[str]
-) -> StreamingQuery:
-    """Merge changes that arrive in any order into the sink's existing table; see `merge_changes`.
-
-    All changes are kept in the companion table `_changes`, and each key in a micro-batch is
-    decided by all its changes so far. A late change thus cannot undo a newer one or a deletion.
-    """
-    table = sink.database.open_table(sink.name)
-    log = sink.table(table.partitioning, "_changes")
-    add_missing_columns(log, changes.schema)
-
-    def handle(batch: DataFrame, _: int) -> None:
-        load_rows(log, batch)
-        changed_keys = batch.select(*keys).distinct()
-        logged, _ = touched_rows(log, changed_keys)
-        merge_changes(table, join_lookup(logged, changed_keys, keys, "left_semi"), keys, order)
-
-    return sink.start(changes, handle)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerdock.operators.key_filter import split_by_keys
+from ledgerdock.operators.skew import find_hot_keys, join_crowded
+from ledgerdock.storage import materialize
 from ledgerdock.streaming.sink import BY_MICRO_BATCH, MICRO_BATCH, Sink, append_once, stamped
 from ledgerdock.tables.merge import append_missing, touched_rows
 from ledgerdock.tables.partitioning import Partitioning
@@ -32,41 +35,38 @@ def match_corrections(
     seen = sink.table(Partitioning.by_period("time", period), "_seen")
     add_missing_columns(seen, stamped(events, 0).schema)
     matches = sink.table(BY_MICRO_BATCH)
-    add_missing_columns(matches, _pairs(seen.read(), days).schema)
+    add_missing_columns(matches, stamped(_pairs(seen.read(), seen.read(), days), 0).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_missing(seen, stamped(batch, batch_id), batch.columns)
         batch_days = batch.selectExpr("date(time) AS day").distinct()
         in_reach = batch_days.selectExpr(f"explode(sequence(day - {days}, day + {days})) AS time")
         nearby, _ = touched_rows(seen, in_reach)
-        append_once(matches, _pairs(nearby, days).where(F.col(MICRO_BATCH) == batch_id), batch_id)
+        related = materialize(split_by_keys(nearby, batch, ["transaction_id"])[0], "related")
+        is_hot = find_hot_keys(related, ["transaction_id"])
+        is_new = F.col(MICRO_BATCH) == batch_id
+        of_new_entries = _pairs(related.where(is_new), related, days, is_hot)
+        of_old_entries = _pairs(related.where(~is_new), related.where(is_new), days, is_hot)
+        append_once(matches, of_new_entries.union(of_old_entries), batch_id)
 
     return sink.start(events, handle)
 
 
-def _pairs(events: DataFrame, days: int) -> DataFrame:
+def _pairs(
+    with_entries: DataFrame, with_changes: DataFrame, days: int, is_hot: Column | None = None
+) -> DataFrame:
+    """The matches of the entries among some events with the changes among others."""
     # A change lies in its entry's slot of `days` or the next. With the slot in the join key, an
-    # id that is used very often spreads over many tasks and meets only changes near in time.
-    # Neither side is aggregated, so adaptive execution can also split a single crowded slot.
+    # id that is used very often meets only changes near in time.
     slot = F.floor(F.unix_date(F.col("time").cast("date")) / days)
-    entries = events.where("change_id IS NULL").select(
-        "transaction_id",
-        slot.alias("slot"),
-        F.col("time").alias("recorded_at"),
-        F.col(MICRO_BATCH).alias("entry_seen"),
+    entries = with_entries.where("change_id IS NULL").select(
+        "transaction_id", slot.alias("slot"), F.col("time").alias("recorded_at")
     )
     own_and_previous = F.explode(F.array(slot, slot - 1))
-    changes = events.where("change_id IS NOT NULL").withColumn("slot", own_and_previous)
-    entered = F.col("recorded_at")
+    changes = with_changes.where("change_id IS NOT NULL").withColumn("slot", own_and_previous)
+    entered, changed = F.col("recorded_at"), F.col("time").alias("changed_at")
     return (
-        entries.join(changes, ["transaction_id", "slot"])
+        join_crowded(entries, changes, ["transaction_id", "slot"], is_hot)
         .where(F.col("time").between(entered, entered + F.lit(timedelta(days=days))))
-        .select(
-            "change_id",
-            "recorded_at",
-            "transaction_id",
-            F.col("time").alias("changed_at"),
-            "is_deleted",
-            F.greatest("entry_seen", MICRO_BATCH).alias(MICRO_BATCH),
-        )
+        .select("change_id", "recorded_at", "transaction_id", changed, "is_deleted")
     )

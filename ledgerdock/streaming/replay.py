@@ -2,60 +2,63 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerdock.errors import PlannedStop
 from ledgerdock.storage import intermediate_path, list_folder
+from ledgerdock.streaming.sink import Sink
 
-_STREAM_OPTIONS = {
-    "maxBytesPerTrigger": 2**40,
-    # By default Spark passes over files that are a week older than the newest it has seen.
-    "maxFileAge": "36500d",
-}
-_MAX_FILES_BEFORE_RESTART = 100
+# By default Spark passes over files that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
+FILES_PER_BATCH = 1_000
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, **options
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream a Parquet file, or the present and future files of a folder, where they lie."""
     folder, _, name = str(path).rpartition("/")
     if list_folder(spark, str(path)) == [name]:
         # Spark streams a single file only if a pattern names it.
-        path = f"{folder}/{_any_of([name])}"
-    return spark.readStream.schema(schema).options(**_STREAM_OPTIONS | options).parquet(str(path))
+        path = folder + "/{" + re.sub(r"[][{}*?,\\]", r"\\\g<0>", name) + "}"
+    options = {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**options).parquet(str(path))
 
 
-def replay_with_restart(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    start: Callable[[DataFrame], StreamingQuery],
-) -> None:
-    """Take a whole Parquet table through a job in two runs, as a rehearsal of its restart.
+def stream_history(
+    spark: SparkSession, path: str, schema: StructType | str, batches: int
+) -> DataFrame:
+    """Stream a stored table in about `batches` micro-batches, or more if it has very many files.
 
-    The first run sees only the table's first files. The second sees them all, and must tell from
-    its saved progress which are new. A table in a single file is first copied into several.
+    Spark streams whole files, so a table with too few is first copied into consecutive parts.
     """
-    files = _data_files(spark, path)
-    if len(files) < 2:
+    files = sum(not name.startswith(("_", ".")) for name in list_folder(spark, path))
+    if files < batches:
         rows = spark.read.schema(schema).parquet(path)
         path = intermediate_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", (rows.count() + 1) // 2).parquet(path)
-        files = _data_files(spark, path)
-    first_files = files[: min((len(files) + 1) // 2, _MAX_FILES_BEFORE_RESTART)]
-    for visible in (_any_of(first_files), "*"):
-        start(stream_parquet(spark, path, schema, pathGlobFilter=visible)).awaitTermination()
+        in_order = rows.selectExpr("*", "_metadata.row_index AS _place")
+        in_order.repartitionByRange(batches, "_place").drop("_place").write.parquet(path)
+    files_per_batch = min(max(math.ceil(files / batches), 1), FILES_PER_BATCH)
+    return stream_parquet(spark, path, schema, files_per_batch)
 
 
-def _data_files(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in list_folder(spark, path) if not name.startswith(("_", "."))]
+def run_with_restart(start: Callable[[Sink], StreamingQuery], sink: Sink, stop_after: int) -> None:
+    """Rehearse a job's restart: break it off after `stop_after` micro-batches, then finish it.
 
-
-def _any_of(names: Sequence[str]) -> str:
-    """A glob that matches exactly these names."""
-    return "{" + ",".join(re.sub(r"[][{}*?,\\]", r"\\\g<0>", name) for name in names) + "}"
+    The second run must tell from the saved progress what is still to do.
+    """
+    try:
+        start(replace(sink, stop_at_batch=stop_after)).awaitTermination()
+    except StreamingQueryException as error:
+        if PlannedStop.__name__ not in str(error):
+            raise
+    start(sink).awaitTermination()

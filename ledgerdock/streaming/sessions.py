@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerdock.analytics.revenue import add_up_totals
 from ledgerdock.functions.measures import epoch_seconds
-from ledgerdock.streaming.sink import Sink, fold_once
+from ledgerdock.operators.key_filter import split_by_keys
+from ledgerdock.streaming.sink import BY_MICRO_BATCH, MICRO_BATCH, Sink, append_once, stamped
+from ledgerdock.tables.merge import rewrite_touched
 from ledgerdock.tables.partitioning import PERIOD, Partitioning, period_start
-from ledgerdock.tables.table import add_missing_columns
+from ledgerdock.tables.table import Table, add_missing_columns
 
 _COLUMNS = (
     "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "n_transactions bigint, revenue decimal(38,2)"
+    f"n_transactions bigint, revenue decimal(38,2), {PERIOD} date, {MICRO_BATCH} bigint"
 )
 
 
@@ -28,11 +31,15 @@ class Sessions:
     A pause of exactly `max_pause` continues a session, and a late row can join two into one.
     Sessions are stored cut at the end of each `period`, so that a row affects only its own
     partition, and are joined again when they are read.
+
+    A micro-batch only appends its own sessions to the companion table `_recent`, which `read`
+    takes into account. They are folded into the table once they reach `fold_share` of its rows.
     """
 
     sink: Sink
     max_pause: timedelta = timedelta(minutes=30)
     period: str = "day"
+    fold_share: float = 0.5
 
     def __post_init__(self) -> None:
         if self.max_pause < timedelta(seconds=1):
@@ -40,8 +47,7 @@ class Sessions:
 
     def track(self, ledger: DataFrame) -> StreamingQuery:
         """Start taking in a stream of transactions; those without a customer are left out."""
-        table = self.sink.table(Partitioning.by_period("session_start", self.period))
-        add_missing_columns(table, _COLUMNS)
+        table, recent = self._tables()
         instants = ledger.where("customer_id IS NOT NULL").selectExpr(
             "customer_id",
             "recorded_at AS session_start",
@@ -50,22 +56,41 @@ class Sessions:
             "amount AS revenue",
             f"{period_start('recorded_at', self.period)} AS {PERIOD}",
         )
-        return self.sink.start(instants, fold_once(table, self._fold))
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            append_once(recent, self._fold(batch), batch_id)
+            stored_rows, pending = _pending(table, recent)
+            if pending.count() > self.fold_share * stored_rows:
+                rewrite_touched(
+                    table, pending, lambda rows: stamped(self._fold(rows, pending), batch_id)
+                )
+
+        return self.sink.start(instants, handle)
 
     def read(self) -> DataFrame:
         """The sessions so far: customer_id, session_start, session_end, n_transactions, revenue."""
         pause = f"INTERVAL {self.max_pause.total_seconds():f} SECONDS"
         before = period_start(f"session_start - {pause}", self.period)
         after = period_start(f"session_end + {pause}", self.period)
-        spans = self.sink.table().read()
+        table, recent = self._tables()
+        _, pending = _pending(table, recent)
+        affected, others = split_by_keys(table.read(), pending, ["customer_id", PERIOD])
+        spans = self._fold(affected, pending).unionByName(others.drop(MICRO_BATCH))
         rejoined = self._join_spans(spans.where(f"{before} != {after}"), "customer_id")
         return spans.where(f"{before} = {after}").select(rejoined.columns).unionByName(rejoined)
 
-    def _fold(self, stored: DataFrame, instants: DataFrame) -> DataFrame:
+    def _tables(self) -> tuple[Table, Table]:
+        by_period = Partitioning.by_period("session_start", self.period)
+        tables = self.sink.table(by_period), self.sink.table(BY_MICRO_BATCH, "_recent")
+        for table in tables:
+            add_missing_columns(table, _COLUMNS)
+        return tables
+
+    def _fold(self, *parts: DataFrame) -> DataFrame:
         # Spans that start in one slot of max_pause always share a session. Reducing each slot to
         # one row leaves even the busiest customer no more rows than the period has slots.
         slot = F.floor(epoch_seconds("session_start") / int(self.max_pause.total_seconds()))
-        slots = _merge_spans(stored.unionByName(instants), "customer_id", PERIOD, slot)
+        slots = _merge_spans(reduce(DataFrame.unionByName, parts), "customer_id", PERIOD, slot)
         return self._join_spans(slots, "customer_id", PERIOD)
 
     def _join_spans(self, spans: DataFrame, *keys: str) -> DataFrame:
@@ -77,6 +102,12 @@ class Sessions:
         return _merge_spans(numbered, *keys, "number").drop("number")
 
 
+def _pending(table: Table, recent: Table) -> tuple[int, DataFrame]:
+    """The table's number of rows, and the recent sessions since the last that were folded in."""
+    rows, folded_up_to = table.read().agg(F.count("*"), F.max(MICRO_BATCH)).first()
+    return rows, recent.read().where(F.col(MICRO_BATCH) > (folded_up_to if rows else -1))
+
+
 def _merge_spans(spans: DataFrame, *keys: Column | str) -> DataFrame:
     return spans.groupBy(*keys).agg(
         F.min("session_start").alias("session_start"),

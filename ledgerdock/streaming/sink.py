@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerdock.errors import ConfigurationError
+from ledgerdock.errors import ConfigurationError, PlannedStop
 from ledgerdock.tables.database import Database
 from ledgerdock.tables.merge import rewrite_touched
 from ledgerdock.tables.partitioning import Partitioning
@@ -25,12 +25,14 @@ class Sink:
     """The table `name` in a database, with its companion tables and checkpoint beside it.
 
     Starting a job with the same sink again continues it. With an `interval`, such as "1 minute",
-    the job keeps running; without one it takes in what has arrived and stops.
+    the job keeps running; without one it takes in what has arrived and stops. For a restart drill,
+    `stop_at_batch` makes the job fail with PlannedStop when it reaches that micro-batch.
     """
 
     database: Database
     name: str
     interval: str | None = None
+    stop_at_batch: int | None = None
 
     def table(self, partitioning: Partitioning | None = None, suffix: str = "") -> Table:
         """The job's table, or a companion; on the first start it is declared without columns."""
@@ -38,9 +40,15 @@ class Sink:
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call `handle` with each micro-batch and its id, from where the last run stopped."""
+
+        def handle_or_stop(batch: DataFrame, batch_id: int) -> None:
+            if batch_id == self.stop_at_batch:
+                raise PlannedStop(f"at micro-batch {batch_id}")
+            handle(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.database.path}/{self.name}.checkpoint"
-        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(handle_or_stop).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -63,8 +71,8 @@ def fold_once(
 ) -> Callable[[DataFrame, int], None]:
     """A handler that replaces the partitions a micro-batch touches by `fold(stored, batch)`.
 
-    A partition that already bears the micro-batch's id takes in none of its rows, so a retry is
-    right even if the first try replaced only some partitions.
+    A partition that already bears the micro-batch's id takes in none of its rows, so a retry
+    changes nothing. This suits tables that stay small, such as totals by day.
     """
     add_missing_columns(table, f"{MICRO_BATCH} bigint")
     partition = table.partitioning.value()

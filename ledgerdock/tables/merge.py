@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.columns import column
-from ledgerdock.functions.sql import quote
-from ledgerdock.operators.skew import join_lookup
+from ledgerdock.operators.key_filter import split_by_keys, without_keys
 from ledgerdock.storage import materialize
-from ledgerdock.tables.table import Table, append_rows, load_rows, replace_partitions
+from ledgerdock.tables.table import Table, append_rows, load_rows, replace_partitions, settle
 
 
 def latest_per_key(
@@ -24,7 +23,7 @@ def latest_per_key(
     """
     last = F.max(_ordered_row(df, keys, order)).alias("_row")
     counts = [(F.count("*") - 1).alias(others_as)] if others_as else []
-    picked = df.groupBy(*map(quote, keys)).agg(last, *counts)
+    picked = df.groupBy(*map(column, keys)).agg(last, *counts)
     return picked.select(*_unpacked(df, keys), *([others_as] if others_as else []))
 
 
@@ -42,16 +41,21 @@ def merge_changes(
     same feed again changes nothing. A table's partitions must follow from the keys alone.
     """
     deciding = materialize(latest_per_key(changes, keys, order), "changes")
-    stored_names = table.schema.fieldNames()
-    replacements = deciding.where(~column(deleted).eqNullSafe(True)).select(
-        [quote(name) for name in deciding.columns if name in stored_names]
+    return rewrite_touched(
+        table, deciding.select(*keys), lambda stored: apply_changes(stored, deciding, keys, deleted)
     )
 
-    def merged(stored: DataFrame) -> DataFrame:
-        untouched = join_lookup(stored, deciding.select(*keys), keys, "left_anti")
-        return untouched.unionByName(replacements, allowMissingColumns=True)
 
-    return rewrite_touched(table, deciding.select(*keys), merged)
+def apply_changes(
+    rows: DataFrame, deciding: DataFrame, keys: Sequence[str], deleted: str = "is_deleted"
+) -> DataFrame:
+    """`rows` as `merge_changes` would leave them, given one deciding change per key."""
+    replacements = deciding.where(~column(deleted).eqNullSafe(True)).select(
+        [column(name) for name in deciding.columns if name in rows.columns]
+    )
+    untouched = without_keys(rows, deciding.select(*keys), keys)
+    changed = untouched.unionByName(replacements, allowMissingColumns=True)
+    return changed.select(*map(column, rows.columns))
 
 
 def upsert_rows(
@@ -65,7 +69,7 @@ def upsert_rows(
     """
     names = [name for name in updates.columns if name not in keys]
     deciding = latest_per_key(updates, keys, order).select(
-        *keys, F.struct(*map(quote, names)).alias("_new"), F.struct(*order).alias("_version")
+        *keys, F.struct(*map(column, names)).alias("_new"), F.struct(*order).alias("_version")
     )
 
     def upserted(stored: DataFrame) -> DataFrame:
@@ -86,16 +90,17 @@ def append_missing(
 
     Running it again, even after a write that broke off halfway, never doubles a row. Only the
     partitions that the keys fall in are searched, so partitions must follow from the keys alone.
+    Of their rows, hardly any are shuffled that do not match.
     """
-    key_columns = [quote(key) for key in keys]
-    stored, partitions = touched_rows(table, rows.selectExpr(key_columns))
-    known = stored.selectExpr(*key_columns, "true AS _is_stored")
+    key_columns = [column(key) for key in keys]
+    stored, partitions = touched_rows(table, rows.select(key_columns))
+    known, _ = split_by_keys(stored.select(key_columns), rows, keys)
     aggregates = [F.count("_is_stored").alias("_stored")]
     if len(rows.columns) > len(keys):
         aggregates.append(F.min(_ordered_row(rows, keys, order)).alias("_row"))
-    both = rows.unionByName(known, allowMissingColumns=True)
+    both = rows.unionByName(known.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
     missing = both.groupBy(key_columns).agg(*aggregates).where("_stored = 0")
-    return append_rows(table, missing.selectExpr(_unpacked(rows, keys)), partitions)
+    return append_rows(table, missing.select(_unpacked(rows, keys)), partitions)
 
 
 def rewrite_touched(
@@ -117,14 +122,16 @@ def touched_rows(table: Table, incoming: DataFrame) -> tuple[DataFrame, list | N
     """The stored rows of the partitions that `incoming` falls in, and those partitions, if any."""
     if table.partitioning is None:
         return table.read(), None
+    settle(table)
     partitions = table.partitioning.touched_by(incoming)
     return table.read().where(table.partitioning.among(partitions)), partitions
 
 
 def _ordered_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     others = [name for name in df.columns if name not in (*keys, *order)]
-    return F.struct(*map(quote, (*order, *others)))
+    return F.struct(*map(column, (*order, *others)))
 
 
-def _unpacked(df: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [quote(name) if name in keys else f"_row.{quote(name)}" for name in df.columns]
+def _unpacked(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    row = F.col("_row")
+    return [column(name) if name in keys else row[name].alias(name) for name in df.columns]

@@ -3,8 +3,9 @@
 A table is an ordinary external Parquet table in Spark's catalog, so any SQL can use it. Its
 files lie in a version folder below the table's path. An overwrite fills a new version folder and
 then points the catalog at it: it may read the rows it replaces, and if it fails they are still
-there. The arguments of `create_table` are kept beside the versions, so that a later application
-can open the table even if its catalog was not persistent. One writer per table is assumed.
+there. Partitions are replaced in the same way, as `revisions` describes. The arguments of
+`create_table` are kept beside the versions, so that a later application can open the table even
+if its catalog was not persistent. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -15,15 +16,15 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerdock.errors import SchemaError, TableExistsError, TableNotFoundError
 from ledgerdock.functions.columns import as_schema
 from ledgerdock.functions.convert import always_fits, type_name
-from ledgerdock.functions.sql import literal, quote, typed_literal
+from ledgerdock.functions.sql import literal, quote
 from ledgerdock.storage import list_folder, make_folder, read_text, write_text
 from ledgerdock.tables.partitioning import Partitioning
+from ledgerdock.tables.revisions import Revisions
 
 _DECLARATION_FILE = "_declaration.json"
 _OVERWRITE_DONE_FILE = "_complete"
@@ -65,21 +66,11 @@ class Table:
             raise TableNotFoundError(f"{self.name} has no columns yet; import data into it first")
         return self.spark.table(self.sql_name)
 
-    def snapshot(self) -> DataFrame:
-        """The rows stored now, whatever is appended or overwritten before they are read.
-
-        Replacing a partition does remove its files, so this is for tables without partitions.
-        """
-        if self.partitioning:
-            raise ValueError(f"{self.name} is partitioned and has no snapshots")
-        rows = self.read()
-        files = rows.inputFiles()
-        return self.spark.read.schema(rows.schema).parquet(*files) if files else rows.where("false")
-
     def retired_folders(self) -> list[str]:
-        """Version folders left by overwrites, for a retention job to delete once nobody reads."""
+        """The folders of replaced rows, for a retention job to delete once nobody reads them."""
         current = self.location.rpartition("/")[2]
-        return [version for version in _versions(self) if not version.endswith(current)]
+        retired = [version for version in _versions(self) if not version.endswith(current)]
+        return retired + _revisions(self).retired_folders() if self.partitioning else retired
 
 
 def quote_table_name(name: str) -> str:
@@ -131,6 +122,7 @@ def open_table(spark: SparkSession, name: str, path: str) -> Table:
         # A writer may have died between storing a partition and telling the catalog.
         if partitioning:
             spark.catalog.recoverPartitions(table.sql_name)
+            _revisions(table).register_all()
         spark.catalog.refreshTable(table.sql_name)
     return table
 
@@ -146,7 +138,7 @@ def add_missing_columns(table: Table, schema: StructType | str) -> StructType:
     if not missing:
         return current
     if current:
-        table.spark.sql(f"ALTER TABLE {table.sql_name} ADD COLUMNS ({missing.toDDL()})")
+        table.spark.sql(f"ALTER TABLE {table.sql_name} ADD COLUMNS ({_definitions(missing)})")
     else:
         _register(table, missing, _versions(table)[0])
         table.spark.sql(f"DROP VIEW {_reservation(table.name)}")
@@ -168,6 +160,7 @@ def load_rows(table: Table, df: DataFrame, mode: str = "append") -> DataFrame:
 
 def append_rows(table: Table, df: DataFrame, partitions: Sequence | None = None) -> DataFrame:
     """The append of `load_rows`. Naming the `partitions` that the rows go to may save a shuffle."""
+    settle(table)
     _for_table(table, df, partitions).write.insertInto(table.sql_name)
     return _reread(table)
 
@@ -175,21 +168,17 @@ def append_rows(table: Table, df: DataFrame, partitions: Sequence | None = None)
 def replace_partitions(table: Table, df: DataFrame, partitions: Sequence) -> DataFrame:
     """Make `df`, whose rows all belong to `partitions`, their new content; returns all rows.
 
-    `df` may read the partitions that it replaces. Nothing changes until all tasks have
-    succeeded. Spark then swaps the partitions in one by one, so a retry after a crash must allow
-    for finding some old and some new.
+    `df` may read the partitions that it replaces. Whenever the application dies, `open_table`
+    afterwards finds either all of them replaced or none.
     """
-    in_partitions = table.partitioning.among(partitions)
-    old_files = set(table.read().where(in_partitions).inputFiles())
-    _for_table(table, df, partitions).write.insertInto(table.sql_name, overwrite=True)
-
-    # Spark leaves a partition as it is when there are no rows for it.
-    stored = _reread(table).where(in_partitions)
-    if old_files and (left_over := old_files.intersection(stored.inputFiles())):
-        is_old = F.col("_metadata.file_name").isin([path.rpartition("/")[2] for path in left_over])
-        for partition in table.partitioning.touched_by(stored.where(is_old)):
-            _empty_partition(table, partition)
-    return table.read()
+    _revisions(table).commit(_for_table(table, df, partitions), partitions)
+    return _reread(table)
+
+
+def settle(table: Table) -> None:
+    """Finish a replacement of partitions that was decided, but broke off in the catalog."""
+    if table.partitioning:
+        _revisions(table).finish()
 
 
 def require_load_mode(mode: str) -> None:
@@ -204,13 +193,12 @@ def _reread(table: Table) -> DataFrame:
     return table.read()
 
 
-def _empty_partition(table: Table, partition: object) -> None:
-    name = table.partitioning.column
-    nulls = ", ".join("NULL" for field in table.schema if field.name != name)
-    table.spark.sql(
-        f"INSERT OVERWRITE {table.sql_name} PARTITION ({quote(name)} = {typed_literal(partition)}) "
-        f"SELECT {nulls} WHERE false"
-    )
+def _revisions(table: Table) -> Revisions:
+    return Revisions(table, f"{table.path}/{table.location.rpartition('/')[2]}")
+
+
+def _definitions(schema: StructType) -> str:
+    return ", ".join(f"{quote(field.name)} {type_name(field.dataType)}" for field in schema)
 
 
 def _new_columns(current: StructType, offered: StructType) -> StructType:
@@ -254,13 +242,10 @@ def _register(table: Table, schema: StructType, location: str) -> None:
     layout = ""
     if schema and table.partitioning:
         schema = table.partitioning.extend(schema)
-        layout = (
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({quote(table.partitioning.column)})"
-        )
+        layout = f"PARTITIONED BY ({quote(table.partitioning.column)})"
     make_folder(table.spark, location)
     if schema:
-        definition = f"({schema.toDDL()}) USING parquet {layout} LOCATION {literal(location)}"
+        definition = f"({_definitions(schema)}) USING parquet {layout} LOCATION {literal(location)}"
         table.spark.sql(f"CREATE TABLE {table.sql_name} {definition}")
     else:
         table.spark.sql(f"CREATE VIEW {_reservation(table.name)} AS SELECT 1 AS reserved")
@@ -272,8 +257,10 @@ def _register_again(table: Table, declared: StructType) -> None:
     complete = [version for version in later if _OVERWRITE_DONE_FILE in list_folder(spark, version)]
     location = max(complete, default=first)
     stored = StructType()
-    if spark.read.load(location, format="binaryFile", recursiveFileLookup=True).inputFiles():
-        stored = spark.read.parquet(location, mergeSchema=True, recursiveFileLookup=True).schema
+    folders = [location, *Revisions(table, location).folders_in_use()]
+    files = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+    if not files.select("path").isEmpty():
+        stored = spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True).schema
     _register(table, StructType([*declared, *_new_columns(declared, stored)]), location)
 
 

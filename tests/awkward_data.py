@@ -59,6 +59,7 @@ HEADERS = [
     "transaction_id,,customer_id,amount",
     "amount",
     "",
+    "transaction_id,amount,fee ${usd},${env:HOME},_file_id,_record_id, file ",
 ]
 UPLOAD_HEADERS = [
     ["customer_id", "customer_name", "nation_id", "balance", "segment"],
@@ -68,6 +69,7 @@ UPLOAD_HEADERS = [
     ["customer_id", "город", "ГОРОД"],
     ["customer_id", "", "segment"],
     ["customer_id"],
+    ["customer_id", "segment", "fee ${usd}", "${env:HOME}", "_file_id", "_record_id"],
 ]
 CLAIMS_AND_CODECS = [(None, "utf-8"), ("UTF-8", "utf-8-sig"), ("windows-1251", "windows-1251")]
 
@@ -219,7 +221,7 @@ def _updates(random: Random, ledger: list[tuple]) -> list[tuple]:
 def _text_for(random: Random, name: str, odd_share: float) -> str:
     """A field for a column, which with the given chance is hard to read or unreadable."""
     name = name.strip().lower()
-    if name.endswith("_id"):
+    if name in ("transaction_id", "customer_id", "nation_id"):
         usual, odd = str(random.choice([HOT_CUSTOMER, random.randrange(40)])), ODD_IDS
     elif name == "transaction_date":
         usual, odd = _day(random).isoformat(), ODD_DATES

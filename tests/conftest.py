@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # `work_of` reads the figures of past stages, which Spark would soon forget.
+        "spark.ui.retainedStages": "1000000",
         "spark.driver.memory": "6g",
     }
     session = build_session("tests", "local[*]", settings)

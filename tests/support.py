@@ -6,7 +6,9 @@ import math
 import os
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,8 @@ AS_IF_LARGE = {
 
 def sample_data(scale: str) -> str:
     """The folder of the generated tables of one scale, such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -51,6 +55,32 @@ def after_restart(database: Database) -> Database:
     return Database.at(database.spark, f"restarted_{uuid.uuid4().hex}", database.path)
 
 
+@dataclass
+class Work:
+    """What some Spark jobs did together."""
+
+    jobs: int = 0
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    written_rows: int = 0
+
+
+@contextmanager
+def work_of(spark: SparkSession) -> Iterator[Work]:
+    """Count the work of all jobs that run within the block, in any thread."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    scheduler = context.dagScheduler()
+    first_job, first_stage = scheduler.nextJobId(), scheduler.nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    work.jobs = scheduler.nextJobId() - first_job
+    for stage_id in range(first_stage, scheduler.nextStageId()):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        work.shuffled_rows += stage.shuffleWriteRecords()
+        work.shuffled_bytes += stage.shuffleWriteBytes()
+        work.written_rows += stage.outputRecords()
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the given rows that needs no Python workers to be read."""
     columns = StructType.fromDDL(schema)

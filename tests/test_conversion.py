@@ -111,8 +111,9 @@ def test_a_summary_tells_whether_values_convert(spark):
     values = frame(spark, "column_name string, value string", zip(texts, texts))
     names = ["boolean", "bigint", "decimal(18,2)", "decimal(38,0)", "date", "timestamp_ntz"]
     disagreements = [
-        f"{all_fit(target)} != ({parse_text('column_name', target, Formats())} IS NOT NULL)"
-        for target in map(DataType.fromDDL, names)
+        f"{all_fit(literal(name.upper()))} != "
+        f"({parse_text('column_name', DataType.fromDDL(name), Formats())} IS NOT NULL)"
+        for name in names
     ]
     assert summarize_values(values, []).where(" OR ".join(disagreements)).collect() == []
 

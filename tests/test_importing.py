@@ -16,12 +16,16 @@ from ledgerdock import (
     check_ready,
     derive_columns,
     import_table,
+    load_rows,
     read_source,
     require_utf8,
     write_csv,
 )
-from ledgerdock.errors import EncodingError, RejectedRowsError, SchemaError
+from ledgerdock.errors import EncodingError, QuotingError, RejectedRowsError, SchemaError
+from ledgerdock.ingest.quarantine import Leniency, PartialImport
 from ledgerdock.ingest.table_import import import_new_rows
+from ledgerdock.plans.deliveries import report_on_local_files
+from ledgerdock.storage import materialize
 from tests.awkward_data import TEXTS
 from tests.support import bag, frame
 
@@ -72,6 +76,80 @@ def test_a_file_in_another_encoding_can_be_caught_before_the_import(spark, csv_f
         require_utf8(spark, tmp_path)
 
 
+def test_another_encoding_is_refused_before_the_table_changes(database, csv_file):
+    table = database.create_table("t")
+    with pytest.raises(EncodingError, match="data.csv is not valid UTF-8"):
+        import_table(table, csv_file("id,name\n1,Иван\n", encoding="windows-1251"))
+    assert not table.has_columns
+
+
+def test_a_quoted_line_break_needs_the_option_for_it(database, csv_file):
+    table, path = database.create_table("t"), csv_file('id,note\n1,"call back\nMonday, 9am"\n')
+    with pytest.raises(QuotingError, match="multiLine"):
+        import_table(table, path)
+    assert not table.has_columns
+    assert import_table(table, path, multiLine=True).collect() == [(1, "call back\nMonday, 9am")]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_cut_off_file_is_refused_and_a_stray_quote_is_not(database, csv_file, multi_line):
+    table = database.create_table("t")
+    with pytest.raises(QuotingError, match="cut.csv"):
+        import_table(table, csv_file('id;note\n1;"a\nb', "cut.csv"), sep=";", multiLine=multi_line)
+    assert not table.has_columns
+    rows = import_table(table, csv_file('id;note\n1;5" disk\n'), sep=";", multiLine=multi_line)
+    assert rows.collect() == [(1, '5" disk')]
+
+
+@pytest.mark.parametrize("columns", [[], ["id"], ["id", "a"]])
+def test_field_counts_are_checked_whichever_columns_are_read(spark, csv_file, columns):
+    source = read_source(spark, csv_file("id,a,b\n1,2,3,4\n"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        source.select(columns).collect()
+
+
+def test_names_that_look_like_variables_stay_as_they_are(database, csv_file):
+    table = database.create_table("t")
+    import_table(table, csv_file("fee ${usd},${env:HOME}\n1.5,a\n"))
+    import_table(table, csv_file("FEE ${usd},'`${x}\n2,b\n", "second.csv"))
+    assert table.schema.fieldNames() == ["fee ${usd}", "${env:HOME}", "'`${x}"]
+    assert bag(table.read()) == bag([(Decimal("1.5"), "a", None), (2, None, "b")])
+
+
+def test_an_export_in_a_single_byte_encoding_loses_nothing_unasked(spark, tmp_path):
+    rows = frame(spark, "`имя` string", [("Ёж № 1 🧾é",)]).coalesce(1)
+    with pytest.raises(Exception, match="not windows-1251"):
+        write_csv(rows, tmp_path / "strict", encoding="windows-1251")
+    write_csv(rows, tmp_path / "lossy", substitute="?", encoding="windows-1251")
+    (file,) = (tmp_path / "lossy").glob("*.csv")
+    assert file.read_text("windows-1251") == "имя\nЁж № 1 ??\n"
+
+
+def test_a_senders_files_go_all_the_way_to_the_report(database, csv_file):
+    sales = 'клиент;дата;сумма;приоритет;примечание\n7;31.01.2020;-7 040,50;1-А;"a;\nб"\n8;;1,25;;\n'
+    paths = [
+        csv_file(sales, "sales.csv", "windows-1251"),
+        csv_file("клиент;сегмент\n7;РОЗНИЦА\n", "customers.csv", "windows-1251"),
+    ]
+    assert bag(report_on_local_files(database, *paths)) == bag(
+        [("РОЗНИЦА", "1-А", 2020, 1, 1, -7040.5, 4), (None, None, None, 1, 1, 1.25, None)]
+    )
+
+
+def test_a_retry_that_broke_off_moves_no_row_twice(spark, database):
+    table = database.create_table("t", "row_id bigint, amount decimal(18,2), note string")
+    rows = PartialImport(table, database.create_table("q"), "row_id")
+    staged = [(1, "1.5", " a "), (2, " 2,5 ", " n/a"), (3, "n/a", "n/a"), (4, "1,500", None)]
+    rows.load(frame(spark, "row_id bigint, amount string, note string", staged))
+    quarantined = materialize(rows.quarantine.read(), "test")
+    leniency = Leniency(trim=True, null_texts=["n/a"], comma_decimals=2)
+    assert rows.retry(leniency) == 2
+    load_rows(rows.quarantine, quarantined, "overwrite")
+    assert [rows.retry(leniency) for _ in range(2)] == [2, 0]
+    assert bag(table.read()) == bag([(1, 1.5, " a "), (2, 2.5, " n/a"), (3, None, "n/a")])
+    assert rows.quarantine.read().collect() == [(4, "1,500", None, ["amount"])]
+
+
 def test_local_formats_are_inferred_and_converted(database, csv_file):
     path = csv_file(
         "transaction_id;customer_id;transaction_date;amount;receipt;note\n"
@@ -132,7 +210,7 @@ def test_a_folder_with_differing_headers_fails(spark, csv_file, tmp_path):
         read_source(spark, tmp_path).collect()
 
 
-@pytest.mark.parametrize("header", ["id,ID ", "имя,customer_name", "id, ", "id,${a}"])
+@pytest.mark.parametrize("header", ["id,ID ", "имя,customer_name", "id, "])
 def test_unusable_names_are_refused(database, csv_file, header):
     table = database.create_table("t")
     with pytest.raises(SchemaError):

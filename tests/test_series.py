@@ -6,21 +6,22 @@ import csv
 import io
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerdock import Formats, load_rows
+from ledgerdock import Database, Formats, load_rows
 from ledgerdock.errors import ControlTotalError, SchemaError
 from ledgerdock.ingest.file_import import import_files, import_files_inferring_types
 from ledgerdock.ingest.headers import read_folder
-from ledgerdock.ingest.record_import import import_records, require_control_total
+from ledgerdock.ingest.record_import import Origin, import_records, require_control_total
 from ledgerdock.plans.imports.jobs import import_inferred_series
 from ledgerdock.sources.datasets import CSV_FILES, CSV_RECORDS
 from ledgerdock.sources.landing import land_csv_files
 from ledgerdock.sources.series import CsvLayout, SplitFiles, WholeFiles
-from tests.support import bag, frame, sample_data, session_with
+from tests.support import AS_IF_LARGE, bag, frame, sample_data, session_with, work_of
 
 
 def exports(spark, *files: list[str]):
@@ -110,14 +111,14 @@ def test_a_refused_file_adds_neither_rows_nor_columns(spark, database):
     )
     table, log = database.create_table("t", "id bigint"), database.create_table("log")
     import_files(table, series, log)
-    assert table.schema.fieldNames() == ["id", "kept"]
-    assert bag(table.read()) == bag([(7, "a")])
+    assert table.schema.fieldNames() == ["id", "${env:home}", "kept"]
+    assert bag(table.read()) == bag([(6, "a", None), (7, None, "a")])
     assert log.read().orderBy("file_id").drop("file_id").collect() == [
         ("rejected", 2, ["id"]),
         ("malformed", 2, []),
         ("undecodable", 0, []),
         ("bad_header", 1, []),
-        ("bad_header", 1, []),
+        ("loaded", 1, []),
         ("loaded", 1, []),
     ]
 
@@ -154,7 +155,7 @@ def test_large_files_are_landed_block_by_block(spark, database, tmp_path):
     in_small_blocks = session_with(spark, {"spark.sql.files.maxPartitionBytes": "512"})
     series = SplitFiles.of(*land_csv_files(in_small_blocks, tmp_path))
     table, quarantine = database.create_table("t", "id bigint"), database.create_table("q")
-    assert list(import_records(table, series, quarantine)) == ["note"]
+    assert list(import_records(table, series, quarantine)) == ["note", "_file_id"]
     assert sorted(row.id for row in table.read().collect()) == list(range(501))
     records = quarantine.read().where("record_id IS NOT NULL")
     assert bag(records.select("raw_text", "reason")) == bag(
@@ -162,6 +163,66 @@ def test_large_files_are_landed_block_by_block(spark, database, tmp_path):
     )
 
 
+def test_quoted_line_breaks_survive_the_borders_of_blocks(spark, database, tmp_path):
+    notes = ["plain", '5" disk', "a\n\n" * 300, '",\r\n"', "\ufeffx\n1,y", "lone\rcr"] * 20
+    fields = [note if "disk" in note else '"' + note.replace('"', '""') + '"' for note in notes]
+    body = "".join(f"{number},{field}\n\n" for number, field in enumerate(fields, 1))
+    (tmp_path / "a.csv").write_bytes(f'id,note\n{body}bad,"x\ny"\n'.encode())
+    session = session_with(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "512"})
+    series = SplitFiles.of(*land_csv_files(session, tmp_path))
+    table, quarantine = database.create_table("t", "id bigint"), database.create_table("q")
+    import_records(table, series, quarantine, origin=Origin(record_column="place"))
+    assert bag(table.read()) == bag((n, note, n) for n, note in enumerate(notes, 1))
+    assert bag(quarantine.read().select("record_id", "raw_text")) == bag([(121, 'bad,"x\ny"')])
+    require_control_total(series.records, table, quarantine)
+
+
+def test_no_header_name_is_reserved(spark, database):
+    series = SplitFiles.of(*exports(spark, ["_file_id,_record_id,fee ${usd}", "a,b,c"]))
+    table, quarantine = database.create_table("t"), database.create_table("q")
+    with pytest.raises(SchemaError, match="another name"):
+        import_records(table, series, quarantine, origin=Origin("_file_id"))
+    import_records(table, series, quarantine, origin=Origin("from_file"))
+    assert table.read().first().asDict() == {
+        "_file_id": "a",
+        "_record_id": "b",
+        "fee ${usd}": "c",
+        "from_file": 0,
+    }
+
+
+def test_a_very_wide_file_stops_no_other(spark, database):
+    wide = [",".join(f"c{n}" for n in range(4_100)), ",".join(["x"] * 4_100)]
+    table, quarantine = database.create_table("t", "id bigint"), database.create_table("q")
+    import_records(table, SplitFiles.of(*exports(spark, ["id", "1"], wide)), quarantine)
+    assert bag(table.read().select("id", "c4099")) == bag([(1, None), (None, "x")])
+
+
+def test_whole_files_are_imported_without_shuffling_their_text(large):
+    random = Random(0)
+    contents = [f"id,note\n{n or 'x'},{random.randbytes(20_000).hex()}".encode() for n in range(9)]
+    database = Database.scratch(large, "test")
+    table, log = database.create_table("t", "id bigint"), database.create_table("log")
+    with work_of(large) as work:
+        import_files(table, uploads(large, *contents), log)
+    assert table.read().count() == 8
+    assert work.shuffled_bytes < 20_000
+
+
+def test_more_files_with_new_columns_take_no_more_jobs(spark, database):
+    def jobs(files: int) -> int:
+        headers = [f"id,c{n},c{n + 1}" for n in range(files)]
+        series = SplitFiles.of(*exports(spark, *([header, "1,2,3"] for header in headers)))
+        table, log = database.create_table(f"t{files}"), database.create_table(f"log{files}")
+        with work_of(spark) as work:
+            import_files_inferring_types(table, series, log)
+        assert {field.dataType.simpleString() for field in table.schema} == {"bigint"}
+        assert (len(table.schema), table.read().count()) == (files + 2, files)
+        return work.jobs
+
+    assert jobs(30) <= jobs(3) + 3
+
+
 def test_the_first_accepted_file_types_each_column(spark, database):
     files = exports(
         spark,

@@ -4,27 +4,25 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerdock import Partitioning, load_rows
+from ledgerdock import Database, Partitioning, load_rows
 from ledgerdock.errors import ConfigurationError, SchemaError
 from ledgerdock.sources.datasets import CSV_FILES, CSV_RECORDS
-from ledgerdock.streaming.loading import (
-    deduplicate_stream,
-    import_record_stream,
-    merge_change_stream,
-)
+from ledgerdock.streaming.changes import ChangingTable
+from ledgerdock.streaming.loading import deduplicate_stream, import_record_stream
 from ledgerdock.streaming.matching import match_corrections
-from ledgerdock.streaming.replay import replay_with_restart, stream_parquet
+from ledgerdock.streaming.replay import run_with_restart, stream_history, stream_parquet
 from ledgerdock.streaming.sessions import Sessions
 from ledgerdock.streaming.sink import BY_MICRO_BATCH, Sink, append_once, fold_once
 from ledgerdock.streaming.totals import track_daily_segment_revenue
-from tests.support import bag, frame
+from ledgerdock.tables.revisions import Revisions
+from tests.support import bag, frame, work_of
 
 MIDNIGHT = datetime(2000, 1, 1)
 
@@ -67,11 +65,15 @@ def test_a_replay_delivers_every_row_once_in_two_runs(spark, sink, tmp_path, fil
     os.utime(max((tmp_path / "table").glob("part-*")), (0, 0))
     batches = []
 
-    def start(stream):
+    def start(sink):
+        batches.append("start")
         return sink.start(stream, lambda batch, _: batches.append(bag(batch)))
 
-    replay_with_restart(spark, f"{tmp_path}/table", "id bigint", start)
-    assert batches == [bag(zip(range(4))), bag(zip(range(4, 8)))]
+    stream = stream_history(spark, f"{tmp_path}/table", "id bigint", batches=2)
+    run_with_restart(start, sink, stop_after=1)
+    assert batches[0::2] == ["start", "start"]
+    assert [batch.total() for batch in batches[1::2]] == [4, 4]
+    assert batches[1] + batches[3] == bag(zip(range(8)))
 
 
 def test_each_record_is_imported_once(spark, sink):
@@ -100,18 +102,22 @@ def test_copies_are_recognized_after_a_restart(sink):
     assert bag(sink.table().read().select("id", "note", "at")) == bag([old, other, new])
 
 
-def test_an_old_change_never_undoes_a_newer_one(spark, sink):
+@pytest.mark.parametrize("merge_share", [0.1, 10])
+def test_an_old_change_never_undoes_a_newer_one(spark, sink, merge_share):
     rows = frame(spark, "id bigint, note string", [(1, "a"), (2, "b"), (3, "c"), (3, "c")])
     table = sink.database.store_by_id(sink.name, rows, "id")
     deliver(
         sink,
         "id bigint, note string, is_deleted boolean, version int",
-        lambda changes, sink: merge_change_stream(changes, sink, ["id"], ["version"]),
+        lambda changes, sink: ChangingTable(sink, ["id"], ["version"], merge_share).track(changes),
         [(1, None, True, 5), (2, "newer", False, 5)],
         [(1, "revived", False, 4), (2, None, True, 4), (4, "added", False, 1)],
     )
-    merged = table.read().select("id", "note")
-    assert bag(merged) == bag([(2, "newer"), (3, "c"), (3, "c"), (4, "added")])
+    changing = ChangingTable(sink, ["id"], ["version"])
+    expected = bag([(2, "newer"), (3, "c"), (3, "c"), (4, "added")])
+    assert bag(changing.read().select("id", "note")) == expected
+    changing.merge_pending()
+    assert bag(table.read().select("id", "note")) == expected
 
 
 def test_late_rows_count_once_on_their_own_date(spark, sink):
@@ -128,6 +134,35 @@ def test_late_rows_count_once_on_their_own_date(spark, sink):
     assert bag(totals) == bag([(early, None, 2, 3), (later, None, 1, None)])
 
 
+def test_a_crash_while_partitions_are_switched_loses_nothing(spark, sink, monkeypatch):
+    schema = "customer_id bigint, transaction_date date, amount decimal(18,2)"
+    customers = frame(spark, "customer_id bigint, segment string", [(1, "A")])
+    sales = frame(spark, schema, [(1, date(year, 1, 1), Decimal(1)) for year in (1999, 2000)])
+    inbox = f"{sink.database.path}/inbox"
+
+    def run():
+        stream = stream_parquet(spark, inbox, schema)
+        track_daily_segment_revenue(stream, customers, sink).awaitTermination()
+
+    register = Revisions._register
+
+    def crash_halfway(revisions, folders):
+        if not any("000000002" in folder for folder in folders.values()):
+            return register(revisions, folders)
+        name = revisions.table.sql_name
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION (partition_period = {min(folders)})")
+        raise RuntimeError("planned crash")
+
+    sales.write.parquet(inbox, "append")
+    run()
+    sales.write.parquet(inbox, "append")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
+        patch.setattr(Revisions, "_register", crash_halfway)
+        run()
+    run()
+    assert bag(sink.table().read().select("n_transactions", "revenue")) == bag([(2, 2)] * 2)
+
+
 def test_a_retry_completes_a_write_that_replaced_only_some_partitions(spark, database):
     table = database.create_table("t", "n bigint, part int", Partitioning("part"))
     handle = fold_once(
@@ -139,14 +174,15 @@ def test_a_retry_completes_a_write_that_replaced_only_some_partitions(spark, dat
     assert bag(table.read().select("part", "n")) == bag([(1, 11), (2, 11)])
 
 
-def test_a_late_row_joins_sessions_even_across_partitions(sink):
+@pytest.mark.parametrize("fold_share", [0, 10])
+def test_a_late_row_joins_sessions_even_across_partitions(sink, fold_share):
     def at(minutes: float) -> datetime:
         return MIDNIGHT + timedelta(minutes=minutes)
 
     deliver(
         sink,
         "customer_id bigint, recorded_at timestamp_ntz, amount decimal(18,2)",
-        lambda ledger, sink: Sessions(sink).track(ledger),
+        lambda ledger, sink: Sessions(sink, fold_share=fold_share).track(ledger),
         [(1, at(-60), Decimal(1)), (1, at(0), None), (1, at(30.001), None), (None, at(0), None)],
         [(1, at(-30), Decimal(2)), (2, at(600), None)],
     )
@@ -191,3 +227,49 @@ def test_entries_and_changes_match_whichever_comes_first(sink):
         + [(1, MIDNIGHT, None, None), (1, MIDNIGHT, 10, False)],
     )
     assert bag(sink.table().read().select("change_id")) == bag([(10,), (11,), (20,)])
+
+
+@dataclass(frozen=True)
+class MeasuringSink(Sink):
+    """Notes the rows that each micro-batch shuffles and writes."""
+
+    costs: list[int] = field(default_factory=list)
+
+    def start(self, stream, handle):
+        def measured(batch, batch_id):
+            with work_of(batch.sparkSession) as work:
+                handle(batch, batch_id)
+            self.costs.append(work.shuffled_rows + work.written_rows)
+
+        return super().start(stream, measured)
+
+
+def apply_as_changes(rows, sink):
+    stored = rows.sparkSession.range(5_000).toDF("transaction_id")
+    sink.database.store_by_id(sink.name, stored, "transaction_id")
+    return ChangingTable(sink, ["transaction_id"], ["change_id"], merge_share=0.12).track(rows)
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        lambda rows, sink: deduplicate_stream(rows, sink, "recorded_at"),
+        lambda rows, sink: Sessions(sink).track(rows),
+        lambda rows, sink: match_corrections(rows, rows, sink),
+        apply_as_changes,
+    ],
+    ids=["copies", "sessions", "matches", "changes"],
+)
+def test_a_micro_batch_costs_no_more_as_the_table_grows(large, start):
+    sink = MeasuringSink(Database.scratch(large, "test"), "target")
+    # All ten deliveries fall in one partition, so that partition pruning cannot help.
+    rows = large.range(0, 1_000, numPartitions=10).selectExpr(
+        *(f"id AS {name}" for name in ("transaction_id", "customer_id", "change_id")),
+        *(f"TIMESTAMP_NTZ '2000-01-01 12:00:00' AS {name}" for name in ("recorded_at", "changed_at")),
+        "1.00 AS amount",
+        "false AS is_deleted",
+    )
+    rows.write.parquet(inbox := f"{sink.database.path}/inbox")
+    start(stream_parquet(large, inbox, rows.schema, files_per_batch=1), sink).awaitTermination()
+    assert len(sink.costs) == 10
+    assert sink.costs[-1] <= min(1.2 * sink.costs[0], 20 * 100)

@@ -9,6 +9,7 @@ import pytest
 
 from ledgerdock import Partitioning, add_missing_columns, create_table, load_rows
 from ledgerdock.errors import SchemaError, TableExistsError, TableNotFoundError
+from ledgerdock.tables import revisions
 from ledgerdock.tables.table import replace_partitions
 from tests.support import after_restart, bag, frame
 
@@ -118,15 +119,6 @@ def test_an_overwrite_may_read_the_table_and_a_failed_one_keeps_it(spark, databa
     assert retired and not any(table.location.endswith(folder) for folder in retired)
 
 
-def test_a_snapshot_ignores_later_loads(spark, database):
-    table = database.create_table("t", "id bigint")
-    snapshots = [table.snapshot()]
-    for size, mode in [(2, "append"), (3, "append"), (1, "overwrite")]:
-        load_rows(table, spark.range(size), mode)
-        snapshots.append(table.snapshot())
-    assert [snapshot.count() for snapshot in snapshots] == [0, 2, 5, 1]
-
-
 def test_replacing_partitions_also_empties_those_without_rows(spark, database):
     days = [date(2000, 1, 5), date(2000, 2, 5), date(2000, 3, 5), None]
     table = database.store("t", frame(spark, "day date", zip(days)), Partitioning.by_period("day"))
@@ -137,6 +129,40 @@ def test_replacing_partitions_also_empties_those_without_rows(spark, database):
     assert set(untouched) < set(stored.inputFiles())
 
 
+def test_replaced_partitions_take_appends_and_outlive_the_catalog(spark, database):
+    def rows(*values):
+        return frame(spark, "id bigint, part string", values)
+
+    odd = "a/b='${c}'"
+    table = database.store("t", rows((1, odd), (2, None), (3, "kept")), Partitioning("part"))
+    replace_partitions(table, rows((4, odd), (5, None)), [odd, None])
+    add_missing_columns(table, "note string")
+    replace_partitions(table, rows((6, None)), [None])
+    load_rows(table, rows((7, odd)))
+    reopened = after_restart(database).open_table("t")
+    assert reopened.schema == table.schema
+    expected = bag([(4, odd), (7, odd), (6, None), (3, "kept")])
+    assert bag(reopened.read().drop("note")) == bag(table.read().drop("note")) == expected
+    retired = spark.read.parquet(*table.retired_folders(), recursiveFileLookup=True)
+    assert bag(retired.select("id")) == bag([(1,), (2,), (5,)])
+
+
+@pytest.mark.parametrize(("step", "ids"), [("_decided", [1, 2]), ("_registered", [11, 12])])
+def test_a_crash_replaces_all_partitions_or_none(spark, database, monkeypatch, step, ids):
+    table = database.store("t", spark.range(1, 3).selectExpr("id", "id AS p"), Partitioning("p"))
+    write_text = revisions.write_text
+
+    def crash_at_step(spark, path, text):
+        if path.endswith(step):
+            raise InterruptedError
+        write_text(spark, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(revisions, "write_text", crash_at_step)
+        replace_partitions(table, table.read().selectExpr("id + 10 AS id", "p"), [1, 2])
+    assert bag(after_restart(database).open_table("t").read().select("id")) == bag(zip(ids))
+
+
 def test_a_path_may_hold_quotes_and_spaces(spark, database, tmp_path):
     table = create_table(spark, f"{database.name}.t", tmp_path / "year's end", "id bigint")
     load_rows(table, spark.range(1))
