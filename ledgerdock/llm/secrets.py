@@ -49,6 +49,9 @@ _SETTINGS_PATHS = r"\.env|conf|setting|secret|credential|deploy|\.pem$|\.ya?ml$"
 
 _CONTEXT_CHARS = 48
 
+# Where a text holds this character itself, it counts as a space.
+_MARK = "\x00"
+
 
 @dataclass(frozen=True)
 class SecretFilter:
@@ -78,30 +81,29 @@ def find_candidates(
     start and stop count characters from 0. Null and empty texts have no candidates. Repeated
     rows each have their own.
     """
-    text = F.col(text_col)
-    split = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(path_col).alias("path"),
-        F.regexp_extract_all(text, F.lit(_CANDIDATE), 0).alias("matches"),
-        F.split(text, _CANDIDATE).alias("gaps"),
-    )
-    matches, gaps = F.col("matches"), F.col("gaps")
+    # One pass of the pattern marks the candidates. Cut at the marks, the odd pieces are they.
+    unmarked = F.replace(F.col(text_col), F.lit(_MARK), F.lit(" "))
+    pieces = F.split(F.regexp_replace(unmarked, _CANDIDATE, f"{_MARK}$0{_MARK}"), _MARK)
 
-    def describe(stop: Column, n: Column) -> Column:
-        lead = F.regexp_extract(matches[n], f"^(?:{_ASSIGNMENT}[\"']?)?", 0)
-        value = F.substr(matches[n], F.length(lead) + 1)
-        before = F.concat_ws("", F.get(matches, n - 1), gaps[n], lead)
+    def describe(pieces: Column, stops: Column, n: Column) -> Column:
+        lead = F.regexp_extract(pieces[n], f"^(?:{_ASSIGNMENT}[\"']?)?", 0)
+        before = F.concat_ws("", F.get(pieces, n - 2), pieces[n - 1], lead)
         return F.struct(
-            (stop - F.length(value)).alias("start"),
-            stop.alias("stop"),
-            value.alias("value"),
+            (stops[n - 1] + F.length(lead)).alias("start"),
+            stops[n].alias("stop"),
+            F.substr(pieces[n], F.length(lead) + 1).alias("value"),
             F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(gaps[n + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+            F.left(pieces[n + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
         )
 
-    steps = F.transform(matches, lambda match, n: F.length(gaps[n]).cast("long") + F.length(match))
-    candidates = F.inline(F.transform(_running_totals(steps, F.size(matches)), describe))
-    return split.select(F.col("id").alias(id_col), candidates, "path")
+    def candidates(pieces: Column) -> Column:
+        odd = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda n: n % 2 == 1)
+        stops = _running_totals(F.transform(pieces, lambda piece: F.length(piece)), F.size(pieces))
+        return once(stops, lambda known: F.transform(odd, lambda n: describe(pieces, known, n)))
+
+    return docs.where(F.isnotnull(text_col)).select(
+        id_col, F.inline(once(pieces, candidates)), F.col(path_col).alias("path")
+    )
 
 
 def common_words(docs: DataFrame, size: int = 3000, text_col: str = "text") -> list[str]:
@@ -224,4 +226,4 @@ def _running_totals(values: Column, size: Column) -> Column:
         back = F.pow(2, step).cast("int")
         return F.transform(totals, lambda x, n: x + F.coalesce(F.get(totals, n - back), F.lit(0)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(size + 1))), values, add_earlier)
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(size))), values, add_earlier)
