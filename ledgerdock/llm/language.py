@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.batches import share, structs, text_function
-from ledgerdock.llm.rows import draw, store, with_fields
-from ledgerdock.operators.skew import join_lookup
+from ledgerdock.llm.rows import draw, with_fields
 
 UNDETERMINED = "und"
 
@@ -87,14 +86,17 @@ def fit_language_model(
     start = (draw("text", F.lit("start")) * room).cast("int") + 1
     excerpt = F.lower(F.substring("text", start, excerpt_chars)).alias("excerpt")
     rows = rows.withColumn("lot", draw("text"))
+    sizes = dict(rows.groupBy("lang").agg(F.count_distinct("lot")).collect())
+    if not sizes:
+        return LanguageModel({})
 
     # Twice the share that is needed goes on, so no language's group grows with the corpus.
-    sizes = store(rows.groupBy("lang").agg(F.count_distinct("lot").alias("texts")), "languages")
-    drawn = join_lookup(rows, sizes, ["lang"]).where(F.col("lot") * F.col("texts") < 2 * excerpts)
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    drawn = rows.where(F.col("lot") * size < 2 * excerpts)
     chosen = F.slice(F.sort_array(F.collect_set(F.struct("lot", excerpt))), 1, excerpts)
-    samples = drawn.groupBy("lang", "texts").agg(F.array_join(chosen.excerpt, "\n").alias("text"))
-    samples = sorted(samples.collect(), key=lambda row: (-row.texts, row.lang))
-    return LanguageModel({row.lang: row.text.encode() for row in samples})
+    samples = dict(drawn.groupBy("lang").agg(F.array_join(chosen.excerpt, "\n")).collect())
+    by_size = sorted(samples, key=lambda lang: (-sizes[lang], lang))
+    return LanguageModel({lang: samples[lang].encode() for lang in by_size})
 
 
 def identify_language(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.batches import list_lengths, lists, run_starts, share, structs, text_function
-from ledgerdock.llm.rows import draw, store, with_fields
+from ledgerdock.llm.rows import draw, sample_rows, store, with_fields
 from ledgerdock.llm.weak_labels import (
     ABSTAIN,
     BAD,
@@ -251,7 +251,7 @@ def reported_insults(
     which must be `min_precision` of the reviewed ones that have it.
     """
     verdicts = reviews.select(F.col(id_col).alias("id"), "toxic").dropna()
-    verdicts = store(verdicts.orderBy(F.xxhash64("id"), "toxic").limit(max_reviews), "reviews")
+    verdicts = store(sample_rows(verdicts, max_reviews, "id", "toxic"), "reviews")
     words = F.split(F.lower("text"), r"[\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     counts = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

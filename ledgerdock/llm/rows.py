@@ -80,5 +80,10 @@ def draw(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
+def sample_rows(df: DataFrame, size: int, *by: str) -> DataFrame:
+    """At most `size` rows, drawn by the columns `by`. Hardly any more than that are shuffled."""
+    return df.where(draw(*by) * df.count() < 1.1 * size).orderBy(draw(*by)).limit(size)
+
+
 def _unused_name() -> str:
     return f"_{uuid.uuid4().hex}"

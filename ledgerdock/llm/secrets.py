@@ -22,7 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.llm.rows import once, store
+from ledgerdock.llm.rows import once, sample_rows, store
 
 # What is worth judging: a private key, the value after a colon or an equals sign, a long token.
 _ASSIGNMENT = r"[:=][ \t]{0,3}"
@@ -128,9 +128,9 @@ def fit_secret_filter(
     dictionary = tuple(sorted({word.lower() for word in dictionary if word}))
     columns = ["value", "before", "after", "path", "is_secret"]
     labelled = findings.select(columns).where("is_secret IS NOT NULL").distinct()
-    sample = labelled.orderBy(F.xxhash64(*columns)).limit(max_findings)
+    sample = sample_rows(store(labelled, "findings"), max_findings, *columns)
     label = F.col("is_secret").cast("double").alias("label")
-    sample = store(sample.select(*_features(dictionary), label), "labelled_findings")
+    sample = store(sample.select(*_features(dictionary), label), "examples")
     if sample.isEmpty():
         return SecretFilter((), dictionary)
     names = sample.columns[:-1]
