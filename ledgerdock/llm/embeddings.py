@@ -6,7 +6,7 @@ compared with a window of its neighbours. The confirmed pairs of all passes are
 
 A window cannot show a vector all its partners in a large group, so the links within each
 component are then counted exactly. Vectors within half the threshold's angle of the component's
-root are all linked with each other and need no comparison. The others are compared in tiles.
+mean are all linked with each other and need no comparison. The others are compared in tiles.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ def near_duplicate_vectors(
     threshold: float = 0.9,
     window: int = 256,
     recall: float = 0.999,
+    count_links: bool = True,
     passes_at_once: int = 4,
     tile_rows: int = 1024,
     id_col: str = "vec_id",
@@ -54,6 +55,8 @@ def near_duplicate_vectors(
     The number of passes grows with the number of vectors, so that a lone pair right at the
     threshold is found with a chance of `recall`, if the other vectors point in all directions.
     The vectors are on disk `passes_at_once` times. That and `tile_rows` only affect resources.
+    Counting takes time for each pair of a component that is not within its core. Without
+    `count_links`, n_links is left out and no work grows faster than the passes.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with
     nothing; nor do vectors of different lengths. Equal vectors are always linked, repeated rows
@@ -73,11 +76,13 @@ def near_duplicate_vectors(
     ]
     roots = components(reduce(DataFrame.union, links))
 
-    facts = store(_count_links(nodes, roots, threshold, tile_rows), "vector_facts")
+    facts = store(_members(nodes, roots), "linked_vectors")
+    if count_links:
+        facts = store(_count_links(facts, threshold, tile_rows), "link_counts")
     component = F.coalesce("component_id", "id")
-    return join_lookup(rows, facts, ["vector"], "left").select(
+    return join_lookup(rows, facts.drop("id"), ["vector"], "left").select(
         F.col("id").alias(id_col),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
         component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"),
     )
@@ -156,18 +161,29 @@ def _spanning_pairs(similar: np.ndarray, rows: np.ndarray, columns: np.ndarray)
     return np.c_[[rows[~repeats][row], columns[column]], [rows[repeats], columns[any_partner]]]
 
 
-def _count_links(nodes: DataFrame, roots: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """vector, n_links and component_id of the vectors that have copies or links."""
+def _members(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes that have copies or links, with their root and component_id."""
     nodes = with_root(nodes, roots)
-    linked = roots.select("root").union(nodes.where("copies > 1").select("root")).distinct()
-    pivots = nodes.where("node = root").join(linked, "root").selectExpr("root", "vector AS pivot")
-    core_limit = math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
-    is_core = F.expr("node = root") | (_cosine("vector", "pivot") >= core_limit)
-    members = join_lookup(nodes, store(pivots, "pivots"), ["root"]).withColumn("is_core", is_core)
-    members = store(members.drop("pivot"), "linked_vectors")
+    groups = nodes.groupBy("root").agg(F.min("id").alias("component_id"), F.sum("copies").alias("n"))
+    return join_lookup(nodes, store(groups.where("n > 1").drop("n"), "components"), ["root"])
+
+
+def _means(members: DataFrame) -> DataFrame:
+    """root and mean, a direction in the middle of its component. Any other would be as exact."""
+    scale = F.greatest(F.array_max("vector"), -F.array_min("vector")).alias("scale")
+    parts = members.select("root", scale, F.posexplode("vector").alias("axis", "value"))
+    sums = parts.groupBy("root", "axis").agg(F.expr("sum(value / scale) AS total"))
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "total")))
+    return sums.groupBy("root").agg(in_order.total.alias("mean"))
+
+
+def _count_links(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """vector, n_links and component_id of the members of components."""
+    is_core = _cosine("vector", "mean") >= math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+    members = join_lookup(members, store(_means(members), "means"), ["root"])
+    members = store(members.withColumn("is_core", is_core).drop("mean"), "cores")
 
     groups = members.groupBy("root").agg(
-        F.min("id").alias("component_id"),
         F.sum(F.when(F.col("is_core"), F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if("is_core") / tile_rows).alias("core_blocks"),
         F.ceil(F.count_if(~F.col("is_core")) / tile_rows).alias("rim_blocks"),
@@ -216,7 +232,7 @@ def _cosine(one: str, other: str) -> Column:
         result = np.zeros(len(vectors))
         for rows, units in _by_length(vectors):
             result[rows] = np.einsum("ij,ij->i", units, _units(others.take(rows)))
-        return pa.array(result)
+        return pa.array(np.nan_to_num(result))
 
     return F.arrow_udf(cosines, "double")(one, other)
 

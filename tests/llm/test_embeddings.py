@@ -61,7 +61,10 @@ def test_odd_rows(spark):
     found = near_duplicate_vectors(frame(spark, schema, rows).coalesce(3))
     expected = [(20 + n, 0, 20 + n, True) for n in range(len(unusable))]
     expected += [(None, 3, 4, False), (4, 3, 4, True), (4, 3, 4, True), (5, 3, 4, False)]
-    assert bag(found) == bag([*expected, (5, 0, 5, True), (6, 0, 6, True)])
+    expected += [(5, 0, 5, True), (6, 0, 6, True)]
+    assert bag(found) == bag(expected)
+    uncounted = near_duplicate_vectors(frame(spark, schema, rows).coalesce(3), count_links=False)
+    assert bag(uncounted) == bag((vec_id, *rest) for vec_id, _, *rest in expected)
 
 
 def test_no_vectors(spark):
