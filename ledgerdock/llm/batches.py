@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,14 @@ CHUNK_BYTES = 2**19
 def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Make a column function of `function(texts, *others)`, which maps Arrow arrays row by row.
 
-    It is called with about CHUNK_BYTES of whole texts at a time.
+    It is called with about CHUNK_BYTES of whole texts at a time, and each result is sent at once.
     """
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = [function(*(column[rows] for column in columns)) for rows in chunks(columns[0])]
-        return pa.concat_arrays(parts)
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in chunks(columns[0]):
+                yield function(*(column[rows] for column in columns))
 
     # Spark would otherwise copy the call into every filter on its result, and run it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()
@@ -92,6 +95,37 @@ def lists(owners: np.ndarray, rows: int, values: np.ndarray | pa.Array) -> pa.Li
     return pa.ListArray.from_arrays(offsets, pa.array(values))
 
 
+def binaries(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """The bytes of `values[offsets[i]:offsets[i + 1]]` for each i, without a copy."""
+    buffers = map(pa.py_buffer, [(offsets * values.itemsize).astype(np.int32), values])
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
+def regroup(
+    batches: Iterator[pa.RecordBatch], weight: str, limit: int, key: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut rows into groups of about `limit` in the column `weight`, wherever the batches end.
+
+    Consecutive rows with the same `key` stay in one group.
+    """
+    held, current, seen, last_key = [], 0, 0, None
+    for batch in filter(len, batches):
+        before = seen + offsets_of(batch[weight].to_numpy())
+        keys = batch[key].to_numpy() if key else before[:-1]
+        firsts = run_starts(keys)
+        numbers = np.where(keys[firsts] == last_key, current, before[firsts] // limit)
+        seen, last_key, changes = before[-1], keys[-1], run_starts(numbers)
+        borders = pairwise([*firsts[changes], len(batch)])
+        for number, (start, stop) in zip(numbers[changes], borders):
+            if number != current:
+                group, held, current = pa.concat_batches(held), [], number
+                yield group
+            held.append(batch.slice(start, stop - start))
+    if held:
+        group, held = pa.concat_batches(held), None
+        yield group
+
+
 def list_lengths(column: pa.Array) -> np.ndarray:
     """The length of each list; 0 for null."""
     return pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)

@@ -7,16 +7,12 @@ texts. `<job>.sql` states a job's result independently in DuckDB's SQL, where SQ
 from __future__ import annotations
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.errors import ConfigurationError
 from ledgerdock.llm.archive import ContentArchive
-from ledgerdock.llm.batches import list_lengths, offsets_of
 from ledgerdock.llm.decontamination import find_contamination
 from ledgerdock.llm.embeddings import near_duplicate_vectors
 from ledgerdock.llm.language import UNDETERMINED, fit_language_model, identify_language
@@ -89,7 +85,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; each piece's place and checksum."""
-    return describe_pieces(pack_for_training(_documents(spark, data_dir), tokenizer_dir)).drop("ids")
+    pieces = pack_for_training(_documents(spark, data_dir), tokenizer_dir)
+    return describe_pieces(pieces).drop("ids")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,14 +141,8 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
 
 
 def describe_pieces(pieces: DataFrame) -> DataFrame:
-    """Add ids_crc32, the CRC-32 of a piece's ids as little-endian 32-bit numbers."""
-
-    def checksums(ids: pa.Array) -> pa.Array:
-        values = ids.flatten().to_numpy().astype("<u4")
-        borders = pairwise(offsets_of(list_lengths(ids)).tolist())
-        return pa.array([zlib.crc32(values[start:stop]) for start, stop in borders], pa.int64())
-
-    crc = F.arrow_udf(checksums, "bigint")("ids").alias("ids_crc32")
+    """Add ids_crc32, by which a reader can check a piece's ids."""
+    crc = F.crc32("ids").alias("ids_crc32")
     place = ["doc_tokens", "sequence_id", "offset"]
     return pieces.select("doc_id", "start", "length", crc, *place, "ids")
 

@@ -12,17 +12,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.llm.batches import list_lengths, offsets_of, ranges, run_starts
-from ledgerdock.llm.tokenizing import token_ids
+from ledgerdock.llm.batches import binaries, offsets_of, ranges, regroup
+from ledgerdock.llm.tokenizing import ID_TYPE, token_ids
 
 _PIECES = (
-    "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
-    "ids array<int>"
+    "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
+_PIECES_PER_BATCH = 256
 
 # A partition gets this many bytes of text per token of a group, so most are just one group.
 _BYTES_PER_TOKEN = 2
@@ -40,9 +41,10 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece: the document's id, start, length, doc_tokens, sequence_id, offset, ids.
 
-    A document is its token ids and then `end_id`. A piece holds `length` of them from `start`,
-    and stands at `offset` in its sequence. Every id is in exactly one piece, and a sequence has
-    at most `capacity` ids and no gaps. Sequence ids are unique but not consecutive.
+    A document is its token ids and then `end_id`. A piece holds `length` of them from `start`, as
+    little-endian unsigned 32-bit numbers, and stands at `offset` in its sequence. Every id is in
+    exactly one piece, and a sequence has at most `capacity` ids and no gaps. Sequence ids are
+    unique but not consecutive.
 
     A task holds one group of about `group_tokens` ids at a time. The same input and `seed` give
     the same packing. A null or empty text is `end_id` alone. Repeated rows are all packed.
@@ -58,6 +60,7 @@ def pack_documents(
     return (
         tokenized.repartition(partitions, "lot")
         .sortWithinPartitions("lot")
+        .withColumn("tokens", F.expr(f"length(ids) div {ID_TYPE.itemsize}"))
         .mapInArrow(pack, f"id {tokenized.schema['id'].dataType.simpleString()}, {_PIECES}")
         .withColumnRenamed("id", id_col)
     )
@@ -69,6 +72,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     A sequence is padded to `capacity` unless its length is a power of two. piece_lengths tells a
     trainer where attention must not cross.
     """
+    pieces = pieces.withColumn("ids", F.arrow_udf(_as_lists, "array<int>")("ids"))
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
         ordered.alias("pieces"), F.sum("length").cast("int").alias("used")
@@ -113,14 +117,13 @@ def _pack_groups(
     batches: Iterator[pa.RecordBatch], capacity: int, group_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     next_sequence = TaskContext.get().partitionId() << 32
-    for group in _groups(batches, group_tokens):
-        totals = list_lengths(group["ids"])
+    for group in regroup(batches, "tokens", group_tokens):
+        totals = group["tokens"].to_numpy()
         pieces = -(-totals // capacity)
         owners, starts = np.repeat(np.arange(len(group)), pieces), capacity * ranges(0, pieces)
         lengths = np.minimum(totals[owners] - starts, capacity)
         bins, offsets = first_fit_decreasing(lengths, capacity)
-        borders = offsets_of(lengths).astype(np.int32)
-        yield pa.record_batch(
+        packed = pa.record_batch(
             {
                 "id": group["id"].take(owners),
                 "start": starts,
@@ -128,23 +131,21 @@ def _pack_groups(
                 "doc_tokens": totals[owners],
                 "sequence_id": next_sequence + bins,
                 "offset": offsets,
-                "ids": pa.ListArray.from_arrays(borders, group["ids"].flatten()),
+                "ids": binaries(offsets_of(lengths), _numbers(group["ids"])),
             }
         )
+        for first in range(0, len(packed), _PIECES_PER_BATCH):
+            yield packed.slice(first, _PIECES_PER_BATCH)
         next_sequence += int(bins.max()) + 1
 
 
-def _groups(batches: Iterator[pa.RecordBatch], group_tokens: int) -> Iterator[pa.RecordBatch]:
-    """Regroup whole documents, starting a group after every `group_tokens` ids."""
-    held, current, seen = [], 0, 0
-    for batch in batches:
-        before = seen + offsets_of(list_lengths(batch["ids"]))
-        numbers, seen = before[:-1] // group_tokens, before[-1]
-        starts = run_starts(numbers).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            if numbers[start] != current:
-                yield pa.concat_batches(held)
-                held, current = [], numbers[start]
-            held.append(batch.slice(start, stop - start))
-    if held:
-        yield pa.concat_batches(held)
+def _numbers(ids: pa.BinaryArray) -> np.ndarray:
+    """The ids of all rows, one row after another."""
+    _, offsets, data = (ids := ids.cast(pa.binary())).buffers()
+    start, stop = np.frombuffer(offsets, np.int32)[[ids.offset, ids.offset + len(ids)]]
+    return np.frombuffer(data, np.uint8)[start:stop].view(ID_TYPE)
+
+
+def _as_lists(ids: pa.Array) -> pa.Array:
+    offsets = offsets_of(pc.binary_length(ids).to_numpy() // ID_TYPE.itemsize)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), _numbers(ids).astype(np.int32))

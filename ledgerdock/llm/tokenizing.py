@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from itertools import chain
 from pathlib import Path
@@ -12,9 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from ledgerdock.llm.batches import offsets_of, ranges, share, text_function
+from ledgerdock.llm.batches import binaries, offsets_of, ranges, share, text_function
 from ledgerdock.llm.words import Words, byte_class
 
+# Little-endian unsigned 32-bit numbers, which a trainer can map into memory as they are.
+ID_TYPE = np.dtype("<u4")
+
 _LETTERS = byte_class(rb"[A-Za-z]")
 _MARKS = byte_class(rb"[.,;:!?#$%&*)]")
 
@@ -28,16 +32,17 @@ _PROBE = (
 def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str, end_id: int) -> Column:
     """The ids of each text without added special tokens, then `end_id`. Null counts as empty.
 
-    The file is read where the job is started, and broadcast.
+    The ids are bytes of ID_TYPE. The file is read where the job is started, and broadcast.
     """
     encoder = share(spark, Encoder(Tokenizer.from_str(Path(tokenizer_file).read_text("utf-8"))))
 
-    def encode(texts: pa.Array) -> pa.ListArray:
+    def encode(texts: pa.Array) -> pa.BinaryArray:
+        # A task has one core; the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, offsets = encoder.value.encode(texts)
-        ended = (offsets + np.arange(len(offsets))).astype(np.int32)
-        return pa.ListArray.from_arrays(ended, np.insert(ids, offsets[1:], end_id))
+        return binaries(offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], end_id))
 
-    return text_function(encode, "array<int>")(text)
+    return text_function(encode, "binary")(text)
 
 
 class Encoder:
@@ -73,7 +78,7 @@ class Encoder:
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids)))
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._hashes) > self._capacity:
@@ -101,7 +106,7 @@ class Encoder:
     def _forget(self) -> None:
         # An entry packs where a word's ids start and their number. The last hash ends searches.
         self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int64)
-        self._ids = np.empty(0, np.int32)
+        self._ids = np.empty(0, ID_TYPE)
 
     def __reduce__(self):
         return Encoder, (self._tokenizer, self._capacity)

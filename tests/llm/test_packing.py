@@ -35,6 +35,10 @@ def expected_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
     ]
 
 
+def ids_of(piece) -> list[int]:
+    return np.frombuffer(piece.ids, "<u4").tolist()
+
+
 def sequence_lengths(pieces: list, capacity: int) -> dict[int, int]:
     used = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -83,7 +87,7 @@ def test_odd_rows_in_small_groups(spark):
     docs = odd_documents(spark, "ids", "offset")
     packed = pack_documents(docs, vocabulary(), 1, capacity=100, group_tokens=20_000)
     pieces = packed.collect()
-    found = bag((piece.doc_id, piece.start, piece.ids, piece.doc_tokens) for piece in pieces)
+    found = bag((piece.doc_id, piece.start, ids_of(piece), piece.doc_tokens) for piece in pieces)
     assert found == bag(expected_pieces(odd_rows(), 100))
     again = pack_documents(docs.repartition(2), vocabulary(), 1, capacity=100, group_tokens=20_000)
     assert bag(again) == bag(pieces)
@@ -91,7 +95,8 @@ def test_odd_rows_in_small_groups(spark):
     used = sequence_lengths(pieces, 100)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, -1, 100).collect()}
     for piece in pieces:
-        assert sequences[piece.sequence_id].input_ids[piece.offset :][: piece.length] == piece.ids
+        placed = sequences[piece.sequence_id].input_ids[piece.offset :]
+        assert placed[: piece.length] == ids_of(piece)
     for number, length in used.items():
         padding = 0 if length.bit_count() == 1 else 100 - length
         assert sequences[number].input_ids[length:] == [-1] * padding

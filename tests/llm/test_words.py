@@ -10,6 +10,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerdock.llm.batches import regroup
 from ledgerdock.llm.components import components
 from ledgerdock.llm.words import SequenceHashes, Words
 from tests.llm.support import ascii_lower, lowest_reachable, words_of
@@ -38,6 +39,18 @@ def test_removing_words_keeps_what_is_around_them():
     assert remains.to_pylist() == ["a   d", None, "", " f"]
 
 
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(1, 9)), min_size=1), st.integers(1, 5))
+def test_groups_keep_keys_together_wherever_batches_end(rows, batch_rows):
+    table = pa.table(dict(zip(["key", "weight"], zip(*sorted(rows)))))
+    whole, cut = (
+        [group["key"].to_pylist() for group in regroup(table.to_batches(size), "weight", 10, "key")]
+        for size in (None, batch_rows)
+    )
+    assert whole == cut and sum(cut, []) == table["key"].to_pylist()
+    assert all(one[-1] < other[0] and len(set(one)) <= 10 for one, other in pairwise(cut))
+
+
 def test_components_span_the_shares_of_all_tasks(large):
     random = Random(0)
     chain = random.sample(range(120), 60)
