@@ -6,6 +6,7 @@ All operators share these rules:
   return one row per input row, with all its columns; a result column replaces an input column
   of the same name.
 - Ids only label results. Rows with null or repeated ids are judged by their own content.
+- Texts of any length are processed whole, and an empty table gives an empty result.
 - Intermediate results are written below `spark.checkpoint.dir`, so any executor may be lost.
 """
 

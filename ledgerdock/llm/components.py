@@ -22,13 +22,13 @@ LINKS_PER_TASK = 1_000_000
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For every node that reaches a lower one: node, and root, the lowest that it reaches.
 
-    `links` has two columns of nodes. Each task first contracts its own share of them, which
+    `links` has two columns of nodes. Each task first merges its own share of them, which
     leaves few passes to the distributed loop that joins the shares.
     """
     links = store(links, "confirmed_links")
     tasks = max(math.ceil(links.count() / links_per_task), 1)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
             held.append(np.stack([column.to_numpy() for column in batch.columns]))
@@ -39,7 +39,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
         if held:
             yield star_links(*np.hstack(held))
 
-    return fold_into_stars(links.coalesce(tasks).mapInArrow(contract, LINKS)).toDF("node", "root")
+    return fold_into_stars(links.coalesce(tasks).mapInArrow(merge, LINKS)).toDF("node", "root")
 
 
 def with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:

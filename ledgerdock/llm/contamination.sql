@@ -20,7 +20,8 @@ WITH doc_words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM doc_words
 ), ahead AS (
     SELECT doc_id, place, list(word) OVER (
-               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+           ) AS words
     FROM placed
 ), hits AS (
     SELECT doc_id, item_id::VARCHAR AS item_id, unnest(range(place, place + size)) AS place

@@ -51,7 +51,9 @@ def find_contamination(
     one scan each, with the same result. An index takes about five times its text.
 
     Null and empty texts have no words, on either side, and stay as they are. An item without id
-    makes hits but is not listed. Items that share an id are listed once.
+    makes hits but is not listed. Items that share an id are listed once. Repeated documents get
+    equal results, texts of any length are searched whole, and an empty benchmark hits nothing.
+    The added columns replace any of the same names.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

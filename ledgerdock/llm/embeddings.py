@@ -60,7 +60,8 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with
     nothing; nor do vectors of different lengths. Equal vectors are always linked, repeated rows
-    included. Null ids come after all others.
+    included. Null ids come after all others, other columns are ignored, and an empty table gives
+    no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -164,8 +165,9 @@ def _spanning_pairs(similar: np.ndarray, rows: np.ndarray, columns: np.ndarray)
 def _members(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """The nodes that have copies or links, with their root and component_id."""
     nodes = with_root(nodes, roots)
-    groups = nodes.groupBy("root").agg(F.min("id").alias("component_id"), F.sum("copies").alias("n"))
-    return join_lookup(nodes, store(groups.where("n > 1").drop("n"), "components"), ["root"])
+    groups = nodes.groupBy("root").agg(F.min("id"), F.sum("copies"))
+    groups = groups.toDF("root", "component_id", "size").where("size > 1").drop("size")
+    return join_lookup(nodes, store(groups, "components"), ["root"])
 
 
 def _means(members: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from ledgerdock.sizing import spread
 from ledgerdock.sources.datasets import Dataset
 from ledgerdock.storage import scratch_path
 
-# The corpus, and moderators' verdicts (0 or 1) on some of its documents.
+# The corpus, and moderators' labels (0 or 1) on some of its documents.
 DOCUMENTS = Dataset(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
 )

@@ -107,11 +107,12 @@ def identify_language(
     best_language is that of the smallest encoding. margin, from 0 to 1, is the share of bytes
     that it saves against the next best. language is best_language, or "und" if the margin is
     below `min_margin`. Null texts, texts without a letter, and all texts if the model knows no
-    language, are "und" in both with margin 0.
+    language, are "und" in both with margin 0. Repeated rows get equal results, an empty table
+    stays empty, and the three columns replace any of the same names.
     """
     shared = share(docs.sparkSession, LanguageModel(model.dictionaries, model.level))
     classify = text_function(
         lambda texts: shared.value.classify(texts, min_margin),
         "struct<language: string, best_language: string, margin: double>",
     )
-    return with_fields(docs, classify(text_col))
+    return with_fields(docs, classify(F.make_valid_utf8(text_col)))

@@ -47,7 +47,8 @@ def pack_documents(
     unique but not consecutive.
 
     A task holds one group of about `group_tokens` ids at a time. The same input and `seed` give
-    the same packing. A null or empty text is `end_id` alone. Repeated rows are all packed.
+    the same packing. A null or empty text is `end_id` alone. Repeated rows and null ids are all
+    packed, and so is a text of any length. Other columns are ignored; no rows give no pieces.
     """
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length(text_col)) + 1)).first()[0] or 1
     partitions = math.ceil(size / (_BYTES_PER_TOKEN * group_tokens))

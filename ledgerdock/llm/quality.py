@@ -223,7 +223,8 @@ def score_quality(
     """Add each flaw's probability, junk_score and abuse_score, and accepted.
 
     A document is accepted unless a score exceeds `max_score`. A null text, or one without words,
-    is never accepted. Equal texts get equal results.
+    is never accepted. Equal texts get equal results, and a text of any length is judged whole.
+    An empty table stays empty, and the added columns replace any of the same names.
     """
     return with_fields(docs, _judge(docs, model, max_score)(text_col))
 
@@ -237,8 +238,8 @@ def drop_low_quality(
 
 def reported_insults(
     docs: DataFrame,
-    reviews: DataFrame,
-    max_reviews: int = 30_000,
+    labels: DataFrame,
+    max_labels: int = 30_000,
     min_documents: int = 5,
     min_precision: float = 0.9,
     id_col: str = "doc_id",
@@ -246,22 +247,22 @@ def reported_insults(
 ) -> list[str]:
     """Extend a list of insults to other languages: the words that mark documents as abusive.
 
-    `reviews` has ids and toxic, 0 or 1; up to `max_reviews` of them are drawn by their hashes, and
+    `labels` has ids and toxic, 0 or 1; up to `max_labels` of them are drawn by their hashes, and
     at most as many words are returned. A word must stand in `min_documents` abusive documents,
-    which must be `min_precision` of the reviewed ones that have it.
+    which must be `min_precision` of the labelled ones that have it.
     """
-    verdicts = reviews.select(F.col(id_col).alias("id"), "toxic").dropna()
-    verdicts = store(sample_rows(verdicts, max_reviews, "id", "toxic"), "reviews")
+    drawn = labels.select(F.col(id_col).alias("id"), "toxic").dropna()
+    drawn = store(sample_rows(drawn, max_labels, "id", "toxic"), "labels")
     words = F.split(F.lower("text"), r"[\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     counts = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(F.broadcast(verdicts), "id")
+        .join(F.broadcast(drawn), "id")
         .select("toxic", F.explode(F.array_distinct(words)).alias("word"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("abusive"), F.avg("toxic").alias("precision"))
         .where((F.col("abusive") >= min_documents) & (F.col("precision") >= min_precision))
     )
-    return [row.word for row in counts.orderBy(F.desc("abusive"), "word").take(max_reviews)]
+    return [row.word for row in counts.orderBy(F.desc("abusive"), "word").take(max_labels)]
 
 
 def _judge(docs: DataFrame, model: QualityModel, max_score: float):

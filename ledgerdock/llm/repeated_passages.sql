@@ -3,7 +3,8 @@ WITH placed AS (
     FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
 ), windows AS (
     SELECT *, string_agg(word, ' ') OVER (
-               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS words
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
+           ) AS words
     FROM placed
 ), judged AS (
     SELECT *, place + 34 <= size AND count(*) OVER (PARTITION BY words) > 1 AS repeats FROM windows
@@ -13,6 +14,7 @@ WITH placed AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id

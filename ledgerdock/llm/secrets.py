@@ -152,7 +152,8 @@ def scan_secrets(
 
     The secret itself is left out, so that the report can be shared: preview is its first three
     characters, and fingerprint its SHA-256, which is equal wherever it stands. Null and empty
-    texts have no rows, repeated rows have theirs twice, and a null path counts as empty.
+    texts have no rows, repeated rows have theirs twice, and a null path counts as empty. A text
+    of any length is scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     scored = model.score(find_candidates(docs, id_col, text_col, path_col))
     return scored.where(F.col("score") >= min_score).select(

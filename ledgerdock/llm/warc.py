@@ -47,7 +47,7 @@ def page_records(
 
     Null HTML is an empty payload, and a null URL is about:blank. Control characters and spaces
     in a URL are percent-encoded. Null ids come after all others. Rows that are repeated with
-    their id give equal records.
+    their id give equal records. Other columns are ignored, and no pages give no records.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     pages = pages.select(

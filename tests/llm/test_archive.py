@@ -32,18 +32,18 @@ def record(kind: bytes, block: bytes, *fields: bytes) -> bytes:
 
 def test_pages_come_back_and_each_payload_is_stored_once(large, tmp_path):
     pages = [(n, f"http://example.org/{n}", TRICKY) for n in range(20, 2, -1)]
-    pages += [(1, None, None), (2, "http://example.org/a b\r\nWARC-Type: x", ""), (None, "", TRICKY)]
-    pages += [(30, "http://example.org/long", "long " * 500_000)] * 2
+    pages += [(1, None, None), (2, "http://example.org/a b\r\nWARC-Type: x", "")]
+    pages += [(None, "", TRICKY), *[(30, "http://example.org/long", "long " * 500_000)] * 2]
     records = page_records(frame(large, PAGES, pages))
     archive = ContentArchive.create(records, f"{tmp_path}/archive")
     assert bag(archive.records()) == bag(records)
     assert archive.payloads().count() == 3
 
-    firsts = {TRICKY: 3, None: 1, "": 1}
-    expected = [
-        (n, len(payload), sha1(payload), *(("response", None) if n == first else ("revisit", first)))
-        for n, payload, first in ((n, (h or "").encode(), firsts.get(h, n)) for n, _, h in pages)
-    ]
+    expected = []
+    for page_id, _, html in pages:
+        payload, first = (html or "").encode(), {TRICKY: 3, None: 1, "": 1}.get(html, page_id)
+        kind = ("response", None) if page_id == first else ("revisit", first)
+        expected.append((page_id, len(payload), sha1(payload), *kind))
     described = ["origin", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     assert bag(archive.inventory().select(described)) == bag(expected)
 
@@ -53,7 +53,8 @@ def test_pages_come_back_and_each_payload_is_stored_once(large, tmp_path):
 
 
 def test_headers_say_what_the_records_hold(spark):
-    pages = frame(spark, PAGES, [(1, "u:a b", "abc"), (2, "u:b", "abc"), (3, "", "x"), (4, "", "x")])
+    rows = [(1, "u:a b", "abc"), (2, "u:b", "abc"), (3, "", "x"), (4, "", "x")]
+    pages = frame(spark, PAGES, rows)
     first, second, *small = sorted(page_records(pages, min_revisit_bytes=2).collect())
     response, revisit = (
         dict(re.findall(r"\r\n(\S+): ([^\r]*)", row.head.decode().partition("\r\n\r\n")[0]))
@@ -91,7 +92,8 @@ def test_a_cut_off_file_fails(spark, tmp_path):
 
 @pytest.mark.parametrize("fault", ["is damaged", "is missing"])
 def test_a_changed_store_is_noticed(spark, tmp_path, fault):
-    sound = ContentArchive.create(page_records(frame(spark, PAGES, [(1, "", "a")])), f"{tmp_path}/a")
+    records = page_records(frame(spark, PAGES, [(1, "", "a")]))
+    sound = ContentArchive.create(records, f"{tmp_path}/a")
     payloads = sound.payloads().withColumn("payload", F.lit(b"b")).limit(int(fault == "is damaged"))
     payloads.write.parquet(f"{tmp_path}/b/payloads")
     sound.heads().write.parquet(f"{tmp_path}/b/heads")

@@ -62,7 +62,8 @@ def test_hits_equal_those_of_a_plain_search(large, broadcast_bytes):
     benchmark = frame(large, ITEMS, items)
     docs = documents(large, texts).coalesce(1)
     rows = find_contamination(docs, benchmark, cut=True, broadcast_bytes=broadcast_bytes).collect()
-    found = [(r.n_words, r.n_hit, r.item_ids, r.contaminated, words_of(r.text)) for r in sorted(rows)]
+    rows.sort()
+    found = [(r.n_words, r.n_hit, r.item_ids, r.contaminated, words_of(r.text)) for r in rows]
     assert found == [search(text, items) for text in texts]
     assert [row[3] for row in found[1:3]] == [True, False]
 

@@ -43,13 +43,15 @@ def test_lone_pairs_are_found_just_above_the_threshold_and_never_below(spark):
     cosines = np.where(np.arange(pairs) % 2, 0.900001, 0.899999)[:, None]
     matrix = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * across])
     vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
-    found = near_duplicate_vectors(vectors, window=64, passes_at_once=32).where("NOT kept").collect()
+    found = near_duplicate_vectors(vectors, window=64, passes_at_once=32)
+    found = found.where("NOT kept").collect()
     assert all(row.vec_id % 2 and row.component_id == row.vec_id - pairs for row in found)
     assert len(found) >= 0.995 * pairs / 2
 
 
 def test_more_vectors_get_more_passes():
-    assert [passes_needed(size, 0.9, 256, 0.99) for size in (0, 256, 10**5, 10**9)] == [1, 1, 16, 135]
+    passes = [passes_needed(size, 0.9, 256, 0.99) for size in (0, 256, 10**5, 10**9)]
+    assert passes == [1, 1, 16, 135]
 
 
 def test_odd_rows(spark):

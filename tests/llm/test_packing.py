@@ -58,13 +58,13 @@ def test_the_tree_places_items_as_a_scan_of_all_bins_would(items):
     assert dict(enumerate(zip(*first_fit_decreasing(sizes, 100)))) == expected
 
 
-@pytest.mark.parametrize(("name", "is_wordwise"), [(VOCABULARY, True), ("byte_bpe_50k.json", False)])
-def test_cached_words_give_the_tokenizers_own_ids(name, is_wordwise):
+@pytest.mark.parametrize("name", [VOCABULARY, "byte_bpe_50k.json"])
+def test_cached_words_give_the_tokenizers_own_ids(name):
     random = Random(7)
     parts = [*"aAeEsStIK.,!?'#)<|19 \n\t\x0b\x1c\x85\xa0́̇İΣß東😀", "'ll", "the", "  "]
     tokenizer = Tokenizer.from_file(vocabulary(name))
     encoder = Encoder(tokenizer, cached_words=500)
-    assert encoder.is_wordwise == is_wordwise
+    assert encoder.is_wordwise == (name == VOCABULARY)
     for extra in ["", "", "a<|endoftext|>b", "<|ENDOFTEXT|>"] * 5:
         texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(200)]
         ids, offsets = encoder.encode(pa.array(texts := [*texts, extra]))
