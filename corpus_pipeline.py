@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
-folder. All but the last return the columns of the documents. Run it with
+folder. All but the last return the columns of the documents, extra ones of any name included.
+Every stage takes texts of any length whole, and gives no rows for none. Run it with
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -25,7 +26,10 @@ from ledgerdock.storage import discard_intermediates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weak-label classifier takes for junk or abuse, or are blank."""
+    """Drop the documents that the weak-label classifier takes for junk or abuse, or are blank.
+
+    A null text is blank. Nulls in other columns do not matter, and repeated rows share one fate.
+    """
     docs = spread(docs)
     return drop_low_quality(docs, jobs.quality_model(docs, sf_dir))
 
@@ -33,7 +37,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines of recurring templates, and the documents of which nothing is left.
 
-    Copies of whole documents are left to the next stage, which keeps one of them.
+    Copies of whole documents are left to the next stage, which keeps one of them. n_chars is
+    counted anew. Null and blank texts go; repeated rows count once and all stay.
     """
     cleaned = drop_template_lines(docs, TemplateTree(spare_copies=True), counts=False)
     cleaned = cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -41,17 +46,27 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    The first has the lowest id, and a null id comes last. Null and blank texts are in no group
+    and stay. A row that is repeated with its id stays once.
+    """
     return drop_near_duplicates(docs, MinHash(threshold=0.8))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with 5% or more of their words in 13-word windows of benchmark items."""
+    """Drop the documents with 5% or more of their words in 13-word windows of benchmark items.
+
+    All others stay unchanged, null and blank texts and repeated rows included.
+    """
     return decontaminate(docs, jobs.BENCHMARK.read(spark, sf_dir))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens: one row per piece, with its ids."""
+    """Pack the documents into sequences of 2,048 tokens: one row per piece, with its ids.
+
+    A null or blank text is just the id that ends a document. Repeated rows are all packed.
+    """
     return jobs.describe_pieces(jobs.pack_for_training(docs))
 
 
