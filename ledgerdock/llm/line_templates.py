@@ -14,7 +14,10 @@ Everything is DataFrame code.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +28,8 @@ from ledgerdock.operators.skew import join_lookup
 WILDCARD = "<*>"
 
 # A token with a digit, an at sign or a slash in it.
-_VALUE = r"(?<!\S)[^\s0-9@/\\]*+[0-9@/\\]\S*"
+_VALUE_MARKS = r"0123456789@/\\"
+_VALUE = rf"(?<![^ ])[^ {_VALUE_MARKS}]*+[{_VALUE_MARKS}][^ ]*"
 _BLANKS = " \t\r\f\v"
 
 
@@ -48,29 +52,34 @@ class TemplateTree:
     min_documents: int = 5
     spare_copies: bool = False
 
-    def leaf(self, tokens: Column) -> Column:
-        return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.depth))
+    def leaf(self, line: Column, tokens: Column) -> Column:
+        """The leaf of a masked line with this number of tokens."""
+        return F.xxhash64(tokens, F.substring_index(line, " ", self.depth))
 
     def fields(self, tokens: Column) -> Column:
-        """How many variable fields a line may have."""
-        allowed = F.least(F.floor(F.size(tokens) / self.tokens_per_field), F.size(tokens) - 1)
+        """How many variable fields a line with this number of tokens may have."""
+        allowed = F.least(F.floor(tokens / self.tokens_per_field), tokens - 1)
         return F.least(allowed, F.lit(self.max_fields)).cast("int")
 
-    def branches(self, tokens: Column) -> Column:
+    def branches(self, line: Column) -> Column:
         """Hashes of the leaf with each of several parts of the line, one more than it has fields.
 
         One part has no field, and so recurs whenever the template does. Lines without a recurring
-        branch, as nearly all prose is, need not be counted token by token.
+        branch, as nearly all prose is, need not be split and counted token by token.
         """
-        fields = self.fields(tokens)
-        rest = F.greatest(F.size(tokens) - self.depth, F.lit(0))
 
-        def branch(part: Column) -> Column:
-            start, stop = (F.floor(rest * n / (fields + 1)).cast("int") for n in (part, part + 1))
-            content = F.slice(tokens, start + self.depth + 1, stop - start)
-            return F.xxhash64(self.leaf(tokens), part, content)
+        def of_all_parts(tokens: Column) -> Column:
+            parts, rest = self.fields(tokens) + 1, F.greatest(tokens - self.depth, F.lit(0))
 
-        return F.transform(F.sequence(F.lit(0), fields), branch)
+            def branch(part: Column) -> Column:
+                start, stop = ((rest * (n / parts)).cast("int") for n in (part, part + 1))
+                content = _outer_tokens(_outer_tokens(line, self.depth + stop), start - stop)
+                return F.xxhash64(self.leaf(line, tokens), part, content)
+
+            return F.transform(F.sequence(F.lit(0), parts - 1), branch)
+
+        spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        return once(spaces + 1, of_all_parts)
 
     def generalise(self, counted: Column) -> Column:
         """The template of a line, from its tokens with their support within the leaf."""
@@ -83,7 +92,7 @@ class TemplateTree:
 
             return F.array_join(F.transform(counted, constant_or_wildcard), " ")
 
-        return once(F.sort_array(counted.support)[self.fields(counted)], template)
+        return once(F.sort_array(counted.support)[self.fields(F.size(counted))], template)
 
 
 def drop_template_lines(
@@ -150,7 +159,7 @@ def _suspects(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines with a recurring branch, once per document: key, masked, wording, places, share."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.where(F.btrim("line", F.lit(_BLANKS)) != "")
-    branches = F.explode(once(F.split(_masked(F.col("line")), " "), tree.branches))
+    branches = F.explode(once(_masked(F.col("line")), tree.branches))
     branches = store(lines.select("key", "place", branches.alias("branch")), "branches")
     recurring = branches.groupBy("branch").count().where(F.col("count") >= tree.min_documents)
     recurring = store(recurring.select("branch"), "recurring_branches")
@@ -180,7 +189,7 @@ def _templates(suspects: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = (
         store(wordings, "wordings")
         .withColumn("tokens", F.split("masked", " "))
-        .withColumn("leaf", tree.leaf(F.col("tokens")))
+        .withColumn("leaf", tree.leaf(F.col("masked"), F.size("tokens")))
         .select("wording", "documents", "leaf", F.posexplode("tokens").alias("position", "token"))
         .withColumn("slot", F.xxhash64("leaf", "position", "token"))
     )
@@ -205,13 +214,25 @@ def _recurring(lines: DataFrame, evidence: DataFrame, tree: TemplateTree) -> Dat
 def _masked(line: Column) -> Column:
     """The line's tokens between single spaces, with wildcards for values unless all are values."""
 
-    def choose(plain: Column) -> Column:
+    def holds_any(text: Column, parts: Iterable[str]) -> Column:
+        return reduce(operator.or_, map(text.contains, parts))
+
+    def mask_values(plain: Column) -> Column:
         def unless_blank(masked: Column) -> Column:
             return F.when(masked.rlike(r"[^ <*>]"), masked).otherwise(plain)
 
-        return once(F.regexp_replace(plain, _VALUE, WILDCARD), unless_blank)
+        masked = once(F.regexp_replace(plain, _VALUE, WILDCARD), unless_blank)
+        return F.when(plain.rlike(f"[{_VALUE_MARKS}]"), masked).otherwise(plain)
+
+    # Few lines need either replacement, and finding that out takes a fraction of their time.
+    is_irregular = holds_any(line, ["  ", *_BLANKS.strip(" ")])
+    spaced = F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+    return once(F.btrim(spaced), mask_values)
+
 
-    return once(F.btrim(F.regexp_replace(line, r"\s(?:\s+|(?<! ))", " ")), choose)
+def _outer_tokens(line: Column, count: Column) -> Column:
+    """The first `count` tokens of a masked line, or the last ones if it is negative."""
+    return F.call_function("substring_index", line, F.lit(" "), count)
 
 
 def _digest(column: str) -> Column:
