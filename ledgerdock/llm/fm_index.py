@@ -23,7 +23,7 @@ class WaveletTree:
             ones_before = offsets_of(np.bitwise_count(blocks)).astype(np.int32)
             self._levels.append((shift, blocks, ones_before, len(symbols) - ones_before[-1]))
             symbols = np.r_[symbols.compress(~is_set), symbols.compress(is_set)]
-        self._leaves = self._descend(np.arange(alphabet), np.zeros(alphabet, np.int64))
+        self._leaves = self._descend(np.arange(alphabet), np.zeros(alphabet, int)).astype(np.int32)
 
     def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before its position, or before each of several."""
@@ -52,10 +52,9 @@ class FMIndex:
         self._size = len(text)
         # The last symbol never occurs, and stands for all that the index does not know.
         self._unknown = int(text.max(initial=0)) + 1
-        self._smaller = offsets_of(np.bincount(text, minlength=self._unknown))
+        self._smaller = offsets_of(np.bincount(text, minlength=self._unknown)).astype(np.int32)
         self._transform = WaveletTree(text[suffixes - 1], self._unknown + 1)
-        self._shared = shared
-        self._rightwards, self._leftwards = _MinimumTree(shared), _MinimumTree(shared[::-1])
+        self._shared = _MinimumTree(shared)
 
     def matching_statistics(
         self, symbols: np.ndarray, offsets: np.ndarray, occurrences: np.ndarray
@@ -92,13 +91,13 @@ class FMIndex:
         """The next wider interval of suffixes with a common prefix, and that prefix's length."""
         length = np.maximum(self._shared[low], self._shared[high])
         limit = np.maximum(length, 1)
-        low = self._size - self._leftwards.first_below(self._size - low, limit)
-        high = self._rightwards.first_below(high, limit)
+        low = self._shared.nearest_below(low, limit, leftwards=True)
+        high = self._shared.nearest_below(high, limit, leftwards=False)
         return np.where(length > 0, [low, high], [[0], [self._size]]), length
 
 
 class _MinimumTree:
-    """Finds the next value below a limit in logarithmic time. The last value must be 0."""
+    """Values that start and end with 0, searched for the next small one in logarithmic time."""
 
     def __init__(self, values: np.ndarray):
         self._leaves = width = 1 << len(values).bit_length()
@@ -108,17 +107,23 @@ class _MinimumTree:
             children = self._nodes[2 * width : 4 * width]
             self._nodes[width : 2 * width] = np.minimum(children[0::2], children[1::2])
 
-    def first_below(self, positions: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        node = positions + self._leaves
+    def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        return self._nodes[positions + self._leaves]
+
+    def nearest_below(self, starts: np.ndarray, limits: np.ndarray, leftwards: bool) -> np.ndarray:
+        """From each start on, itself included, the first position with a value below its limit."""
+        # With the bits of all node numbers inverted, the steps to the right lead to the left.
+        mirror = -int(leftwards)
+        node = (starts + self._leaves) ^ mirror
         moving = np.arange(len(node))
-        while (moving := moving[self._nodes[node[moving]] >= limits[moving]]).size:
+        while (moving := moving[self._nodes[node[moving] ^ mirror] >= limits[moving]]).size:
             following = node[moving] + 1
             node[moving] = following // (following & -following)
         moving = np.arange(len(node))
-        while (moving := moving[node[moving] < self._leaves]).size:
-            left = 2 * node[moving]
-            node[moving] = left + (self._nodes[left] >= limits[moving])
-        return node - self._leaves
+        while (moving := moving[node[moving] ^ mirror < self._leaves]).size:
+            child = 2 * node[moving]
+            node[moving] = child + (self._nodes[child ^ mirror] >= limits[moving])
+        return (node ^ mirror) - self._leaves
 
 
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

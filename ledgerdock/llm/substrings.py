@@ -17,7 +17,6 @@ documents, is split: its passages take the same steps again, with whole windows
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -33,6 +32,7 @@ from ledgerdock.llm.batches import (
     merge_intervals,
     offsets_of,
     ranges,
+    regroup,
     run_starts,
     structs,
     text_function,
@@ -58,7 +58,8 @@ def remove_repeated_passages(
     Words are separated by ASCII white space and compared as they are. A word goes if it lies in
     `window` consecutive words that also start anywhere else in the input, the same document
     included. All occurrences go, so repeated rows empty each other. The white space around a
-    removed span stays. Null texts, empty ones and those shorter than a window are unchanged.
+    removed span stays. Null texts, empty ones and those shorter than a window are unchanged. An
+    empty table stays empty, and the added columns replace any of the same names.
 
     `shard_words` is the size of one index, which takes about 200 bytes a word while it is built.
     It has no effect on the result. Passages count as equal if their 128-bit hashes are.
@@ -68,7 +69,7 @@ def remove_repeated_passages(
     key = row_key(id_col, text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"), F.lit(1).alias("copies"))
     spans = _repeated_spans(texts, window, min(window, max(window // 4, 8)), shard_words)
-    facts = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("fact"))
+    facts = spans.toDF("key", "fact")
 
     def named(remains: Column) -> Column:
         counts = [remains[name].alias(name) for name in ("n_words", "n_removed", "removed_spans")]
@@ -78,8 +79,10 @@ def remove_repeated_passages(
     return revise(docs, key, facts, lambda fact: once(remove(text_col, fact), named))
 
 
-def _repeated_spans(texts: DataFrame, window: int, anchor_words: int, shard_words: int):
-    """key, start and stop of overlapping spans, for `texts` with key, text and copies."""
+def _repeated_spans(
+    texts: DataFrame, window: int, anchor_words: int, shard_words: int
+) -> DataFrame:
+    """key and spans, which may overlap, of those `texts` (key, text, copies) that have any."""
     occurrences = _possible_repeats(texts, window, anchor_words)
     passages = _distinct_passages(texts, occurrences)
     loads = passages.groupBy("anchor").agg(F.sum("length").alias("words"), F.count("*").alias("n"))
@@ -90,18 +93,16 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_words: int, shard_word
     else:
         dense = join_lookup(passages, crowded, ["anchor"], "left_semi")
         dense = dense.select(F.struct("anchor", "digest").alias("key"), "text", "copies")
-        matches = _repeated_spans(dense, window, window, shard_words)
+        split = _repeated_spans(dense, window, window, shard_words).select("key.*", "spans")
         sparse = join_lookup(passages, crowded, ["anchor"], "left_anti")
-        matches = (
-            matches.groupBy("key.anchor", "key.digest")
-            .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-            .unionByName(_search_shards(sparse, window, shard_words))
-        )
-    return (
-        join_lookup(occurrences, store(matches, "matches"), ["anchor", "digest"])
+        matches = _search_shards(sparse, window, shard_words).unionByName(split)
+    spans = (
+        join_lookup(occurrences, matches, ["anchor", "digest"])
         .select("key", F.col("start").alias("offset"), F.inline("spans"))
         .selectExpr("key", "offset + start AS start", "offset + stop AS stop")
     )
+    united = F.collect_set(F.struct("start", "stop")).alias("spans")
+    return store(spans.groupBy("key").agg(united), "spans")
 
 
 def _possible_repeats(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
@@ -135,18 +136,17 @@ def _distinct_passages(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
 
 def _search_shards(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
     """anchor, digest and spans of the passages that hold repeated windows."""
-    words = passages.agg(F.sum("length")).first()[0] or 0
-    cores = passages.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(words / shard_words), min(cores, 1 + 16 * words // shard_words))
-    return passages.repartition(shards, "anchor").mapInArrow(
-        partial(_search_shard, window=window), f"anchor bigint, digest bigint, spans {SPANS}"
-    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in regroup(batches, "length", shard_words, key="anchor"):
+            yield _search_shard(shard, window)
+
+    by_anchor = passages.repartition("anchor").sortWithinPartitions("anchor")
+    matches = by_anchor.mapInArrow(search, f"anchor bigint, digest bigint, spans {SPANS}")
+    return store(matches, "matches")
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    shard = pa.concat_batches(batches)
+def _search_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     words = pc.ascii_split_whitespace(shard["text"])
     offsets = offsets_of(list_lengths(words))
     symbols = words.flatten().dictionary_encode().indices.to_numpy() + 1
@@ -158,7 +158,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     owners = np.searchsorted(offsets, starts, "right") - 1
     spans = structs(start=starts - offsets[owners], stop=stops - offsets[owners])
     found = shard.select(["anchor", "digest"])
-    yield found.append_column("spans", lists(owners, len(shard), spans)).take(np.unique(owners))
+    return found.append_column("spans", lists(owners, len(shard), spans)).take(np.unique(owners))
 
 
 def _list_passages(texts: pa.Array, window: int, length: int) -> pa.ListArray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from random import Random
 
@@ -39,6 +40,12 @@ def test_a_wavelet_tree_counts_symbols():
     assert WaveletTree(symbols, 11).rank(asked, positions).tolist() == expected
 
 
+def test_the_index_is_smaller_than_a_suffix_array_with_its_text():
+    symbols = np.random.default_rng(0).integers(1, 30_000, 120_000)
+    index = FMIndex(symbols, np.arange(0, len(symbols) + 1, 60))
+    assert len(pickle.dumps(index)) < 8 * len(symbols)
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(
     indexed=st.lists(st.text("112", max_size=30), min_size=1, max_size=5),
