@@ -106,7 +106,8 @@ def drop_template_lines(
 
     Lines end at line feeds. Blank lines and all kept lines stay exactly as they are. A text that
     loses all its lines becomes empty. A null text stays null and has no lines. A line repeated
-    within one document counts once, and so does a row that is repeated with its id.
+    within one document counts once, and so does a row that is repeated with its id. Texts of any
+    length are parsed whole, an empty table stays empty, and the counts replace their namesakes.
     """
     boilerplate, _ = _find_boilerplate(docs, tree, id_col, text_col)
     facts = boilerplate.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("fact"))

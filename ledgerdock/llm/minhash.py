@@ -6,7 +6,7 @@ and Zhang, 2012). Each empty bin copies the first filled one in its own random o
 agree in a whole band of bins share a bucket.
 
 A bucket's members are compared with its centre, not with each other. Those that do not end up
-in its main component become centres in later rounds, so a poor centre loses no link, and no two
+in its main component become centres in later turns, so a poor centre loses no link, and no two
 members of one component are ever compared. Every link is confirmed on the full shingle sets.
 """
 
@@ -31,7 +31,7 @@ from ledgerdock.llm.rows import attach, draw, once, row_key, store
 from ledgerdock.llm.words import SequenceHashes, Words, mix
 from ledgerdock.operators.skew import join_lookup
 
-# Each round gives a bucket this many times more centres than the round before.
+# Each turn gives a bucket this many times more centres than the turn before.
 _CENTRE_GROWTH = 64
 
 # A larger bucket is dealt to several tasks, each of which gets the centres.
@@ -46,12 +46,16 @@ class MinHash:
     words is `threshold` or more. Words are separated by ASCII white space, with A to Z lowered.
     A text of fewer words is one shingle. There are as many bands of `band_rows` bins as it takes
     for a pair right at the threshold to share no bucket with a chance of `miss_rate` at most.
+
+    A bucket with more than `crowd` members outside its main component is first thinned out by
+    counting their shingles. That only affects the time.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     band_rows: int = 5
     miss_rate: float = 1e-6
+    crowd: int = 512
 
     def __post_init__(self):
         if not 0.5 <= self.threshold <= 1:
@@ -122,7 +126,8 @@ def near_duplicate_groups(
 
     component_id is the lowest id that the document reaches by links, and kept says whether that
     is its own. A null text, or one without words, is linked with nothing. Null ids come after
-    all others. Rows that are repeated with their id all get the same result.
+    all others. Rows that are repeated with their id all get the same result. Texts of any
+    length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _label_rows(docs, minhash, id_col, text_col).select(
         F.col("key.id").alias(id_col),
@@ -191,40 +196,72 @@ def _candidates(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
 
 
 def _link(candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The `components` of the links between all members of a bucket, found in rounds of stars."""
+    """The `components` of the links between all members of a bucket, found in turns of stars."""
     roots = candidates.selectExpr("node", "node AS root").limit(0)
     members = candidates.selectExpr(
         "explode(buckets) AS bucket", "node", "node AS root", "company", "n", "parities"
     )
     for turn in count():
-        buckets = store(_undecided_buckets(members), "undecided_buckets")
-        largest, most_outsiders = buckets.agg(F.max("size"), F.max("outsiders")).first()
-        if not largest:
+        members, most_outsiders = _undecided(members)
+        if turn == 1 and most_outsiders > minhash.crowd:
+            members, most_outsiders = _undecided(_thin_crowds(members, candidates, minhash))
+        if not most_outsiders:
             return roots
         centres = _CENTRE_GROWTH**turn
         is_drawn = draw("node", F.lit(turn)) * F.col("outsiders") < centres
         is_centre = F.expr("root != main_root") & is_drawn if turn else F.expr("root = main_root")
-        members = join_lookup(members, buckets, ["bucket"], at_most=largest)
         members = store(members.withColumn("is_centre", is_centre), "members")
         links = _confirm(_stars(members, minhash), candidates, minhash)
         roots = components(links.union(roots))
         if most_outsiders <= centres:
             return roots
-        members = members.where("NOT is_centre").drop("is_centre", *buckets.columns[1:])
-        members = with_root(members, roots)
+        members = with_root(members.where("NOT is_centre"), roots)
+
 
+def _undecided(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members of the buckets that span components, and the most outsiders of any bucket.
 
-def _undecided_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that span components: bucket, size, main_root, and the outsiders of that one."""
+    Each member gets its bucket's size, the main_root of its largest component, and the number of
+    outsiders, which are in other components.
+    """
+    members = members.select("bucket", "node", "root", "company", "n", "parities")
     parts = members.groupBy("bucket", "root").agg(
         F.count("*").alias("size"), F.max("company").alias("company")
     )
-    return (
+    buckets = (
         parts.groupBy("bucket")
         .agg(F.sum("size").alias("size"), F.max(F.struct("size", "company", "root")).alias("main"))
         .selectExpr("bucket", "size", "main.root AS main_root", "size - main.size AS outsiders")
-        .where("outsiders > 0")
     )
+    buckets = store(buckets.where("outsiders > 0"), "undecided_buckets")
+    size, outsiders = (most or 0 for most in buckets.agg(F.max("size"), F.max("outsiders")).first())
+    return join_lookup(members, buckets, ["bucket"], at_most=size), outsiders
+
+
+def _thin_crowds(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Take the members out of crowded buckets that can be linked to no other component there.
+
+    Pages of one template share buckets, but each has too much text of its own. A shingle that no
+    other component has is in no intersection, which bounds a member's similarity to all others.
+    """
+    members = store(members, "members")
+    is_crowded = F.col("outsiders") > minhash.crowd
+    crowd = members.where(is_crowded)
+    shingles = candidates.join(crowd.select("node", "root").distinct(), "node").select(
+        "node", "root", F.explode("shingles").alias("shingle")
+    )
+    spans = shingles.groupBy("shingle").agg(F.expr("min(root) < max(root) AS is_common"))
+    common = store(spans.where("is_common").select("shingle"), "common_shingles")
+    counts = join_lookup(shingles, common, ["shingle"], "left_semi").groupBy("node").count()
+    crowd = crowd.join(store(counts.toDF("node", "common"), "common_counts"), "node")
+
+    least = crowd.groupBy("bucket").agg(F.min("n"), F.min(F.col("n") - F.col("common")))
+    least = store(least.toDF("bucket", "least_n", "least_own"), "crowd_bounds")
+    least_union = F.expr("n + greatest(least_own, least_n - common)")
+    viable = join_lookup(crowd, least, ["bucket"]).where(
+        minhash.reaches_threshold(F.col("common"), least_union)
+    )
+    return members.where(~is_crowded).unionByName(viable.select(members.columns))
 
 
 def _stars(members: DataFrame, minhash: MinHash) -> DataFrame:

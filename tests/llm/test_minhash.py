@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from ledgerdock.llm import minhash as minhash_module
 from ledgerdock.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import (
     DOCS,
@@ -42,10 +43,11 @@ def test_signatures_agree_as_often_as_their_sets_do(size):
     assert np.std(agreement) < 0.07
 
 
-def test_groups_equal_those_of_all_pairs(large):
+@pytest.mark.parametrize("crowd", [3, 512])
+def test_groups_equal_those_of_all_pairs(large, crowd):
     random = Random(2)
     base = prose(random, 200)
-    # So many variants miss the threshold that the bucket needs several rounds of centres.
+    # So many variants miss the threshold that the bucket needs several turns of centres.
     texts = [edited(random, base, random.randrange(1, 7)) for _ in range(240)] + [base]
     chain = [prose(random, 200)]
     for _ in range(25):
@@ -62,7 +64,7 @@ def test_groups_equal_those_of_all_pairs(large):
         return common > 0 and Fraction(common, len(sets[one] | sets[other])) >= Fraction(85, 100)
 
     labels = lowest_reachable(len(texts), is_linked)
-    found = near_duplicate_groups(documents(large, texts), MinHash(0.85))
+    found = near_duplicate_groups(documents(large, texts), MinHash(0.85, crowd=crowd))
     assert sorted(found.collect()) == [(n, len(sets[n]), c, n == c) for n, c in enumerate(labels)]
 
 
@@ -80,6 +82,22 @@ def test_work_grows_with_a_group_and_not_with_its_pairs(spark):
     assert rows_moved(2_000) < 12 * rows_moved(200)
 
 
+def test_pages_of_one_template_are_told_apart_without_comparing_them(spark, monkeypatch):
+    random, stars, comparisons = Random(4), minhash_module._stars, []
+    template = prose(random, 100)
+    texts = [f"{template} {prose(random, 20)}" for _ in range(1_500)]
+    texts += [f"{text} again" for text in texts[:100]]
+
+    def counted_stars(members, minhash):
+        comparisons.append(members.where("is_centre").groupBy().sum("size").first()[0])
+        return stars(members, minhash)
+
+    monkeypatch.setattr(minhash_module, "_stars", counted_stars)
+    found = near_duplicate_groups(documents(spark, texts), MinHash(crowd=1))
+    assert bag(found.where("NOT kept").select("component_id")) == bag(zip(range(100)))
+    assert sum(comparisons) < MinHash().bands * len(texts)
+
+
 def test_odd_rows(spark):
     found = near_duplicate_groups(odd_documents(spark, "kept"))
     assert bag(found) == bag((n, len(shingles(text)), n, True) for n, text in odd_rows())
