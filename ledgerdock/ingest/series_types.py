@@ -40,12 +40,14 @@ def types_by_first_file(
             return {file.file_id: added[file] for file in sorted(added)}
 
 
-def _summarize_files(series: FileSeries, declared: StructType, formats: Formats | None):
+def _summarize_files(
+    series: FileSeries, declared: StructType, formats: Formats | None
+) -> DataFrame:
     """file (arrival, file_id) and the summaries of its new columns, for each file that may load."""
     records = check_series(series, declared, formats).records
-    values = records.selectExpr(
-        "file_id", f"posexplode_outer(if(outcome = '{LOADED}', texts, NULL)) AS (column_name, value)"
-    )
+    # Columns go by their positions here. A record that cannot load gives one row without any.
+    texts = f"if(outcome = '{LOADED}', texts, NULL)"
+    values = records.selectExpr("file_id", f"posexplode_outer({texts}) AS (column_name, value)")
     summaries = summarize_values(values, ["file_id"], formats)
     summary = F.struct(*summaries.columns[1:])
     files = summaries.groupBy("file_id").agg(

@@ -24,7 +24,8 @@ def split_by_keys(
 
     Neither part is shuffled, and `others` may be of any size.
     """
-    digest = F.xxhash64(*[column(key).try_cast(rows.schema[key].dataType) for key in keys])
+    types = rows.schema.toNullable()
+    digest = F.xxhash64(*[column(key).try_cast(types[key].dataType) for key in keys])
     word = F.pmod(digest, F.lit(_FILTER_WORDS))
     places = [F.pmod(F.shiftright(digest, shift), F.lit(64)).cast("int") for shift in (32, 40, 48)]
     one = F.lit(1).cast("bigint")

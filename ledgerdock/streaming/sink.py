@@ -13,7 +13,7 @@ from ledgerdock.errors import ConfigurationError, PlannedStop
 from ledgerdock.tables.database import Database
 from ledgerdock.tables.merge import rewrite_touched
 from ledgerdock.tables.partitioning import Partitioning
-from ledgerdock.tables.table import Table, add_missing_columns, replace_partitions
+from ledgerdock.tables.table import Table, add_missing_columns, append_rows, replace_partitions
 
 # The id of the micro-batch that wrote a row.
 MICRO_BATCH = "micro_batch"
@@ -61,9 +61,13 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Store rows as the micro-batch's own partition of a table partitioned `BY_MICRO_BATCH`."""
     rows = stamped(rows, batch_id)
     add_missing_columns(table, rows.schema)
-    if table.read().where(F.col(MICRO_BATCH) > batch_id).inputFiles():
+    since = table.read().where(F.col(MICRO_BATCH) >= batch_id)
+    if not since.inputFiles():
+        append_rows(table, rows, [batch_id])
+    elif since.where(F.col(MICRO_BATCH) > batch_id).inputFiles():
         raise ConfigurationError(f"{table.name} is ahead of its stream; was the checkpoint lost?")
-    replace_partitions(table, rows, [batch_id])
+    else:
+        replace_partitions(table, rows, [batch_id])
 
 
 def fold_once(

@@ -2,7 +2,8 @@
 
 The new rows are written to a new revision folder. A manifest in it then names the folder of every
 partition that was ever replaced, and a marker decides the change. Only then is the catalog
-pointed at the new folders. That last step can be repeated from the manifest at any time.
+pointed at the new folders. It notes the last revision that it knows, so a catalog that was
+interrupted, or is new, catches up from the manifest.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ if TYPE_CHECKING:
 _REVISIONS = "_revisions"
 _MANIFEST = "_manifest.json"
 _DECIDED = "_decided"
-_REGISTERED = "_registered"
+
+_KNOWN_REVISION = "ledgerdock.revision"
 
 
 @dataclass(frozen=True)
@@ -49,16 +51,12 @@ class Revisions:
     def finish(self) -> dict[str, str]:
         """Make sure that the catalog knows the last decided revision, and return its manifest."""
         revision, manifest = self._last_decided()
-        marker = f"{self.version}/{revision}/{_REGISTERED}"
-        if revision and not exists(self.table.spark, marker):
-            self._register({k: folder for k, folder in manifest.items() if revision in folder})
-            write_text(self.table.spark, marker, "")
+        if revision and revision != (known := self.table.properties.get(_KNOWN_REVISION, "")):
+            self._register({k: v for k, v in manifest.items() if v.rpartition("/")[0] > known})
+            noted = f"{literal(_KNOWN_REVISION)} = {literal(revision)}"
+            self.table.spark.sql(f"ALTER TABLE {self.table.sql_name} SET TBLPROPERTIES ({noted})")
         return manifest
 
-    def register_all(self) -> None:
-        """Point a catalog that may know none of the revisions at all replaced partitions."""
-        self._register(self._last_decided()[1])
-
     def folders_in_use(self) -> list[str]:
         """The revision folders that hold current rows."""
         revisions = {folder.rpartition("/")[0] for folder in self._last_decided()[1].values()}

@@ -57,8 +57,12 @@ class Table:
     @property
     def location(self) -> str:
         """The version folder that holds the current rows."""
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").first()[0]
-        return json.loads(details)["location"]
+        return self._details()["location"]
+
+    @property
+    def properties(self) -> dict[str, str]:
+        """The table's properties in the catalog."""
+        return self._details().get("table_properties", {})
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -72,6 +76,10 @@ class Table:
         retired = [version for version in _versions(self) if not version.endswith(current)]
         return retired + _revisions(self).retired_folders() if self.partitioning else retired
 
+    def _details(self) -> dict:
+        (row,) = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").collect()
+        return json.loads(row[0])
+
 
 def quote_table_name(name: str) -> str:
     """Quote each part of `table` or `database.table`."""
@@ -122,7 +130,7 @@ def open_table(spark: SparkSession, name: str, path: str) -> Table:
         # A writer may have died between storing a partition and telling the catalog.
         if partitioning:
             spark.catalog.recoverPartitions(table.sql_name)
-            _revisions(table).register_all()
+        settle(table)
         spark.catalog.refreshTable(table.sql_name)
     return table
 
@@ -176,7 +184,7 @@ def replace_partitions(table: Table, df: DataFrame, partitions: Sequence) -> Dat
 
 
 def settle(table: Table) -> None:
-    """Finish a replacement of partitions that was decided, but broke off in the catalog."""
+    """Tell the catalog of any replacement of partitions that was decided without its knowing."""
     if table.partitioning:
         _revisions(table).finish()
 

@@ -126,7 +126,8 @@ def test_an_export_in_a_single_byte_encoding_loses_nothing_unasked(spark, tmp_pa
 
 
 def test_a_senders_files_go_all_the_way_to_the_report(database, csv_file):
-    sales = 'клиент;дата;сумма;приоритет;примечание\n7;31.01.2020;-7 040,50;1-А;"a;\nб"\n8;;1,25;;\n'
+    sales = "клиент;дата;сумма;приоритет;примечание\n"
+    sales += '7;31.01.2020;-7 040,50;1-А;"a;\nб"\n8;;1,25;;\n'
     paths = [
         csv_file(sales, "sales.csv", "windows-1251"),
         csv_file("клиент;сегмент\n7;РОЗНИЦА\n", "customers.csv", "windows-1251"),

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerdock.operators.key_filter import split_by_keys, without_keys
 from ledgerdock.operators.ordered import OrderedGroups
 from ledgerdock.operators.quantiles import band_limits, exact_percentiles
-from ledgerdock.operators.skew import find_hot_keys, join_lookup
-from tests.support import bag, frame
+from ledgerdock.operators.skew import find_hot_keys, join_crowded, join_lookup
+from tests.support import bag, frame, work_of
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,25 @@ def test_only_hot_keys_are_found(spark, large, skewed):
     assert find_hot_keys(spark.range(3000).selectExpr("0 AS id"), ["id"]) is None
 
 
+def test_a_key_filter_loses_no_match_and_spares_the_others_a_shuffle(large, skewed):
+    keys = frame(large, "key int", [(5,), (8,), (None,)])
+    likely, unlikely = split_by_keys(skewed, keys, ["key"])
+    assert bag(likely) == bag(skewed.where("key IN (5, 8) OR key IS NULL"))
+    assert bag(likely) + bag(unlikely) == bag(skewed)
+    with work_of(large) as work:
+        rest = bag(without_keys(skewed, keys.dropna(), ["key"]))
+    assert rest == bag(skewed.join(keys, "key", "left_anti"))
+    assert work.shuffled_rows < 100
+
+
+def test_a_crowded_key_is_joined_by_several_tasks(large, skewed):
+    left, right = skewed.select("key", "place"), skewed.where("place < 30").select("key", "rare")
+    joined = join_crowded(left, right, ["key"], find_hot_keys(left, ["key"]))
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in rows) == bag(left.join(right, "key"))
+    assert len({row.task for row in rows if row.key == 0}) > 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(large, skewed, how):
     lookup = large.range(150).selectExpr("int(id) AS key", "-id AS label")

@@ -265,7 +265,7 @@ def test_a_micro_batch_costs_no_more_as_the_table_grows(large, start):
     # All ten deliveries fall in one partition, so that partition pruning cannot help.
     rows = large.range(0, 1_000, numPartitions=10).selectExpr(
         *(f"id AS {name}" for name in ("transaction_id", "customer_id", "change_id")),
-        *(f"TIMESTAMP_NTZ '2000-01-01 12:00:00' AS {name}" for name in ("recorded_at", "changed_at")),
+        *(f"TIMESTAMP_NTZ '2000-01-01' AS {name}" for name in ("recorded_at", "changed_at")),
         "1.00 AS amount",
         "false AS is_deleted",
     )

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from ledgerdock import Partitioning, add_missing_columns, create_table, load_rows
 from ledgerdock.errors import SchemaError, TableExistsError, TableNotFoundError
-from ledgerdock.tables import revisions
 from ledgerdock.tables.table import replace_partitions
 from tests.support import after_restart, bag, frame
 
@@ -147,20 +147,16 @@ def test_replaced_partitions_take_appends_and_outlive_the_catalog(spark, databas
     assert bag(retired.select("id")) == bag([(1,), (2,), (5,)])
 
 
-@pytest.mark.parametrize(("step", "ids"), [("_decided", [1, 2]), ("_registered", [11, 12])])
-def test_a_crash_replaces_all_partitions_or_none(spark, database, monkeypatch, step, ids):
+@pytest.mark.parametrize(
+    ("step", "ids"), [("write_text", [1, 2]), ("Revisions._register", [11, 12])]
+)
+def test_a_crash_replaces_all_partitions_or_none(spark, database, step, ids):
     table = database.store("t", spark.range(1, 3).selectExpr("id", "id AS p"), Partitioning("p"))
-    write_text = revisions.write_text
-
-    def crash_at_step(spark, path, text):
-        if path.endswith(step):
-            raise InterruptedError
-        write_text(spark, path, text)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(revisions, "write_text", crash_at_step)
+    crash = patch(f"ledgerdock.tables.revisions.{step}", side_effect=InterruptedError)
+    with crash, pytest.raises(InterruptedError):
         replace_partitions(table, table.read().selectExpr("id + 10 AS id", "p"), [1, 2])
-    assert bag(after_restart(database).open_table("t").read().select("id")) == bag(zip(ids))
+    for catalog in (after_restart(database), database):
+        assert bag(catalog.open_table("t").read().select("id")) == bag(zip(ids))
 
 
 def test_a_path_may_hold_quotes_and_spaces(spark, database, tmp_path):
