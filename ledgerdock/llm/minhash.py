@@ -29,6 +29,7 @@ from ledgerdock.llm.batches import offsets_of, run_starts, structs, text_functio
 from ledgerdock.llm.components import components, with_root
 from ledgerdock.llm.rows import attach, draw, once, row_key, store
 from ledgerdock.llm.words import SequenceHashes, Words, mix
+from ledgerdock.operators.key_filter import split_by_keys
 from ledgerdock.operators.skew import join_lookup
 
 # Each turn gives a bucket this many times more centres than the turn before.
@@ -181,8 +182,9 @@ def _candidates(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     """
     members = sets.select("node", F.explode("buckets").alias("bucket"))
     shared = store(members.groupBy("bucket").count().where("count > 1"), "shared_buckets")
+    largest = _most(shared, "count")
     wanted = (
-        join_lookup(members, shared, ["bucket"], at_most=_most(shared, "count"))
+        join_lookup(_likely_in(members, shared, "bucket"), shared, ["bucket"], at_most=largest)
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
         .join(sets.select("node", "first.key"), "node")
@@ -190,7 +192,9 @@ def _candidates(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     full_set = text_function(
         minhash.full_sets, "struct<shingles: array<bigint>, parities: array<bigint>>"
     )
-    found = attach(texts, wanted).dropDuplicates(["key"]).withColumn("set", full_set("text"))
+    wanted = store(wanted, "wanted_sets")
+    found = attach(_likely_in(texts, wanted, "key"), wanted).dropDuplicates(["key"])
+    found = found.withColumn("set", full_set("text"))
     size = F.size("set.shingles").cast("bigint").alias("n")
     return store(found.select("node", "buckets", "company", size, "set.*"), "candidates")
 
@@ -286,8 +290,9 @@ def _stars(members: DataFrame, minhash: MinHash) -> DataFrame:
 def _confirm(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
     pairs = store(pairs, "pairs")
-    own = candidates.selectExpr("node", "n", "shingles")
-    centres = own.toDF("centre", "centre_n", "centre_shingles")
+    sets = candidates.select("node", "n", "shingles")
+    own = _likely_in(sets, pairs, "node")
+    centres = _likely_in(sets.toDF("centre", "centre_n", "centre_shingles"), pairs, "centre")
     most = _most(pairs.groupBy("centre").count(), "count")
     pairs = join_lookup(pairs.join(own, "node"), centres, ["centre"], at_most=most)
     common = F.size(F.array_intersect("shingles", "centre_shingles")).cast("bigint")
@@ -321,5 +326,10 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def _likely_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """`rows` without nearly all of those that a join with `others` would shuffle in vain."""
+    return split_by_keys(rows, others, [key])[0]
+
+
 def _most(df: DataFrame, column: str) -> int:
     return df.agg(F.max(column)).first()[0] or 0
