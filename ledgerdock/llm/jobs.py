@@ -30,7 +30,7 @@ from ledgerdock.llm.substrings import remove_repeated_passages
 from ledgerdock.llm.warc import page_records
 from ledgerdock.sizing import spread
 from ledgerdock.sources.datasets import Dataset
-from ledgerdock.storage import scratch_path
+from ledgerdock.storage import exists, scratch_path
 
 # The corpus, and moderators' labels (0 or 1) on some of its documents.
 DOCUMENTS = Dataset(
@@ -116,7 +116,7 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 35-word passages that repeat, and what is left."""
     cleaned = remove_repeated_passages(_documents(spark, data_dir), window=35)
-    kept_words = F.btrim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
+    kept_words = F.btrim(F.regexp_replace(F.ifnull("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
@@ -128,9 +128,11 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """Train the classifier on `docs`, with the insults that the folder's reviews bring to light."""
-    reported = reported_insults(docs, LABELS.read(docs.sparkSession, data_dir))
-    return fit_quality_model(docs, insults=[*INSULTS, *reported])
+    """Train the classifier on `docs`. If the folder has labels, they extend the list of insults."""
+    spark, insults = docs.sparkSession, list(INSULTS)
+    if exists(spark, LABELS.path(data_dir)):
+        insults += reported_insults(docs, LABELS.read(spark, data_dir))
+    return fit_quality_model(docs, insults)
 
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:

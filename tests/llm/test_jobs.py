@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from random import Random
 
 import pytest
@@ -22,9 +23,24 @@ EXACT_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def sample_with_odd_rows(spark, tmp_path_factory) -> str:
+    """The sample tables, and two copies of each odd text and vector under ids of their own."""
+    texts = [text for _, text in odd_rows() if len(text or "") < 30_000] * 2
+    vectors = [None, [0.0] * 64, [None] * 64, [math.inf] * 64, [1.0] * 64, [2.0] * 63 + [0.0]] * 2
+    added = {
+        jobs.DOCUMENTS: [(-n, text) for n, text in enumerate(texts, 1)],
+        jobs.PAGES: [(-n, None, text) for n, text in enumerate(texts, 1)],
+        jobs.BENCHMARK: [(-1, None), (-2, ""), (-3, "東京 ΟΔΟΣ")],
+        jobs.EMBEDDINGS: [(-n, vector) for n, vector in enumerate(vectors, 1)],
+    }
+    tables = {t: t.read(spark, sample_data("sf0.01")).collect() + rows for t, rows in added.items()}
+    return write_tables(tmp_path_factory.mktemp("corpus"), tables)
+
+
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_job_matches_its_sql(spark, job):
-    assert_matches_sql(spark, job, sample_data("sf0.01"))
+def test_job_matches_its_sql(spark, sample_with_odd_rows, job):
+    assert_matches_sql(spark, job, sample_with_odd_rows)
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
@@ -59,5 +75,5 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
-    tables = {jobs.DOCUMENTS: [], jobs.BENCHMARK: [], jobs.LABELS: []}
+    tables = {jobs.DOCUMENTS: [], jobs.BENCHMARK: []}
     assert corpus_pipeline.run(spark, write_tables(tmp_path, tables)).collect() == []
