@@ -12,6 +12,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -57,6 +58,22 @@ class Revisions:
             self.table.spark.sql(f"ALTER TABLE {self.table.sql_name} SET TBLPROPERTIES ({noted})")
         return manifest
 
+    def recover(self) -> None:
+        """`finish`, and enter the partitions that were appended without the catalog's knowing.
+
+        Spark's own repair would also point replaced partitions back at their first folders.
+        """
+        self.finish()
+        spark = self.table.spark
+        known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {self.table.sql_name}").collect()}
+        of_null = partition_folder(spark, self.table.partitioning.column, None)
+
+        def value_of(folder: str) -> str:
+            return typed_literal(None if folder == of_null else unquote(folder.partition("=")[2]))
+
+        stored = {name for name in list_folder(spark, self.version) if "=" in name}
+        self._register({value_of(folder): folder for folder in sorted(stored - known)})
+
     def folders_in_use(self) -> list[str]:
         """The revision folders that hold current rows."""
         revisions = {folder.rpartition("/")[0] for folder in self._last_decided()[1].values()}

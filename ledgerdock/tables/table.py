@@ -129,8 +129,7 @@ def open_table(spark: SparkSession, name: str, path: str) -> Table:
     if table.has_columns:
         # A writer may have died between storing a partition and telling the catalog.
         if partitioning:
-            spark.catalog.recoverPartitions(table.sql_name)
-        settle(table)
+            _revisions(table).recover()
         spark.catalog.refreshTable(table.sql_name)
     return table
 

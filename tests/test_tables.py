@@ -147,6 +147,26 @@ def test_replaced_partitions_take_appends_and_outlive_the_catalog(spark, databas
     assert bag(retired.select("id")) == bag([(1,), (2,), (5,)])
 
 
+def test_opening_a_table_again_keeps_its_replaced_partitions(spark, database):
+    table = database.store("t", spark.range(1, 3).selectExpr("id", "id AS p"), Partitioning("p"))
+    replace_partitions(table, frame(spark, "id bigint, p bigint", [(11, 1)]), [1])
+    load_rows(database.open_table("t"), frame(spark, "id bigint, p bigint", [(21, 1)]))
+    for catalog in (database, after_restart(database)):
+        assert bag(catalog.open_table("t").read().select("id")) == bag(zip([2, 11, 21]))
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [("string", ["a/b='${c}' 5%", "_é", None]), ("date", [date(2000, 1, 5)]), ("bigint", [-7])],
+)
+def test_opening_a_table_finds_partitions_that_the_catalog_missed(spark, database, kind, values):
+    rows = frame(spark, f"id bigint, p {kind}", enumerate(values))
+    database.create_table("t", rows.schema, Partitioning("p"))
+    load_rows(after_restart(database).open_table("t"), rows)
+    for _ in range(2):
+        assert bag(database.open_table("t").read()) == bag(rows)
+
+
 @pytest.mark.parametrize(
     ("step", "ids"), [("write_text", [1, 2]), ("Revisions._register", [11, 12])]
 )
