@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerdock.errors import SchemaError
 from ledgerdock.llm.rows import releasing_shuffles, store
 from ledgerdock.llm.warc import base32_sha1, header_field
+from ledgerdock.operators.key_filter import without_keys
 from ledgerdock.operators.skew import join_lookup
 
 
@@ -24,19 +26,22 @@ class ContentArchive:
 
     @classmethod
     def create(cls, records: DataFrame, path: str) -> ContentArchive:
-        """Store records in a new folder. Repeated records stay repeated; a null payload is empty.
+        """Store records in a new folder. Repeated ones stay repeated; a null payload is empty."""
+        archive, records = cls(records.sparkSession, path), _addressed(records)
+        archive._write(records, records, "errorifexists")
+        return archive
 
-        Payloads are written first, so that no header is ever stored without its payload.
+    def add(self, records: DataFrame) -> None:
+        """Store further records, such as a later crawl, and only those payloads that are new.
+
+        Their origin must be of the stored type. One writer at a time is assumed.
         """
-        payload = F.coalesce("payload", F.lit(b""))
-        records = records.select("origin", "head", payload.alias("payload"))
-        records = records.withColumn("digest", _address(F.col("payload")))
-        # Each task drops its own copies first, so a payload is shuffled once per task at most.
-        payloads = records.select("digest", "payload").dropDuplicates(["digest"])
-        with releasing_shuffles(records.sparkSession):
-            payloads.write.parquet(f"{path}/payloads", compression="zstd")
-            records.drop("payload").write.parquet(f"{path}/heads", compression="zstd")
-        return cls(records.sparkSession, path)
+        given, stored = (df.select("origin").dtypes[0][1] for df in (records, self.heads()))
+        if given != stored:
+            raise SchemaError(f"the origins in {self.path} are {stored}, not {given}")
+        records = _addressed(records)
+        unseen = without_keys(records, self.payloads().select("digest"), ["digest"])
+        self._write(records, unseen, "append")
 
     def heads(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/heads")
@@ -90,6 +95,19 @@ class ContentArchive:
             .drop("record_id", "original_id", "declared")
         )
 
+    def _write(self, records: DataFrame, unseen: DataFrame, mode: str) -> None:
+        """Payloads are written first, so that no header is ever stored without its payload."""
+        # Each task drops its own copies first, so a payload is shuffled once per task at most.
+        payloads = unseen.select("digest", "payload").dropDuplicates(["digest"])
+        with releasing_shuffles(self.spark):
+            payloads.write.parquet(f"{self.path}/payloads", mode, compression="zstd")
+            records.drop("payload").write.parquet(f"{self.path}/heads", mode, compression="zstd")
+
+
+def _addressed(records: DataFrame) -> DataFrame:
+    payload = F.coalesce("payload", F.lit(b"")).alias("payload")
+    return records.select("origin", "head", payload, _address(payload).alias("digest"))
+
 
 def _address(payload: Column) -> Column:
     return F.unhex(F.sha2(payload, 256))

@@ -13,6 +13,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerdock.errors import SchemaError
 from ledgerdock.llm.archive import ContentArchive
 from ledgerdock.llm.warc import page_records, read_warc_files, write_warc_files
 from tests.support import bag, frame
@@ -52,6 +53,17 @@ def test_pages_come_back_and_each_payload_is_stored_once(large, tmp_path):
     assert bag(reread.drop("origin")) == bag(records.drop("origin"))
 
 
+def test_a_later_crawl_adds_only_its_new_payloads(large, tmp_path):
+    first = page_records(frame(large, PAGES, [(1, "u:a", "unchanged"), (2, "u:b", "old")]))
+    later = page_records(frame(large, PAGES, [(3, "u:a", "unchanged"), (4, "u:b", "new")]))
+    archive = ContentArchive.create(first, f"{tmp_path}/archive")
+    archive.add(later)
+    with pytest.raises(SchemaError, match="bigint, not string"):
+        archive.add(later.withColumn("origin", F.lit("elsewhere")))
+    assert bag(archive.records()) == bag(first) + bag(later)
+    assert bag(archive.payloads().select("payload")) == bag(zip([b"unchanged", b"old", b"new"]))
+
+
 def test_headers_say_what_the_records_hold(spark):
     rows = [(1, "u:a b", "abc"), (2, "u:b", "abc"), (3, "", "x"), (4, "", "x")]
     pages = frame(spark, PAGES, rows)
