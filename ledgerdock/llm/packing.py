@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerdock.llm.batches import binaries, offsets_of, ranges, regroup
 from ledgerdock.llm.tokenizing import ID_TYPE, token_ids
+from ledgerdock.operators.skew import find_hot_keys
 
 _PIECES = (
     "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -28,6 +29,9 @@ _PIECES_PER_BATCH = 256
 # A partition gets this many bytes of text per token of a group, so most are just one group.
 _BYTES_PER_TOKEN = 2
 
+# The copies of a much repeated row are dealt to the tokenizing tasks in runs of this many.
+_COPIES_PER_RUN = 4096
+
 
 def pack_documents(
     docs: DataFrame,
@@ -52,10 +56,9 @@ def pack_documents(
     """
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length(text_col)) + 1)).first()[0] or 1
     partitions = math.ceil(size / (_BYTES_PER_TOKEN * group_tokens))
-    tokenized = docs.select(
-        F.xxhash64(id_col, text_col, F.lit(seed)).alias("lot"),
-        F.col(id_col).alias("id"),
-        token_ids(docs.sparkSession, text_col, tokenizer_file, end_id).alias("ids"),
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    tokenized = _draw_lots(rows, seed, partitions).select(
+        "lot", "id", token_ids(docs.sparkSession, "text", tokenizer_file, end_id).alias("ids")
     )
     pack = partial(_pack_groups, capacity=capacity, group_tokens=group_tokens)
     return (
@@ -114,6 +117,27 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return places[:, 0], places[:, 1]
 
 
+def _draw_lots(rows: DataFrame, seed: int, partitions: int) -> DataFrame:
+    """id, text and lot, which chooses a row's group and is the same whenever a task runs again.
+
+    Equal rows would all draw one lot. Those of very frequent ids are counted instead, and made
+    again with a number each.
+    """
+    lot = F.xxhash64("id", "text", F.lit(seed))
+    if (is_hot := find_hot_keys(rows, ["id"])) is None:
+        return rows.withColumn("lot", lot)
+    copies = (
+        rows.where(is_hot)
+        .groupBy("id", "text")
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_RUN})) AS run")
+        .repartition(partitions, lot, "run")
+        .selectExpr("*", f"explode(sequence(run, least(run + {_COPIES_PER_RUN}, copies) - 1)) AS n")
+        .select("id", "text", F.xxhash64(lot, "n").alias("lot"))
+    )
+    return rows.where(~is_hot).withColumn("lot", lot).union(copies)
+
+
 def _pack_groups(
     batches: Iterator[pa.RecordBatch], capacity: int, group_tokens: int
 ) -> Iterator[pa.RecordBatch]:

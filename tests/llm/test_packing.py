@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
 
@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from ledgerdock.llm.jobs import DOCUMENTS, VOCABULARY, packed_pieces
 from ledgerdock.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
 from ledgerdock.llm.tokenizing import Encoder
-from tests.llm.support import documents, odd_documents, odd_rows
-from tests.support import bag, sample_data
+from tests.llm.support import DOCS, documents, odd_documents, odd_rows
+from tests.support import bag, frame, sample_data
 
 
 def vocabulary(name: str = VOCABULARY) -> str:
@@ -103,5 +103,16 @@ def test_odd_rows_in_small_groups(spark):
         assert sum(sequences[number].piece_lengths) == length
 
 
+def test_a_much_repeated_row_is_dealt_to_many_tasks(large):
+    rows = [(None, "the same old words")] * 9_000 + [(None, None), (None, "other words")]
+    rows += [(n, f"text number {n}") for n in range(500)]
+    docs = frame(large, DOCS, rows)
+    pieces = pack_documents(docs, vocabulary(), 1, capacity=100, group_tokens=10_000).collect()
+    found = bag((piece.doc_id, piece.start, ids_of(piece), piece.doc_tokens) for piece in pieces)
+    assert found == bag(expected_pieces(rows, 100))
+    sequence_lengths(pieces, 100)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < len(rows) / 5
+
+
 def test_no_documents(spark):
     assert pack_documents(documents(spark, []), vocabulary(), 1).collect() == []
