@@ -37,8 +37,11 @@ def store(df: DataFrame, label: str) -> DataFrame:
 
 
 def row_key(id_col: str, text_col: str) -> Column:
-    """A join key that is never null, and that differs for different texts under one id."""
-    return F.struct(F.col(id_col).alias("id"), F.hash(text_col).alias("version"))
+    """A join key that is never null, and that differs for different texts under one id.
+
+    Very many texts may have a null id, so 32 bits would not tell them apart.
+    """
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
 
 
 def attach(texts: DataFrame, facts: DataFrame) -> DataFrame:

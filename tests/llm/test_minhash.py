@@ -111,5 +111,13 @@ def test_a_null_id_never_leads_and_a_shared_id_links_nothing(spark):
     assert bag(drop_near_duplicates(docs)) == bag([(7, "a b"), (3, "c d")])
 
 
+def test_texts_without_ids_stay_apart_even_if_a_short_hash_is_equal(spark):
+    texts = spark.range(400_000).selectExpr("md5(string(id)) AS text")
+    by_hash = texts.selectExpr("text", "hash(text) AS short").groupBy("short")
+    groups = by_hash.agg({"text": "collect_list"}).toDF("short", "texts")
+    rows = [(None, text) for text in groups.where("size(texts) > 1").first().texts]
+    assert bag(drop_near_duplicates(frame(spark, DOCS, rows))) == bag(rows)
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
