@@ -8,6 +8,7 @@ from ledgerdock.functions.csv_text import (
     SINGLE_BYTE_ENCODINGS,
     as_single_bytes,
     decode_single_bytes,
+    is_ascii,
 )
 from ledgerdock.functions.sql import quote
 from ledgerdock.sources.verification import require_readable
@@ -86,7 +87,8 @@ def _lower_keys(options: dict) -> dict:
 
 
 def _decoded(name: str, encoding: str) -> str:
-    text = decode_single_bytes(f"encode({quote(name)}, 'ISO-8859-1')", encoding)
+    raw = quote(name)
+    text = decode_single_bytes(f"encode({raw}, 'ISO-8859-1')", encoding)
     checked = f"coalesce({text}, raise_error('a value is not valid {encoding}'))"
     real_name = name.encode("latin-1").decode(encoding)
-    return f"if({quote(name)} IS NULL, NULL, {checked}) AS {quote(real_name)}"
+    return f"if({raw} IS NULL OR {is_ascii(raw)}, {raw}, {checked}) AS {quote(real_name)}"

@@ -63,6 +63,7 @@ class Work:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     written_rows: int = 0
+    cpu_seconds: float = 0
 
 
 @contextmanager
@@ -79,6 +80,7 @@ def work_of(spark: SparkSession) -> Iterator[Work]:
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.shuffled_bytes += stage.shuffleWriteBytes()
         work.written_rows += stage.outputRecords()
+        work.cpu_seconds += stage.executorCpuTime() / 1e9
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -27,7 +28,7 @@ from ledgerdock.ingest.table_import import import_new_rows
 from ledgerdock.plans.deliveries import report_on_local_files
 from ledgerdock.storage import materialize
 from tests.awkward_data import TEXTS
-from tests.support import bag, frame
+from tests.support import bag, frame, work_of
 
 CUSTOMERS = 'customer_id, имя ,segment\n10,"Иванова, А.",RETAIL\n11,"ООО ""Ромашка""",\n'
 
@@ -125,6 +126,32 @@ def test_an_export_in_a_single_byte_encoding_loses_nothing_unasked(spark, tmp_pa
     assert file.read_text("windows-1251") == "имя\nЁж № 1 ??\n"
 
 
+@pytest.mark.parametrize("substitute", ["?", "Ж", "$"])
+def test_every_character_is_exported_and_read_as_the_code_page_says(spark, tmp_path, substitute):
+    texts = [f"a{chr(code)}" for code in (*range(32, 0x2200), 0xFFFD, 0x1F9FE)]
+    rows = frame(spark, "note string", zip(texts)).coalesce(1)
+    write_csv(rows, tmp_path / "all", substitute=substitute, encoding="windows-1251")
+    known = bytes(range(256)).decode("windows-1251", errors="ignore")
+    expected = [text if text[1] in known else f"a{substitute}" for text in texts]
+    (file,) = (tmp_path / "all").glob("*.csv")
+    with file.open(encoding="windows-1251") as lines:
+        assert bag(csv.reader(lines)) == bag(zip(["note", *expected]))
+    assert bag(read_source(spark, file, encoding="windows-1251")) == bag(zip(expected))
+
+
+def test_a_single_byte_encoding_costs_about_as_much_as_utf8(spark, tmp_path):
+    rows = spark.range(0, 30_000, numPartitions=1).selectExpr("repeat(md5(string(id)), 8) AS note")
+
+    def round_trip(encoding: str) -> float:
+        with work_of(spark) as work:
+            write_csv(rows, tmp_path / encoding, substitute="?", encoding=encoding)
+            source = read_source(spark, tmp_path / encoding, encoding=encoding)
+            assert source.selectExpr("sum(length(note))").first()[0] == 30_000 * 256
+        return work.cpu_seconds
+
+    assert 3 * round_trip("UTF-8") > round_trip("windows-1251")
+
+
 def test_a_senders_files_go_all_the_way_to_the_report(database, csv_file):
     sales = "клиент;дата;сумма;приоритет;примечание\n"
     sales += '7;31.01.2020;-7 040,50;1-А;"a;\nб"\n8;;1,25;;\n'
