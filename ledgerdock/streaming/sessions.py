@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerdock.analytics.revenue import add_up_totals
 from ledgerdock.functions.measures import epoch_seconds
 from ledgerdock.operators.key_filter import split_by_keys
+from ledgerdock.operators.skew import reduce_by_key
+from ledgerdock.sizing import tasks_to_hold
 from ledgerdock.streaming.sink import BY_MICRO_BATCH, MICRO_BATCH, Sink, append_once, stamped
 from ledgerdock.tables.merge import rewrite_touched
 from ledgerdock.tables.partitioning import PERIOD, Partitioning, period_start
@@ -76,8 +78,14 @@ class Sessions:
         _, pending = _pending(table, recent)
         affected, others = split_by_keys(table.read(), pending, ["customer_id", PERIOD])
         spans = self._fold(affected, pending).unionByName(others.drop(MICRO_BATCH))
-        rejoined = self._join_spans(spans.where(f"{before} != {after}"), "customer_id")
-        return spans.where(f"{before} = {after}").select(rejoined.columns).unionByName(rejoined)
+        # Folding adds no span at the edge of a period, and leaves a customer two there at most.
+        is_at_edge = F.expr(f"{before} != {after}")
+        edge_count = table.read().unionByName(pending).where(is_at_edge).count()
+        edges = spans.where(is_at_edge)
+        if (tasks := tasks_to_hold(table.spark, edge_count)) > 1:
+            edges = edges.repartition(tasks, "customer_id")
+        rejoined = self._join_spans(edges, "customer_id")
+        return spans.where(~is_at_edge).select(rejoined.columns).unionByName(rejoined)
 
     def _tables(self) -> tuple[Table, Table]:
         by_period = Partitioning.by_period("session_start", self.period)
@@ -90,8 +98,13 @@ class Sessions:
         # Spans that start in one slot of max_pause always share a session. Reducing each slot to
         # one row leaves even the busiest customer no more rows than the period has slots.
         slot = F.floor(epoch_seconds("session_start") / int(self.max_pause.total_seconds()))
-        slots = _merge_spans(reduce(DataFrame.unionByName, parts), "customer_id", PERIOD, slot)
-        return self._join_spans(slots, "customer_id", PERIOD)
+        keys = ["customer_id", PERIOD]
+        return reduce_by_key(
+            reduce(DataFrame.unionByName, parts),
+            keys,
+            lambda spans: self._join_spans(spans, *keys),
+            thin_out=lambda spans: _merge_spans(spans, *keys, slot),
+        )
 
     def _join_spans(self, spans: DataFrame, *keys: str) -> DataFrame:
         """Join a key's time spans that overlap or lie at most `max_pause` apart."""

@@ -64,6 +64,7 @@ class Work:
     shuffled_bytes: int = 0
     written_rows: int = 0
     cpu_seconds: float = 0
+    most_rows_shuffled_to_a_task: int = 0
 
 
 @contextmanager
@@ -81,6 +82,13 @@ def work_of(spark: SparkSession) -> Iterator[Work]:
         work.shuffled_bytes += stage.shuffleWriteBytes()
         work.written_rows += stage.outputRecords()
         work.cpu_seconds += stage.executorCpuTime() / 1e9
+        if not stage.shuffleReadRecords():
+            continue
+        tasks = context.statusStore().taskList(stage_id, stage.attemptId(), stage.numTasks())
+        for index in range(tasks.size()):
+            metrics = tasks.apply(index).taskMetrics()
+            rows = metrics.get().shuffleReadMetrics().recordsRead() if metrics.isDefined() else 0
+            work.most_rows_shuffled_to_a_task = max(work.most_rows_shuffled_to_a_task, rows)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

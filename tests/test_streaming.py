@@ -13,6 +13,8 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerdock import Database, Partitioning, load_rows
 from ledgerdock.errors import ConfigurationError, SchemaError
+from ledgerdock.plans.streams.jobs import stream_customer_sessions
+from ledgerdock.sizing import ROWS_PER_TASK_SETTING
 from ledgerdock.sources.datasets import CSV_FILES, CSV_RECORDS
 from ledgerdock.streaming.changes import ChangingTable
 from ledgerdock.streaming.loading import deduplicate_stream, import_record_stream
@@ -22,7 +24,7 @@ from ledgerdock.streaming.sessions import Sessions
 from ledgerdock.streaming.sink import BY_MICRO_BATCH, Sink, append_once, fold_once
 from ledgerdock.streaming.totals import track_daily_segment_revenue
 from ledgerdock.tables.revisions import Revisions
-from tests.support import bag, frame, work_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, bag, frame, session_with, work_of
 
 MIDNIGHT = datetime(2000, 1, 1)
 
@@ -195,6 +197,29 @@ def test_a_late_row_joins_sessions_even_across_partitions(sink, fold_share):
     )
 
 
+@pytest.mark.parametrize("customers", [3_000, 6_000])
+def test_no_task_gets_more_sessions_as_the_stream_grows(spark, customers):
+    session = session_with(spark, AS_IF_LARGE | {ROWS_PER_TASK_SETTING: "200"})
+    # Customer 0 has a third of the rows, and every session lies at the edge of a day.
+    rows = session.range(-customers // 2, customers).selectExpr(
+        "greatest(id, 0) AS customer_id",
+        "TIMESTAMP_NTZ '2000-01-01' AS recorded_at",
+        "1.00 AS amount",
+    )
+    sessions = Sessions(Sink(Database.scratch(session, "test"), "target"))
+    rows.write.parquet(inbox := f"{sessions.sink.database.path}/inbox")
+    with work_of(session) as work:
+        sessions.track(stream_parquet(session, inbox, rows.schema)).awaitTermination()
+        found = bag(sessions.read().select("customer_id", "n_transactions"))
+    assert found == bag(rows.groupBy("customer_id").count())
+    assert work.most_rows_shuffled_to_a_task < 300
+
+
+def test_sessions_are_the_same_in_many_small_tasks(spark, awkward_dir):
+    session = session_with(spark, AS_IF_LARGE | {ROWS_PER_TASK_SETTING: "50"})
+    assert_matches_sql(session, stream_customer_sessions, awkward_dir)
+
+
 def test_a_stream_that_starts_over_does_not_replace_stored_rows(spark, sink):
     table = sink.table(BY_MICRO_BATCH)
     for batch_id in (0, 1, 1):
