@@ -9,7 +9,7 @@ from ledgerdock.analytics.customers import lifetime_totals, priced_purchases
 from ledgerdock.functions.measures import as_double, month_of, sum_or_zero
 from ledgerdock.operators.ordered import OrderedGroups
 from ledgerdock.operators.quantiles import percentile_share
-from ledgerdock.operators.skew import join_lookup
+from ledgerdock.operators.skew import join_lookup, reduce_by_key
 
 
 def control_totals(ledger: DataFrame) -> DataFrame:
@@ -106,18 +106,20 @@ def reconcile_with_ledger(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     both = staged.selectExpr(*compared, "true AS is_staged").unionByName(
         ledger.selectExpr(*compared, "false AS is_staged")
     )
-    versions = (
-        both.where("transaction_id IS NOT NULL")
-        .groupBy(*compared)
-        .agg(F.expr("count_if(is_staged) AS staged"), F.expr("count_if(NOT is_staged) AS loaded"))
-    )
-    ids = versions.groupBy("transaction_id").agg(
-        F.expr("sum(staged) AS staged_rows"),
-        F.expr("sum(loaded) AS ledger_rows"),
-        F.expr("sum(staged * amount) AS staged_amount"),
-        F.expr("sum(loaded * amount) AS ledger_amount"),
-        F.expr("bool_and(staged > 0 AND loaded > 0) AS agrees"),
-    )
+
+    def compare(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*compared).agg(
+            F.expr("count_if(is_staged) AS staged"), F.expr("count_if(NOT is_staged) AS loaded")
+        )
+        return versions.groupBy("transaction_id").agg(
+            F.expr("sum(staged) AS staged_rows"),
+            F.expr("sum(loaded) AS ledger_rows"),
+            F.expr("sum(staged * amount) AS staged_amount"),
+            F.expr("sum(loaded * amount) AS ledger_amount"),
+            F.expr("bool_and(staged > 0 AND loaded > 0) AS agrees"),
+        )
+
+    ids = reduce_by_key(both.where("transaction_id IS NOT NULL"), ["transaction_id"], compare)
     outcome = (
         F.when(F.col("ledger_rows") == 0, "only_staging")
         .when(F.col("staged_rows") == 0, "only_ledger")

@@ -7,12 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from ledgerdock.analytics.audits import reconcile_with_ledger
 from ledgerdock.errors import ConfigurationError
 from ledgerdock.plans.catalog import all_jobs, jobs_of
-from ledgerdock.sizing import spread
+from ledgerdock.sizing import ROWS_PER_TASK_SETTING, spread
 from ledgerdock.sources.datasets import CSV_RECORDS
 from ledgerdock.storage import discard_intermediates, list_folder, materialize, shared_folder
-from tests.support import sample_data
+from tests.support import AS_IF_LARGE, assert_matches_sql, bag, sample_data, session_with, work_of
 
 
 @pytest.fixture
@@ -46,6 +47,35 @@ def test_largest_transactions_are_picked_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of("largest_transactions"))
 
 
+@pytest.mark.parametrize("ids", [2_000, 4_000])
+def test_no_task_reconciles_more_rows_as_the_ledger_grows(spark, ids):
+    session = session_with(spark, AS_IF_LARGE | {ROWS_PER_TASK_SETTING: "200"})
+    # Id 0 has a thousand more rows than the others, in a hundred versions.
+    ledger = session.range(-1_000, ids, numPartitions=4).selectExpr(
+        "greatest(id, 0) AS transaction_id",
+        "id % 100 AS customer_id",
+        "DATE '2000-01-01' AS transaction_date",
+        "1.00 AS amount",
+    )
+    with work_of(session) as work:
+        report = bag(reconcile_with_ledger(ledger.where("customer_id = 0"), ledger))
+    equal = ids // 100 - 1
+    rest = ids - equal - 1
+    assert report == bag(
+        [
+            ("different", 1, 11, 1_001, 11, 1_001),
+            ("equal", equal, equal, equal, equal, equal),
+            ("only_ledger", rest, 0, rest, 0, rest),
+        ]
+    )
+    assert work.most_rows_shuffled_to_a_task < 250
+
+
+def test_a_reconciliation_is_the_same_in_many_small_tasks(spark, awkward_dir):
+    session = session_with(spark, AS_IF_LARGE | {ROWS_PER_TASK_SETTING: "50"})
+    assert_matches_sql(session, all_jobs()["reconcile_staging_with_ledger"], awkward_dir)
+
+
 def test_only_inputs_of_middling_size_are_spread(spark):
     tiny, middling = (CSV_RECORDS.read(spark, sample_data(scale)) for scale in ("sf0.001", "sf0.1"))
     huge = spark.range(10**12)
